@@ -1,5 +1,7 @@
 """Sums, ratios, margins and rounding."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def array_total(array: Column | str, term: Callable[[Column], Column]) -> Column:
+    """The sum of ``term`` over the elements of an array, as a double."""
+    return F.aggregate(array, F.lit(0.0), lambda so_far, element: so_far + term(element))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide in double precision; null when the denominator is 0."""
     return F.try_divide(_as_double(numerator), _as_double(denominator))

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. The last of them is U+3000.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_LAST_BYTES = bytes(sorted({char.encode()[-1] for char in WHITESPACE}))
 
 
 def strip_whitespace(text: Column) -> Column:
     """Remove every kind of leading and trailing white space; blank text becomes empty.
 
-    Trimming by a character set is slow, so text that starts and ends in visible ASCII skips it.
+    Trimming the end by a set of characters is slow, so it is skipped where the last byte rules it out.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+    spaces = F.lit(WHITESPACE)
+    may_end_in_space = F.contains(F.lit(_LAST_BYTES), F.substring(text.cast("binary"), -1, 1))
+    return F.when(may_end_in_space, F.btrim(text, spaces)).otherwise(F.ltrim(text, spaces))
 
 
 def fingerprint(columns: Iterable[Column | str]) -> Column:

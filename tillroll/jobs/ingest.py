@@ -1,6 +1,6 @@
-"""Taking in delivered CSV files."""
+"""Taking in CSV files. What cannot be read goes to the table ``<output>/rejected``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.line_table import LineTable
 from tillroll.operators.cleaning import clean_orders
@@ -10,19 +10,30 @@ from tillroll.sources import csv_files
 
 
 def read_orders_csv(files: DataFrame, output: str) -> DataFrame:
-    """The readable records of ``files``. The rest go to the table ``output/rejected``."""
-    parsed = stage(csv_files.parse_records(csv_files.split_records(files)))
-    rejected = csv_files.rejections(csv_files.file_header_check(files), parsed)
-    Table(files.sparkSession, f"{output}/rejected").replace(rejected)
-    return csv_files.readable_records(parsed)
+    """The readable records of delivered files, each read under its own header."""
+    return _set_aside(csv_files.split_records(files), output, csv_files.file_header_check(files))
+
+
+def read_large_export(
+    spark: SparkSession, path: str, output: str, multiline: bool = True
+) -> DataFrame:
+    """The readable records of files of any size that share one header."""
+    return _set_aside(csv_files.scan_records(spark, path, multiline), output)
+
 
+def ingest_order_files(files: DataFrame, output: str) -> LineTable:
+    """Clean the records of all delivered files together, and store them in place of earlier ones."""
+    return store_lines(read_orders_csv(files, output), output)
 
-def ingest_order_files(files: DataFrame, output: str, run_id: str | None = None) -> LineTable:
-    """Clean the records of all files together and store them as ``output/order_lines``.
 
-    A rerun replaces the table, unless it was already written under the same ``run_id``.
-    """
-    lines = LineTable(files.sparkSession, f"{output}/order_lines")
-    if not lines.table.was_written_by(run_id):
-        lines.load(clean_orders(read_orders_csv(files, output)), run_id)
+def store_lines(raw: DataFrame, output: str, run_id: str | None = None) -> LineTable:
+    """Clean raw lines into ``<output>/order_lines``, unless this ``run_id`` has done so already."""
+    lines = LineTable(raw.sparkSession, f"{output}/order_lines")
+    lines.load(clean_orders(raw), run_id)
     return lines
+
+
+def _set_aside(records: DataFrame, output: str, headers: DataFrame | None = None) -> DataFrame:
+    parsed = stage(csv_files.parse_records(records))
+    Table(records.sparkSession, f"{output}/rejected").replace(csv_files.rejections(parsed, headers))
+    return csv_files.readable_records(parsed)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of_number
-from tillroll.functions.measures import clip, ratio, total
+from tillroll.functions.measures import array_total, clip, ratio, total
 from tillroll.functions.segments import SEGMENTS
 from tillroll.operators.segment_history import NO_SEGMENT
 from tillroll.operators.trends import dense_monthly_sales
@@ -107,25 +107,21 @@ def segment_mix_projection(migration: DataFrame, quarters: int = 12) -> DataFram
         .withColumn("chance", ratio("moved", movers))
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("moves"))
     )
-    labels = F.lit(list(SEGMENTS))
 
-    def arriving(label: Column, customers) -> Column:
-        into = F.filter("moves", lambda move: move.to_segment == label)
-        return F.aggregate(into, F.lit(0.0), lambda so_far, move: so_far + customers(move))
+    def moves_into(label: Column) -> Column:
+        return F.filter("moves", lambda move: move.to_segment == label)
 
     def next_quarter(mix: Column) -> Column:
-        def moving(move: Column) -> Column:
-            known = move.from_segment != NO_SEGMENT
-            return F.when(known, mix[move.from_segment] * move.chance).otherwise(0.0)
-
-        def never_left(label: Column) -> Column:
-            return ~F.array_contains("moves.from_segment", label)
+        def customers(label: Column, now: Column) -> Column:
+            known = F.filter(moves_into(label), lambda move: move.from_segment != NO_SEGMENT)
+            arriving = array_total(known, lambda move: mix[move.from_segment] * move.chance)
+            never_left = ~F.array_contains("moves.from_segment", label)
+            return arriving + F.when(never_left, now).otherwise(0.0)
 
-        return F.transform_values(
-            mix, lambda label, now: arriving(label, moving) + F.when(never_left(label), now).otherwise(0)
-        )
+        return F.transform_values(mix, customers)
 
-    today = F.transform(labels, lambda label: arriving(label, lambda move: move.today))
+    labels = F.lit(list(SEGMENTS))
+    today = F.transform(labels, lambda label: array_total(moves_into(label), lambda m: m.today))
     mixes = F.aggregate(
         F.array_repeat(F.lit(0), quarters),
         F.array(F.map_from_arrays(labels, today)),

@@ -1,157 +1,154 @@
-"""Retention as a power law of a cohort's age, and the customer value that follows from it."""
+"""How retention falls with a cohort's age, and the customer value that follows from it.
 
-from collections.abc import Callable, Sequence
+Both curves are fitted by Poisson likelihood. For a given decay the best height has a closed form,
+and the decay is right when the curve's mean age equals the returners'. That mean falls as the decay
+rises, so bisection finds it. The lists involved have one entry per month.
+"""
+
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index
-from tillroll.functions.measures import ratio, snap_to_zero, totals
+from tillroll.functions.measures import array_total, clip, ratio, snap_to_zero, total
 from tillroll.operators.cohorts import cohort_counts, observed_cells, purchases
 from tillroll.operators.rfm import customer_periods
 from tillroll.plans.staging import checkpoint, constants
 
-# Bisection starts with steps of 2^23 and halves them until they are below double precision.
-_FIRST_STEP_POWER, _LAST_STEP_POWER = 23, -52
+# Bisection starts from 0 with a step of 2^23, and halves it until it is below double precision.
+_STEP_POWERS = (23, -52)
+_MONTHLY_CHURN_RANGE = (1e-4, 1.0)
 
-# How much evidence it takes to outweigh the average: in active months, and months of memory.
-_ACTIVITY_PRIOR_MONTHS = 0.5
-_PROFIT_PRIOR_MONTHS = 3.0
+# How many active months it takes to outweigh the average customer, and how fast they fade.
+_ACTIVITY_PRIOR = 0.5
+_PROFIT_PRIOR = 3.0
 _MEMORY_HALF_LIFE_MONTHS = 9.0
 
 
 def retention_curve_fit(counts: DataFrame) -> DataFrame:
-    """Per cohort, the Poisson fit of ``retention = first_month_rate * index ** -decay``."""
-    fitted = _fit_power_law(observed_cells(counts), ["cohort_month"])
-    return fitted.select(
-        "cohort_month",
-        "cohort_size",
-        "months_observed",
-        F.exp("log_rate").alias("first_month_rate"),
-        snap_to_zero(F.col("decay")).alias("decay"),
-        F.exp(F.col("log_rate") - F.col("decay") * F.log(F.lit(12))).alias("retention_at_12"),
+    """Per cohort, the fit of ``retention = first_month_rate * index ** -decay``.
+
+    The fit is null unless customers returned in at least two different months.
+    """
+    index, decay = F.col("cohort_index"), F.col("decay")
+    returners = F.when(index > 0, F.col("active_customers"))
+    curves = (
+        observed_cells(counts)
+        .groupBy("cohort_month", "cohort_size")
+        .agg(
+            F.max(index).alias("months_observed"),
+            (F.count_if(returners > 0) >= 2).alias("can_be_fitted"),
+            F.sum(returners).alias("returners"),
+            ratio(F.sum(returners * F.log(index)), F.sum(returners)).alias("mean_log_index"),
+        )
+    )
+    indexes = F.sequence(F.lit(1), "months_observed")
+
+    def height(at: Column, decay: Column) -> Column:
+        """The curve relative to its highest observed point, so that it cannot overflow."""
+        return F.pow(ratio(at, F.when(decay < 0, F.col("months_observed")).otherwise(1)), -decay)
+
+    def excess_age(decay: Column) -> Column:
+        mean = F.col("mean_log_index")
+        return array_total(indexes, lambda k: height(k, decay) * (F.log(k) - mean))
+
+    area = F.col("cohort_size") * array_total(indexes, lambda k: height(k, decay))
+    return (
+        curves.withColumn("decay", F.when(F.col("can_be_fitted"), _root_of(excess_age)))
+        .withColumn("peak", ratio("returners", area))
+        .select(
+            "cohort_month",
+            "cohort_size",
+            "months_observed",
+            (F.col("peak") * height(F.lit(1), decay)).alias("first_month_rate"),
+            snap_to_zero(decay).alias("decay"),
+            (F.col("peak") * height(F.lit(12), decay)).alias("retention_at_12"),
+        )
     )
 
 
 def customer_lifetime_value(
-    lines: DataFrame, horizon_months: int = 60, yearly_discount_rate: float = 0.1
+    lines: DataFrame, horizon_months: int = 120, yearly_discount_rate: float = 0.1
 ) -> DataFrame:
     """The present value of the profit that each customer is expected to bring from now on.
 
-    One retention curve over all cohorts says how often a customer of a given age buys. It is scaled
-    by the customer's engagement: their repeat months against what the curve expected, recent months
+    Cohort retention says how often a customer of a given age buys, and how fast that fades. It is
+    scaled by the customer's engagement: their repeat months against the usual number, recent months
     weighing most. Each expected month is worth their past profit per active month. Both personal
     figures are drawn towards the average while there is little evidence.
     """
     months = checkpoint(customer_periods(purchases(lines), F.col("order_month"), "order_month"))
-    latest, usual_profit = constants(
-        months.agg(F.max("last_purchase"), ratio(F.sum("profit"), F.count("*")))
-    ).values()
-    retention = _pooled_retention(cohort_counts(months))
-
-    def memory(months_ago: Column) -> Column:
-        return F.pow(0.5, months_ago / _MEMORY_HALF_LIFE_MONTHS)
-
-    def present_value(months_ahead: Column) -> Column:
-        return F.pow(1 + yearly_discount_rate, -months_ahead / 12)
-
-    age, horizon = month_index(latest, "cohort_month"), F.lit(horizon_months)
-    by_cohort = (
-        months.select(F.col("order_month").alias("cohort_month"))
-        .distinct()
-        .select(
-            "cohort_month",
-            _sum_up_to(age, lambda k: retention(k) * memory(age - k)).alias("usual_repeats"),
-            _sum_up_to(horizon, lambda k: retention(age + k)).alias("usual_months"),
-            _sum_up_to(horizon, lambda k: retention(age + k) * present_value(k)).alias("discounted"),
-        )
-    )
+    overall = months.agg(F.max("last_purchase"), ratio(F.sum("profit"), F.count("*")))
+    latest, usual_profit = constants(overall).values()
+    rate, churn = _churn_curve(cohort_counts(months), latest)
+    fading = math.log(2) / _MEMORY_HALF_LIFE_MONTHS
     customers = months.groupBy("customer_id").agg(
         F.min("order_month").alias("cohort_month"),
         (F.datediff(latest, F.max("last_purchase")) + 1).alias("recency"),
         F.sum("new_orders").alias("frequency"),
         F.sum("sales").alias("monetary"),
-        F.sum("profit").cast("double").alias("profit"),
-        F.count("*").alias("active_months"),
-        F.sum(memory(month_index(latest, "order_month"))).alias("remembered"),
-    )
-    repeats = F.col("remembered") - memory(age)
-    engagement = (repeats + _ACTIVITY_PRIOR_MONTHS) / (F.col("usual_repeats") + _ACTIVITY_PRIOR_MONTHS)
-    expected = F.least(engagement * F.col("usual_months"), horizon)
-    monthly_profit = (F.col("profit") + _PROFIT_PRIOR_MONTHS * usual_profit) / (
-        F.col("active_months") + _PROFIT_PRIOR_MONTHS
+        ratio(F.sum("profit") + _PROFIT_PRIOR * usual_profit, F.count("*") + _PROFIT_PRIOR).alias(
+            "profit_per_active_month"
+        ),
+        F.sum(F.exp(-fading * month_index(latest, "order_month"))).alias("remembered"),
     )
-    discount = F.coalesce(ratio("discounted", "usual_months"), F.lit(0.0))
-    return customers.join(F.broadcast(by_cohort), "cohort_month").select(
-        "customer_id", "cohort_month", "recency", "frequency", "monetary",
-        expected.alias("expected_active_months"),
-        monthly_profit.alias("profit_per_active_month"),
-        (expected * discount * monthly_profit).alias("lifetime_value"),
-    )
-
-
-def _fit_power_law(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Maximise the Poisson likelihood per group; null unless two indexes have returners.
 
-    For a given decay the best rate has a closed form. The decay is right when the curve's mean log
-    index equals the returners', and that mean falls as the decay rises, so bisection finds it. A
-    group has one point per month, so its list is bounded by the calendar.
+    age = month_index(latest, "cohort_month")
+    repeats = F.col("remembered") - F.exp(-fading * age)
+    usual_repeats = rate * (F.exp(-fading * age) - F.exp(-churn * age)) / F.expm1(churn - fading)
+    engagement = (repeats + _ACTIVITY_PRIOR) / (usual_repeats + _ACTIVITY_PRIOR)
+    chance_now = F.least(engagement * rate * F.exp(-churn * age), F.lit(1.0))
+    horizon, interest = F.lit(horizon_months), math.log1p(yearly_discount_rate) / 12
+    discounted_months = chance_now * _decaying_sum(churn + interest, horizon)
+    return customers.withColumns(
+        {
+            "expected_active_months": chance_now * _decaying_sum(churn, horizon),
+            "lifetime_value": discounted_months * F.col("profit_per_active_month"),
+        }
+    ).drop("remembered")
+
+
+def _churn_curve(counts: DataFrame, latest: Column) -> tuple[Column, Column]:
+    """``rate`` and ``churn`` in ``retention = rate * exp(-churn * index)``.
+
+    Churn is measured within each cohort. Pooling them first would understate it, because only the
+    oldest cohorts, which hold the long-standing customers, reach the high indexes.
     """
-    index, later = F.col("cohort_index"), F.col("cohort_index") > 0
-    returners = F.when(later, F.col("active_customers"))
-    point = F.struct(F.log(index).alias("log_index"), F.col("cohort_size").alias("exposed"))
-    curves = cells.groupBy(*by).agg(
-        F.max("cohort_size").alias("cohort_size"),
-        F.max(index).alias("months_observed"),
-        F.count_if(returners > 0).alias("months_with_returners"),
-        F.sum(returners).alias("returners"),
-        ratio(F.sum(returners * F.log(index)), F.sum(returners)).alias("mean_log_index"),
-        F.sort_array(F.collect_list(F.when(later, point))).alias("points"),
+    index, active = F.col("cohort_index"), F.col("active_customers")
+    cohorts = (
+        counts.groupBy(month_index(latest, "cohort_month").alias("age"))
+        .agg(
+            F.max(active).alias("size"),
+            total(F.when(index > 0, active)).alias("returners"),
+            F.sum(active * index).alias("summed_index"),
+        )
+        .where(F.col("age") > 0)
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("cohorts"))
     )
 
-    def heaviest_end(decay: Column) -> Column:
-        return F.when(decay < 0, F.log("months_observed")).otherwise(0.0)
+    def excess_age(churn: Column) -> Column:
+        churn = clip(churn, *_MONTHLY_CHURN_RANGE)
 
-    def weighted_sum(decay: Column, term: Callable[[Column], Column]) -> Column:
-        """Weights are taken relative to the curve's heaviest end, so that they cannot overflow."""
-        return F.aggregate(
-            "points",
-            F.lit(0.0),
-            lambda so_far, p: so_far
-            + term(p.log_index) * p.exposed * F.exp(-decay * (p.log_index - heaviest_end(decay))),
-        )
+        def excess(cohort: Column) -> Column:
+            mean_index = -1 / F.expm1(-churn) - cohort.age / F.expm1(churn * cohort.age)
+            return cohort.returners * mean_index - cohort.summed_index
 
-    def bisect(decay: Column, power: Column) -> Column:
-        excess = weighted_sum(decay, lambda log_index: log_index - F.col("mean_log_index"))
-        return decay + F.signum(excess) * F.pow(2.0, power)
+        return array_total("cohorts", excess)
 
-    powers = F.sequence(F.lit(_FIRST_STEP_POWER), F.lit(_LAST_STEP_POWER))
-    solved = F.when(F.col("months_with_returners") >= 2, F.aggregate(powers, F.lit(0.0), bisect))
-    decay = F.col("decay")
-    rate_at_heaviest_end = ratio("returners", weighted_sum(decay, lambda _: F.lit(1.0)))
-    return curves.withColumn("decay", solved).withColumn(
-        "log_rate", F.log(rate_at_heaviest_end) + decay * heaviest_end(decay)
-    )
+    churn = F.col("churn")
+    area = array_total("cohorts", lambda cohort: cohort.size * _decaying_sum(churn, cohort.age))
+    rate = ratio(array_total("cohorts", lambda cohort: cohort.returners), area)
+    fitted = cohorts.withColumn("churn", clip(_root_of(excess_age), *_MONTHLY_CHURN_RANGE))
+    curve = constants(fitted.select(F.coalesce(rate, F.lit(0.0)).alias("rate"), churn))
+    return curve["rate"], curve["churn"]
 
 
-def _pooled_retention(counts: DataFrame) -> Callable[[Column], Column]:
-    """Retention by age over all cohorts. It is flat where no decline can be fitted."""
-    pooled = observed_cells(counts).groupBy("cohort_index")
-    fitted = _fit_power_law(pooled.agg(*totals("active_customers", "cohort_size")), [])
-    exposed = F.aggregate("points.exposed", F.lit(0.0), lambda so_far, size: so_far + size)
-    declines = F.col("decay") > 0
-    rate, decay = constants(
-        fitted.select(
-            F.coalesce(
-                F.when(declines, F.exp("log_rate")), ratio("returners", exposed), F.lit(0.0)
-            ).alias("rate"),
-            F.greatest("decay", F.lit(0.0)).alias("decay"),
-        )
-    ).values()
-    return lambda age: F.least(rate * F.pow(age, -decay), F.lit(1.0))
-
-
-def _sum_up_to(last: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum of ``term(k)`` for k from 1 to ``last``."""
-    steps = F.slice(F.sequence(F.lit(0), last), 2, last)
-    return F.aggregate(steps, F.lit(0.0), lambda so_far, k: so_far + term(k))
+def _root_of(falling: Callable[[Column], Column]) -> Column:
+    """Where a function turns from positive to negative."""
+    return F.aggregate(
+        F.sequence(*map(F.lit, _STEP_POWERS)),
+        F.lit(0.0),
+        lambda guess, power: guess + F.signum(falling(guess)) * F.pow(2.0, power),
+    )

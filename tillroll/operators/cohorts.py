@@ -44,9 +44,11 @@ def attach_cohort(
     return joined.withColumn("cohort_index", month_index("order_month", "cohort_month"))
 
 
-def assign_cohort(lines: DataFrame) -> DataFrame:
-    """Put the customer's first month, and the months since then, on each line."""
-    return attach_cohort(lines, first_purchase_month(lines))
+def assign_cohort(monthly: DataFrame) -> DataFrame:
+    """Add the ``CELL`` to a table with one row per customer and month; for lines, attach it."""
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    index = month_index("order_month", "cohort_month")
+    return monthly.withColumn("cohort_month", first).withColumn("cohort_index", index)
 
 
 def cohort_counts(lines: DataFrame) -> DataFrame:
@@ -143,13 +145,8 @@ def retention_by_first_discount(lines: DataFrame) -> DataFrame:
 def _count_cells(
     monthly: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()
 ) -> DataFrame:
-    """Cohort cells from one row per customer and month."""
-    first = F.min("order_month").over(Window.partitionBy("customer_id"))
-    return (
-        monthly.withColumn("cohort_month", first)
-        .withColumn("cohort_index", month_index("order_month", "cohort_month"))
-        .groupBy(*by, *CELL)
-        .agg(F.count("*").alias("active_customers"), *more)
+    return assign_cohort(monthly).groupBy(*by, *CELL).agg(
+        F.count("*").alias("active_customers"), *more
     )
 
 

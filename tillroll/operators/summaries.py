@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, profit_margin, ratio, round_measures, totals
+from tillroll.plans.joins import join_summary
 from tillroll.plans.matrix import all_cells, to_matrix
-from tillroll.plans.ordering import global_rank
+from tillroll.plans.ordering import global_rank, shared_rank
 from tillroll.plans.staging import checkpoint
 
 GEOGRAPHY = ("country", "region", "state", "city")
@@ -80,8 +81,11 @@ def geography_rollup(lines: DataFrame) -> DataFrame:
         .agg(*totals("sales", "profit"), F.count_distinct("customer_id").alias("customers"))
         .withColumn("parent", F.slice(path, 1, F.size(path) - 1))
     )
-    parents = places.select(path.alias("parent"), F.col("sales").alias("parent_sales"))
-    return places.join(parents, "parent", "left").select(
+    parents = places.where(F.size(path) < len(GEOGRAPHY)).select(
+        path.alias("parent"), F.col("sales").alias("parent_sales")
+    )
+    ranked = shared_rank(places, -F.col("sales"), "sales_rank", identity=["path"], by=["parent"])
+    return join_summary(ranked, parents, ["parent"], "left").select(
         F.size(path).alias("depth"),
         *[F.get(path, level).alias(name) for level, name in enumerate(GEOGRAPHY)],
         "sales",
@@ -89,7 +93,7 @@ def geography_rollup(lines: DataFrame) -> DataFrame:
         "customers",
         (profit_margin() * 100).alias("margin_pct"),
         ratio("sales", "parent_sales").alias("parent_share"),
-        F.rank().over(Window.partitionBy("parent").orderBy(F.desc("sales"))).alias("sales_rank"),
+        F.col("sales_rank").cast("int"),
     )
 
 

@@ -1,20 +1,45 @@
 """Joins in which one key may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.staging import checkpoint
+
+BROADCAST_BYTES = 16 * 2**20
+
 _PIECES_PER_TASK = 8
 _BUCKETS_PER_PIECE = 16
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join a per-group summary that is usually small to the rows of those groups.
+
+    The summary is computed and measured first. Up to ``broadcast_bytes`` it is broadcast, so that
+    the rows are not shuffled at all; beyond that the join is salted.
+    """
+    summary = checkpoint(summary)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(summary.columns)
+    if (summary.agg(F.sum(row_bytes)).first()[0] or 0) > broadcast_bytes:
+        return salted_join(rows, summary, keys, how)
+    return _facts_first(rows, rows.join(F.broadcast(summary), list(keys), how))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on ``key``, spreading crowded keys of ``facts``, null included, over many tasks.
+    """Join ``on`` equal keys, spreading crowded keys of ``facts``, null included, over many tasks.
 
     Keys are hashed into buckets and counted. A bucket with more than its share of the rows is cut
     into as many pieces as it needs, and its ``lookup`` rows are copied to each. Fewer than
@@ -22,13 +47,14 @@ def salted_join(
     them is bounded by the task count, whatever the size of the data. A row's piece is a hash of its
     content, so a retried task sends it to the same place.
 
-    Counting reads the key column once more. When ``facts`` is costly to compute, name a stored
+    Counting reads the key columns once more. When ``facts`` is costly to compute, name a stored
     table with the same keys in ``count_keys_in``; the counts affect only balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
+    keys = [on] if isinstance(on, str) else list(on)
     pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
-    hashed = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     bucket = F.pmod(hashed, F.lit(pieces * _BUCKETS_PER_PIECE)).alias("_bucket")
 
     sizes = (facts if count_keys_in is None else count_keys_in).groupBy(bucket).count()
@@ -43,5 +69,8 @@ def salted_join(
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
     left = with_pieces(facts).select(*facts.columns, one_piece.alias("_salt"))
     right = with_pieces(lookup).select(*lookup.columns, every_piece.alias("_salt"))
-    joined = left.join(right, [key, "_salt"], how).drop("_salt")
+    return _facts_first(facts, left.join(right, [*keys, "_salt"], how).drop("_salt"))
+
+
+def _facts_first(facts: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

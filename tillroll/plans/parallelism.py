@@ -1,23 +1,17 @@
-"""Keeping the cluster busy when inputs are small or jobs are independent."""
+"""Keeping the cluster busy with jobs that do not depend on each other."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 _JOBS_AT_ONCE = 4
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. Large inputs pass through unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, and return their results in order."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:

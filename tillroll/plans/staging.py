@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import datetime
 import tempfile
 import uuid
 
@@ -61,4 +62,4 @@ def constant(df: DataFrame, aggregate: Column) -> Column:
 def _literal(value: object, kind: T.DataType) -> Column:
     if value is not None and isinstance(kind, T.StructType):
         return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in kind])
-    return F.lit(value).cast(kind)
+    return F.lit(str(value) if isinstance(value, datetime.date) else value).cast(kind)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.line_table import LineTable
 from tillroll.operators.cleaning import clean_orders
-from tillroll.plans.parallelism import use_all_cores
 from tillroll.plans.staging import fresh_folder, stage
-from tillroll.sources.parquet import read_table
+from tillroll.sources.parquet import read_on_all_cores, read_table, table_path
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as delivered."""
-    return use_all_cores(read_table(spark, data_dir, "order_lines"))
+    return read_on_all_cores(spark, table_path(data_dir, "order_lines"))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

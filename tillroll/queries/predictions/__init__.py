@@ -28,7 +28,7 @@ def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The present value of each customer's expected profit over the next five years."""
+    """The present value of each customer's expected profit over the next ten years."""
     return money_as_double(retention.customer_lifetime_value(inputs.lines(spark, data_dir)))
 
 

@@ -6,13 +6,13 @@ from tillroll.operators import rfm
 from tillroll.plans.staging import fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import LINE_CHANGE, ORDER_FILE, RAW_LINE, money_as_double
-from tillroll.sources.parquet import stream_table
+from tillroll.sources.parquet import stream_parquet, table_path
 from tillroll.streaming import changes, files, lines
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each delivered file gave."""
-    landed = stream_table(spark, data_dir, "order_files", ORDER_FILE)
+    landed = stream_parquet(spark, table_path(data_dir, "order_files"), ORDER_FILE)
     return money_as_double(files.stream_file_ingest(landed, _output(spark)).result())
 
 
@@ -60,11 +60,11 @@ def stream_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "order_lines", RAW_LINE)
+    return stream_parquet(spark, table_path(data_dir, "order_lines"), RAW_LINE)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "order_line_changes", LINE_CHANGE)
+    return stream_parquet(spark, table_path(data_dir, "order_line_changes"), LINE_CHANGE)
 
 
 def _output(spark: SparkSession) -> str:

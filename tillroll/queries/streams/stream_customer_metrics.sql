@@ -1,2 +1,2 @@
--- uses: customer_sums
-SELECT * EXCLUDE (pool, identity) REPLACE (monetary::DOUBLE AS monetary) FROM customer_sums
+-- uses: customer_metrics
+SELECT * FROM customer_metrics

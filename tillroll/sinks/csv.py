@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.joins import join_summary
 from tillroll.plans.ordering import sum_before
 from tillroll.plans.staging import checkpoint
 from tillroll.sinks.filesystem import read_schema, write_schema
@@ -74,4 +75,4 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
         .select("_file", (earlier - F.col("_first") + 1).alias("_shift"))
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return records.join(files, "_file").select(line_no, *table.columns)
+    return join_summary(records, files, ["_file"]).select(line_no, *table.columns)

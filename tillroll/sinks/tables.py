@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tillroll.sinks.filesystem import read_schema, write_schema
 from tillroll.sinks.versions import (
+    COMPACTED,
     FULL,
     Version,
-    all_versions,
     committed_versions,
     latest_version,
     new_version,
     was_written_by,
 )
 
-_COMPACTED, _APPEND, _UPSERT = "compacted", "append", "upsert"
+_APPEND, _UPSERT = "append", "upsert"
 
 # Increments are folded into a new base once there are this many and they are worth the rewrite.
 _COMPACT_AFTER_INCREMENTS = 16
@@ -106,23 +106,23 @@ class Table:
             self.upsert(rows.exceptAll(stored), self._without_keys(stored, rows), label)
 
     def keys_changed_since(self, number: int) -> DataFrame | None:
-        """Keys written after write ``number``; None if the whole table was replaced since."""
-        later = [v for v in all_versions(self.spark, self.path) if v.number > number and v.committed]
-        if any(version.kind == FULL for version in later):
+        """Keys written after write ``number``; None if that was replaced whole, or has expired."""
+        upserts = []
+        for version in committed_versions(self.spark, self.path):
+            if version.number == number:
+                break
+            if version.kind == FULL:
+                return None
+            if version.kind == _UPSERT:
+                upserts.append(version)
+        else:
             return None
-        upserts = [version for version in later if version.kind == _UPSERT]
         written = self._scan(upserts) if upserts else self.read().where(F.lit(False))
         return written.select(*self.keys)
 
     def compact(self) -> None:
         """Fold the increments into a new base. The rows stay the same."""
-        self._write_base(self.read(), _COMPACTED, self.latest().label)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention policy to expire."""
-        base = self._live_versions()[-1]
-        older = (v for v in all_versions(self.spark, self.path) if v.number < base.number)
-        return [version.folder.path for version in older]
+        self._write_base(self.read(), COMPACTED, self.latest().label)
 
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The increments, newest first, and then the base beneath them."""
@@ -130,7 +130,7 @@ class Table:
         for version in committed_versions(self.spark, self.path):
             if as_of is None or version.number <= as_of:
                 live.append(version)
-                if version.kind in (FULL, _COMPACTED):
+                if version.is_base:
                     return live
         raise FileNotFoundError(f"No table has been written at {self.path}")
 

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from tillroll.sinks.filesystem import Location
 
-FULL = "full"
+# The kinds of version that stand on their own. Any other kind builds on the versions before it.
+FULL, COMPACTED = "full", "compacted"
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"v(\d+)\.([a-z]+)(?:\.([\w-]+))?")
@@ -33,6 +34,10 @@ class Version:
     def committed(self) -> bool:
         return (self.folder / _MARKER).exists()
 
+    @property
+    def is_base(self) -> bool:
+        return self.kind in (FULL, COMPACTED)
+
 
 def all_versions(spark: SparkSession, path: str) -> list[Version]:
     """Every write under ``path``, finished or not, newest first."""
@@ -66,6 +71,12 @@ def current_folder(spark: SparkSession, path: str) -> Location:
     return version.folder
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that the current version does not need, for a retention policy to expire."""
+    base = next((v.number for v in committed_versions(spark, path) if v.is_base), 0)
+    return [version.folder.path for version in all_versions(spark, path) if version.number < base]
+
+
 @contextmanager
 def new_version(
     spark: SparkSession, path: str, kind: str = FULL, label: str | None = None

@@ -1,15 +1,23 @@
 """Latin-1 CSV deliveries whose headers differ from file to file.
 
 Spark's CSV reader binds all files of a scan to one column order and cannot tell a short record from
-an overlong one. So files are read as rows of ``schema.ORDER_FILE`` and taken apart by column
-expressions, each under its own header.
+an overlong one. So deliveries are read as rows of ``schema.ORDER_FILE`` and taken apart by column
+expressions, each under its own header. A row must fit in a task's memory; for larger files there is
+``scan_records``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schema import CSV_HEADERS, OPTIONAL_COLUMNS, RAW_COLUMNS, RAW_LINE, REQUIRED_COLUMNS
+from tillroll.schema import (
+    CSV_HEADERS,
+    OPTIONAL_COLUMNS,
+    RAW_COLUMNS,
+    RAW_LINE,
+    REQUIRED_COLUMNS,
+    MissingColumnsError,
+)
 
 ACCEPTED, REJECTED, EMPTY = "accepted", "rejected", "empty"
 ENCODING = "ISO-8859-1"
@@ -65,7 +73,7 @@ def file_header_check(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each accepted file: its number, its text and its file's header.
+    """One row per record of each accepted file: its number, text, fields and header names.
 
     Finding record ends is the only work done file by file. The records are then spread evenly, so
     that one huge delivery does not leave all its parsing to one task.
@@ -78,11 +86,38 @@ def split_records(files: DataFrame) -> DataFrame:
         .select("file_id", "file_name", "names", F.posexplode(records).alias("index", "record"))
         .select("file_id", "file_name", "names", (F.col("index") + 1).alias("record_no"), "record")
         .repartition("file_id", "record_no")
+        .withColumn("fields", _split_fields(F.col("record")))
+    )
+
+
+def scan_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Like ``split_records``, for files that share one header and may be of any size.
+
+    They are streamed by Spark's CSV reader. If no field holds a line break, turn ``multiline`` off,
+    and a single file is read by many tasks. Records are not numbered.
+    """
+    options = {"header": True, "encoding": ENCODING, "escape": '"', "multiLine": multiline}
+    names = spark.read.options(**options).csv(path).columns
+    missing = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS if CSV_HEADERS[name] not in names]
+    if missing:
+        raise MissingColumnsError(f"The header in {path} lacks: {', '.join(missing)}")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_uneven")])
+    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
+    rows = reader.schema(schema).csv(path)
+    columns = [rows[f"`{name.replace('`', '``')}`"] for name in names]
+    uneven = F.regexp_replace("_uneven", r"\A[\r\n]+|[\r\n]+\z", "")
+    return rows.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(names).alias("names"),
+        F.lit(None).cast("int").alias("record_no"),
+        F.coalesce(uneven, F.to_csv(F.struct(*columns), {"escape": '"'})).alias("record"),
+        F.coalesce(_split_fields(uneven), F.array(*columns)).alias("fields"),
     )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Type the output of ``split_records`` by header name.
+    """Bind the fields of each record to the raw columns by header name, and type them.
 
     An unreadable record gets a ``reason`` and keeps its ``record`` text; on the others both are
     null. Short records are filled with nulls, and numbers too large for their type are unreadable.
@@ -101,8 +136,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     numbers = [field for field in RAW_LINE if isinstance(field.dataType, T.NumericType)]
     surplus = F.when(F.size("fields") > F.size("names"), "more fields than the header")
     return (
-        records.withColumn("fields", _split_fields(F.col("record")))
-        .select(
+        records.select(
             "file_id", "file_name", "record_no", "record", surplus.alias("reason"),
             *map(text_of, RAW_COLUMNS),
         )
@@ -118,17 +152,17 @@ def readable_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("file_id", *RAW_COLUMNS)
 
 
-def rejections(headers: DataFrame, parsed: DataFrame) -> DataFrame:
-    """What was turned down and why: whole files, without a ``record_no``, and single records."""
-    reason = F.when(F.col("status") == EMPTY, "no header").otherwise(
-        F.concat(F.lit("header lacks "), "missing_required")
-    )
-    files = headers.where(F.col("status") != ACCEPTED)
-    return (
-        parsed.where(F.col("reason").isNotNull())
-        .select("file_id", "file_name", "record_no", "reason", "record")
-        .unionByName(files.select("file_id", "file_name", reason.alias("reason")), True)
+def rejections(parsed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """What was turned down and why: single records and, given their ``headers``, whole files."""
+    records = parsed.dropna(subset="reason").select(
+        "file_id", "file_name", "record_no", "reason", "record"
     )
+    if headers is None:
+        return records
+    lacking = F.concat(F.lit("header lacks "), "missing_required")
+    reason = F.when(F.col("status") == EMPTY, "no header").otherwise(lacking).alias("reason")
+    files = headers.where(F.col("status") != ACCEPTED).select("file_id", "file_name", reason)
+    return records.unionByName(files, allowMissingColumns=True)
 
 
 def file_ledger(headers: DataFrame, parsed: DataFrame) -> DataFrame:

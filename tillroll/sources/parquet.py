@@ -1,24 +1,34 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""Parquet inputs. In a data folder, each table is a file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan one table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_on_all_cores(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a table, spreading it first if it has too few splits. A large one is not shuffled."""
+    scan, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")
 
 
-def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow one table as a stream; files added to its folder arrive as new rows."""
+    """Follow a table as a stream; files added to its folder arrive as new rows."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a plain path only for a folder. A pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")

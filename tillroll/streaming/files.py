@@ -18,7 +18,7 @@ def stream_file_ingest(files: DataFrame, output: str, every: str | None = None)
         headers = csv_files.file_header_check(batch)
         parsed = checkpoint(csv_files.parse_records(csv_files.split_records(batch)))
         raw_lines.append(csv_files.readable_records(parsed), label)
-        rejected.append(csv_files.rejections(headers, parsed), label)
+        rejected.append(csv_files.rejections(parsed, headers), label)
         # Last, so that a file in the ledger is always complete in the other two.
         ledger.append(csv_files.file_ledger(headers, parsed), label)
 
