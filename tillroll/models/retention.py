@@ -145,6 +145,11 @@ def _churn_curve(counts: DataFrame, latest: Column) -> tuple[Column, Column]:
     return curve["rate"], curve["churn"]
 
 
+def _decaying_sum(decay: Column, months: Column) -> Column:
+    """The sum of ``exp(-decay * k)`` for k from 1 to ``months``."""
+    return -F.expm1(-decay * months) / F.expm1(decay)
+
+
 def _root_of(falling: Callable[[Column], Column]) -> Column:
     """Where a function turns from positive to negative."""
     return F.aggregate(
