@@ -1,24 +1,21 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import made_up
 from tests.support import CLUSTER_LIKE, settings
+from tillroll.session import get_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Far from UTC and with summer time, to show that no result depends on the zone.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = get_session(
+        8,
+        {
+            # Far from UTC and with summer time, to show that no result depends on the zone.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -98,7 +98,7 @@ def nine_lines() -> list[dict]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """All three inputs, full of nulls, blanks, ties, repeats and keys that hold a third of the rows."""
+    """All three inputs, full of nulls, blanks, ties, repeats and keys on a third of the rows."""
     chance = random.Random(7)
     lines = [_awkward_line(chance) for _ in range(900)]
     lines += chance.choices(lines, k=60) + [lines[0]] * 300 + [dict.fromkeys(RAW_COLUMNS)] * 2
@@ -139,13 +139,14 @@ def _awkward_line(chance: random.Random) -> dict:
         return chance.choice([f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"])
 
     ordered = date(2022, 11, 20) + timedelta(40 if chance.random() < 0.3 else chance.randrange(520))
+    names = ["Zoë", 'a "b", c\\', "two\nlines", "NA", "𝒵"]
     row = line(
         row_id=0 if chance.random() < 0.2 else chance.randrange(900),
         order_id=key("O", 400),
         order_date=written(ordered),
         ship_date=written(ordered + timedelta(chance.randrange(-2, 9))),
         customer_id=key("C", 150),
-        customer_name=chance.choices(["Zoë", 'a "b", c\\', "two\nlines", "NA", "𝒵"], [90, 2, 1, 1, 1])[0],
+        customer_name=chance.choices(names, [90, 2, 1, 1, 1])[0],
         region=chance.choice(["West", "WEST", "East", "all", "Far.North"]),
         state=key("S", 4),
         city=key("T", 6),

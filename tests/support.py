@@ -4,7 +4,7 @@ import csv
 import io
 import math
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillroll.plans.joins import BROADCAST_SETTING
 from tillroll.queries.statements import statement
 from tillroll.schema import CSV_HEADERS, REQUIRED_COLUMNS, money_as_double
 from tillroll.sources.csv_files import NULL_MARKERS
@@ -19,6 +20,7 @@ from tillroll.sources.csv_files import NULL_MARKERS
 CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "0",
 }
 
 
@@ -28,14 +30,17 @@ class Stopped(Exception):
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows(df, *columns) -> list[tuple]:
@@ -47,6 +52,13 @@ def column(df, name) -> list:
     return [row[0] for row in rows(df, name)]
 
 
+def plan(df, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -86,7 +98,7 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
 
 
 def read_delivery(content: bytes) -> tuple[str, list[str], list[dict], int]:
-    """A file's status, header, readable records and number of unreadable ones, by the csv module."""
+    """A file's status, header, readable records and count of others, by the csv module."""
     records = [r for r in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if r]
     if not records:
         return "empty", [], [], 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up import cleaned, frame, line
 from tests.support import column, rows
 from tillroll.functions import dates, measures, segments, text
-from tillroll.operators.cleaning import clean_orders, sort_by_order_date
+from tillroll.operators.cleaning import clean_narrow, clean_orders, sort_by_order_date
 from tillroll.schema import MissingColumnsError
 
 
@@ -35,7 +35,8 @@ def test_any_other_date_is_null(spark):
 def test_trimming_equals_pythons(spark):
     pads = [*text.WHITESPACE, "à", "​", "\x00", "᠎", ""]
     texts = [form for pad in pads for form in (f"{pad}a b{pad}", f"{pad}é", f"é {pad}", pad * 2)]
-    assert apply(spark, text.strip_whitespace, texts) == [value.strip() for value in texts]
+    trimmed = apply(spark, lambda _: text.strip_whitespace("value"), texts)
+    assert trimmed == [value.strip() for value in texts]
 
 
 def test_rounding_scales_in_binary_and_takes_halves_to_even(spark):
@@ -50,7 +51,9 @@ def test_null_stays_null_when_clipped_but_is_no_discount(spark):
 
 
 def test_the_first_matching_segment_rule_wins(spark):
-    scores = spark.createDataFrame([*product(range(1, 6), repeat=3), (None, 5, 5)], "r int, f int, m int")
+    scores = spark.createDataFrame(
+        [*product(range(1, 6), repeat=3), (None, 5, 5)], "r int, f int, m int"
+    )
     labelled = scores.select(segments.rfm_segment(scores.r, scores.f, scores.m).alias("label"))
     assert dict(rows(labelled.groupBy("label").count())) == {
         "Champions": 8, "Loyal Customers": 22, "New Customers": 20, "Potential Loyalists": 9,
@@ -65,6 +68,13 @@ def test_copies_that_differ_only_in_spelling_are_one_line(spark):
     assert cleaned(spark, copies * 2 + others).count() == 4
 
 
+def test_the_fingerprint_tells_apart_text_that_only_moved_between_columns(spark):
+    places = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), ("ÿ", "a")]
+    lines = [line(state=state, city=city) for state, city in places]
+    raw = frame(spark, [*lines, *lines, line(state="\ta", city=" ")])
+    assert clean_narrow(raw).count() == clean_orders(raw).count() == len(places)
+
+
 def test_missing_required_columns_are_named_and_optional_ones_skipped(spark):
     raw = frame(spark, [line()]).withColumn("clerk", F.lit("x"))
     with pytest.raises(MissingColumnsError, match="region, profit"):

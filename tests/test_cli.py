@@ -33,7 +33,9 @@ def landing(tmp_path):
 @pytest.fixture
 def data(tmp_path):
     changes = [change(1, "delete", 0, 0, row_id=9)]
-    return made_up.write_tables(tmp_path / "data", order_lines=nine_lines(), order_line_changes=changes)
+    return made_up.write_tables(
+        tmp_path / "data", order_lines=nine_lines(), order_line_changes=changes
+    )
 
 
 @pytest.mark.parametrize("form", ["csv", "deliveries"])
@@ -44,9 +46,13 @@ def test_publish(spark, run, landing, output, form):
 
 
 def test_ingest_then_refresh_and_export(spark, run, data, output):
-    assert "9 cleaned" in run(f"ingest --input {data}/order_lines.parquet --format parquet --output {output}")
+    assert "9 cleaned" in run(
+        f"ingest --input {data}/order_lines.parquet --format parquet --output {output}"
+    )
     lines, feed = f"{output}/order_lines", f"{data}/order_line_changes.parquet"
-    printed = run(f"refresh --lines {lines} --changes {feed} --output {output} --tables monthly_features")
+    printed = run(
+        f"refresh --lines {lines} --changes {feed} --output {output} --tables monthly_features"
+    )
     assert "new" in printed
     for _ in range(2):
         run(f"export lines --input {lines} --format lines --output {output} --single-file")
@@ -60,8 +66,9 @@ def test_stream_a_landing_folder(spark, run, landing, output):
 
 
 def test_train_then_score(spark, run, data, output):
+    source = f"--input {data}/order_lines.parquet --format parquet"
     for verb in ("train", "score"):
-        run(f"{verb} customer_spend --input {data}/order_lines.parquet --format parquet --output {output}")
+        run(f"{verb} customer_spend {source} --output {output}")
     assert Table(spark, f"{output}/customer_spend/scores").read().count() == 5
 
 

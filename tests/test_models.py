@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -106,7 +105,7 @@ def test_loss_scores_beat_their_baselines(lines, dated):
         (profitability.backtest_loss_lines, 365, "loss_probability"),
     ],
 )
-def test_what_happens_after_the_cutoff_does_not_reach_the_model(lines, dated, backtest, days, estimate):
+def test_nothing_after_the_cutoff_reaches_the_model(lines, dated, backtest, days, estimate):
     later = F.col("order_date") > split(dated, days)[0]
     rewritten = lines.withColumns(
         {
@@ -129,7 +128,7 @@ def test_what_happens_after_the_cutoff_does_not_reach_the_model(lines, dated, ba
         (predictions.rfm_clusters, "centre_distance"),
     ],
 )
-def test_short_and_awkward_histories_still_give_usable_estimates(spark, awkward_data, query, estimate):
+def test_short_and_awkward_histories_give_usable_estimates(spark, awkward_data, query, estimate):
     values = np.array(column(query(spark, awkward_data), estimate), dtype=float)
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
 
@@ -137,11 +136,12 @@ def test_short_and_awkward_histories_still_give_usable_estimates(spark, awkward_
 def test_sales_forecast_beats_repeating_last_year(spark, lines, dated, output):
     forecast = projections.sales_forecast(lines)
     months, keys = local(forecast.months), ["state", "category"]
-    assert months.groupby(keys).size().to_dict() == dict.fromkeys(dated.groupby(keys).size().index, 12)
+    series = dated.groupby(keys).size().index
+    assert months.groupby(keys).size().to_dict() == dict.fromkeys(series, 12)
     sales = dated.groupby([*keys, "order_month"]).sales.sum().to_dict()
     past = months[months.phase == "backtest"]
     actual, last_year = (
-        np.array([sales.get((s, c, m.replace(m.year - back)), 0) for s, c, m, *_ in past.to_numpy()])
+        np.array([sales.get((s, c, m.replace(m.year - back)), 0) for s, c, m, *_ in past.values])
         for back in (0, 1)
     )
     assert past.actual_sales.to_numpy() == approx(actual)
@@ -153,7 +153,9 @@ def test_sales_forecast_beats_repeating_last_year(spark, lines, dated, output):
 
     held_out = F.col("order_month") >= past.order_month.min()
     other = projections.sales_forecast(lines.withColumn("sales", F.when(~held_out, F.col("sales"))))
-    one, other = (f.months.where("phase = 'backtest'").drop("actual_sales") for f in (forecast, other))
+    one, other = (
+        f.months.where("phase = 'backtest'").drop("actual_sales") for f in (forecast, other)
+    )
     assert_same_rows(rows(one), rows(other))
 
 
@@ -181,7 +183,9 @@ def test_clusters_are_settled_tight_and_repeatable(lines, medium_data):
 
 def test_there_are_no_more_clusters_than_distinct_customers(spark):
     amounts = [0, -5, 10, 10, 900]
-    lines = cleaned(spark, [line(customer_id=str(n), sales=sales) for n, sales in enumerate(amounts)])
+    lines = cleaned(
+        spark, [line(customer_id=str(n), sales=sales) for n, sales in enumerate(amounts)]
+    )
     members = clusters.rfm_clusters(rfm.customer_metrics(lines, rfm.BY_ID)).members
     assert rows(members.orderBy("customer_id"), "z_recency", "cluster_id") == [
         (0, 0), (0, 0), (0, 1), (0, 1), (0, 2),
@@ -191,7 +195,8 @@ def test_there_are_no_more_clusters_than_distinct_customers(spark):
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_retention_curves_are_at_the_likelihoods_optimum(spark, request, tables):
     data = request.getfixturevalue(tables)
-    counts = by_sql("cohort_counts", data).to_pandas().set_index("cohort_index").groupby("cohort_month")
+    counts = by_sql("cohort_counts", data).to_pandas()
+    counts = counts.set_index("cohort_index").groupby("cohort_month")
     fits = predictions.retention_curve_fit(spark, data).collect()
     assert len(fits) == counts.ngroups
     for fit in fits:
@@ -209,7 +214,8 @@ def test_retention_curves_are_at_the_likelihoods_optimum(spark, request, tables)
 
 def test_segment_mix_follows_the_chain_of_past_moves(spark, awkward_data):
     moves = by_sql("rfm_segment_migration", awkward_data).to_pandas()
-    today = moves[moves.quarter_end == moves.quarter_end.max()].groupby("to_segment").customers.sum()
+    latest = moves[moves.quarter_end == moves.quarter_end.max()]
+    today = latest.groupby("to_segment").customers.sum()
     counts = moves.pivot_table("customers", "from_segment", "to_segment", "sum")
     counts = counts.reindex(index=SEGMENTS, columns=SEGMENTS).fillna(0).to_numpy()
     counts = counts + np.diag(counts.sum(axis=1) == 0)

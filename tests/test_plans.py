@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, rows, settings
+from tests.support import assert_same_rows, column, plan, rows, settings
 from tillroll.plans import joins, matrix, ordering, series, staging
 from tillroll.plans.quantiles import Distribution, Score, quantile_scores
 
@@ -36,7 +36,9 @@ def largest_task_share(df) -> float:
 
 def test_running_totals(spark, values):
     amounts = {"sum": F.col("x"), "place": F.lit(1)}
-    result = ordering.running_totals(on_spark(spark, values), [F.desc("x"), "id"], amounts, ["team"])
+    result = ordering.running_totals(
+        on_spark(spark, values), [F.desc("x"), "id"], amounts, ["team"]
+    )
     teams = values.sort_values(["x", "id"], ascending=[False, True]).groupby("team")
     expected = zip(teams.x.cumsum().sort_index(), teams.cumcount().sort_index() + 1)
     assert rows(result.orderBy("id"), "sum", "place") == list(expected)
@@ -78,7 +80,9 @@ def test_equal_values_share_a_score(spark, amounts, scores):
 def test_scores_equal_pandas_quantile_cuts_for_every_group_size(spark):
     chance = np.random.default_rng(5)
     table = pd.DataFrame({"size": np.repeat(range(2, 60), range(2, 60))})
-    table = table.assign(id=table.index, x=chance.random(len(table)), n=chance.poisson(1, len(table)))
+    table = table.assign(
+        id=table.index, x=chance.random(len(table)), n=chance.poisson(1, len(table))
+    )
     scores = [Score("by_x", "x", reverse=True), Score("by_n", "n", split_ties=True)]
     result = quantile_scores(on_spark(spark, table), scores, ["id"], by=["size"]).orderBy("id")
     groups = table.groupby("size")
@@ -92,27 +96,33 @@ def crowded(spark):
     """A third of the rows have one key and another third none."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1000)
     facts = spark.range(30_000).select("id", key.alias("key"))
-    lookup = spark.range(1200).select((F.col("id") % 800).cast("int").alias("key"), F.col("id").alias("tag"))
+    lookup = spark.range(1200).select(
+        (F.col("id") % 800).cast("int").alias("key"), F.col("id").alias("tag")
+    )
     return facts, lookup
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(crowded, how):
     facts, lookup = crowded
-    salted = joins.salted_join(facts, lookup, "key", how)
+    salted = joins.salted_join(facts, lookup, ["key"], how)
     assert_same_rows(rows(salted), rows(facts.join(lookup, "key", how), *salted.columns))
 
 
 def test_salted_join_spreads_crowded_keys(crowded):
     facts, lookup = crowded
     assert largest_task_share(facts.join(lookup, "key", "left")) > 0.45
-    assert largest_task_share(joins.salted_join(facts, lookup, "key")) < 0.25
+    assert largest_task_share(joins.salted_join(facts, lookup, ["key"], "left")) < 0.25
 
 
-def test_a_summary_too_large_to_broadcast_is_joined_by_salting(crowded):
-    facts, lookup = crowded
-    small, large = (joins.join_summary(facts, lookup, ["key"], broadcast_bytes=n) for n in (2**20, 9))
+def test_a_lookup_too_large_to_broadcast_is_joined_by_salting(spark, crowded):
+    def joined(limit):
+        with settings(spark, {joins.BROADCAST_SETTING: str(limit)}):
+            return joins.join_lookup(*crowded, ["key"])
+
+    small, large = joined(2**20), joined(9)
     assert_same_rows(rows(small), rows(large))
+    assert "_salt" not in plan(small) and "_salt" in plan(large)
     assert largest_task_share(large) < 0.3
 
 
@@ -125,7 +135,8 @@ def test_fill_steps(spark):
 
 
 def test_a_matrix_with_too_many_columns_fails_rather_than_being_cut(spark):
-    with settings(spark, {"spark.sql.pivotMaxValues": "5"}), pytest.raises(ValueError, match="pivot"):
+    five_at_most = {"spark.sql.pivotMaxValues": "5"}
+    with settings(spark, five_at_most), pytest.raises(ValueError, match="pivot"):
         matrix.matrix_columns(spark.range(6), "id")
 
 

@@ -1,6 +1,8 @@
 """The four stages, from input to the CSV files that they publish."""
 
+import csv
 import math
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,10 +11,11 @@ from tests import made_up
 from tests.made_up import cleaned, nine_lines
 from tests.support import Stopped, assert_same_rows, by_sql, column, delivered_lines, rows
 from tillroll.jobs import publish
+from tillroll.operators.quality import column_checksums
 from tillroll.operators.trends import MissingMonthsError
 from tillroll.queries import dashboard, publishing, steps
 from tillroll.sinks.csv import read_csv, read_numbered_csv
-from tillroll.sinks.versions import latest_version
+from tillroll.sinks.versions import current_folder, latest_version
 
 EXPLORATION = ("monthly_sales", "category_summary", "region_summary")
 FEATURES = ("orders_enriched", "monthly_features")
@@ -111,9 +114,31 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, output, mo
     assert_same_rows(rows(publish.audit_tables(spark, output, names)), resumed)
 
 
+def test_desktop_tables_are_single_sorted_files_with_titles(spark, cluster_like, output):
+    analysis = publish.Analysis(cleaned(spark, nine_lines()))
+    publish.run_stages(analysis, output, ["segmentation", "extract"], desktop=True)
+
+    def records(name):
+        (file,) = Path(current_folder(spark, f"{output}/{name}").path).glob("*.csv")
+        return list(csv.DictReader(file.read_text().splitlines()))
+
+    extract = records("dashboard_data")
+    assert [record["Row ID"] for record in extract] == list("123456789")
+    titles = {"Sub-Category", "Order YearMonth", "Sales_3M_RollAvg", "Profit_YoY_Growth", "RFM_Sum"}
+    assert titles <= set(extract[0])
+    assert list(records("cohort_retention")[0]) == ["Cohort_Month", "0", "1", "2", "3"]
+    assert [float(row["Revenue"]) for row in records("rfm_segment_summary")] == [510, 240, 120, 80]
+
+
+def test_a_checksum_may_exceed_64_bits(spark):
+    counts = spark.range(4).selectExpr(f"{2**62} AS frequency")
+    assert column(column_checksums(counts, "counts"), "total") == [2.0**64]
+
+
 def test_the_sample_holds_whole_customers_as_in_the_full_extract(spark, medium_data):
     sample = dashboard.customer_sample_extract(spark, medium_data)
-    chosen, full = set(column(sample, "customer_id")), by_sql("dashboard_data", medium_data).to_pylist()
+    chosen = set(column(sample, "customer_id"))
+    full = by_sql("dashboard_data", medium_data).to_pylist()
     assert None not in chosen
     assert_same_rows(rows(sample), [tuple(r.values()) for r in full if r["customer_id"] in chosen])
     groups = {}

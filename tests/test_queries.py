@@ -4,7 +4,8 @@ import pytest
 
 from tests import made_up
 from tests.support import assert_matches_sql
-from tillroll.queries import steps
+from tillroll.operators import cube, rfm
+from tillroll.queries import inputs, steps
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.statements import has_statement
 
@@ -42,3 +43,9 @@ def test_on_awkward_tables_in_many_partitions(spark, cluster_like, awkward_data,
 def test_on_empty_tables(spark, tmp_path, name):
     data = made_up.write_tables(tmp_path)
     assert_matches_sql(QUERIES[name](spark, data), name, data)
+
+
+def test_a_cube_with_many_cells_counts_ids_level_by_level(spark, awkward_data):
+    lines = inputs.stored_lines(spark, awkward_data)
+    slices = cube.dashboard_cube(lines, rfm.customer_rfm(lines, rfm.BY_ID), most_cells=1)
+    assert_matches_sql(slices, "dashboard_cube", awkward_data)

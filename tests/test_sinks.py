@@ -12,13 +12,15 @@ from tests.support import assert_same_rows, by_sql, column, rows
 from tillroll.queries import publishing
 from tillroll.sinks import versions
 from tillroll.sinks.csv import read_csv, read_numbered_csv, write_csv
-from tillroll.sinks.database import session_database
+from tillroll.sinks.database import Database, session_database
 from tillroll.sinks.tables import Table
 
 
 def pairs(spark, *items):
     keys, values = zip(*items) if items else ((), ())
-    return spark.createDataFrame(pa.table({"k": pa.array(keys, "string"), "v": pa.array(values, "int64")}))
+    return spark.createDataFrame(
+        pa.table({"k": pa.array(keys, "string"), "v": pa.array(values, "int64")})
+    )
 
 
 def failing(df):
@@ -30,7 +32,9 @@ def failing(df):
 def test_file_names_continue_the_row_order(spark, cluster_like, output, single_file):
     shuffled = spark.range(500).select((F.col("id") * 7 % 500).alias("n"))
     folder = write_csv(shuffled, output, ["n"], single_file)
-    files = [list(csv.reader(f.read_text().splitlines())) for f in sorted(Path(folder).glob("*.csv"))]
+    files = [
+        list(csv.reader(f.read_text().splitlines())) for f in sorted(Path(folder).glob("*.csv"))
+    ]
     assert (len(files) == 1) == single_file
     assert all(records[0] == ["n"] for records in files)
     assert [int(n) for records in files for (n,) in records[1:]] == list(range(500))
@@ -71,9 +75,11 @@ def test_sync_writes_only_the_differences(spark, output):
     table.sync(pairs(spark, ("a", 1), ("b", 9), ("d", 4)))
     table.compact()
     assert sorted(rows(table.read())) == [("a", 1), ("b", 9), ("d", 4)]
-    assert sorted(column(table.keys_changed_since(1), "k")) == ["b", "c", "d"]
+    old, new = table.changes_between(1, 3)
+    assert (sorted(rows(old)), sorted(rows(new))) == ([("b", 2), ("c", 3)], [("b", 9), ("d", 4)])
+    assert all(side.isEmpty() for side in table.changes_between(2, 3))
     table.replace(pairs(spark))
-    assert table.keys_changed_since(1) is None
+    assert table.changes_between(1, 4) is None
 
 
 def test_replayed_appends_are_skipped_also_across_a_compaction(spark, output):
@@ -85,17 +91,24 @@ def test_replayed_appends_are_skipped_also_across_a_compaction(spark, output):
     assert len(versions.superseded_folders(spark, output)) == 17
 
 
-def test_database_load_replaces_the_table_only_when_complete(spark):
-    database = session_database(spark)
-    database.replace_table(pairs(spark, ("a", 1)), "sample", expected_rows=1)
-    database.replace_table(pairs(spark, ("é\n", 2), (None, 3)), "sample", expected_rows=2)
+def test_database_load_replaces_the_table_only_when_complete(spark, monkeypatch):
+    database, load = session_database(spark), Database._load
+    database.replace_table(pairs(spark, ("a", 1)), "sample")
+    task_repeated = iter([True, False, True, True, True])
+
+    def load_with_lost_tasks(self, df, table):
+        load(self, df.union(df) if next(task_repeated) else df, table)
+
+    monkeypatch.setattr(Database, "_load", load_with_lost_tasks)
+    database.replace_table(pairs(spark, ("é\n", 2), (None, 3)), "sample")
     with pytest.raises(RuntimeError, match="expected 1"):
-        database.replace_table(pairs(spark, ("c", 4), ("c", 4)), "sample", expected_rows=1)
+        database.replace_table(pairs(spark, ("c", 4)), "sample")
     assert_same_rows(rows(spark.read.jdbc(database.url, "sample")), [("é\n", 2), (None, 3)])
     with pytest.raises(ValueError, match="table name"):
-        database.replace_table(pairs(spark), "a; b", expected_rows=0)
+        database.replace_table(pairs(spark), "a; b")
 
 
 def test_the_whole_extract_reaches_the_database(spark, small_data):
     size = by_sql("dashboard_data", small_data).num_rows
-    assert rows(publishing.load_extract_to_database(spark, small_data)) == [("dashboard_data", size)]
+    loaded = publishing.load_extract_to_database(spark, small_data)
+    assert rows(loaded) == [("dashboard_data", size)]

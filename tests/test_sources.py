@@ -47,7 +47,9 @@ def as_tuple(record):
 def test_header_check(spark, data):
     expected = []
     for file_id, status, header, _, _ in each_file(data):
-        required, optional = ({CSV_HEADERS[c] for c in cs} for cs in (REQUIRED_COLUMNS, OPTIONAL_COLUMNS))
+        required, optional = (
+            {CSV_HEADERS[c] for c in cs} for cs in (REQUIRED_COLUMNS, OPTIONAL_COLUMNS)
+        )
         lists = required - set(header), optional - set(header), set(header) - required - optional
         texts = ["|".join(sorted(names)) if header else "" for names in lists]
         expected.append((file_id, status, len(header), *texts))
@@ -94,7 +96,9 @@ def test_stray_quotes_long_fields_and_repeated_header_names(spark, output):
     content = csv_bytes([line(order_id=long_name)], [*RAW_COLUMNS, "Order ID"])
     content += b'2,12" pipe\n3,"never closed\n4,last'
     read = ingest.read_orders_csv(frame(spark, deliveries(content), "order_files"), output)
-    assert column(read.orderBy("row_id"), "order_id") == [long_name, '12" pipe', '"never closed', "last"]
+    assert column(read.orderBy("row_id"), "order_id") == [
+        long_name, '12" pipe', '"never closed', "last"
+    ]
 
 
 @pytest.mark.parametrize("multiline", [True, False])

@@ -1,4 +1,4 @@
-"""Each stream in several batches, killed just after a write and started again."""
+"""Each stream in several batches, killed just before or after a write and started again."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +8,7 @@ from tests import made_up
 from tests.support import Stopped, assert_matches_sql, delivered_lines, rows, settings, table_rows
 from tillroll.operators import rfm
 from tillroll.queries import inputs
+from tillroll.sinks import tables
 from tillroll.sinks.tables import Table
 from tillroll.sources.parquet import stream_parquet
 from tillroll.streaming import changes, files, lines
@@ -15,15 +16,17 @@ from tillroll.streaming import changes, files, lines
 
 @pytest.fixture
 def interrupted(spark, tmp_path, awkward_data, monkeypatch):
-    """Feed a table to a stream in four batches. The second dies after its ``writes``-th write."""
+    """Feed a table to a stream in four batches. The second dies after ``writes`` writes."""
 
-    def run(table, start, writes=1):
+    def run(table, start, writes):
         folder, everything = tmp_path / "arrivals", table_rows(awkward_data, table)
         folder.mkdir()
 
         def deliver(*parts):
             for part in parts:
-                pq.write_table(made_up.arrow(everything[part::4], table), folder / f"{part}.parquet")
+                pq.write_table(
+                    made_up.arrow(everything[part::4], table), folder / f"{part}.parquet"
+                )
             return start(stream_parquet(spark, str(folder), made_up.SCHEMAS[table], 1)).result()
 
         remaining = iter(range(writes - 1))
@@ -32,10 +35,17 @@ def interrupted(spark, tmp_path, awkward_data, monkeypatch):
             if next(remaining, None) is None:
                 raise Stopped
 
+        def stop_before_commit(*_arguments):
+            raise Stopped
+
         with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             deliver(0)
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-                patch.setattr(Table, "_compact_if_due", stop_after_commit)
+            killed = pytest.raises(StreamingQueryException, match="Stopped")
+            with monkeypatch.context() as patch, killed:
+                if writes:
+                    patch.setattr(Table, "_compact_if_due", stop_after_commit)
+                else:
+                    patch.setattr(tables, "write_schema", stop_before_commit)
                 deliver(1)
             return deliver(2, 3)
 
@@ -51,12 +61,13 @@ def interrupted(spark, tmp_path, awkward_data, monkeypatch):
         lines.stream_cohort_counts,
     ],
 )
-def test_line_streams(interrupted, awkward_data, output, job):
-    result = interrupted("order_lines", lambda raw: job(raw, output))
+@pytest.mark.parametrize("writes", [0, 1])
+def test_line_streams(interrupted, awkward_data, output, job, writes):
+    result = interrupted("order_lines", lambda raw: job(raw, output), writes)
     assert_matches_sql(result, job.__name__, awkward_data)
 
 
-@pytest.mark.parametrize("writes", [1, 2])
+@pytest.mark.parametrize("writes", [0, 1, 2])
 def test_order_totals(spark, interrupted, awkward_data, output, writes):
     table = inputs.line_table(spark, awkward_data)
     result = interrupted(
@@ -65,7 +76,7 @@ def test_order_totals(spark, interrupted, awkward_data, output, writes):
     assert_matches_sql(result, "stream_order_totals", awkward_data)
 
 
-@pytest.mark.parametrize("writes", [1, 2])
+@pytest.mark.parametrize("writes", [0, 1])
 def test_feed_lateness(interrupted, awkward_data, output, writes):
     result = interrupted(
         "order_line_changes", lambda feed: changes.stream_feed_lateness(feed, output), writes
@@ -73,16 +84,22 @@ def test_feed_lateness(interrupted, awkward_data, output, writes):
     assert_matches_sql(result, "stream_feed_lateness", awkward_data)
 
 
-def test_segment_sales(spark, interrupted, awkward_data, output):
-    scores = rfm.customer_rfm(inputs.lines(spark, awkward_data), rfm.BY_ID)
+@pytest.mark.parametrize("writes", [0, 1])
+def test_segment_sales(spark, interrupted, awkward_data, output, writes):
+    scores = rfm.customer_rfm(inputs.whole_lines(spark, awkward_data), rfm.BY_ID)
     result = interrupted(
-        "order_line_changes", lambda feed: changes.stream_segment_sales(feed, scores, output)
+        "order_line_changes",
+        lambda feed: changes.stream_segment_sales(feed, scores, output),
+        writes,
     )
     assert_matches_sql(result, "stream_segment_sales", awkward_data)
 
 
-def test_file_ingest(spark, interrupted, awkward_data, output):
-    ledger = interrupted("order_files", lambda landed: files.stream_file_ingest(landed, output))
+@pytest.mark.parametrize("writes", [0, 1])
+def test_file_ingest(spark, interrupted, awkward_data, output, writes):
+    ledger = interrupted(
+        "order_files", lambda landed: files.stream_file_ingest(landed, output), writes
+    )
     readable = len(delivered_lines(awkward_data))
     assert sorted(rows(ledger, "file_id")) == [(n,) for n in range(1, 10)]
     assert rows(ledger.groupBy().sum("readable_records", "unreadable_records")) == [(readable, 3)]

@@ -38,7 +38,9 @@ def test_a_missing_month_is_smoothed_over_but_fails_the_features(lines):
 
 def test_growth_keeps_the_sign_of_its_base_and_is_null_on_zero(spark):
     profits = [-10, 0, *[1] * 10, 5, 5]
-    months = [line(order_date=f"{n % 12 + 1}/1/{2020 + n // 12}", profit=p) for n, p in enumerate(profits)]
+    months = [
+        line(order_date=f"{n % 12 + 1}/1/{2020 + n // 12}", profit=p) for n, p in enumerate(profits)
+    ]
     growth = column(trends.monthly_features(cleaned(spark, months)), "profit_yoy_growth")
     assert growth == [*[None] * 12, -1.5, None]
 
@@ -114,7 +116,9 @@ def test_density_needs_two_distinct_margins(spark):
 def test_whiskers_stop_short_of_outliers(spark):
     lines = with_margins(spark, [1, 2, 3, 4, 100])
     assert rows(margins.margin_box_stats(lines)) == [("Tech", 5, 2, 3, 4, 1, 4)]
-    assert rows(margins.margin_outlier_lines(lines), "margin", "side", "whisker") == [(100, "high", 4)]
+    assert rows(margins.margin_outlier_lines(lines), "margin", "side", "whisker") == [
+        (100, "high", 4)
+    ]
 
 
 def test_numeric_summary_interpolates(spark):

@@ -60,7 +60,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Run the publishing stages, and print their reports."""
-    for name in publish.run_stages(_analysis(spark, args), args.output, args.stages, args.run_id):
+    analysis = _analysis(spark, args)
+    for name in publish.run_stages(analysis, args.output, args.stages, args.run_id, args.desktop):
         print(f"{name}: {versions.current_folder(spark, f'{args.output}/{name}').path}")
         if name.startswith("reports/"):
             read_csv(spark, f"{args.output}/{name}").show(30, truncate=False)
@@ -76,7 +77,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the extract in the database named by spark.tillroll.database.url."""
-    publish.load_extract(_analysis(spark, args), session_database(spark), args.table)
+    session_database(spark).replace_table(_analysis(spark, args).dashboard, args.table)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +155,7 @@ def _load(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame |
     elif args.format == "csv":
         raw = ingest.read_large_export(spark, args.input, args.output, not args.no_line_breaks)
     else:
-        raw = parquet.read_on_all_cores(spark, args.input)
+        raw = spark.read.parquet(args.input)
     return ingest.store_lines(raw, args.output, args.run_id).read(), raw
 
 
@@ -191,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_publish, paths, source, customers)
     option("--stages", nargs="+", choices=publish.STAGES, default=list(publish.STAGES))
+    option("--desktop", action="store_true", help="one sorted file a table, with titled headings")
 
     option = command(_export, paths, source, customers)
     option("name", choices=("lines", "sample"))

@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 _LAST_BYTES = bytes(sorted({char.encode()[-1] for char in WHITESPACE}))
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
-def strip_whitespace(text: Column) -> Column:
-    """Remove every kind of leading and trailing white space; blank text becomes empty.
 
-    Trimming the end by a set of characters is slow, so it is skipped where the last byte rules it out.
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_whitespace(name: str) -> Column:
+    """A text column without any kind of leading or trailing white space; blank text becomes empty.
+
+    Trimming by a set of characters is slow, so it is skipped where the outer bytes rule it out.
     """
-    spaces = F.lit(WHITESPACE)
-    may_end_in_space = F.contains(F.lit(_LAST_BYTES), F.substring(text.cast("binary"), -1, 1))
-    return F.when(may_end_in_space, F.btrim(text, spaces)).otherwise(F.ltrim(text, spaces))
+    text = quoted(name)
+    starts_plain = f"{text} >= '!' AND {text} < '~'"
+    ends_plain = f"NOT contains(X'{_LAST_BYTES.hex()}', substring(binary({text}), -1))"
+    return F.expr(f"IF({starts_plain} AND {ends_plain}, {text}, btrim({text}, '{WHITESPACE}'))")
 
 
-def fingerprint(columns: Iterable[Column | str]) -> Column:
-    """A 32-byte SHA-256 digest of the values, in which null and empty text differ."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(texts: Iterable[Column | str]) -> list[Column]:
+    """A 128-bit digest of the texts, as the two ``FINGERPRINT`` columns.
+
+    Spark's hash skips nulls, so they are hashed as a byte that UTF-8 text never holds.
+    """
+    missing = F.lit(b"\xff").cast("string")
+    filled = F.array(*[F.coalesce(text, missing) for text in texts])
+    return [F.xxhash64(F.lit(seed), filled).alias(name) for seed, name in enumerate(FINGERPRINT)]

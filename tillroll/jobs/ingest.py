@@ -11,7 +11,7 @@ from tillroll.sources import csv_files
 
 def read_orders_csv(files: DataFrame, output: str) -> DataFrame:
     """The readable records of delivered files, each read under its own header."""
-    return _set_aside(csv_files.split_records(files), output, csv_files.file_header_check(files))
+    return _set_aside(csv_files.split_records(files), output)
 
 
 def read_large_export(
@@ -22,7 +22,7 @@ def read_large_export(
 
 
 def ingest_order_files(files: DataFrame, output: str) -> LineTable:
-    """Clean the records of all delivered files together, and store them in place of earlier ones."""
+    """Clean the records of all files together, and store them in place of earlier ones."""
     return store_lines(read_orders_csv(files, output), output)
 
 
@@ -33,7 +33,7 @@ def store_lines(raw: DataFrame, output: str, run_id: str | None = None) -> LineT
     return lines
 
 
-def _set_aside(records: DataFrame, output: str, headers: DataFrame | None = None) -> DataFrame:
+def _set_aside(records: DataFrame, output: str) -> DataFrame:
     parsed = stage(csv_files.parse_records(records))
-    Table(records.sparkSession, f"{output}/rejected").replace(csv_files.rejections(parsed, headers))
+    Table(records.sparkSession, f"{output}/rejected").replace(csv_files.rejections(parsed))
     return csv_files.readable_records(parsed)

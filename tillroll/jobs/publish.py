@@ -14,13 +14,26 @@ from tillroll.operators import cohorts, extract, margins, quality, rfm, summarie
 from tillroll.plans.ordering import head_tail
 from tillroll.plans.parallelism import run_together
 from tillroll.plans.staging import checkpoint
-from tillroll.schema import require_columns
+from tillroll.schema import require_columns, title
 from tillroll.sinks.csv import read_csv, write_csv
-from tillroll.sinks.database import Database
 from tillroll.sinks.versions import was_written_by
 
 Outputs = dict[str, Callable[[], DataFrame]]
 
+# The ten published tables, each with the order of its rows in a file for desktop tools.
+TABLES = {
+    "monthly_sales": ["order_month"],
+    "category_summary": ["category"],
+    "region_summary": ["-sales", "region"],
+    "monthly_features": ["order_month"],
+    "orders_enriched": ["order_date", "row_id"],
+    "customer_rfm": ["customer_id"],
+    "rfm_segment_summary": ["-revenue", "segment_rfm"],
+    "cohort_counts": cohorts.CELL,
+    "cohort_retention": ["cohort_month"],
+    "dashboard_data": ["order_date", "row_id"],
+}
+
 
 class Analysis:
     """Stored cleaned lines, with the results that several outputs share computed once.
@@ -47,11 +60,19 @@ class Analysis:
     def customers(self) -> DataFrame:
         return checkpoint(rfm.customer_rfm(self.lines, self.customer_keys))
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return extract.orders_enriched(self.lines, self.monthly)
+
+    @cached_property
+    def attributes(self) -> DataFrame:
+        return extract.customer_attributes(self.lines, self.customers)
+
     @cached_property
     def dashboard(self) -> DataFrame:
         spark = self.lines.sparkSession
-        monthly, customers = run_together(spark, [lambda: self.monthly, lambda: self.customers])
-        return extract.dashboard_data(self.lines, monthly, customers)
+        enriched, attributes = run_together(spark, [lambda: self.enriched, lambda: self.attributes])
+        return extract.dashboard_data(self.lines, enriched, attributes)
 
 
 def exploration_stage(analysis: Analysis) -> Outputs:
@@ -82,7 +103,7 @@ def feature_stage(analysis: Analysis) -> Outputs:
     """The enriched lines and the monthly trend table. Fails on a missing month."""
     monthly = analysis.monthly
     return {
-        "orders_enriched": lambda: extract.orders_enriched(analysis.lines, monthly),
+        "orders_enriched": lambda: analysis.enriched,
         "monthly_features": lambda: monthly,
         "reports/monthly_features_ends": lambda: head_tail(monthly, ["order_month"], 6),
     }
@@ -118,7 +139,7 @@ def extract_stage(analysis: Analysis) -> Outputs:
         "reports/extract_size": lambda: extract.extract_row_count(lines, customers).withColumn(
             "column_count", columns
         ),
-        "reports/extract_preview": lambda: extract.extract_preview(lines, customers),
+        "reports/extract_preview": lambda: extract.extract_preview(lines, analysis.attributes),
     }
 
 
@@ -131,12 +152,17 @@ STAGES = {
 
 
 def run_stages(
-    analysis: Analysis, output: str, stages: Iterable[str] = STAGES, run_id: str | None = None
+    analysis: Analysis,
+    output: str,
+    stages: Iterable[str] = STAGES,
+    run_id: str | None = None,
+    desktop: bool = False,
 ) -> list[str]:
     """Publish the stages' outputs as CSV in place of earlier ones, and return their names.
 
     Started again with the same ``run_id``, a stopped run skips the outputs that it had finished. A
     stage that finds a missing month writes nothing; the error is raised once the others are done.
+    With ``desktop``, each of the ``TABLES`` is one sorted file with headings for people.
     """
     spark = analysis.lines.sparkSession
     outputs: Outputs = {}
@@ -148,8 +174,11 @@ def run_stages(
             missing_months = error
 
     def publish(name: str) -> None:
+        layout = {}
+        if desktop and name in TABLES:
+            layout = {"order_by": TABLES[name], "single_file": True, "heading": title}
         if not was_written_by(spark, f"{output}/{name}", run_id):
-            write_csv(outputs[name](), f"{output}/{name}", label=run_id)
+            write_csv(outputs[name](), f"{output}/{name}", label=run_id, **layout)
 
     run_together(spark, [partial(publish, name) for name in outputs])
     if missing_months:
@@ -157,18 +186,11 @@ def run_stages(
     return list(outputs)
 
 
-def load_extract(analysis: Analysis, database: Database, table: str) -> None:
-    """Put the dashboard extract in a database, in place of the previous load."""
-    dashboard = analysis.dashboard
-    rows = extract.extract_row_count(analysis.lines, analysis.customers).first()[0]
-    database.replace_table(dashboard, table, expected_rows=rows)
-
-
 def audit_tables(spark: SparkSession, output: str, names: Iterable[str]) -> DataFrame:
     """Read the published tables among ``names`` back, and give checksums of their columns."""
     checksums = [
         quality.column_checksums(read_csv(spark, f"{output}/{name}"), name)
         for name in names
-        if "/" not in name
+        if name in TABLES
     ]
     return reduce(DataFrame.unionByName, checksums)

@@ -13,7 +13,7 @@ from tillroll.functions.measures import totals
 from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.publish import Analysis
 from tillroll.operators import orders, rfm, trends
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.staging import checkpoint, constant
 from tillroll.sinks.tables import Table
 
@@ -96,7 +96,7 @@ def refresh_customer_rfm(source: LineTable, path: str) -> DataFrame:
             return rfm.customer_rfm(refresh.lines, rfm.BY_ID)
         touched = checkpoint(moved.select("customer_id").distinct())
         lines = refresh.lines.select("row_id", *rfm.LINE_COLUMNS)
-        fresh = rfm.customer_totals(salted_join(lines, touched, "customer_id", "inner"), rfm.BY_ID)
+        fresh = rfm.customer_totals(join_lookup(lines, touched, rfm.BY_ID), rfm.BY_ID)
         kept = refresh.table.read().join(touched, "customer_id", "left_anti")
         sums = checkpoint(kept.select(*fresh.columns).unionByName(fresh))
         metrics = rfm.add_recency(sums, rfm.BY_ID, constant(lines, F.max("order_date")))

@@ -30,7 +30,7 @@ _FEATURES = (
 def customer_snapshots(
     lines: DataFrame, days_back: Sequence[int] = (0,), horizon: int = YEAR
 ) -> DataFrame:
-    """Every customer as seen ``days_back`` before the latest order, and their next ``horizon`` days."""
+    """Each customer as seen ``days_back`` before the last order, and the ``horizon`` days after."""
     days = checkpoint(customer_periods(purchases(lines), F.col("order_date"), "day"))
     latest = constant(days, F.max("day"))
     age = F.datediff(latest, "day") - F.col("days_back")
@@ -69,7 +69,8 @@ def backtest_repeat_purchase(lines: DataFrame, horizon: int = 180) -> Backtest:
     examples = _with_features(snapshots.where(earlier)).withColumn(
         "label", F.col("bought_again").cast("double")
     )
-    model = fit([_assembler(), LogisticRegression(regParam=1e-3, family="binomial")], examples, "0.5")
+    learner = LogisticRegression(regParam=1e-3, family="binomial")
+    model = fit([_assembler(), learner], examples, "0.5")
     scores = score_repeat_purchase(model, snapshots.where(~earlier)).select(
         "customer_id", "recency", "frequency", "monetary", "bought_again", "buy_probability"
     )
@@ -87,7 +88,9 @@ def backtest_spend(lines: DataFrame) -> Backtest:
     """Learn next year's spend on a log scale, and test it on the latest year."""
     snapshots = customer_snapshots(lines, (YEAR, 2 * YEAR))
     earlier = F.col("days_back") > YEAR
-    examples = _with_features(snapshots.where(earlier)).withColumn("label", log_scale("sales_ahead"))
+    examples = _with_features(snapshots.where(earlier)).withColumn(
+        "label", log_scale("sales_ahead")
+    )
     model = fit([_assembler(), LinearRegression(regParam=0.01)], examples, "log_past_year_sales")
     scores = score_spend(model, snapshots.where(~earlier)).select(
         "customer_id",

@@ -48,7 +48,9 @@ def backtest_loss_lines(lines: DataFrame, held_out_days: int = 365) -> Backtest:
         outputCol="features",
         numFeatures=_WEIGHTS,
     )
-    learner = LogisticRegression(regParam=1e-5, standardization=False, maxIter=40, family="binomial")
+    learner = LogisticRegression(
+        regParam=1e-5, standardization=False, maxIter=40, family="binomial"
+    )
     labelled = examples.withColumn("label", F.col("is_loss").cast("double"))
     model = fit([hasher, learner], labelled, "LEAST(GREATEST(discount, 0), 1)")
     scores = checkpoint(
@@ -57,7 +59,8 @@ def backtest_loss_lines(lines: DataFrame, held_out_days: int = 365) -> Backtest:
         )
     )
     baseline = F.coalesce("discount", F.lit(0))
-    return Backtest(model, scores, classifier_report(scores, "is_loss", "loss_probability", baseline))
+    report = classifier_report(scores, "is_loss", "loss_probability", baseline)
+    return Backtest(model, scores, report)
 
 
 def score_loss_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def sales_forecast(
     """Forecast each series ``months`` ahead, and backtest the same model on the last known ones.
 
     A single series is too noisy to show its own seasons. So the forecast is made for the pool of
-    series that share the last of ``by``, and split by each series' share of the pool's recent sales.
+    series that share the last of ``by``, and split by each series' share of its recent sales.
     """
     if not 1 <= months <= 12:
         raise ValueError("A forecast reaches 1 to 12 months ahead")
@@ -66,7 +66,9 @@ def sales_forecast(
         .agg(ratio(_pool_forecast(), F.sum("recent")).alias("factor"))
     )
     levels = history.groupBy(*by, "origin").agg(F.sum("recent").alias("recent"))
-    year_before = sales.select(*by, (F.col("month") + 12).alias("month"), F.col("sales").alias("naive"))
+    year_before = sales.select(
+        *by, (F.col("month") + 12).alias("month"), F.col("sales").alias("naive")
+    )
     known = F.col("month") <= last
     rows = checkpoint(
         sales.where(F.col("month") == last)

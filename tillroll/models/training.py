@@ -59,7 +59,7 @@ def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
 
 def classifier_report(scores: DataFrame, outcome: str, chance: str, baseline: Column) -> DataFrame:
-    """One row: area under the ROC curve beside ``baseline``'s, squared error beside a constant's."""
+    """One row: the ROC area beside ``baseline``'s, squared error beside a constant's."""
     known = scores.dropna(subset=outcome).select(
         F.col(outcome).cast("int").alias("outcome"),
         F.col(chance).alias("model"),
@@ -72,11 +72,12 @@ def classifier_report(scores: DataFrame, outcome: str, chance: str, baseline: Co
     )
     yes, no, score = F.col("yes"), F.col("no"), F.col("score")
     rate = F.sum(yes) / F.sum(yes + no)
+    ranked_right = F.sum(yes * (F.col("no_so_far") - no / 2))
     per_ranking = (
         running_totals(levels, ["score"], {"no_so_far": no}, by=["ranking"])
         .groupBy("ranking")
         .agg(
-            ratio(ratio(F.sum(yes * (F.col("no_so_far") - no / 2)), F.sum(yes)), F.sum(no)).alias("auc"),
+            ratio(ratio(ranked_right, F.sum(yes)), F.sum(no)).alias("auc"),
             (F.sum(yes * (1 - score) ** 2 + no * score**2) / F.sum(yes + no)).alias("error"),
             (rate * (1 - rate)).alias("constant_error"),
         )

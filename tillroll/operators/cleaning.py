@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions.dates import month_label, month_start, parse_date, ship_days
-from tillroll.functions.text import strip_whitespace
+from tillroll.functions.text import FINGERPRINT, fingerprint, strip_whitespace
 from tillroll.schema import (
     DATE_COLUMNS,
+    MEASURES,
     RAW_COLUMNS,
+    TEXT_COLUMNS,
     columns_of_type,
     require_columns,
     select_known_columns,
@@ -25,6 +27,16 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return add_date_columns(drop_duplicate_rows(normalise(raw)))
 
 
+def clean_narrow(raw: DataFrame, texts: Iterable[str] = ()) -> DataFrame:
+    """The lines of ``clean_orders`` with their numbers and dates, but only the named ``texts``.
+
+    Dropping repeats has to compare every column. Here the other texts cross the shuffle as a
+    fingerprint, which cuts it to about a third. To be mistaken for copies, two lines would have to
+    agree in ``row_id``, both dates, all four numbers and all 128 bits.
+    """
+    return add_date_columns(drop_duplicate_rows(normalise_narrow(raw, texts)).drop(*FINGERPRINT))
+
+
 def normalise(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The row-by-row part of cleaning, which also works on streams.
 
@@ -36,6 +48,18 @@ def normalise(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return trim_strings(parse_dates(select_known_columns(raw, [*RAW_COLUMNS, *keep])), skip=keep)
 
 
+def normalise_narrow(
+    raw: DataFrame, texts: Iterable[str] = (), keep: Iterable[str] = ()
+) -> DataFrame:
+    """``normalise``, with a ``FINGERPRINT`` in place of the text columns other than ``texts``."""
+    require_columns(raw)
+    present = set(raw.columns)
+    trimmed = {name: strip_whitespace(name) for name in TEXT_COLUMNS if name in present}
+    named = [trimmed.pop(name).alias(name) for name in texts if name in trimmed]
+    dates = [parse_date(name).alias(name) for name in DATE_COLUMNS]
+    return raw.select("row_id", *dates, *MEASURES, *named, *fingerprint(trimmed.values()), *keep)
+
+
 def parse_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
     """Read month/day/year text as dates. Unreadable text becomes null and the row stays."""
     return df.withColumns({name: parse_date(name) for name in columns})
@@ -44,7 +68,7 @@ def parse_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFra
 def trim_strings(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     """Strip white space from both ends of every text column."""
     names = set(columns_of_type(df, StringType)).difference(skip)
-    return df.withColumns({name: strip_whitespace(F.col(name)) for name in names})
+    return df.withColumns({name: strip_whitespace(name) for name in names})
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index, month_label, month_number, month_start
 from tillroll.functions.measures import discount_flag, ratio, round_half_even, total, totals
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.matrix import all_cells, to_matrix
 from tillroll.plans.ordering import sum_so_far
 from tillroll.plans.series import fill_steps
@@ -40,7 +40,7 @@ def attach_cohort(
     lines: DataFrame, first_months: DataFrame, count_keys_in: DataFrame | None = None
 ) -> DataFrame:
     """Join a customer table that has ``cohort_month`` to the lines, and add the months since."""
-    joined = salted_join(lines, first_months, "customer_id", count_keys_in=count_keys_in)
+    joined = join_lookup(lines, first_months, ["customer_id"], "left", count_keys_in)
     return joined.withColumn("cohort_index", month_index("order_month", "cohort_month"))
 
 

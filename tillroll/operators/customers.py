@@ -106,11 +106,11 @@ def trailing_active_customers(
         .groupBy("day", "length")
         .count()
     )
-    last = constant(spells, F.max(day))
+    last, count = constant(spells, F.max(day)), F.col("count")
     events = [
-        F.struct(F.lit(name).alias("window"), at.alias("day"), (F.col("count") * sign).alias("step"))
+        F.struct(F.lit(name).alias("window"), at.alias("day"), step.alias("step"))
         for name, days in zip(names, windows, strict=True)
-        for at, sign in ((day, 1), (day + F.least("length", F.lit(days)), -1))
+        for at, step in ((day, count), (day + F.least("length", F.lit(days)), -count))
     ]
     steps = (
         spells.select(F.inline(F.array(*events)))
@@ -125,7 +125,7 @@ def trailing_active_customers(
 
 
 def time_to_second_purchase(lines: DataFrame) -> DataFrame:
-    """The Kaplan-Meier curve of days until a first-time buyer returns, per year of first purchase."""
+    """The Kaplan-Meier curve of days until a first-time buyer returns, per first year."""
     date, first, second = F.col("order_date"), F.col("first"), F.col("second")
     waits = checkpoint(
         purchases(lines)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index
-from tillroll.functions.measures import discount_flag, profit_margin, total, totals
+from tillroll.functions.measures import discount_flag, profit_margin, total
 from tillroll.operators.cohorts import attach_cohort, first_purchase_month
 from tillroll.operators.orders import attach_order_totals
 from tillroll.operators.trends import TREND_COLUMNS
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import head_tail
 from tillroll.plans.staging import checkpoint
 from tillroll.schema import select_known_columns
@@ -34,11 +34,10 @@ PREVIEW_COLUMNS = (
     "order_date", "region", "category", "sales", "profit", "profit_margin", "segment_rfm",
     "cohort_month", "cohort_index",
 )
-CUBE_DIMENSIONS = ("order_year", "region", "category", "segment_rfm")
 
 
 def attach_monthly_features(lines: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Put its month's trend features on each line. Four-digit years allow 120,000 months at most."""
+    """Put its month's trend features on each line. Four-digit years bound the months broadcast."""
     features = F.broadcast(monthly.select("order_month", *TREND_COLUMNS))
     return lines.join(features, "order_month", "left").select(*lines.columns, *TREND_COLUMNS)
 
@@ -62,22 +61,22 @@ def rfm_attributes(rfm: DataFrame) -> DataFrame:
 
 def attach_rfm(lines: DataFrame, rfm: DataFrame) -> DataFrame:
     """Put the ``rfm_attributes`` on each line, once for every row of ``rfm`` with its id."""
-    return salted_join(lines, rfm_attributes(rfm), "customer_id")
+    return join_lookup(lines, rfm_attributes(rfm), ["customer_id"], "left")
 
 
 def customer_attributes(lines: DataFrame, rfm: DataFrame) -> DataFrame:
     """Cohort and scores side by side, so that the lines are joined to customers only once."""
-    return first_purchase_month(lines).join(rfm_attributes(rfm), "customer_id", "left")
+    return checkpoint(first_purchase_month(lines).join(rfm_attributes(rfm), "customer_id", "left"))
 
 
-def dashboard_data(lines: DataFrame, monthly: DataFrame, rfm: DataFrame) -> DataFrame:
-    """The flat extract in ``EXTRACT_COLUMNS`` order, skipping columns that the input lacks.
+def dashboard_data(lines: DataFrame, enriched: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The flat extract from the ``orders_enriched`` and ``customer_attributes`` of ``lines``.
 
-    Scores are matched on the id alone. With customers keyed by name, a line appears once for each
-    name and segment of its id; ``quality.customer_key_conflicts`` measures the effect.
+    It has the ``EXTRACT_COLUMNS``, except those that the input lacks. Scores are matched on the id
+    alone. With customers keyed by name, a line appears once for each name and segment of its id;
+    ``quality.customer_key_conflicts`` measures the effect.
     """
-    enriched = orders_enriched(lines, monthly)
-    extract = attach_cohort(enriched, customer_attributes(lines, rfm), count_keys_in=lines)
+    extract = attach_cohort(enriched, attributes, count_keys_in=lines)
     return select_known_columns(extract, EXTRACT_COLUMNS)
 
 
@@ -88,7 +87,7 @@ def extract_row_count(lines: DataFrame, rfm: DataFrame) -> DataFrame:
     return repeated.agg(total("count").alias("row_count"))
 
 
-def extract_preview(lines: DataFrame, rfm: DataFrame, rows: int = 3) -> DataFrame:
+def extract_preview(lines: DataFrame, attributes: DataFrame, rows: int = 3) -> DataFrame:
     """The extract's first and last rows in date order, in the ``PREVIEW_COLUMNS``.
 
     Only lines that tie with the first or last few can be among them, so only those are joined.
@@ -99,7 +98,7 @@ def extract_preview(lines: DataFrame, rfm: DataFrame, rows: int = 3) -> DataFram
     candidates = checkpoint(
         lines.select(*order, "customer_id", "order_month", position)
         .join(F.broadcast(ends), "_position", "left_semi")
-        .join(customer_attributes(lines, rfm), "customer_id", "left")
+        .join(attributes, "customer_id", "left")
         .withColumn("cohort_index", month_index("order_month", "cohort_month"))
         .withColumn("profit_margin", profit_margin())
     )
@@ -111,32 +110,3 @@ def customer_sample(extract: DataFrame, one_in: int = 10) -> DataFrame:
     """All rows of one customer in ``one_in``, chosen by a hash of the id and so always the same."""
     chosen = F.pmod(F.xxhash64("customer_id"), F.lit(one_in)) == 0
     return extract.where(F.isnotnull("customer_id") & chosen)
-
-
-def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
-    """Totals and exact distinct counts for every subset of the ``CUBE_DIMENSIONS``.
-
-    A plain cube would copy each line 48 times. Here sums roll up from the finest cells, and only
-    distinct pairs of cell and id are copied to the 16 levels.
-    """
-    facts = lines.select("order_year", "region", "category", "customer_id", "order_id", "sales",
-                         "profit")
-    labels = rfm_by_id.select("customer_id", "segment_rfm")
-    finest = checkpoint(
-        salted_join(facts, labels, "customer_id")
-        .groupBy(*CUBE_DIMENSIONS, "customer_id", "order_id")
-        .agg(F.count("*").alias("line_count"), *totals("sales", "profit"))
-    )
-    level = F.grouping_id().cast("int").alias("rolled_up")
-    sums = ("line_count", "sales", "profit")
-    cube = finest.groupBy(*CUBE_DIMENSIONS).agg(*totals(*sums))
-    cube = cube.cube(*CUBE_DIMENSIONS).agg(level, *totals(*sums))
-    for key, name in (("order_id", "orders"), ("customer_id", "customers")):
-        pairs = finest.select(*CUBE_DIMENSIONS, key).distinct()
-        counts = pairs.cube(*CUBE_DIMENSIONS).agg(level, F.count_distinct(key).alias(name))
-        cube = cube.unionByName(counts, allowMissingColumns=True)
-    return (
-        cube.groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*totals(*sums, "orders", "customers"))
-        .withColumn("margin", profit_margin())
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, total
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import SLICE, ordered_slices, sum_before
 from tillroll.plans.quantiles import Distribution
 from tillroll.plans.staging import checkpoint
@@ -26,7 +26,7 @@ def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
 
 def attach_order_totals(lines: DataFrame) -> DataFrame:
     """Put its order's totals on each line. A window would send a huge order to a single task."""
-    return salted_join(lines, order_totals(lines), "order_id")
+    return join_lookup(lines, checkpoint(order_totals(lines)), ["order_id"], "left")
 
 
 def order_value_by_month(lines: DataFrame) -> DataFrame:

@@ -4,18 +4,27 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import month_index, parse_date
-from tillroll.functions.measures import ratio, round_measures, total
-from tillroll.operators.cleaning import normalise
+from tillroll.functions.measures import ratio, round_measures, total, totals
+from tillroll.functions.text import fingerprint
+from tillroll.operators.cleaning import normalise_narrow
 from tillroll.plans.quantiles import QUARTILES, VALUE_COUNT, Distribution
-from tillroll.schema import MEASURES, RAW_COLUMNS, require_columns, select_known_columns
+from tillroll.schema import (
+    DATE_COLUMNS,
+    MEASURES,
+    TEXT_COLUMNS,
+    require_columns,
+    select_known_columns,
+)
 
 GAP_DIMENSIONS = ("region", "state", "sub_category", "product_id")
-SUSPECT_FLAGS = ("bad_order_date", "bad_ship_date", "ships_before_order", "missing_key", "no_margin")
+SUSPECT_FLAGS = (
+    "bad_order_date", "bad_ship_date", "ships_before_order", "missing_key", "no_margin",
+)
 
 # A line with a null in one of these drops out of some summary.
 _GROUPING_COLUMNS = (
@@ -24,11 +33,14 @@ _GROUPING_COLUMNS = (
 )
 
 
-def dataset_profile(lines: DataFrame) -> DataFrame:
-    """One row: size, date range, distinct customers, orders and products, and totals."""
+def dataset_profile(lines: DataFrame, column_count: int | None = None) -> DataFrame:
+    """One row: size, date range, distinct customers, orders and products, and totals.
+
+    Give the table's ``column_count`` when ``lines`` holds only some of its columns.
+    """
     return lines.agg(
         F.count("*").alias("row_count"),
-        F.lit(len(lines.columns)).alias("column_count"),
+        F.lit(column_count or len(lines.columns)).alias("column_count"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("customer_id").alias("customers"),
@@ -42,18 +54,21 @@ def dataset_profile(lines: DataFrame) -> DataFrame:
 def duplicate_row_count(raw: DataFrame) -> DataFrame:
     """One row: repeated rows before and after cleaning, and row ids that still repeat then.
 
-    Each grouping carries the counts of the one before, so the table is scanned once.
+    Each grouping carries the counts of the one before, so the table is scanned once, and text is
+    shuffled only as fingerprints.
     """
     require_columns(raw)
-    columns = select_known_columns(raw, RAW_COLUMNS).columns
-    delivered = raw.groupBy(*columns).agg(F.count("*").alias("rows"))
+    texts = select_known_columns(raw, [*DATE_COLUMNS, *TEXT_COLUMNS]).columns
+    spelled = raw.withColumn("spelling", F.struct(*fingerprint(texts)))
+    rows = normalise_narrow(spelled, keep=["spelling"])
+    line = rows.drop("spelling").columns
     per_id = (
-        normalise(delivered, keep=["rows"])
-        .groupBy(*columns)
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("spellings"))
+        rows.groupBy(*line, "spelling")
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*line)
+        .agg(*totals("rows"), F.count("*").alias("spellings"))
         .groupBy("row_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("spellings").alias("spellings"),
-             F.count("*").alias("lines"))
+        .agg(*totals("rows", "spellings"), F.count("*").alias("lines"))
     )
     return per_id.agg(
         total("rows").alias("raw_rows"),
@@ -143,7 +158,7 @@ def suspect_lines(raw: DataFrame) -> DataFrame:
 
 
 def customer_key_conflicts(lines: DataFrame) -> DataFrame:
-    """Customer ids with several names or segments, and the rows and sales they add to the extract."""
+    """Ids with several names or segments, and the rows and sales they add to the extract."""
     is_variant = F.isnotnull("customer_name") & F.isnotnull("segment")
     repeats = F.col("variants") - 1
     return (
@@ -168,17 +183,19 @@ def customer_key_conflicts(lines: DataFrame) -> DataFrame:
 def column_checksums(table: DataFrame, table_name: str) -> DataFrame:
     """Per column, its filled values and their sum, for reconciling a table with its consumers."""
 
-    def checksum(position: int, field: T.StructField):
+    def checksum(position: int, field: T.StructField) -> Column:
         value = table[field.name]
         filled = value != "" if isinstance(field.dataType, T.StringType) else value.isNotNull()
         summable = isinstance(field.dataType, T.NumericType) and field.name != "row_id"
+        # A large customer's order count, summed over all their lines, outgrows 64 bits.
+        amount = value.cast("decimal(20,0)") if field.dataType == T.LongType() else value
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count("*").alias("row_count"),
             F.count_if(filled).alias("filled"),
-            (total(value) if summable else F.lit(None)).cast("double").alias("total"),
+            (total(amount) if summable else F.lit(None)).cast("double").alias("total"),
         )
 
     checksums = [checksum(place, field) for place, field in enumerate(table.schema, start=1)]

@@ -34,7 +34,7 @@ def snapshot_date(lines: DataFrame) -> DataFrame:
 
 
 def customer_totals(lines: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
-    """The ``TOTAL_COLUMNS`` per customer. Groups with a null key stay: they may hold the last date."""
+    """The ``TOTAL_COLUMNS`` per customer. Null keys stay, because they may hold the last date."""
     return lines.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("frequency"),
         total("sales").alias("monetary"),

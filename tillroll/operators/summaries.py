@@ -3,11 +3,11 @@
 Lines with a null in a grouping column are left out; empty text is a value like any other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, profit_margin, ratio, round_measures, totals
-from tillroll.plans.joins import join_summary
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.matrix import all_cells, to_matrix
 from tillroll.plans.ordering import global_rank, shared_rank
 from tillroll.plans.staging import checkpoint
@@ -65,7 +65,8 @@ def subcategory_region_profit(lines: DataFrame) -> DataFrame:
 
 def profit_matrix(cells: DataFrame) -> DataFrame:
     """``subcategory_region_profit`` with one column per region, most profitable row first."""
-    return to_matrix(cells, ["row_position", "sub_category"], "region", "profit").drop("row_position")
+    matrix = to_matrix(cells, ["row_position", "sub_category"], "region", "profit")
+    return matrix.drop("row_position")
 
 
 def geography_rollup(lines: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def geography_rollup(lines: DataFrame) -> DataFrame:
         path.alias("parent"), F.col("sales").alias("parent_sales")
     )
     ranked = shared_rank(places, -F.col("sales"), "sales_rank", identity=["path"], by=["parent"])
-    return join_summary(ranked, parents, ["parent"], "left").select(
+    return join_lookup(ranked, parents, ["parent"], "left").select(
         F.size(path).alias("depth"),
         *[F.get(path, level).alias(name) for level, name in enumerate(GEOGRAPHY)],
         "sales",
@@ -123,8 +124,9 @@ def largest_losses(lines: DataFrame, top: int = 10) -> DataFrame:
 
 
 def discount_margin_impact(lines: DataFrame) -> DataFrame:
-    """Margin and share of losing lines per sub-category and discount, beside its full-price margin."""
+    """Margin and losing share per sub-category and discount, beside its full-price margin."""
     basis_points = F.round(F.coalesce("discount", F.lit(0)) * 10_000).cast("long")
+    levels = Window.partitionBy("sub_category")
     at_full_price = F.when(F.col("discount_bp") == 0, profit_margin())
     return (
         lines.dropna(subset="sub_category")
@@ -138,7 +140,7 @@ def discount_margin_impact(lines: DataFrame) -> DataFrame:
             "sub_category", "discount_bp", "line_count", "sales", "profit",
             profit_margin().alias("margin"),
             ratio("losses", "line_count").alias("loss_share"),
-            F.max(at_full_price).over(Window.partitionBy("sub_category")).alias("undiscounted_margin"),
+            F.max(at_full_price).over(levels).alias("undiscounted_margin"),
         )
     )
 
@@ -152,7 +154,7 @@ def shipping_delay_profile(lines: DataFrame) -> DataFrame:
     group = ["order_month", "region", "ship_mode"]
     days, count = F.col("ship_days"), F.col("count")
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
     return (

@@ -43,20 +43,12 @@ def months_since_start(by: Sequence[str] = ()) -> Column:
 
 def monthly_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales, profit, distinct orders and distinct customers of each month that has a line."""
-    return (
-        lines.dropna(subset=[*by, "order_month"])
-        .groupBy(*by, "order_month")
-        .agg(
-            *totals("sales", "profit"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
+    return _monthly_orders(lines, by, F.count_distinct("customer_id").alias("customers"))
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales, profit and orders per month with a three-month smoother. Gaps are no error."""
-    monthly = monthly_totals(lines).drop("customers")
+    monthly = _monthly_orders(lines, [])
     return monthly.withColumn("sales_3m_avg", rolling_mean("sales")).orderBy("order_month")
 
 
@@ -90,7 +82,7 @@ def monthly_features(lines: DataFrame) -> DataFrame:
 def product_monthly_trends(lines: DataFrame) -> DataFrame:
     """Trend features and the month's sales rank for every product, idle months counting as 0."""
     product, measures = ["product_id"], ["sales", "profit", "orders"]
-    sold = monthly_totals(lines, product).select(
+    sold = _monthly_orders(lines, product).select(
         *product, month_number("order_month").alias("month"), *measures
     )
     dense = fill_steps(sold, "month", product, zeros=measures).select(
@@ -132,5 +124,13 @@ def seasonal_indices(
     return fill_steps(indices, "calendar_month", by, ["years_used"], F.lit(1), F.lit(12))
 
 
+def _monthly_orders(lines: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    return (
+        lines.dropna(subset=[*by, "order_month"])
+        .groupBy(*by, "order_month")
+        .agg(*totals("sales", "profit"), F.count_distinct("order_id").alias("orders"), *more)
+    )
+
+
 def _series(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("order_month")

@@ -2,63 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.staging import checkpoint
-
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_SETTING = "spark.tillroll.broadcastBytes"
 
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _PIECES_PER_TASK = 8
 _BUCKETS_PER_PIECE = 16
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a per-group summary that is usually small to the rows of those groups.
+    """Join a table of unknown size to a large one whose keys may be crowded.
 
-    The summary is computed and measured first. Up to ``broadcast_bytes`` it is broadcast, so that
-    the rows are not shuffled at all; beyond that the join is salted.
+    ``lookup`` is measured first and so read twice: store it if it is costly to compute. Up to
+    ``BROADCAST_SETTING`` bytes it is broadcast and the facts are not shuffled at all. Beyond that
+    this is a ``salted_join``.
     """
-    summary = checkpoint(summary)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(summary.columns)
-    if (summary.agg(F.sum(row_bytes)).first()[0] or 0) > broadcast_bytes:
-        return salted_join(rows, summary, keys, how)
-    return _facts_first(rows, rows.join(F.broadcast(summary), list(keys), how))
+    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(lookup.columns)
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) > limit:
+        return salted_join(facts, lookup, keys, how, count_keys_in)
+    return _facts_first(facts, facts.join(F.broadcast(lookup), list(keys), how))
 
 
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
+    keys: Sequence[str],
+    how: str = "inner",
     count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``on`` equal keys, spreading crowded keys of ``facts``, null included, over many tasks.
+    """Join on equal keys, spreading crowded keys of ``facts``, null included, over many tasks.
 
     Keys are hashed into buckets and counted. A bucket with more than its share of the rows is cut
-    into as many pieces as it needs, and its ``lookup`` rows are copied to each. Fewer than
-    ``pieces`` buckets can each hold more than ``1 / pieces`` of the rows, so the broadcast list of
-    them is bounded by the task count, whatever the size of the data. A row's piece is a hash of its
-    content, so a retried task sends it to the same place.
+    into as many pieces as it needs, and its ``lookup`` rows are copied to each. The number of
+    buckets follows from the number of tasks, so it bounds the window and the broadcast here,
+    whatever the size of the data. A row's piece is a hash of its content, so a retried task sends
+    it to the same place.
 
     Counting reads the key columns once more. When ``facts`` is costly to compute, name a stored
     table with the same keys in ``count_keys_in``; the counts affect only balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
-    keys = [on] if isinstance(on, str) else list(on)
     pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
     hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     bucket = F.pmod(hashed, F.lit(pieces * _BUCKETS_PER_PIECE)).alias("_bucket")
 
     sizes = (facts if count_keys_in is None else count_keys_in).groupBy(bucket).count()
-    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
+    share = F.try_divide("count", F.sum("count").over(Window.partitionBy()))
     crowded = sizes.select("_bucket", F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")
 
     def with_pieces(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillroll.queries import inputs
 from tillroll.schema import money_as_double
 
 _BACKLOG_BATCHES = 3
+_IDS = ("customer_id", "order_id")
 
 
 def merge_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,12 @@ def merge_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend table after the changes, each month marked new, restated or same."""
-    return _before_and_after(spark, data_dir, refresh.refresh_monthly_features)
+    return _before_and_after(spark, data_dir, refresh.refresh_monthly_features, *_IDS)
 
 
 def refresh_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer scores after the changes, each marked added, removed, moved or stayed."""
-    return _before_and_after(spark, data_dir, refresh.refresh_customer_rfm)
+    return _before_and_after(spark, data_dir, refresh.refresh_customer_rfm, *_IDS)
 
 
 def refresh_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,10 @@ def monthly_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before_and_after(
-    spark: SparkSession, data_dir: str, job: Callable[[LineTable, str], DataFrame]
+    spark: SparkSession, data_dir: str, job: Callable[[LineTable, str], DataFrame], *texts: str
 ) -> DataFrame:
     """Build a table from the export, then merge the feed and refresh it."""
-    lines, path = inputs.line_table(spark, data_dir), fresh_folder(spark, "refreshed")
+    lines, path = inputs.line_table(spark, data_dir, *texts), fresh_folder(spark, "refreshed")
     job(lines, path)
     lines.merge(inputs.line_changes(spark, data_dir))
     return money_as_double(job(lines, path))

@@ -11,7 +11,8 @@ from tillroll.sinks.csv import write_csv
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers by month of first purchase and months since."""
-    return cohorts.cohort_counts(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return cohorts.cohort_counts(lines)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +37,11 @@ def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative sales and profit per acquired customer, by cohort and months since."""
-    return money_as_double(cohorts.cohort_revenue(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return money_as_double(cohorts.cohort_revenue(lines))
 
 
 def retention_by_first_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention curves of customers won with and without a discount."""
-    return cohorts.retention_by_first_discount(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return cohorts.retention_by_first_discount(lines)

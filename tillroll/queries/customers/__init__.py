@@ -9,44 +9,52 @@ from tillroll.schema import money_as_double
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores and a segment for every customer id, name and segment."""
-    return money_as_double(rfm.customer_rfm(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    return money_as_double(rfm.customer_rfm(lines))
 
 
 def customer_rfm_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile scores and a segment for every customer id, whatever its names."""
-    return money_as_double(rfm.customer_rfm(inputs.lines(spark, data_dir), rfm.BY_ID))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return money_as_double(rfm.customer_rfm(lines, rfm.BY_ID))
 
 
 def customer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's exact rank by recency, frequency and spend."""
-    metrics = rfm.customer_metrics(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    metrics = rfm.customer_metrics(lines)
     return money_as_double(rfm.customer_ranks(metrics))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue, mean recency and mean frequency per segment."""
-    return rfm.rfm_segment_summary(rfm.customer_rfm(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    return rfm.rfm_segment_summary(rfm.customer_rfm(lines))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size and its share of customers and of revenue."""
-    return rfm.segment_distribution(rfm.customer_rfm(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    return rfm.segment_distribution(rfm.customer_rfm(lines))
 
 
 def rfm_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment at each quarter's end."""
-    return money_as_double(segment_history.rfm_history(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return money_as_double(segment_history.rfm_history(lines))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between segments from one quarter to the next."""
-    history = segment_history.rfm_history(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    history = segment_history.rfm_history(lines)
     return segment_history.rfm_segment_migration(history)
 
 
 def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all sales the best customers bring, customer by customer."""
-    return money_as_double(customers.revenue_pareto(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return money_as_double(customers.revenue_pareto(lines))
 
 
 def winback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +67,23 @@ def winback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, reactivated and lapsed customers per month."""
-    return customers.monthly_customer_flows(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return customers.monthly_customer_flows(lines)
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, its customer's recency, frequency and spend just before it."""
-    return money_as_double(orders.customer_order_history(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return money_as_double(orders.customer_order_history(lines))
 
 
 def trailing_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the customers who bought in the last 1, 30, 90 and 365 days."""
-    return customers.trailing_active_customers(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return customers.trailing_active_customers(lines)
 
 
 def time_to_second_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon first-time buyers come back, per year of first purchase."""
-    return customers.time_to_second_purchase(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return customers.time_to_second_purchase(lines)

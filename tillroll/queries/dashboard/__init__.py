@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publish import Analysis, run_stages
-from tillroll.operators import extract, rfm, trends
+from tillroll.operators import cube, extract, rfm, trends
 from tillroll.plans.staging import checkpoint, fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
@@ -29,7 +29,8 @@ def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, *rfm.LINE_COLUMNS,
         "customer_name", "segment", "row_id", "region", "category", "order_month",
     )
-    return money_as_double(extract.extract_preview(lines, rfm.customer_rfm(lines)))
+    attributes = extract.customer_attributes(lines, rfm.customer_rfm(lines))
+    return money_as_double(extract.extract_preview(lines, attributes))
 
 
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +46,4 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.stored_lines(
         spark, data_dir, *rfm.LINE_COLUMNS, "order_year", "region", "category"
     )
-    return money_as_double(extract.dashboard_cube(lines, rfm.customer_rfm(lines, rfm.BY_ID)))
+    return money_as_double(cube.dashboard_cube(lines, rfm.customer_rfm(lines, rfm.BY_ID)))

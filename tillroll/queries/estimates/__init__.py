@@ -10,28 +10,33 @@ from tillroll.sinks.tables import Table
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sketches per month and region, and estimate distinct counts at every level from them."""
+    """Store sketches per month and region, and estimate all distinct counts from them."""
     stored = Table(spark, fresh_folder(spark, "distinct_sketches"))
-    stored.replace(sketches.distinct_sketches(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "region", "customer_id", "order_id", "product_id")
+    stored.replace(sketches.distinct_sketches(lines))
     return sketches.distinct_rollup(stored.read())
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the four measures and the margin, overall and per category."""
-    return sketches.approx_quartiles(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "category")
+    return sketches.approx_quartiles(lines)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments by customer id, from approximate quintile edges."""
-    metrics = rfm.customer_metrics(inputs.lines(spark, data_dir), rfm.BY_ID)
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    metrics = rfm.customer_metrics(lines, rfm.BY_ID)
     return money_as_double(sketches.approx_rfm_scores(metrics))
 
 
 def approx_margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density curve of clipped margins for every sub-category."""
-    return margins.approx_margin_density(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "sub_category")
+    return margins.approx_margin_density(lines)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and postal codes on about half a percent of the lines or more."""
-    return sketches.approx_heavy_keys(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, *sketches.KEY_COLUMNS)
+    return sketches.approx_heavy_keys(lines)

@@ -3,30 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.line_table import LineTable
-from tillroll.operators.cleaning import clean_orders
+from tillroll.operators.cleaning import clean_narrow, clean_orders
 from tillroll.plans.staging import fresh_folder, stage
-from tillroll.sources.parquet import read_on_all_cores, read_table, table_path
+from tillroll.sources.parquet import read_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as delivered."""
-    return read_on_all_cores(spark, table_path(data_dir, "order_lines"))
+    return read_table(spark, data_dir, "order_lines")
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines for a query that reads them once."""
+def whole_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with all their columns."""
     return clean_orders(raw_lines(spark, data_dir))
 
 
+def lines(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+    """Cleaned lines with their numbers, their dates and the named text columns."""
+    return clean_narrow(raw_lines(spark, data_dir), texts)
+
+
 def stored_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Cleaned lines, or just some of their ``columns``, for a query that reads them repeatedly."""
-    return stage(lines(spark, data_dir).select(*(columns or ["*"])))
+    if columns:
+        return stage(lines(spark, data_dir, *columns).select(*columns))
+    return stage(whole_lines(spark, data_dir))
 
 
-def line_table(spark: SparkSession, data_dir: str) -> LineTable:
-    """Cleaned lines in a new table that takes changes."""
+def line_table(spark: SparkSession, data_dir: str, *texts: str) -> LineTable:
+    """Cleaned lines, whole or with just some ``texts``, in a new table that takes changes."""
     table = LineTable(spark, fresh_folder(spark, "order_lines"))
-    table.load(lines(spark, data_dir))
+    table.load(lines(spark, data_dir, *texts) if texts else whole_lines(spark, data_dir))
     return table
 
 

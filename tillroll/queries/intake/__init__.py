@@ -12,12 +12,12 @@ from tillroll.sources.parquet import read_table
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with dates parsed, text trimmed, repeats dropped and date columns added."""
-    return money_as_double(inputs.lines(spark, data_dir))
+    return money_as_double(inputs.whole_lines(spark, data_dir))
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header is accepted, and which names it lacks or adds."""
-    return csv_files.file_header_check(inputs.order_files(spark, data_dir)).drop("file_name")
+    return csv_files.file_header_check(inputs.order_files(spark, data_dir))
 
 
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:

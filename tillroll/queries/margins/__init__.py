@@ -20,7 +20,8 @@ def margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and whiskers of line margins per category."""
-    return margins.margin_box_stats(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "category")
+    return margins.margin_box_stats(lines)
 
 
 def margin_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,11 @@ def margin_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_margin_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and share of losing lines at each discount level of each sub-category."""
-    return money_as_double(summaries.discount_margin_impact(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "sub_category")
+    return money_as_double(summaries.discount_margin_impact(lines))
 
 
 def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's margin as a line in its discount, and its break-even discount."""
-    return profitability.discount_margin_regression(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "product_id")
+    return profitability.discount_margin_regression(lines)

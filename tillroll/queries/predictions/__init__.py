@@ -11,50 +11,58 @@ from tillroll.schema import money_as_double
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups found by k-means. Writes their centres and the scaling."""
-    clustering = clusters.rfm_clusters(rfm.customer_metrics(inputs.lines(spark, data_dir), rfm.BY_ID))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    clustering = clusters.rfm_clusters(rfm.customer_metrics(lines, rfm.BY_ID))
     clustering.save(fresh_folder(spark, "rfm_clusters"))
     return clustering.members
 
 
 def segment_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's customers per segment over the next twelve quarters."""
-    history = segment_history.rfm_history(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    history = segment_history.rfm_history(lines)
     return projections.segment_mix_projection(segment_history.rfm_segment_migration(history))
 
 
 def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decay curve per cohort, by which young and old cohorts can be compared."""
-    return retention.retention_curve_fit(cohorts.cohort_counts(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return retention.retention_curve_fit(cohorts.cohort_counts(lines))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present value of each customer's expected profit over the next ten years."""
-    return money_as_double(retention.customer_lifetime_value(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return money_as_double(retention.customer_lifetime_value(lines))
 
 
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six months of sales per state and category, and a backtest. Writes forecast and error."""
-    forecast = projections.sales_forecast(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "state", "category")
+    forecast = projections.sales_forecast(lines)
     forecast.save(fresh_folder(spark, "sales_forecast"))
     return money_as_double(forecast.months)
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying in the latest 180 days. Saves the model and its report."""
-    backtest = customer_outlook.backtest_repeat_purchase(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    backtest = customer_outlook.backtest_repeat_purchase(lines)
     backtest.save(fresh_folder(spark, "repeat_purchase"))
     return money_as_double(backtest.scores)
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted spend in the latest year. Saves the model and its report."""
-    backtest = customer_outlook.backtest_spend(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    backtest = customer_outlook.backtest_spend(lines)
     backtest.save(fresh_folder(spark, "customer_spend"))
     return money_as_double(backtest.scores)
 
 
 def loss_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's chance of a loss in the latest year. Saves the model and its report."""
-    backtest = profitability.backtest_loss_lines(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "order_id", "product_id", "sub_category")
+    backtest = profitability.backtest_loss_lines(lines)
     backtest.save(fresh_folder(spark, "loss_lines"))
     return money_as_double(backtest.scores)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.ingest import ingest_order_files
-from tillroll.jobs.publish import STAGES, Analysis, audit_tables, load_extract, run_stages
+from tillroll.jobs.publish import STAGES, Analysis, audit_tables, run_stages
 from tillroll.operators.cleaning import date_order
 from tillroll.plans.staging import fresh_folder
 from tillroll.queries import inputs
@@ -37,7 +37,7 @@ def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned lines as CSV in date order; return the records with their places."""
-    lines, path = inputs.lines(spark, data_dir), fresh_folder(spark, "sorted_lines")
+    lines, path = inputs.whole_lines(spark, data_dir), fresh_folder(spark, "sorted_lines")
     write_csv(lines, path, order_by=date_order(lines))
     return money_as_double(read_numbered_csv(spark, path))
 
@@ -45,7 +45,7 @@ def sorted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_extract_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the extract in the session's database; return the size that the database reports."""
     database, table = session_database(spark), "dashboard_data"
-    load_extract(Analysis(inputs.stored_lines(spark, data_dir)), database, table)
+    database.replace_table(Analysis(inputs.stored_lines(spark, data_dir)).dashboard, table)
     return database.row_count(spark, table).select(F.lit(table).alias("table_name"), "row_count")
 
 

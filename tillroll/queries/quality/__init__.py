@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import quality
+from tillroll.operators import quality, reconciliation, rfm
 from tillroll.plans.staging import fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
@@ -11,7 +11,9 @@ from tillroll.sinks.tables import Table
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range, distinct customers, orders and products, and totals."""
-    return money_as_double(quality.dataset_profile(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id", "product_id")
+    column_count = len(inputs.whole_lines(spark, data_dir).columns)
+    return money_as_double(quality.dataset_profile(lines, column_count))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per cleaned column."""
-    return quality.null_counts(inputs.lines(spark, data_dir))
+    return quality.null_counts(inputs.whole_lines(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of months without a line, overall and per region, state, sub-category and product."""
-    return quality.month_gaps(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, *quality.GAP_DIMENSIONS)
+    return quality.month_gaps(lines)
 
 
 def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +48,23 @@ def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids with several names or segments, and how far they inflate the extract."""
-    return money_as_double(quality.customer_key_conflicts(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "customer_name", "segment")
+    return money_as_double(quality.customer_key_conflicts(lines))
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each published table leaves out or repeats, and the total that it shows."""
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "category", "region")
+    return money_as_double(reconciliation.sales_reconciliation(lines))
+
+
+def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that count twice, because their lines differ in month, region or customer."""
+    lines = inputs.lines(spark, data_dir, "order_id", "region", "customer_id")
+    return money_as_double(reconciliation.split_orders(lines))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and names that split a group because they are written in another case."""
+    lines = inputs.lines(spark, data_dir, *reconciliation.GROUPED_TEXTS)
+    return money_as_double(reconciliation.spelling_variants(lines))

@@ -11,61 +11,73 @@ from tillroll.sinks.csv import write_csv
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and orders per month, with a three-month smoother."""
-    return money_as_double(trends.monthly_sales(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "order_id")
+    return money_as_double(trends.monthly_sales(lines))
 
 
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals, rolling means and growth. Fails if a month is missing."""
-    return money_as_double(trends.monthly_features(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return money_as_double(trends.monthly_features(lines))
 
 
 def product_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, growth and sales rank for every product and month."""
-    return money_as_double(trends.product_monthly_trends(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "product_id", "order_id")
+    return money_as_double(trends.product_monthly_trends(lines))
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each calendar month runs above or below trend, per region and sub-category."""
-    return trends.seasonal_indices(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "region", "sub_category")
+    return trends.seasonal_indices(lines)
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and both kinds of margin per category."""
-    return summaries.category_summary(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "category", "order_id")
+    return summaries.category_summary(lines)
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders, customers and percent margin per region."""
-    return summaries.region_summary(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "region", "customer_id", "order_id")
+    return summaries.region_summary(lines)
 
 
 def subcategory_region_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profit matrix of sub-categories by regions, and return its cells."""
-    cells = checkpoint(summaries.subcategory_region_profit(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "sub_category", "region")
+    cells = checkpoint(summaries.subcategory_region_profit(lines))
     write_csv(summaries.profit_matrix(cells), fresh_folder(spark, "profit_matrix"))
     return money_as_double(cells)
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance from country down to city, with shares and ranks within the parent."""
-    return money_as_double(summaries.geography_rollup(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, *summaries.GEOGRAPHY, "customer_id")
+    return money_as_double(summaries.geography_rollup(lines))
 
 
 def largest_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that lose most in each region and year."""
-    return money_as_double(summaries.largest_losses(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "region", "sub_category", "product_id")
+    return money_as_double(summaries.largest_losses(lines))
 
 
 def shipping_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to shipment by month, region and ship mode."""
-    return summaries.shipping_delay_profile(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "region", "ship_mode")
+    return summaries.shipping_delay_profile(lines)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and number of lines of every order."""
-    return money_as_double(orders.order_totals(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "order_id")
+    return money_as_double(orders.order_totals(lines))
 
 
 def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and high order value, and the share of losing orders, per month."""
-    return orders.order_value_by_month(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "order_id")
+    return orders.order_value_by_month(lines)

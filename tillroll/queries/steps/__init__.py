@@ -1,4 +1,4 @@
-"""Single steps of the four stages, each on its own, for tracing a published figure to its source."""
+"""Single steps of the four stages, for tracing a published figure to its source."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +64,12 @@ def clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines, oldest first and undated last."""
-    return money_as_double(cleaning.sort_by_order_date(inputs.lines(spark, data_dir)))
+    return money_as_double(cleaning.sort_by_order_date(inputs.whole_lines(spark, data_dir)))
 
 
 def select_known_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines in the extract's column order, without the columns added later."""
-    lines = inputs.lines(spark, data_dir)
+    lines = inputs.whole_lines(spark, data_dir)
     return money_as_double(schema.select_known_columns(lines, extract.EXTRACT_COLUMNS))
 
 
@@ -147,28 +147,33 @@ def rfm_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer columns that the extract carries."""
-    return money_as_double(extract.rfm_attributes(rfm.customer_rfm(inputs.lines(spark, data_dir))))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    return money_as_double(extract.rfm_attributes(rfm.customer_rfm(lines)))
 
 
 def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's cohort."""
-    return cohorts.first_purchase_month(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return cohorts.first_purchase_month(lines)
 
 
 def assign_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month in which a customer bought, with the cohort cell that it counts in."""
-    return cohorts.assign_cohort(cohorts.customer_months(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    return cohorts.assign_cohort(cohorts.customer_months(lines))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers per cohort, with one column for each number of months since."""
-    counts = checkpoint(cohorts.cohort_counts(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    counts = checkpoint(cohorts.cohort_counts(lines))
     return cohorts.cohort_matrix(counts, "active_customers")
 
 
 def cohort_retention_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent retained per cohort, laid out as the heatmap draws it."""
-    cells = cohorts.cohort_heatmap(cohorts.cohort_counts(inputs.lines(spark, data_dir)))
+    lines = inputs.lines(spark, data_dir, "customer_id")
+    cells = cohorts.cohort_heatmap(cohorts.cohort_counts(lines))
     return cohorts.cohort_matrix(cells, "retention_pct", "cohort_label")
 
 
@@ -188,7 +193,7 @@ def attach_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its customer's cohort and the months since."""
     lines = inputs.stored_lines(spark, data_dir, "row_id", "customer_id", "order_month")
-    return cohorts.attach_cohort(lines, cohorts.first_purchase_month(lines))
+    return cohorts.attach_cohort(lines, checkpoint(cohorts.first_purchase_month(lines)))
 
 
 def attach_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +208,7 @@ def attach_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines after being published as CSV and read back; empty text returns as null."""
     path = fresh_folder(spark, "lines_csv")
-    csv.write_csv(inputs.lines(spark, data_dir), path)
+    csv.write_csv(inputs.whole_lines(spark, data_dir), path)
     return money_as_double(csv.read_csv(spark, path))
 
 
@@ -220,8 +225,10 @@ def _per_line(spark: SparkSession, data_dir: str, *columns: Column | str) -> Dat
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.monthly_totals(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    return trends.monthly_totals(lines)
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_metrics(inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME, "order_id")
+    return rfm.customer_metrics(lines)

@@ -42,7 +42,7 @@ def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals, starting from the export and following the change feed."""
-    table = inputs.line_table(spark, data_dir)
+    table = inputs.line_table(spark, data_dir, "order_id")
     running = changes.stream_order_totals(_feed(spark, data_dir), table, _output(spark))
     return money_as_double(running.result())
 
@@ -54,7 +54,8 @@ def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly entered sales by customer segment in sliding seven-day windows."""
-    scores = rfm.customer_rfm(inputs.lines(spark, data_dir), rfm.BY_ID)
+    lines = inputs.lines(spark, data_dir, "customer_id", "order_id")
+    scores = rfm.customer_rfm(lines, rfm.BY_ID)
     running = changes.stream_segment_sales(_feed(spark, data_dir), scores, _output(spark))
     return money_as_double(running.result())
 

@@ -40,6 +40,18 @@ OPTIONAL_COLUMNS = ("ship_mode", "country", "state", "city", "postal_code", "pro
 REQUIRED_COLUMNS = tuple(name for name in RAW_COLUMNS if name not in OPTIONAL_COLUMNS)
 DATE_COLUMNS = ("order_date", "ship_date")
 MEASURES = ("sales", "quantity", "discount", "profit")
+TEXT_COLUMNS = tuple(
+    name for name, kind, _ in _RAW_FIELDS if kind == T.StringType() and name not in DATE_COLUMNS
+)
+
+# Headings for people, where they are not just the name's words with capitals.
+_TITLES = CSV_HEADERS | {
+    "order_year": "Order Year",
+    "order_month": "Order Month",
+    "order_yearmonth": "Order YearMonth",
+    "ship_days": "Ship Days",
+}
+_TITLE_WORDS = {"3m": "3M", "rfm": "RFM", "rollavg": "RollAvg", "yoy": "YoY"}
 
 LINE_CHANGE = T.StructType(
     [
@@ -87,3 +99,14 @@ def money_as_double(df: DataFrame) -> DataFrame:
     """Turn decimals into doubles for consumers, once all summing is done."""
     decimals = columns_of_type(df, T.DecimalType)
     return df.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def title(name: str) -> str:
+    """A column's heading in spreadsheets and dashboards, such as ``Sales_YoY_Growth``.
+
+    The month columns of a cohort matrix are headed by their number alone.
+    """
+    if name.removeprefix("m").isdecimal():
+        return name.removeprefix("m")
+    words = [_TITLE_WORDS.get(word, word.capitalize()) for word in name.split("_")]
+    return _TITLES.get(name, "_".join(words))

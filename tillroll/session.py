@@ -1,15 +1,32 @@
 """A Spark session for the command line. The library itself runs on any session it is given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_EVERYWHERE = {
+    "spark.sql.session.timeZone": "UTC",
+    # Long-running streams would otherwise pile up the checkpoints of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# On one machine the data is small, and planning and compiling are a third of the run time.
+_LOCAL = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def get_session(local_cores: int | None = None) -> SparkSession:
+def get_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one with ``local_cores`` threads."""
-    builder = SparkSession.builder.appName("tillroll").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tillroll").config(map=_EVERYWHERE)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.enabled", False)
-        )
-    return builder.getOrCreate()
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,11 +1,11 @@
 """Publishing tables as UTF-8 CSV, and reading them back."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.joins import join_summary
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import sum_before
 from tillroll.plans.staging import checkpoint
 from tillroll.sinks.filesystem import read_schema, write_schema
@@ -28,18 +28,23 @@ def write_csv(
     order_by: Sequence[str] = (),
     single_file: bool = False,
     label: str | None = None,
+    heading: Callable[[str], str] = str,
 ) -> str:
     """Publish ``df`` at ``path`` in place of earlier output, and return the folder of its files.
 
-    Every file has a header, and empty text is written like null. With ``order_by`` (ascending,
-    nulls last) the files' name order continues the row order. ``single_file`` sends all rows
-    through one task, so it suits only tables that one machine is going to read anyway.
+    Every file has a header, and empty text is written like null. With ``order_by`` (nulls last;
+    ``-name`` descends) the files' name order continues the row order. ``single_file`` sends all
+    rows through one task, so it suits only tables that one machine is going to read anyway.
     """
-    order = [F.asc_nulls_last(name) for name in order_by]
+    order = [
+        F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+        for name in order_by
+    ]
     if single_file:
         df = df.repartition(1)
     if order:
         df = df.sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    df = df.toDF(*map(heading, df.columns))
     with new_version(df.sparkSession, path, label=label) as version:
         df.write.options(**_DIALECT, emptyValue="").csv(version.folder.path)
         write_schema(version.folder, df.schema)
@@ -75,4 +80,4 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
         .select("_file", (earlier - F.col("_first") + 1).alias("_shift"))
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return join_summary(records, files, ["_file"]).select(line_no, *table.columns)
+    return join_lookup(records, checkpoint(files), ["_file"]).select(line_no, *table.columns)

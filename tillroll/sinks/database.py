@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.staging import fresh_folder, is_local
+from tillroll.plans.staging import fresh_folder, is_local, stage
 
 SETTING_PREFIX = "spark.tillroll.database."
 
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,28 +22,31 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace_table(self, df: DataFrame, table: str, expected_rows: int) -> None:
+    def replace_table(self, df: DataFrame, table: str) -> None:
         """Load ``df`` beside ``table`` in parallel, then swap it in within one transaction.
 
         A task that is lost after its commit loads its rows twice. The row count reveals that, and
-        the load then fails with the previous table still in place.
+        the load starts over. Until one is complete, the previous table stays in place.
         """
         if not (table.isascii() and table.isidentifier()):
             raise ValueError(f"Not a plain table name: {table!r}")
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        spark = df.sparkSession
-        writer = df.write.options(numPartitions=self.connections, batchsize=10_000)
-        try:
-            writer.jdbc(self.url, staging, properties=dict(self.properties))
-            loaded = self.row_count(spark, staging).first()[0]
-            if loaded != expected_rows:
-                raise RuntimeError(f"Loaded {loaded} rows for {table}, expected {expected_rows}")
-            with self._transaction(spark) as connection:
-                _drop_if_present(connection, table)
-                connection.createStatement().execute(self._rename(staging, table))
-        finally:
-            with self._transaction(spark) as connection:
-                _drop_if_present(connection, staging)
+        # Stored first, or the few connections would also limit the tasks that compute the rows.
+        spark, rows = df.sparkSession, stage(df)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            staging = f"{table}_{uuid.uuid4().hex[:8]}"
+            try:
+                self._load(rows, staging)
+                loaded = self.row_count(spark, staging).first()[0]
+                if loaded == expected:
+                    with self._transaction(spark) as connection:
+                        _drop_if_present(connection, table)
+                        connection.createStatement().execute(self._rename(staging, table))
+                    return
+            finally:
+                with self._transaction(spark) as connection:
+                    _drop_if_present(connection, staging)
+        raise RuntimeError(f"Loaded {loaded} rows for {table}, expected {expected}")
 
     def row_count(self, spark: SparkSession, table: str) -> DataFrame:
         """One row with the table's size, counted by the database."""
@@ -49,6 +54,10 @@ class Database:
         counted = spark.read.jdbc(self.url, query, properties=dict(self.properties))
         return counted.select(counted[0].cast("long").alias("row_count"))
 
+    def _load(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, table, properties=dict(self.properties))
+
     def _rename(self, old: str, new: str) -> str:
         if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
             return f"RENAME TABLE {old} TO {new}"

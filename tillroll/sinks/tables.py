@@ -1,8 +1,8 @@
 """Parquet tables that take appends and upserts without being rewritten each time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sinks.filesystem import read_schema, write_schema
@@ -41,6 +41,7 @@ class Table:
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self._listed_base: dict[int, DataFrame] = {}
 
     def latest(self) -> Version | None:
         """The newest finished write, or None before the first."""
@@ -53,19 +54,15 @@ class Table:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or after write number ``as_of``. Later writes don't affect the result."""
         *increments, base = self._live_versions(as_of)
-        rows = self._scan([base])
+        if base.number not in self._listed_base:
+            self._listed_base = {base.number: self._scan([base])}
+        rows = self._listed_base[base.number]
         if not increments:
             return rows
         if not self.keys:
             return rows.unionByName(self._scan(increments))
         upserts = self._scan(increments)
-        newest = (
-            upserts.groupBy(*self.keys)
-            .agg(F.max_by(F.struct("*"), "_version").alias("row"))
-            .select("row.*")
-            .where(~F.col("_removed"))
-        )
-        return self._without_keys(rows, upserts).unionByName(newest.select(*rows.columns))
+        return self._match(rows, upserts, "left_anti").unionByName(self._surviving(upserts))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -103,22 +100,38 @@ class Table:
             self.replace(rows, label)
         else:
             stored = self.read()
-            self.upsert(rows.exceptAll(stored), self._without_keys(stored, rows), label)
+            self.upsert(rows.exceptAll(stored), self._match(stored, rows, "left_anti"), label)
 
-    def keys_changed_since(self, number: int) -> DataFrame | None:
-        """Keys written after write ``number``; None if that was replaced whole, or has expired."""
-        upserts = []
-        for version in committed_versions(self.spark, self.path):
-            if version.number == number:
-                break
-            if version.kind == FULL:
-                return None
-            if version.kind == _UPSERT:
-                upserts.append(version)
-        else:
+    def accumulate(
+        self, figures: DataFrame, label: str | None = None, **combine: Callable[[str], Column]
+    ) -> None:
+        """Add one row per key to the stored one; ``combine`` names the columns that aren't sums."""
+        if self.latest() and not self.was_written_by(label):
+            combined = [
+                combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
+                for field in figures.schema
+                if field.name not in self.keys
+            ]
+            stored = self._match(self.read(), figures, "left_semi")
+            figures = stored.unionByName(figures).groupBy(*self.keys).agg(*combined)
+        self.upsert(figures, label=label)
+
+    def changes_between(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the keys upserted between two writes, as they were and as they became.
+
+        None if the table was replaced whole in between, or if write ``since`` has expired.
+        """
+        versions = [v for v in committed_versions(self.spark, self.path) if v.number <= until]
+        later = [version for version in versions if version.number > since]
+        expired = not any(version.is_base for version in versions[len(later) :])
+        if expired or any(version.kind == FULL for version in later):
             return None
-        written = self._scan(upserts) if upserts else self.read().where(F.lit(False))
-        return written.select(*self.keys)
+        old = self.read(since)
+        increments = [version for version in later if version.kind == _UPSERT]
+        if not increments:
+            return old.limit(0), old.limit(0)
+        upserts = self._scan(increments)
+        return self._match(old, upserts, "left_semi"), self._surviving(upserts)
 
     def compact(self) -> None:
         """Fold the increments into a new base. The rows stay the same."""
@@ -148,11 +161,15 @@ class Table:
             if added >= _COMPACT_AT_SHARE_OF_BASE * base.folder.size():
                 self.compact()
 
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _surviving(self, upserts: DataFrame) -> DataFrame:
+        newest = upserts.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
+        return newest.select("row.*").where(~F.col("_removed")).drop("_removed", "_version")
+
+    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """Null keys match too. Nothing sits between shuffle and join, so AQE can split skew."""
         keys = others.select(*[F.col(key).alias(f"_{key}") for key in self.keys])
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(keys, same, "left_anti")
+        return rows.join(keys, same, how)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = read_schema(versions[0].folder)

@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.measures import total
+from tillroll.functions.text import quoted
 from tillroll.schema import (
     CSV_HEADERS,
+    MONEY,
     OPTIONAL_COLUMNS,
     RAW_COLUMNS,
     RAW_LINE,
     REQUIRED_COLUMNS,
     MissingColumnsError,
 )
+from tillroll.sources.pacing import paced_reader
 
 ACCEPTED, REJECTED, EMPTY = "accepted", "rejected", "empty"
 ENCODING = "ISO-8859-1"
@@ -48,43 +52,39 @@ def stream_landing_folder(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_landing_folder`` as a stream of files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = paced_reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
     return _as_order_files(reader.load(path))
 
 
 def file_header_check(files: DataFrame) -> DataFrame:
     """Each file's status, with the header names that it lacks or that are unknown."""
-    names = F.col("names")
-
-    def listed(values: Column) -> Column:
-        return F.when(F.size(names) == 0, "").otherwise(F.array_join(F.sort_array(values), "|"))
-
     return _with_header(files).select(
         "file_id",
-        "file_name",
         "status",
-        F.size(names).alias("header_fields"),
-        listed(F.array_except(_headers(REQUIRED_COLUMNS), names)).alias("missing_required"),
-        listed(F.array_except(_headers(OPTIONAL_COLUMNS), names)).alias("missing_optional"),
-        listed(F.array_except(names, _headers(RAW_COLUMNS))).alias("unknown_names"),
+        F.size("names").alias("header_fields"),
+        _listed(_lacking(REQUIRED_COLUMNS)).alias("missing_required"),
+        _listed(_lacking(OPTIONAL_COLUMNS)).alias("missing_optional"),
+        _listed(F.array_except("names", _headers(RAW_COLUMNS))).alias("unknown_names"),
     )
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each accepted file: its number, text, fields and header names.
+    """One row per record of each accepted file, and one with a null ``record`` for any other file.
 
     Finding record ends is the only work done file by file. The records are then spread evenly, so
     that one huge delivery does not leave all its parsing to one task.
     """
+    status = F.col("status")
     body = F.regexp_extract("text", rf"(?s){_HEADER_LINE}(.*)", 2)
     records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
+    lacking = F.concat(F.lit("header lacks "), _listed(_lacking(REQUIRED_COLUMNS)))
+    reason = F.when(status == EMPTY, "no header").when(status == REJECTED, lacking)
     return (
         _with_header(files)
-        .where(F.col("status") == ACCEPTED)
-        .select("file_id", "file_name", "names", F.posexplode(records).alias("index", "record"))
-        .select("file_id", "file_name", "names", (F.col("index") + 1).alias("record_no"), "record")
+        .select("file_id", "file_name", status, reason.alias("reason"), *_layout("names"), "text")
+        .select("*", F.posexplode_outer(F.when(status == ACCEPTED, records)).alias("pos", "record"))
+        .withColumn("record_no", F.col("pos") + 1)
+        .drop("text", "pos")
         .repartition("file_id", "record_no")
         .withColumn("fields", _split_fields(F.col("record")))
     )
@@ -104,12 +104,14 @@ def scan_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_uneven")])
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
     rows = reader.schema(schema).csv(path)
-    columns = [rows[f"`{name.replace('`', '``')}`"] for name in names]
+    columns = [rows[quoted(name)] for name in names]
     uneven = F.regexp_replace("_uneven", r"\A[\r\n]+|[\r\n]+\z", "")
     return rows.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(names).alias("names"),
+        F.lit(ACCEPTED).alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+        *_layout(F.lit(names)),
         F.lit(None).cast("int").alias("record_no"),
         F.coalesce(uneven, F.to_csv(F.struct(*columns), {"escape": '"'})).alias("record"),
         F.coalesce(_split_fields(uneven), F.array(*columns)).alias("fields"),
@@ -119,62 +121,54 @@ def scan_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
 def parse_records(records: DataFrame) -> DataFrame:
     """Bind the fields of each record to the raw columns by header name, and type them.
 
-    An unreadable record gets a ``reason`` and keeps its ``record`` text; on the others both are
-    null. Short records are filled with nulls, and numbers too large for their type are unreadable.
+    ``readable`` is null on a row that stands for a whole file. An unreadable record gets a
+    ``reason`` and keeps its ``record`` text. Short records are filled with nulls, and numbers too
+    large for their type are unreadable.
     """
 
-    def text_of(name: str) -> Column:
-        place = F.array_position("names", CSV_HEADERS[name]).cast("int")
-        return F.get("fields", place - 1).alias(name)
-
-    def malformed(field: T.StructField) -> Column:
-        text = F.col(field.name)
-        pattern = _DECIMAL_NUMBER if isinstance(field.dataType, T.DecimalType) else _WHOLE_NUMBER
-        readable = text.rlike(pattern) & text.try_cast(field.dataType).isNotNull()
-        return F.when(text.isNotNull() & ~readable, f"malformed number in {field.name}")
-
-    numbers = [field for field in RAW_LINE if isinstance(field.dataType, T.NumericType)]
-    surplus = F.when(F.size("fields") > F.size("names"), "more fields than the header")
+    def field_at(place: Column) -> Column:
+        text = F.get("fields", place)
+        return F.when(~text.isin(*NULL_MARKERS), text)
+
+    values, faults = [], []
+    for index, field in enumerate(RAW_LINE):
+        value = text = F.col("texts")[index]
+        if isinstance(field.dataType, T.NumericType):
+            pattern = _DECIMAL_NUMBER if field.dataType == MONEY else _WHOLE_NUMBER
+            value = text.try_cast(field.dataType)
+            malformed = text.isNotNull() & (value.isNull() | ~text.rlike(pattern))
+            faults.append(F.when(malformed, f"malformed number in {field.name}"))
+        values.append(value.alias(field.name))
+
+    surplus = F.when(F.size("fields") > F.col("header_fields"), "more fields than the header")
+    reason = F.coalesce("reason", surplus, *faults).alias("reason")
     return (
-        records.select(
-            "file_id", "file_name", "record_no", "record", surplus.alias("reason"),
-            *map(text_of, RAW_COLUMNS),
-        )
-        .withColumns({name: _null_if_marked(F.col(name)) for name in RAW_COLUMNS})
-        .withColumn("reason", F.coalesce("reason", *map(malformed, numbers)))
-        .withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in numbers})
-        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        records.withColumn("texts", F.transform("places", field_at))
+        .select("file_id", "file_name", "status", "record_no", "record", reason, *values)
+        .withColumn("readable", F.when(F.isnotnull("record"), F.isnull("reason")))
+        .withColumn("record", F.when(~F.col("readable"), F.col("record")))
     )
 
 
 def readable_records(parsed: DataFrame) -> DataFrame:
     """The raw order lines in the output of ``parse_records``, with their ``file_id``."""
-    return parsed.where(F.col("reason").isNull()).select("file_id", *RAW_COLUMNS)
+    return parsed.where("readable").select("file_id", *RAW_COLUMNS)
 
 
-def rejections(parsed: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """What was turned down and why: single records and, given their ``headers``, whole files."""
-    records = parsed.dropna(subset="reason").select(
-        "file_id", "file_name", "record_no", "reason", "record"
-    )
-    if headers is None:
-        return records
-    lacking = F.concat(F.lit("header lacks "), "missing_required")
-    reason = F.when(F.col("status") == EMPTY, "no header").otherwise(lacking).alias("reason")
-    files = headers.where(F.col("status") != ACCEPTED).select("file_id", "file_name", reason)
-    return records.unionByName(files, allowMissingColumns=True)
+def rejections(parsed: DataFrame) -> DataFrame:
+    """The files and the single records that were turned down, and why."""
+    turned_down = parsed.dropna(subset="reason")
+    return turned_down.select("file_id", "file_name", "record_no", "reason", "record")
 
 
-def file_ledger(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+def file_ledger(parsed: DataFrame) -> DataFrame:
     """What each file gave: its status, its readable and unreadable records, and its sales."""
-    readable = F.col("reason").isNull()
-    yields = parsed.groupBy("file_id").agg(
+    readable = F.col("readable")
+    return parsed.groupBy("file_id", "status").agg(
         F.count_if(readable).alias("readable_records"),
         F.count_if(~readable).alias("unreadable_records"),
-        F.sum(F.when(readable, F.col("sales"))).alias("sales"),
+        total(F.when(readable, F.col("sales"))).alias("sales"),
     )
-    figures = [F.coalesce(name, F.lit(0)).alias(name) for name in yields.columns[1:]]
-    return headers.join(yields, "file_id", "left").select("file_id", "status", *figures)
 
 
 def _as_order_files(binary_files: DataFrame) -> DataFrame:
@@ -188,8 +182,7 @@ def _as_order_files(binary_files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's decoded ``text``, the ``names`` in its header and its ``status``."""
-    header, names = F.col("header"), F.col("names")
-    lacks_required = F.size(F.array_except(_headers(REQUIRED_COLUMNS), names)) > 0
+    header, lacks_required = F.col("header"), F.size(_lacking(REQUIRED_COLUMNS)) > 0
     status = F.when(header == "", EMPTY).when(lacks_required, REJECTED).otherwise(ACCEPTED)
     return (
         files.withColumn("text", F.decode("content", ENCODING))
@@ -203,15 +196,26 @@ def _headers(columns: tuple[str, ...]) -> Column:
     return F.lit([CSV_HEADERS[name] for name in columns])
 
 
+def _lacking(columns: tuple[str, ...]) -> Column:
+    return F.array_except(_headers(columns), "names")
+
+
+def _listed(names: Column) -> Column:
+    return F.when(F.col("status") == EMPTY, "").otherwise(F.array_join(F.sort_array(names), "|"))
+
+
+def _layout(names: Column | str) -> list[Column]:
+    """How many names a header has, and the place of each raw column in it: from 0, or else -1."""
+    places = F.transform(_headers(RAW_COLUMNS), lambda name: F.array_position(names, name) - 1)
+    return [F.size(names).alias("header_fields"), places.cast("array<int>").alias("places")]
+
+
 def _split_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _null_if_marked(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_MARKERS), text)

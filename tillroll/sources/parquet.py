@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.sources.pacing import paced_reader
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -14,21 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_on_all_cores(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a table, spreading it first if it has too few splits. A large one is not shuffled."""
-    scan, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, "_metadata.row_index")
-
-
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream; files added to its folder arrive as new rows."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = paced_reader(spark, files_per_batch).schema(schema)
     # A stream accepts a plain path only for a folder. A pattern matches a single file as well.
     folder, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")

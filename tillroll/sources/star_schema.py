@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import add_date_columns
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup, salted_join
 
 
 def star_schema_order_lines(
@@ -20,13 +20,17 @@ def star_schema_order_lines(
     The warehouse records no cost, so a part's retail price stands in for its unit cost. Customers
     are joined to orders before items are, which keeps the largest table out of that shuffle.
     """
-    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
-    customers = customer.join(places, F.col("c_nationkey") == F.col("n_nationkey")).select(
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey")).select(
+        F.col("n_nationkey").alias("c_nationkey"),
+        F.col("n_name").alias("country"),
+        F.col("r_name").alias("region"),
+    )
+    customers = join_lookup(customer, places, ["c_nationkey"]).select(
         F.col("c_custkey").alias("customer_id"),
         F.col("c_name").alias("customer_name"),
         F.col("c_mktsegment").alias("segment"),
-        F.col("n_name").alias("country"),
-        F.col("r_name").alias("region"),
+        "country",
+        "region",
     )
     heads = orders.select(
         F.col("o_orderkey").alias("order_id"),
@@ -41,26 +45,27 @@ def star_schema_order_lines(
         F.col("p_brand").alias("sub_category"),
         _cents("p_retailprice").alias("unit_cost"),
     )
-    quantity = F.col("l_quantity").try_cast("int")
-    row_id = F.concat_ws("-", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", quantity)
     items = lineitem.select(
-        row_id.alias("row_id"),
         F.col("l_orderkey").alias("order_id"),
         F.col("l_partkey").alias("product_id"),
         F.col("l_shipdate").cast("date").alias("ship_date"),
-        (_cents("l_extendedprice") * (1 - _cents("l_discount"))).alias("sales"),
-        quantity.alias("quantity"),
-        _cents("l_discount").alias("discount"),
+        F.col("l_quantity").try_cast("int").alias("quantity"),
+        "l_linenumber", "l_suppkey", "l_extendedprice", "l_discount",
     )
-    priced = salted_join(items, products, "product_id", "inner")
-    placed = salted_join(heads, customers, "customer_id", "inner")
-    profit = F.col("sales") - F.col("quantity") * F.col("unit_cost")
+    placed = join_lookup(heads, customers, ["customer_id"])
+    ordered = salted_join(items, placed, ["order_id"])
+    sold = join_lookup(ordered, products, ["product_id"], count_keys_in=items)
+
+    row_id = F.concat_ws("-", "order_id", "l_linenumber", "product_id", "l_suppkey", "quantity")
+    discount = _cents("l_discount")
+    sales = _cents("l_extendedprice") * (1 - discount)
+    profit = sales - F.col("quantity") * F.col("unit_cost")
     return add_date_columns(
-        salted_join(priced, placed, "order_id", "inner", count_keys_in=items).select(
-            "row_id", "order_id", "order_date", "ship_date", "ship_mode",
+        sold.select(
+            row_id.alias("row_id"), "order_id", "order_date", "ship_date", "ship_mode",
             "customer_id", "customer_name", "segment", "country", "region",
             "category", "sub_category", "product_id", "product_name",
-            "sales", "quantity", "discount", profit.alias("profit"),
+            sales.alias("sales"), "quantity", discount.alias("discount"), profit.alias("profit"),
         )
     )
 

@@ -8,9 +8,9 @@ from tillroll.functions.measures import totals
 from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.refresh import refresh_order_totals
 from tillroll.operators.cleaning import normalise
-from tillroll.plans.joins import salted_join
+from tillroll.plans.joins import join_lookup
 from tillroll.sinks.tables import Table
-from tillroll.streaming.runner import RunningStream, start_stream
+from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
 
 UNSCORED = "Unscored"
 
@@ -34,16 +34,11 @@ def stream_order_totals(
 def stream_feed_lateness(
     changes: DataFrame, output: str, every: str | None = None, late_after_seconds: int = 3600
 ) -> RunningStream:
-    """Deliveries, distinct changes, late ones and undated ones per day of change and type.
-
-    Dropping repeats in the stream would lose the very deliveries that are to be counted. So each
-    batch is compared with the change ids stored for the days that it touches.
-    """
-    spark, keys = changes.sparkSession, ["change_day", "change_type"]
-    seen, daily = Table(spark, f"{output}/seen_changes"), Table(spark, f"{output}/table", keys)
+    """Deliveries, distinct changes, late ones and undated ones per day of change and type."""
+    daily = Table(changes.sparkSession, f"{output}/table", ["change_day", "change_type"])
     microseconds = F.timestamp_diff("MICROSECOND", "changed_at", "received_at")
     deliveries = changes.select(
-        F.to_date("changed_at").alias("change_day"),
+        F.col("changed_at").cast("date").alias("change_day"),
         "change_type",
         "change_id",
         (microseconds / 1_000_000).alias("delay"),
@@ -51,26 +46,18 @@ def stream_feed_lateness(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = batch.groupBy(*batch.columns).count().withColumn("is_new", F.lit(True))
-        if seen.latest():
-            first, last = batch.agg(F.min("change_day"), F.max("change_day")).first()
-            earlier = seen.read().where(F.col("change_day").between(first, last))
-            earlier = earlier.select("change_id", F.lit(True).alias("is_old"))
-            arrived = arrived.join(earlier, "change_id", "left")
-            arrived = arrived.withColumn("is_new", F.isnull("is_old"))
         is_new = F.col("is_new")
-        figures = arrived.groupBy(*keys).agg(
-            F.sum("count").alias("deliveries"),
+        added = batch.groupBy(*daily.keys).agg(
+            F.count_if(is_new.isNull()).alias("deliveries"),
             F.count_if(is_new).alias("changes"),
             F.count_if(is_new & (F.col("delay") > late_after_seconds)).alias("late_changes"),
             F.max("delay").alias("max_delay_seconds"),
             F.count_if(is_new & F.col("undated")).alias("undated_changes"),
         )
-        _accumulate(daily, figures, label, maxima=("max_delay_seconds",))
-        # Second, so that a replayed batch still finds its changes unseen.
-        seen.append(arrived.where(is_new).select("change_day", "change_id"), label)
+        daily.accumulate(added, label, max_delay_seconds=F.max)
 
-    return start_stream(deliveries, output, store, daily.read, every)
+    both = deliveries.unionByName(sightings(deliveries), allowMissingColumns=True)
+    return start_stream(both, output, store, daily.read, every)
 
 
 def stream_segment_sales(
@@ -84,35 +71,21 @@ def stream_segment_sales(
     labels = Table(spark, f"{output}/labels")
     windows = Table(spark, f"{output}/table", ["window_end", "segment_rfm"])
     labels.replace(rfm_by_id.select("customer_id", "segment_rfm"), label="first-start")
-    inserts = (
+    inserts = first_sightings(
         normalise(changes.where(F.col("change_type") == "insert"), keep=["change_id"])
         .select("change_id", "customer_id", "order_date", "sales", "profit")
         .dropna(subset="order_date")
-        .dropDuplicates(["change_id"])
     )
 
     def store(batch: DataFrame, label: str) -> None:
         figures = (
-            salted_join(batch, labels.read(), "customer_id")
+            join_lookup(batch, labels.read(), ["customer_id"], "left")
             .groupBy("order_date", F.coalesce("segment_rfm", F.lit(UNSCORED)).alias("segment_rfm"))
             .agg(F.count("*").alias("line_count"), *totals("sales", "profit"))
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
             .groupBy(F.date_add("order_date", "days_later").alias("window_end"), "segment_rfm")
             .agg(*totals("line_count", "sales", "profit"))
         )
-        _accumulate(windows, figures, label)
+        windows.accumulate(figures, label)
 
     return start_stream(inserts, output, store, windows.read, every)
-
-
-def _accumulate(table: Table, figures: DataFrame, label: str, maxima: tuple[str, ...] = ()) -> None:
-    """Add a batch's figures to the stored ones with the same keys, or for ``maxima`` raise them."""
-    if table.latest():
-        combined = [
-            (F.max(name) if name in maxima else F.sum(name)).alias(name)
-            for name in figures.columns
-            if name not in table.keys
-        ]
-        stored = table.read().join(figures, table.keys, "left_semi")
-        figures = stored.unionByName(figures).groupBy(*table.keys).agg(*combined)
-    table.upsert(figures, label=label)

@@ -2,24 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.plans.staging import checkpoint
 from tillroll.sinks.tables import Table
 from tillroll.sources import csv_files
 from tillroll.streaming.runner import RunningStream, start_stream
 
 
 def stream_file_ingest(files: DataFrame, output: str, every: str | None = None) -> RunningStream:
-    """Append each file once to ``raw_lines``, ``rejected`` and the ``ledger``, which is the result."""
-    raw_lines, rejected, ledger = (
-        Table(files.sparkSession, f"{output}/{name}") for name in ("raw_lines", "rejected", "ledger")
-    )
+    """Append each file once to ``raw_lines``, ``rejected`` and the resulting ``ledger``."""
+    names = ("raw_lines", "rejected", "ledger")
+    raw_lines, rejected, ledger = (Table(files.sparkSession, f"{output}/{name}") for name in names)
 
-    def store(batch: DataFrame, label: str) -> None:
-        headers = csv_files.file_header_check(batch)
-        parsed = checkpoint(csv_files.parse_records(csv_files.split_records(batch)))
+    def store(parsed: DataFrame, label: str) -> None:
         raw_lines.append(csv_files.readable_records(parsed), label)
-        rejected.append(csv_files.rejections(parsed, headers), label)
+        rejected.append(csv_files.rejections(parsed), label)
         # Last, so that a file in the ledger is always complete in the other two.
-        ledger.append(csv_files.file_ledger(headers, parsed), label)
+        ledger.append(csv_files.file_ledger(parsed), label)
 
-    return start_stream(files, output, store, ledger.read, every)
+    records = csv_files.parse_records(csv_files.split_records(files))
+    return start_stream(records, output, store, ledger.read, every)

@@ -10,49 +10,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total, totals
-from tillroll.functions.text import fingerprint
+from tillroll.functions.text import FINGERPRINT, fingerprint
 from tillroll.operators import cohorts, rfm
-from tillroll.operators.cleaning import add_date_columns, normalise
-from tillroll.schema import RAW_COLUMNS
+from tillroll.operators.cleaning import add_date_columns, normalise, normalise_narrow
+from tillroll.plans.joins import join_lookup
 from tillroll.sinks.tables import Table
-from tillroll.streaming.runner import RunningStream, start_stream, upsert_stream
+from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
 
 _LINE = "line"
 
 
 def stream_clean_orders(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
-    """Append each cleaned line to a table the first time it is seen."""
+    """Append each cleaned line to a table the first time it is seen.
+
+    Only fingerprints are kept as state. A batch carries its lines and, beside them, the
+    fingerprints among them that an earlier batch has had.
+    """
     table = Table(raw.sparkSession, f"{output}/table")
-    new_lines = _fingerprinted(raw).dropDuplicates([_LINE]).drop(_LINE)
-    return start_stream(new_lines, output, table.append, table.read, every)
+    lines = normalise(raw)
+    marked = lines.select("*", *_line_fingerprint(lines))
+    seen_before = sightings(marked.select(*FINGERPRINT)).where(~F.col("is_new"))
+
+    def store(batch: DataFrame, label: str) -> None:
+        repeats = batch.dropna(subset="is_new").select(*FINGERPRINT)
+        fresh = join_lookup(batch.where(F.isnull("is_new")), repeats, FINGERPRINT, "left_anti")
+        table.append(add_date_columns(fresh.select(*lines.columns).distinct()), label)
+
+    both = marked.unionByName(seen_before, allowMissingColumns=True)
+    return start_stream(both, output, store, table.read, every)
 
 
 def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
     """Lines, sales, profit and exact distinct orders and customers per month and region."""
-    keys = ["order_month", "region"]
-    seen = _first_sightings(_fingerprinted(raw).dropna(subset=keys), keys, ["order_id", "customer_id"])
-    monthly = seen.groupBy(*keys).agg(
-        F.count(_when_new(_LINE)).alias("line_count"),
-        total(_when_new(_LINE, "sales")).alias("sales"),
-        total(_when_new(_LINE, "profit")).alias("profit"),
-        F.count(_when_new("order_id")).alias("orders"),
-        F.count(_when_new("customer_id")).alias("customers"),
-    )
-    return upsert_stream(monthly, output, keys, every)
+    keys, ids = ["order_month", "region"], ["order_id", "customer_id"]
+    table = Table(raw.sparkSession, f"{output}/table", keys)
+    lines = add_date_columns(normalise_narrow(raw, ["region", *ids])).dropna(subset=keys)
+
+    def store(news: DataFrame, label: str) -> None:
+        added = news.groupBy(*keys).agg(
+            _count_of(_LINE).alias("line_count"),
+            *totals("sales", "profit"),
+            _count_of("order_id").alias("orders"),
+            _count_of("customer_id").alias("customers"),
+        )
+        table.accumulate(added, label)
+
+    news = _news(lines, keys, ids, ["sales", "profit"])
+    return start_stream(news, output, store, table.read, every)
 
 
 def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
     """Each customer's metrics. Recency moves for everyone at once, so it is added on reading."""
-    seen = _first_sightings(_fingerprinted(raw), rfm.BY_NAME, ["order_id"])
-    customers = seen.groupBy(*rfm.BY_NAME).agg(
-        F.count(_when_new("order_id")).alias("frequency"),
-        total(_when_new(_LINE, "sales")).alias("monetary"),
-        F.min("order_date").alias("first_purchase"),
-        F.max("order_date").alias("last_purchase"),
-        total(_when_new(_LINE, "profit")).alias("total_profit"),
-    )
-    running = upsert_stream(customers, output, rfm.BY_NAME, every)
-    return RunningStream(running.query, lambda: rfm.add_recency(running.read(), rfm.BY_NAME))
+    keys = rfm.BY_NAME
+    table = Table(raw.sparkSession, f"{output}/table", keys)
+    lines = normalise_narrow(raw, [*keys, "order_id"])
+
+    def store(news: DataFrame, label: str) -> None:
+        added = news.groupBy(*keys).agg(
+            _count_of("order_id").alias("frequency"),
+            total("sales").alias("monetary"),
+            F.min("order_date").alias("first_purchase"),
+            F.max("order_date").alias("last_purchase"),
+            total("profit").alias("total_profit"),
+        )
+        table.accumulate(added, label, first_purchase=F.min, last_purchase=F.max)
+
+    news = _news(lines, keys, ["order_id"], ["order_date", "sales", "profit"])
+    return start_stream(news, output, store, lambda: rfm.add_recency(table.read(), keys), every)
 
 
 def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -78,28 +102,29 @@ def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None)
         # Second, so that a replayed batch still finds the activity from before it.
         activity.append(new_months, label)
 
-    new_months = cohorts.customer_months(add_date_columns(normalise(raw)))
-    return start_stream(new_months, output, store, counts.read, every)
+    months = add_date_columns(normalise(raw)).select("customer_id", "order_month").dropna()
+    return start_stream(first_sightings(months), output, store, counts.read, every)
 
 
-def _fingerprinted(raw: DataFrame) -> DataFrame:
-    """Cleaned lines, repeats included, each with a digest that its repeats share."""
-    lines = add_date_columns(normalise(raw))
-    return lines.withColumn(_LINE, fingerprint(name for name in RAW_COLUMNS if name in raw.columns))
+def _line_fingerprint(lines: DataFrame) -> list[Column]:
+    return fingerprint(F.col(name).cast("string") for name in lines.columns)
 
 
-def _first_sightings(lines: DataFrame, group: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """One row when a line is new, and one when its value of each of ``ids`` is new in its group.
+def _news(
+    lines: DataFrame, group: Sequence[str], ids: Sequence[str], facts: Sequence[str]
+) -> DataFrame:
+    """A row with its ``facts`` for each new line, and one for each of ``ids`` new to its group.
 
     Streams have no ``count_distinct``; counting these rows by ``kind`` gives the same.
     """
-    values = [F.col(name).cast("binary").alias(name) for name in (_LINE, *ids)]
-    return (
-        lines.unpivot([*group, "order_date", "sales", "profit"], values, "kind", "value")
+    line = F.concat_ws("-", *map(F.hex, _line_fingerprint(lines))).alias(_LINE)
+    values = [line, *[F.col(name).cast("string") for name in ids]]
+    return first_sightings(
+        lines.unpivot([*group, *facts], values, "kind", "value")
         .dropna(subset="value")
-        .dropDuplicates([*group, "kind", "value"])
+        .withColumns({name: F.when(F.col("kind") == _LINE, F.col(name)) for name in facts})
     )
 
 
-def _when_new(kind: str, column: str = "kind") -> Column:
-    return F.when(F.col("kind") == kind, F.col(column))
+def _count_of(kind: str) -> Column:
+    return F.count_if(F.col("kind") == kind)

@@ -1,16 +1,20 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sinks.tables import Table
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -59,23 +63,30 @@ def start_stream(
         return RunningStream(writer.start(), read)
 
 
-def upsert_stream(
-    aggregate: DataFrame, output: str, keys: Sequence[str], every: str | None = None
-) -> RunningStream:
-    """Keep a streaming aggregate in the table ``output/table``, writing only changed groups."""
-    table = Table(aggregate.sparkSession, f"{output}/table", keys)
-    return start_stream(
-        aggregate, output, lambda rows, label: table.upsert(rows, label=label), table.read, every
-    )
+def sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a batch once, with whether it ``is_new`` to the stream.
+
+    ``dropDuplicates`` on a stream sends every copy of a row to one task, whereas an aggregate
+    collapses them before the shuffle. A batch has one timestamp, which it keeps when replayed, so
+    a row is new exactly when its first and its latest sighting have the same.
+    """
+    timed = stream.withColumn("_seen", F.current_timestamp())
+    return timed.groupBy(*stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("is_new"))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return sightings(stream).where("is_new").drop("is_new")
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state only grows. Keep it off the heap unless told not to."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+    """No row is ever too late here, so state only grows. Keep it off the heap by default."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
