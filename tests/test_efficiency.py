@@ -7,10 +7,17 @@ import pytest
 from tests.support import plan, settings
 from tillroll.queries import inputs
 from tillroll.queries.catalog import all_queries
+from tillroll.sinks.tables import Table
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
 
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
+
 QUERIES = all_queries()
 
 
@@ -39,6 +46,18 @@ def test_text_that_a_query_does_not_need_is_not_shuffled(spark, small_data):
     assert "region#" in shuffled and "product_name#" not in shuffled
 
 
+def test_a_crowded_key_or_partition_of_a_stored_table_is_split(spark, cluster_like, output):
+    table = Table(spark, output, keys=["key"], partition_by=["part"])
+    crowded = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id", "1 AS part")
+    with settings(spark, SMALL_TASKS):
+        table.replace(crowded)
+        assert len(table.read().inputFiles()) > 1
+        table.upsert(crowded.where("key < 9"))
+        merged = table.read().groupBy().sum("id")
+        assert merged.collect() == [(sum(range(90_000)),)]
+    assert "skew=true" in plan(merged)
+
+
 def test_a_month_filter_prunes_the_stored_lines(spark, small_data):
     march = inputs.line_table(spark, small_data).read().where("order_month = DATE '2022-03-01'")
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2022-03-01", plan(march, "formatted"))

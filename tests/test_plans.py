@@ -11,7 +11,8 @@ from pytest import approx
 
 from tests.support import assert_same_rows, column, plan, rows, settings
 from tillroll.plans import joins, matrix, ordering, series, staging
-from tillroll.plans.quantiles import Distribution, Score, quantile_scores
+from tillroll.plans.quantiles import Distribution
+from tillroll.plans.scores import Score, quantile_scores
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -44,6 +45,14 @@ def test_running_totals(spark, values):
     assert rows(result.orderBy("id"), "sum", "place") == list(expected)
 
 
+def test_rows_are_numbered_across_slices(spark, values):
+    result = ordering.global_rank(on_spark(spark, values), ["x", "id"], "rank", ["team"], "size")
+    teams = values.groupby("team").x
+    expected = zip(teams.rank(method="first"), teams.transform("size"))
+    assert rows(result.orderBy("id"), "rank", "size") == list(expected)
+    assert largest_task_share(result) < 0.2
+
+
 def test_a_tie_spread_over_several_slices_shares_one_rank(spark, values):
     result = ordering.shared_rank(on_spark(spark, values), F.col("x"), "rank", ["id"], ["team"])
     assert column(result.orderBy("id"), "rank") == list(values.groupby("team").x.rank(method="min"))
@@ -84,7 +93,7 @@ def test_scores_equal_pandas_quantile_cuts_for_every_group_size(spark):
         id=table.index, x=chance.random(len(table)), n=chance.poisson(1, len(table))
     )
     scores = [Score("by_x", "x", reverse=True), Score("by_n", "n", split_ties=True)]
-    result = quantile_scores(on_spark(spark, table), scores, ["id"], by=["size"]).orderBy("id")
+    result = quantile_scores(on_spark(spark, table), scores, ["id"], ["size"]).orderBy("id")
     groups = table.groupby("size")
     by_x = 5 - groups.x.transform(lambda x: pd.qcut(x, 5, labels=False))
     by_n = 1 + groups.n.transform(lambda n: pd.qcut(n.rank(method="first"), 5, labels=False))

@@ -95,9 +95,9 @@ def test_a_renamed_customer_repeats_lines_unless_scored_by_id(spark, keys, size)
     renamed = nine_lines()
     renamed[-1]["customer_name"] = "Anne"
     analysis = Analysis(clean_orders(frame(spark, renamed).drop("city")), customer_keys=keys)
-    assert analysis.dashboard.count() == size
-    assert rows(extract.extract_row_count(analysis.lines, analysis.customers)) == [(size,)]
-    assert analysis.dashboard.columns == [c for c in extract.EXTRACT_COLUMNS if c != "city"]
+    assert analysis.dashboard().count() == size
+    assert rows(extract.extract_row_count(analysis.lines, analysis.customers())) == [(size,)]
+    assert analysis.dashboard().columns == [c for c in extract.EXTRACT_COLUMNS if c != "city"]
 
 
 def test_histogram_keeps_empty_bins_and_closes_the_last(spark):

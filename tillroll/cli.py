@@ -70,14 +70,14 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write all lines in date order, or the extract for one customer in ten, as CSV."""
     analysis = _analysis(spark, args)
-    rows = analysis.lines if args.name == "lines" else extract.customer_sample(analysis.dashboard)
+    rows = analysis.lines if args.name == "lines" else extract.customer_sample(analysis.dashboard())
     path = f"{args.output}/{args.name}_export"
     print(write_csv(rows, path, cleaning.date_order(rows), args.single_file))
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the extract in the database named by spark.tillroll.database.url."""
-    session_database(spark).replace_table(_analysis(spark, args).dashboard, args.table)
+    session_database(spark).replace_table(_analysis(spark, args).dashboard(), args.table)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:

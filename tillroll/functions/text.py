@@ -1,6 +1,6 @@
 """Text clean-up and row fingerprints."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ def strip_whitespace(name: str) -> Column:
     return F.expr(f"IF({starts_plain} AND {ends_plain}, {text}, btrim({text}, '{WHITESPACE}'))")
 
 
-def fingerprint(texts: Iterable[Column | str]) -> list[Column]:
-    """A 128-bit digest of the texts, as the two ``FINGERPRINT`` columns.
+def fingerprint(texts: Iterable[Column | str], others: Sequence[str] = ()) -> list[Column]:
+    """A 128-bit digest of the texts and of any other columns, as the two ``FINGERPRINT`` columns.
 
-    Spark's hash skips nulls, so they are hashed as a byte that UTF-8 text never holds.
+    Spark's hash skips nulls. So null text becomes a byte that UTF-8 never holds, and whether each
+    of the others is null is hashed as well.
     """
     missing = F.lit(b"\xff").cast("string")
-    filled = F.array(*[F.coalesce(text, missing) for text in texts])
-    return [F.xxhash64(F.lit(seed), filled).alias(name) for seed, name in enumerate(FINGERPRINT)]
+    parts = [F.array(*[F.coalesce(text, missing) for text in texts]), *others]
+    parts += map(F.isnull, others)
+    return [F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(FINGERPRINT)]

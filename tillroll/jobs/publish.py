@@ -5,14 +5,14 @@ people to read to ``<output>/reports`` and the numbers behind charts to ``<outpu
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cohorts, extract, margins, quality, rfm, summaries, trends
 from tillroll.plans.ordering import head_tail
-from tillroll.plans.parallelism import run_together
+from tillroll.plans.parallelism import once, run_together
 from tillroll.plans.staging import checkpoint
 from tillroll.schema import require_columns, title
 from tillroll.sinks.csv import read_csv, write_csv
@@ -50,47 +50,33 @@ class Analysis:
         require_columns(lines)
         self.lines = lines
         self.raw = raw
-        self.customer_keys = customer_keys
+        self.monthly = once(lambda: trends.monthly_features(lines))
+        self.enriched = once(lambda: extract.orders_enriched(lines, self.monthly()))
+        self.customers = once(lambda: rfm.customer_rfm(lines, customer_keys))
+        self.attributes = once(lambda: extract.customer_attributes(lines, self.customers()))
+        self.dashboard = once(self._dashboard)
 
-    @cached_property
-    def monthly(self) -> DataFrame:
-        return trends.monthly_features(self.lines)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return checkpoint(rfm.customer_rfm(self.lines, self.customer_keys))
-
-    @cached_property
-    def enriched(self) -> DataFrame:
-        return extract.orders_enriched(self.lines, self.monthly)
-
-    @cached_property
-    def attributes(self) -> DataFrame:
-        return extract.customer_attributes(self.lines, self.customers)
-
-    @cached_property
-    def dashboard(self) -> DataFrame:
-        spark = self.lines.sparkSession
-        enriched, attributes = run_together(spark, [lambda: self.enriched, lambda: self.attributes])
-        return extract.dashboard_data(self.lines, enriched, attributes)
+    def _dashboard(self) -> DataFrame:
+        parts = run_together(self.lines.sparkSession, [self.enriched, self.attributes])
+        return extract.dashboard_data(self.lines, *parts)
 
 
 def exploration_stage(analysis: Analysis) -> Outputs:
     """Data quality, the monthly, category and region summaries, and the margin charts."""
     lines = analysis.lines
-    monthly = checkpoint(trends.monthly_sales(lines))
+    monthly = once(lambda: checkpoint(trends.monthly_sales(lines)))
     outputs = {
         "reports/numeric_summary": lambda: quality.numeric_summary(lines),
         "reports/dataset_profile": lambda: quality.dataset_profile(lines),
         "reports/null_counts": lambda: quality.null_counts(lines),
-        "reports/monthly_sales_ends": lambda: head_tail(monthly, ["order_month"], 3),
+        "reports/monthly_sales_ends": lambda: head_tail(monthly(), ["order_month"], 3),
         "charts/profit_matrix": lambda: summaries.profit_matrix(
             summaries.subcategory_region_profit(lines)
         ),
         "charts/margin_box_stats": lambda: margins.margin_box_stats(lines),
         "charts/margin_density": lambda: margins.margin_density(lines),
         "charts/margin_histogram": lambda: margins.margin_histogram(lines),
-        "monthly_sales": lambda: monthly.orderBy("order_month"),
+        "monthly_sales": lambda: monthly().orderBy("order_month"),
         "category_summary": lambda: summaries.category_summary(lines),
         "region_summary": lambda: summaries.region_summary(lines),
     }
@@ -101,45 +87,42 @@ def exploration_stage(analysis: Analysis) -> Outputs:
 
 def feature_stage(analysis: Analysis) -> Outputs:
     """The enriched lines and the monthly trend table. Fails on a missing month."""
-    monthly = analysis.monthly
+    monthly = analysis.monthly()
     return {
-        "orders_enriched": lambda: analysis.enriched,
-        "monthly_features": lambda: monthly,
+        "orders_enriched": analysis.enriched,
+        "monthly_features": analysis.monthly,
         "reports/monthly_features_ends": lambda: head_tail(monthly, ["order_month"], 6),
     }
 
 
 def segmentation_stage(analysis: Analysis) -> Outputs:
     """Customer scores and segments, and cohort retention."""
-    customers, counts = run_together(
-        analysis.lines.sparkSession,
-        [lambda: analysis.customers, lambda: checkpoint(cohorts.cohort_counts(analysis.lines))],
-    )
+    counts = once(lambda: checkpoint(cohorts.cohort_counts(analysis.lines)))
     return {
-        "customer_rfm": lambda: customers,
-        "rfm_segment_summary": lambda: rfm.rfm_segment_summary(customers),
-        "cohort_counts": lambda: counts.orderBy(*cohorts.CELL),
+        "customer_rfm": analysis.customers,
+        "cohort_counts": lambda: counts().orderBy(*cohorts.CELL),
         "cohort_retention": lambda: cohorts.cohort_matrix(
-            cohorts.cohort_retention(counts), "retention"
+            cohorts.cohort_retention(counts()), "retention"
         ),
-        "reports/segment_distribution": lambda: rfm.segment_distribution(customers),
-        "reports/retention_summary": lambda: cohorts.retention_summary(counts),
         "charts/retention_percent": lambda: cohorts.cohort_matrix(
-            cohorts.cohort_heatmap(counts), "retention_pct", "cohort_label"
+            cohorts.cohort_heatmap(counts()), "retention_pct", "cohort_label"
         ),
+        "reports/retention_summary": lambda: cohorts.retention_summary(counts()),
+        "rfm_segment_summary": lambda: rfm.rfm_segment_summary(analysis.customers()),
+        "reports/segment_distribution": lambda: rfm.segment_distribution(analysis.customers()),
     }
 
 
 def extract_stage(analysis: Analysis) -> Outputs:
     """The flat dashboard extract. Fails on a missing month."""
-    lines, dashboard, customers = analysis.lines, analysis.dashboard, analysis.customers
+    lines, dashboard, customers = analysis.lines, analysis.dashboard(), analysis.customers()
     columns = F.lit(len(dashboard.columns))
     return {
-        "dashboard_data": lambda: dashboard,
+        "dashboard_data": analysis.dashboard,
         "reports/extract_size": lambda: extract.extract_row_count(lines, customers).withColumn(
             "column_count", columns
         ),
-        "reports/extract_preview": lambda: extract.extract_preview(lines, analysis.attributes),
+        "reports/extract_preview": lambda: extract.extract_preview(lines, analysis.attributes()),
     }
 
 
@@ -165,25 +148,21 @@ def run_stages(
     With ``desktop``, each of the ``TABLES`` is one sorted file with headings for people.
     """
     spark = analysis.lines.sparkSession
-    outputs: Outputs = {}
-    missing_months = None
-    for stage in stages:
-        try:
-            outputs |= STAGES[stage](analysis)
-        except trends.MissingMonthsError as error:
-            missing_months = error
-
-    def publish(name: str) -> None:
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> str:
         layout = {}
         if desktop and name in TABLES:
             layout = {"order_by": TABLES[name], "single_file": True, "heading": title}
         if not was_written_by(spark, f"{output}/{name}", run_id):
-            write_csv(outputs[name](), f"{output}/{name}", label=run_id, **layout)
+            write_csv(build(), f"{output}/{name}", label=run_id, **layout)
+        return name
+
+    def run(stage: str) -> list[str]:
+        outputs = STAGES[stage](analysis)
+        return run_together(spark, [partial(publish, *item) for item in outputs.items()])
 
-    run_together(spark, [partial(publish, name) for name in outputs])
-    if missing_months:
-        raise missing_months
-    return list(outputs)
+    published = run_together(spark, [partial(run, stage) for stage in dict.fromkeys(stages)])
+    return [name for names in published for name in names]
 
 
 def audit_tables(spark: SparkSession, output: str, names: Iterable[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.publish import Analysis
 from tillroll.operators import orders, rfm, trends
 from tillroll.plans.joins import join_lookup
-from tillroll.plans.staging import checkpoint, constant
+from tillroll.plans.staging import checkpoint
 from tillroll.sinks.tables import Table
 
 _LABEL_PREFIX = "lines-"
@@ -94,13 +94,13 @@ def refresh_customer_rfm(source: LineTable, path: str) -> DataFrame:
         moved = refresh.movements()
         if moved is None:
             return rfm.customer_rfm(refresh.lines, rfm.BY_ID)
-        touched = checkpoint(moved.select("customer_id").distinct())
-        lines = refresh.lines.select("row_id", *rfm.LINE_COLUMNS)
-        fresh = rfm.customer_totals(join_lookup(lines, touched, rfm.BY_ID), rfm.BY_ID)
+        touched = checkpoint(moved.select("customer_id", F.lit(True).alias("touched")).distinct())
+        lines = join_lookup(refresh.lines.select(*rfm.LINE_COLUMNS), touched, rfm.BY_ID, "left")
+        # Lines without a customer are in no stored row, yet one of them may be the latest.
+        fresh = rfm.customer_totals(lines.where("touched OR customer_id IS NULL"), rfm.BY_ID)
         kept = refresh.table.read().join(touched, "customer_id", "left_anti")
         sums = checkpoint(kept.select(*fresh.columns).unionByName(fresh))
-        metrics = rfm.add_recency(sums, rfm.BY_ID, constant(lines, F.max("order_date")))
-        return rfm.score_customers(metrics, rfm.BY_ID)
+        return rfm.score_customers(rfm.add_recency(sums, rfm.BY_ID), rfm.BY_ID)
 
     status = (
         F.when(F.isnull("before"), "added")
@@ -139,7 +139,7 @@ def refresh_dashboard_table(source: LineTable, path: str) -> DataFrame:
     """
     refresh = _Refresh(source, path)
     if refresh.due:
-        refresh.table.replace(Analysis(refresh.lines).dashboard, refresh.label)
+        refresh.table.replace(Analysis(refresh.lines).dashboard(), refresh.label)
     return refresh.table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import exact_mean, ratio, round_measures, total, totals
 from tillroll.functions.segments import rfm_segment
 from tillroll.plans.ordering import shared_rank
-from tillroll.plans.quantiles import Score, quantile_scores
+from tillroll.plans.scores import Score, quantile_scores
 from tillroll.plans.staging import checkpoint, constant
 
 # What makes a customer. By name, an id that was renamed or moved between segments is several.
@@ -64,13 +64,9 @@ def customer_periods(lines: DataFrame, period: Column, name: str) -> DataFrame:
     )
 
 
-def add_recency(sums: DataFrame, keys: Sequence[str], latest: Column | None = None) -> DataFrame:
-    """Customers with full keys, and the days from their last purchase to the day after ``latest``.
-
-    ``latest`` defaults to the last purchase anywhere in ``sums``, the ``customer_totals``.
-    """
-    if latest is None:
-        latest = constant(sums, F.max("last_purchase"))
+def add_recency(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``customer_totals`` that have full keys, with their days to the ``snapshot_date``."""
+    latest = constant(sums, F.max("last_purchase"))
     recency = (F.datediff(latest, "last_purchase") + 1).alias("recency")
     return sums.dropna(subset=list(keys)).select(*keys, recency, *TOTAL_COLUMNS)
 
@@ -92,9 +88,11 @@ def label_segments(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segment_rfm", rfm_segment(*map(F.col, SCORE_COLUMNS)))
 
 
-def score_customers(metrics: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add exact quintile scores, their code and the segment label, within each ``by`` group."""
-    return label_segments(rfm_code(quantile_scores(metrics, RFM_SCORES, keys, by)))
+def score_customers(
+    metrics: DataFrame, keys: Sequence[str], periods: Sequence[str] = ()
+) -> DataFrame:
+    """Add exact quintile scores, their code and the segment label, within each calendar period."""
+    return label_segments(rfm_code(quantile_scores(metrics, RFM_SCORES, keys, periods)))
 
 
 def customer_rfm(lines: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
@@ -104,8 +102,14 @@ def customer_rfm(lines: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
 
 def customer_ranks(metrics: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
     """Each customer's exact rank by all three measures, which share one distributed sort."""
+
+    def sort_key(score: Score) -> Column:
+        ties = [F.when(F.lit(score.split_ties), F.col(key)).alias(key) for key in keys]
+        amount = F.col(score.measure)
+        return F.when(amount.isNotNull(), F.struct(amount.alias("amount"), *ties))
+
     customer = [*keys, *RFM_MEASURES]
-    sort_keys = [score.sort_key(keys).alias(f"{score.measure}_rank") for score in RFM_SCORES]
+    sort_keys = [sort_key(score).alias(f"{score.measure}_rank") for score in RFM_SCORES]
     stacked = metrics.select(*customer, *sort_keys).unpivot(customer, None, "ranking", "key")
     ranked = shared_rank(stacked.dropna(subset="key"), F.col("key"), "rank", keys, by=["ranking"])
     ranks = [

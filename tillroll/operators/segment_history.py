@@ -39,7 +39,7 @@ def rfm_history(lines: DataFrame) -> DataFrame:
             sum_so_far("sales", customer).alias("monetary"),
         )
     )
-    scored = score_customers(checkpoint(metrics), BY_ID, by=["quarter_end"])
+    scored = score_customers(checkpoint(metrics), BY_ID, periods=["quarter_end"])
     return scored.drop("rfm_score", "rfm_sum")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.functions.measures import profit_margin
 from tillroll.operators.rfm import RFM_MEASURES, RFM_SCORES, label_segments
-from tillroll.plans.quantiles import QUARTILES, Score
+from tillroll.plans.quantiles import QUARTILES
+from tillroll.plans.scores import Score
 from tillroll.plans.staging import constants
 from tillroll.schema import MEASURES
 

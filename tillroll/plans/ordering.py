@@ -60,10 +60,31 @@ def running_totals(
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    by: Sequence[str] = (),
+    group_size: str | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1, like ``row_number``."""
-    return running_totals(df, order, {name: F.lit(1)}, by)
+    """Number each group's rows from 1, like ``row_number``, and add their ``group_size`` if named.
+
+    The sorted rows of a slice have consecutive ids, so one shuffle is enough. Offsets are broadcast
+    for every slice and group, so ``by`` must have a known bound, such as measures or quarters. For
+    any other groups, use ``running_totals``.
+    """
+    ids = {SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    numbered = checkpoint(df.orderBy(*by, *order).withColumns(ids))
+    group = Window.partitionBy(*by)
+    offsets = (
+        numbered.groupBy(*by, SLICE)
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+        .withColumn("_shift", sum_before("_rows", group.orderBy(SLICE)) - F.col("_first") + 1)
+        .withColumn("_size", F.sum("_rows").over(group))
+    )
+    added = [(F.col("_id") + F.col("_shift")).alias(name)]
+    if group_size:
+        added.append(F.col("_size").alias(group_size))
+    return numbered.join(F.broadcast(offsets), [*by, SLICE]).select(*df.columns, *added)
 
 
 def shared_rank(

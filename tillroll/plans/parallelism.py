@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,3 +19,14 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Compute a result when it is first asked for; jobs that ask meanwhile wait for it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

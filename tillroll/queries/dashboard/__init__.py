@@ -20,7 +20,7 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat extract of lines, trends, scores and cohorts, and return its rows."""
     analysis = Analysis(inputs.stored_lines(spark, data_dir))
     run_stages(analysis, fresh_folder(spark, "dashboard"), ["extract"])
-    return money_as_double(analysis.dashboard)
+    return money_as_double(analysis.dashboard())
 
 
 def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract's rows for one customer in ten, for desktop tools, and return them."""
-    dashboard = Analysis(inputs.stored_lines(spark, data_dir)).dashboard
+    dashboard = Analysis(inputs.stored_lines(spark, data_dir)).dashboard()
     sample = checkpoint(extract.customer_sample(dashboard))
     write_csv(sample, fresh_folder(spark, "customer_sample"))
     return money_as_double(sample)

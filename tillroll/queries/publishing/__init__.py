@@ -45,7 +45,7 @@ def sorted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_extract_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the extract in the session's database; return the size that the database reports."""
     database, table = session_database(spark), "dashboard_data"
-    database.replace_table(Analysis(inputs.stored_lines(spark, data_dir)).dashboard, table)
+    database.replace_table(Analysis(inputs.stored_lines(spark, data_dir)).dashboard(), table)
     return database.row_count(spark, table).select(F.lit(table).alias("table_name"), "row_count")
 
 

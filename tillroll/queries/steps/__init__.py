@@ -7,7 +7,7 @@ from tillroll import schema
 from tillroll.functions import dates, measures
 from tillroll.jobs import publish
 from tillroll.operators import cleaning, cohorts, extract, orders, rfm, trends
-from tillroll.plans import ordering, quantiles
+from tillroll.plans import ordering, scores
 from tillroll.plans.staging import checkpoint, fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
@@ -131,7 +131,7 @@ def global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three quintile scores."""
-    scored = quantiles.quantile_scores(_metrics(spark, data_dir), rfm.RFM_SCORES, rfm.BY_NAME)
+    scored = scores.quantile_scores(_metrics(spark, data_dir), rfm.RFM_SCORES, rfm.BY_NAME)
     return scored.select(*rfm.BY_NAME, *rfm.SCORE_COLUMNS)
 
 

@@ -28,7 +28,8 @@ def stream_order_totals(
 
     refresh_order_totals(lines, path)
     table = Table(changes.sparkSession, path, ["order_id"])
-    return start_stream(changes, output, store, lambda: table.read().drop("line_count"), every)
+    query = start_stream(changes, output, store, table, every, reads_once=True).query
+    return RunningStream(query, lambda: table.read().drop("line_count"))
 
 
 def stream_feed_lateness(
@@ -57,7 +58,7 @@ def stream_feed_lateness(
         daily.accumulate(added, label, max_delay_seconds=F.max)
 
     both = deliveries.unionByName(sightings(deliveries), allowMissingColumns=True)
-    return start_stream(both, output, store, daily.read, every)
+    return start_stream(both, output, store, daily, every)
 
 
 def stream_segment_sales(
@@ -88,4 +89,4 @@ def stream_segment_sales(
         )
         windows.accumulate(figures, label)
 
-    return start_stream(inserts, output, store, windows.read, every)
+    return start_stream(inserts, output, store, windows, every)

@@ -19,4 +19,4 @@ def stream_file_ingest(files: DataFrame, output: str, every: str | None = None)
         ledger.append(csv_files.file_ledger(parsed), label)
 
     records = csv_files.parse_records(csv_files.split_records(files))
-    return start_stream(records, output, store, ledger.read, every)
+    return start_stream(records, output, store, ledger, every)

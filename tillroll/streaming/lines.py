@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.functions.measures import total, totals
 from tillroll.functions.text import FINGERPRINT, fingerprint
 from tillroll.operators import cohorts, rfm
 from tillroll.operators.cleaning import add_date_columns, normalise, normalise_narrow
-from tillroll.plans.joins import join_lookup
+from tillroll.schema import columns_of_type
 from tillroll.sinks.tables import Table
 from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
 
@@ -28,16 +29,19 @@ def stream_clean_orders(raw: DataFrame, output: str, every: str | None = None) -
     """
     table = Table(raw.sparkSession, f"{output}/table")
     lines = normalise(raw)
-    marked = lines.select("*", *_line_fingerprint(lines))
+    marked = lines.select(F.struct("*").alias(_LINE), *_line_fingerprint(lines))
     seen_before = sightings(marked.select(*FINGERPRINT)).where(~F.col("is_new"))
 
     def store(batch: DataFrame, label: str) -> None:
-        repeats = batch.dropna(subset="is_new").select(*FINGERPRINT)
-        fresh = join_lookup(batch.where(F.isnull("is_new")), repeats, FINGERPRINT, "left_anti")
-        table.append(add_date_columns(fresh.select(*lines.columns).distinct()), label)
+        fresh = (
+            batch.groupBy(*FINGERPRINT)
+            .agg(F.first(_LINE).alias(_LINE), F.count("is_new").alias("seen_before"))
+            .where(F.col("seen_before") == 0)
+        )
+        table.append(add_date_columns(fresh.select(f"{_LINE}.*")), label)
 
     both = marked.unionByName(seen_before, allowMissingColumns=True)
-    return start_stream(both, output, store, table.read, every)
+    return start_stream(both, output, store, table, every, reads_once=True)
 
 
 def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -56,7 +60,7 @@ def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None)
         table.accumulate(added, label)
 
     news = _news(lines, keys, ids, ["sales", "profit"])
-    return start_stream(news, output, store, table.read, every)
+    return start_stream(news, output, store, table, every)
 
 
 def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -76,7 +80,8 @@ def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = Non
         table.accumulate(added, label, first_purchase=F.min, last_purchase=F.max)
 
     news = _news(lines, keys, ["order_id"], ["order_date", "sales", "profit"])
-    return start_stream(news, output, store, lambda: rfm.add_recency(table.read(), keys), every)
+    query = start_stream(news, output, store, table, every).query
+    return RunningStream(query, lambda: rfm.add_recency(table.read(), keys))
 
 
 def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -103,11 +108,13 @@ def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None)
         activity.append(new_months, label)
 
     months = add_date_columns(normalise(raw)).select("customer_id", "order_month").dropna()
-    return start_stream(first_sightings(months), output, store, counts.read, every)
+    query = start_stream(first_sightings(months), output, store, activity, every).query
+    return RunningStream(query, counts.read)
 
 
 def _line_fingerprint(lines: DataFrame) -> list[Column]:
-    return fingerprint(F.col(name).cast("string") for name in lines.columns)
+    texts = columns_of_type(lines, StringType)
+    return fingerprint(texts, [name for name in lines.columns if name not in texts])
 
 
 def _news(
@@ -117,10 +124,11 @@ def _news(
 
     Streams have no ``count_distinct``; counting these rows by ``kind`` gives the same.
     """
-    line = F.concat_ws("-", *map(F.hex, _line_fingerprint(lines))).alias(_LINE)
-    values = [line, *[F.col(name).cast("string") for name in ids]]
+    facts = [*facts, *FINGERPRINT]
+    values = [F.lit("").alias(_LINE), *[F.col(name).cast("string") for name in ids]]
     return first_sightings(
-        lines.unpivot([*group, *facts], values, "kind", "value")
+        lines.withColumns(dict(zip(FINGERPRINT, _line_fingerprint(lines), strict=True)))
+        .unpivot([*group, *facts], values, "kind", "value")
         .dropna(subset="value")
         .withColumns({name: F.when(F.col("kind") == _LINE, F.col(name)) for name in facts})
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sinks.tables import Table
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,21 +36,26 @@ def start_stream(
     stream: DataFrame,
     output: str,
     store: Callable[[DataFrame, str], None],
-    read: Callable[[], DataFrame],
+    table: Table,
     every: str | None = None,
+    reads_once: bool = False,
 ) -> RunningStream:
-    """Hand each batch of new or updated rows to ``store``, with a label that names the batch.
+    """Hand each batch to ``store``, with a label that names it. ``store`` writes ``table`` last.
 
     Progress and state are kept in ``output/checkpoint``. After a stop, the unfinished batch comes
     again under the same label. With ``every``, such as ``"1 minute"``, the stream keeps running;
-    without, it works off what has arrived and ends.
+    without, it works off what has arrived and ends. A batch is cached unless ``reads_once`` is set.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if reads_once and not table.was_written_by(label):
+            store(batch, label)
+            return
         # State is committed only when a batch is read in full, even if ``store`` then skips it.
         batch.persist().count()
         try:
-            store(batch, f"batch-{batch_id}")
+            store(batch, label)
         finally:
             batch.unpersist()
 
@@ -60,7 +67,7 @@ def start_stream(
         .foreachBatch(on_batch)
     )
     with _state_on_disk(stream.sparkSession):
-        return RunningStream(writer.start(), read)
+        return RunningStream(writer.start(), table.read)
 
 
 def sightings(stream: DataFrame) -> DataFrame:
