@@ -75,6 +75,21 @@ def test_the_fingerprint_tells_apart_text_that_only_moved_between_columns(spark)
     assert clean_narrow(raw).count() == clean_orders(raw).count() == len(places)
 
 
+def test_a_typed_table_is_cleaned_like_its_text_form(spark):
+    raw = frame(spark, [line(postal_code="21040", profit=None)])
+    typed = raw.withColumns(
+        {
+            "order_date": F.expr("DATE '2020-01-05'"),
+            "ship_date": F.expr("TIMESTAMP_NTZ '2020-01-09 23:30:00'"),
+            "postal_code": F.lit(21040),
+            "sales": F.lit(100.0),
+            "profit": F.lit(float("nan")),
+        }
+    )
+    for clean in (clean_orders, clean_narrow):
+        assert clean(typed).collect() == clean(raw).collect()
+
+
 def test_missing_required_columns_are_named_and_optional_ones_skipped(spark):
     raw = frame(spark, [line()]).withColumn("clerk", F.lit("x"))
     with pytest.raises(MissingColumnsError, match="region, profit"):

@@ -60,6 +60,15 @@ def test_ingest_then_refresh_and_export(spark, run, data, output):
     assert run(f"versions {output}/lines_export").split()[::2] == ["current", "superseded"]
 
 
+def test_a_view_follows_the_refreshed_dashboard_table(spark, run, data, output):
+    run(f"ingest --input {data}/order_lines.parquet --format parquet --output {output}")
+    refresh = f"refresh --lines {output}/order_lines --output {output} --tables dashboard"
+    for changes, size in (("", 9), (f"--changes {data}/order_line_changes.parquet", 8)):
+        run(f"{refresh} --view default.dashboard {changes}")
+        view = spark.table("dashboard")
+        assert (view.where("order_year = 2020").count(), len(view.columns)) == (size, 47)
+
+
 def test_stream_a_landing_folder(spark, run, landing, output):
     run(f"stream file_ingest --input {landing} --output {output} --files-per-batch 1")
     assert Table(spark, f"{output}/raw_lines").read().count() == 11

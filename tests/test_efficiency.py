@@ -47,7 +47,7 @@ def test_text_that_a_query_does_not_need_is_not_shuffled(spark, small_data):
 
 
 def test_a_crowded_key_or_partition_of_a_stored_table_is_split(spark, cluster_like, output):
-    table = Table(spark, output, keys=["key"], partition_by=["part"])
+    table = Table(spark, output, keys=["key"], partition_by=["part"], rebalance=True)
     crowded = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id", "1 AS part")
     with settings(spark, SMALL_TASKS):
         table.replace(crowded)

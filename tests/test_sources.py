@@ -1,5 +1,7 @@
 """Reading CSV files and the warehouse. The broken files are made up for these tests."""
 
+import csv
+import random
 from datetime import datetime
 
 import pyarrow as pa
@@ -25,6 +27,7 @@ from tillroll.schema import (
     OPTIONAL_COLUMNS,
     RAW_COLUMNS,
     REQUIRED_COLUMNS,
+    TEXT_COLUMNS,
     MissingColumnsError,
 )
 from tillroll.sinks.tables import Table
@@ -101,6 +104,26 @@ def test_stray_quotes_long_fields_and_repeated_header_names(spark, output):
     ]
 
 
+def test_random_files_read_as_the_csv_module_reads_them(spark, output):
+    chance = random.Random(11)
+
+    def scrambled():
+        pieces = ['"', '""', ",", "\n", "\r\n", "\\", " ", "a", "é", "\x85", "\x00", "NA", "$1"]
+        return "".join(chance.choices(pieces, k=chance.randrange(5)))
+
+    def random_file():
+        columns = chance.sample([*RAW_COLUMNS, "Clerk"], len(RAW_COLUMNS) + 1)
+        lines = [line(**{name: scrambled() for name in TEXT_COLUMNS}) for _ in range(8)]
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        return csv_bytes(lines, columns, quoting=quoting)[: chance.choice([None, -2])]
+
+    contents = [random_file() for _ in range(200)]
+    read = ingest.read_orders_csv(frame(spark, deliveries(*contents), "order_files"), output)
+    expected = [as_tuple(record) for content in contents for record in read_delivery(content)[2]]
+    assert len(expected) == 1600
+    assert_same_rows(rows(read.drop("file_id")), expected)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_large_export_reads_like_a_delivery(spark, tmp_path, output, multiline):
     names = ['café, 12" x', " padded ", "back\\", "NA", "#5", *["two\nlines"] * multiline]
@@ -114,6 +137,13 @@ def test_large_export_reads_like_a_delivery(spark, tmp_path, output, multiline):
     assert Table(spark, f"{output}/rejected").read().count() == 2
 
 
+def test_large_export_in_another_encoding(spark, tmp_path, output):
+    content = csv_bytes([line(customer_name="Zoë")]).decode("latin-1")
+    (tmp_path / "export.csv").write_bytes(content.encode("utf-8"))
+    read = ingest.read_large_export(spark, str(tmp_path / "export.csv"), output, encoding="UTF-8")
+    assert column(read, "customer_name") == ["Zoë"]
+
+
 def test_large_export_fails_early_on_a_bad_header(spark, tmp_path, output):
     (tmp_path / "export.csv").write_bytes(csv_bytes([line()], RAW_COLUMNS[:-1]))
     with pytest.raises(MissingColumnsError, match="Profit"):

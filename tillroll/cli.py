@@ -86,9 +86,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     if args.changes:
         source.merge(spark.read.parquet(args.changes))
     for name in args.tables:
-        result = _REFRESHES[name](source, f"{args.output}/{name}_table")
+        path = f"{args.output}/{name}_table"
+        result = _REFRESHES[name](source, path)
         if "refresh_status" in result.columns:
             result.groupBy("refresh_status").count().toDF(name, "rows").show()
+        if name == "dashboard" and args.view:
+            Table(spark, path).point_view(args.view)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +156,8 @@ def _load(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame |
     if args.format == "deliveries":
         raw = ingest.read_orders_csv(csv_files.read_landing_folder(spark, args.input), args.output)
     elif args.format == "csv":
-        raw = ingest.read_large_export(spark, args.input, args.output, not args.no_line_breaks)
+        multiline = not args.no_line_breaks
+        raw = ingest.read_large_export(spark, args.input, args.output, multiline, args.encoding)
     else:
         raw = spark.read.parquet(args.input)
     return ingest.store_lines(raw, args.output, args.run_id).read(), raw
@@ -184,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         help="CSV with one header, a folder of CSV files with their own headers, raw Parquet, "
         "or a table of lines that was ingested before",
     )
+    source.add_argument("--encoding", default=csv_files.ENCODING, help="for --format csv")
     source.add_argument("--no-line-breaks", action="store_true", help="lets a CSV file be split")
     source.add_argument("--run-id", help="repeat it to skip what a stopped run had finished")
     customers.add_argument("--by-id", action="store_true", help="score customers by id alone")
@@ -206,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--changes", help="Parquet change feed to merge first")
     option("--output", required=True)
     option("--tables", nargs="+", choices=_REFRESHES, default=list(_REFRESHES))
+    option("--view", help="a catalog view to point at the refreshed dashboard table")
 
     option = command(_stream, paths)
     option("name", choices=(*_LINE_STREAMS, *_OTHER_STREAMS))

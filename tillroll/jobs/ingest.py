@@ -15,10 +15,14 @@ def read_orders_csv(files: DataFrame, output: str) -> DataFrame:
 
 
 def read_large_export(
-    spark: SparkSession, path: str, output: str, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    output: str,
+    multiline: bool = True,
+    encoding: str = csv_files.ENCODING,
 ) -> DataFrame:
     """The readable records of files of any size that share one header."""
-    return _set_aside(csv_files.scan_records(spark, path, multiline), output)
+    return _set_aside(csv_files.scan_records(spark, path, multiline, encoding), output)
 
 
 def ingest_order_files(files: DataFrame, output: str) -> LineTable:

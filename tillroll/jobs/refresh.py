@@ -14,7 +14,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.publish import Analysis
 from tillroll.operators import orders, rfm, trends
 from tillroll.plans.joins import join_lookup
-from tillroll.plans.staging import checkpoint
+from tillroll.plans.staging import checkpoint, stage
 from tillroll.sinks.tables import Table
 
 _LABEL_PREFIX = "lines-"
@@ -24,12 +24,12 @@ _MONTHLY_TOTALS = ("sales", "profit", "orders", "customers")
 class _Refresh:
     """One table's way from the lines that it reflects to the current ones."""
 
-    def __init__(self, source: LineTable, path: str, keys: tuple[str, ...] = ()):
+    def __init__(self, source: LineTable, table: Table):
         self.source = source
         self.version = source.version
         self.label = f"{_LABEL_PREFIX}{self.version}"
         self.lines = source.read(self.version)
-        self.table = Table(source.spark, path, keys)
+        self.table = table
         self.previous = self.table.latest()
 
     @property
@@ -62,7 +62,7 @@ def refresh_monthly_features(source: LineTable, path: str) -> DataFrame:
     Only the months that a change left or entered are totalled again. A missing month fails the
     refresh before anything is written.
     """
-    refresh = _Refresh(source, path, ("order_month",))
+    refresh = _Refresh(source, Table(source.spark, path, ["order_month"]))
 
     def build() -> DataFrame:
         moved = refresh.movements()
@@ -88,7 +88,7 @@ def refresh_customer_rfm(source: LineTable, path: str) -> DataFrame:
     Only customers whose lines changed are totalled again. All are rescored, because the latest
     order date and the quintiles move.
     """
-    refresh = _Refresh(source, path, rfm.BY_ID)
+    refresh = _Refresh(source, Table(source.spark, path, rfm.BY_ID))
 
     def build() -> DataFrame:
         moved = refresh.movements()
@@ -119,7 +119,7 @@ def refresh_customer_rfm(source: LineTable, path: str) -> DataFrame:
 
 def refresh_order_totals(source: LineTable, path: str) -> DataFrame:
     """Update the order totals by what the changed lines took away and added, and return them."""
-    refresh = _Refresh(source, path, ("order_id",))
+    refresh = _Refresh(source, Table(source.spark, path, ["order_id"]))
     if refresh.due:
         moved = refresh.movements()
         if moved is None:
@@ -137,9 +137,11 @@ def refresh_dashboard_table(source: LineTable, path: str) -> DataFrame:
 
     A new latest order moves every row's recency, so there is nothing to gain from patching.
     """
-    refresh = _Refresh(source, path)
+    refresh = _Refresh(source, Table(source.spark, path, partition_by=["order_year"]))
     if refresh.due:
-        refresh.table.replace(Analysis(refresh.lines).dashboard(), refresh.label)
+        # The extract reads the lines several times, so apply their changes once beforehand.
+        lines = refresh.lines if source.table.latest().is_base else stage(refresh.lines)
+        refresh.table.replace(Analysis(lines).dashboard(), refresh.label)
     return refresh.table.read()
 
 

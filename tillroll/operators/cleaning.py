@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
 from tillroll.functions.dates import month_label, month_start, parse_date, ship_days
 from tillroll.functions.text import FINGERPRINT, fingerprint, strip_whitespace
@@ -14,7 +14,7 @@ from tillroll.schema import (
     RAW_COLUMNS,
     TEXT_COLUMNS,
     columns_of_type,
-    require_columns,
+    conform,
     select_known_columns,
 )
 
@@ -43,31 +43,36 @@ def normalise(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     Dates are parsed before text is trimmed, so a padded date is unreadable. The ``keep`` columns
     pass through untouched.
     """
-    require_columns(raw)
     keep = list(keep)
-    return trim_strings(parse_dates(select_known_columns(raw, [*RAW_COLUMNS, *keep])), skip=keep)
+    known = select_known_columns(conform(raw), [*RAW_COLUMNS, *keep])
+    return trim_strings(parse_dates(known), skip=keep)
 
 
 def normalise_narrow(
     raw: DataFrame, texts: Iterable[str] = (), keep: Iterable[str] = ()
 ) -> DataFrame:
     """``normalise``, with a ``FINGERPRINT`` in place of the text columns other than ``texts``."""
-    require_columns(raw)
-    present = set(raw.columns)
+    dated, present = parse_dates(conform(raw)), set(raw.columns)
     trimmed = {name: strip_whitespace(name) for name in TEXT_COLUMNS if name in present}
     named = [trimmed.pop(name).alias(name) for name in texts if name in trimmed]
-    dates = [parse_date(name).alias(name) for name in DATE_COLUMNS]
-    return raw.select("row_id", *dates, *MEASURES, *named, *fingerprint(trimmed.values()), *keep)
+    others = fingerprint(trimmed.values())
+    return dated.select("row_id", *DATE_COLUMNS, *MEASURES, *named, *others, *keep)
 
 
 def parse_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataFrame:
-    """Read month/day/year text as dates. Unreadable text becomes null and the row stays."""
-    return df.withColumns({name: parse_date(name) for name in columns})
+    """Read month/day/year text as dates. Unreadable text becomes null and the row stays.
+
+    A column that already holds dates or timestamps keeps its days.
+    """
+    typed = columns_of_type(df, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return df.withColumns(
+        {name: F.col(name).cast("date") if name in typed else parse_date(name) for name in columns}
+    )
 
 
 def trim_strings(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     """Strip white space from both ends of every text column."""
-    names = set(columns_of_type(df, StringType)).difference(skip)
+    names = set(columns_of_type(df, T.StringType)).difference(skip)
     return df.withColumns({name: strip_whitespace(name) for name in names})
 
 

@@ -58,7 +58,8 @@ def duplicate_row_count(raw: DataFrame) -> DataFrame:
     shuffled only as fingerprints.
     """
     require_columns(raw)
-    texts = select_known_columns(raw, [*DATE_COLUMNS, *TEXT_COLUMNS]).columns
+    written = select_known_columns(raw, [*DATE_COLUMNS, *TEXT_COLUMNS])
+    texts = [F.col(name).cast("string") for name in written.columns]
     spelled = raw.withColumn("spelling", F.struct(*fingerprint(texts)))
     rows = normalise_narrow(spelled, keep=["spelling"])
     line = rows.drop("spelling").columns

@@ -84,6 +84,24 @@ def require_columns(df: DataFrame, names: Iterable[str] = REQUIRED_COLUMNS) -> N
         raise MissingColumnsError(f"Input lacks required columns: {', '.join(missing)}")
 
 
+def conform(raw: DataFrame) -> DataFrame:
+    """Check that raw lines have the required columns, and give them their declared types.
+
+    A value that does not fit its type, such as NaN, becomes null. Dates may be text or typed.
+    """
+    require_columns(raw)
+    casts = {
+        field.name: F.col(field.name).try_cast(RAW_LINE[field.name].dataType)
+        for field in raw.schema
+        if field.name in RAW_COLUMNS
+        and field.name not in DATE_COLUMNS
+        and field.dataType != RAW_LINE[field.name].dataType
+    }
+    # Any kind of row id will do, and one turned to null could make two lines look like copies.
+    casts.pop("row_id", None)
+    return raw.withColumns(casts)
+
+
 def select_known_columns(df: DataFrame, ordered: Iterable[str]) -> DataFrame:
     """Project to a fixed order, skipping absent columns and dropping unlisted ones."""
     present = set(df.columns)

@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, so that it means the same to other applications."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)

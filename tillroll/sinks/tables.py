@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import quoted
 from tillroll.sinks.filesystem import read_schema, write_schema
 from tillroll.sinks.versions import (
     COMPACTED,
@@ -27,7 +28,8 @@ class Table:
     """A base of Parquet files and the increments written since; each write commits in one step.
 
     A table with ``keys`` takes upserts, one without takes appends. A write whose ``label`` is that
-    of the latest write is skipped, which makes replaying a batch after a stop harmless.
+    of the latest write is skipped, which makes replaying a batch after a stop harmless. With many
+    partitions, set ``rebalance``: a shuffle then keeps each task from writing a small file to each.
     """
 
     def __init__(
@@ -36,11 +38,13 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        rebalance: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
         self._listed_base: dict[int, DataFrame] = {}
 
     def latest(self) -> Version | None:
@@ -137,6 +141,16 @@ class Table:
         """Fold the increments into a new base. The rows stay the same."""
         self._write_base(self.read(), COMPACTED, self.latest().label)
 
+    def point_view(self, name: str) -> None:
+        """Make the catalog view ``name`` show the current rows, for SQL and dashboard tools."""
+        if not self.latest().is_base:
+            self.compact()
+        folder = self.latest().folder
+        columns = ", ".join(map(quoted, read_schema(folder).names))
+        view = ".".join(map(quoted, name.split(".")))
+        source = f"parquet.{quoted(folder.uri())}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
+
     def _live_versions(self, as_of: int | None = None) -> list[Version]:
         """The increments, newest first, and then the base beneath them."""
         live = []
@@ -177,7 +191,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _write_base(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if self.partition_by:
+        if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         with new_version(self.spark, self.path, kind, label) as version:
             self._write(rows, version, self.partition_by)

@@ -90,13 +90,15 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def scan_records(
+    spark: SparkSession, path: str, multiline: bool = True, encoding: str = ENCODING
+) -> DataFrame:
     """Like ``split_records``, for files that share one header and may be of any size.
 
     They are streamed by Spark's CSV reader. If no field holds a line break, turn ``multiline`` off,
     and a single file is read by many tasks. Records are not numbered.
     """
-    options = {"header": True, "encoding": ENCODING, "escape": '"', "multiLine": multiline}
+    options = {"header": True, "encoding": encoding, "escape": '"', "multiLine": multiline}
     names = spark.read.options(**options).csv(path).columns
     missing = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS if CSV_HEADERS[name] not in names]
     if missing:
