@@ -1,9 +1,15 @@
-"""Every query whose result SQL can state, against that SQL."""
+"""Every query whose result SQL can state, against that SQL.
+
+On tables this small a query mostly waits for its own planning, so each group runs side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests import made_up
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql, settings
 from tillroll.operators import cube, rfm
 from tillroll.queries import inputs, steps
 from tillroll.queries.catalog import all_queries
@@ -23,26 +29,47 @@ ORDERED = {
 }
 
 
+def compare_selected(request, spark, data: str) -> dict[str, Future]:
+    """Compare the queries of all selected tests that use the requesting fixture."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data), name, data, name in ORDERED)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(inheritable_thread_target(spark)(compare), n) for n in names}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, small_data):
+    return compare_selected(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_data):
+    with settings(spark, CLUSTER_LIKE):
+        return compare_selected(request, spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def empty_comparisons(request, spark, tmp_path_factory):
+    return compare_selected(request, spark, made_up.write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), name, small_data, name in ORDERED)
+def test_on_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", WHOLE)
+def test_on_awkward_tables_in_many_partitions(awkward_comparisons, name):
+    awkward_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WHOLE)
-def test_on_awkward_tables_in_many_partitions(spark, cluster_like, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), name, awkward_data, name in ORDERED)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "dataset_profile", "duplicate_row_count", "numeric_summary", "margin_histogram",
-        "retention_summary", "cohort_retention", "dashboard_cube", "refresh_monthly_features",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    data = made_up.write_tables(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, data), name, data)
+def test_on_empty_tables(empty_comparisons, name):
+    empty_comparisons[name].result()
 
 
 def test_a_cube_with_many_cells_counts_ids_level_by_level(spark, awkward_data):

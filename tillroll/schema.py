@@ -85,21 +85,14 @@ def require_columns(df: DataFrame, names: Iterable[str] = REQUIRED_COLUMNS) -> N
 
 
 def conform(raw: DataFrame) -> DataFrame:
-    """Check that raw lines have the required columns, and give them their declared types.
+    """Check that raw lines have the required columns, and give text and measures their types.
 
-    A value that does not fit its type, such as NaN, becomes null. Dates may be text or typed.
+    A value that does not fit its declared type, such as NaN, becomes null.
     """
     require_columns(raw)
-    casts = {
-        field.name: F.col(field.name).try_cast(RAW_LINE[field.name].dataType)
-        for field in raw.schema
-        if field.name in RAW_COLUMNS
-        and field.name not in DATE_COLUMNS
-        and field.dataType != RAW_LINE[field.name].dataType
-    }
-    # Any kind of row id will do, and one turned to null could make two lines look like copies.
-    casts.pop("row_id", None)
-    return raw.withColumns(casts)
+    declared = {name: RAW_LINE[name].dataType for name in (*TEXT_COLUMNS, *MEASURES)}
+    other = [f.name for f in raw.schema if declared.get(f.name, f.dataType) != f.dataType]
+    return raw.withColumns({name: F.col(name).try_cast(declared[name]) for name in other})
 
 
 def select_known_columns(df: DataFrame, ordered: Iterable[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         return RunningStream(writer.start(), table.read)
 
 
