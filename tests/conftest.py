@@ -38,6 +38,11 @@ def awkward_data(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan as for large data: many partitions, and no broadcast that the code did not ask for."""

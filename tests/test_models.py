@@ -192,9 +192,7 @@ def test_there_are_no_more_clusters_than_distinct_customers(spark):
     ]
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
-def test_retention_curves_are_at_the_likelihoods_optimum(spark, request, tables):
-    data = request.getfixturevalue(tables)
+def test_retention_curves_are_at_the_likelihoods_optimum(spark, data):
     counts = by_sql("cohort_counts", data).to_pandas()
     counts = counts.set_index("cohort_index").groupby("cohort_month")
     fits = predictions.retention_curve_fit(spark, data).collect()

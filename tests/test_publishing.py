@@ -75,9 +75,9 @@ def test_all_stages_from_the_export(spark, small_data):
         (steps.cohort_retention_percent, "cohort_heatmap", "cohort_label", "retention_pct"),
     ],
 )
-def test_cohort_matrices(spark, small_data, query, cells, row, value):
-    expected = pivoted(cells, small_data, row, value)
-    assert query(spark, small_data).toArrow().to_pylist() == expected.to_pylist()
+def test_cohort_matrices(spark, data, query, cells, row, value):
+    expected = pivoted(cells, data, row, value)
+    assert query(spark, data).toArrow().to_pylist() == expected.to_pylist()
 
 
 def test_a_missing_month_fails_only_the_feature_and_extract_stages(spark, cluster_like, output):
@@ -135,10 +135,10 @@ def test_a_checksum_may_exceed_64_bits(spark):
     assert column(column_checksums(counts, "counts"), "total") == [2.0**64]
 
 
-def test_the_sample_holds_whole_customers_as_in_the_full_extract(spark, medium_data):
-    sample = dashboard.customer_sample_extract(spark, medium_data)
+def test_the_sample_holds_whole_customers_as_in_the_full_extract(spark, data):
+    sample = dashboard.customer_sample_extract(spark, data)
     chosen = set(column(sample, "customer_id"))
-    full = by_sql("dashboard_data", medium_data).to_pylist()
+    full = by_sql("dashboard_data", data).to_pylist()
     assert None not in chosen
     assert_same_rows(rows(sample), [tuple(r.values()) for r in full if r["customer_id"] in chosen])
     groups = {}

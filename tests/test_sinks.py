@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_sql, column, rows
+from tests.support import assert_matches_sql, assert_same_rows, by_sql, column, rows, settings
 from tillroll.queries import publishing
 from tillroll.sinks import versions
 from tillroll.sinks.csv import read_csv, read_numbered_csv, write_csv
-from tillroll.sinks.database import Database, session_database
+from tillroll.sinks.database import SETTING_PREFIX, Database, session_database
 from tillroll.sinks.tables import Table
 
 
@@ -108,7 +108,9 @@ def test_database_load_replaces_the_table_only_when_complete(spark, monkeypatch)
         database.replace_table(pairs(spark), "a; b")
 
 
-def test_the_whole_extract_reaches_the_database(spark, small_data):
-    size = by_sql("dashboard_data", small_data).num_rows
-    loaded = publishing.load_extract_to_database(spark, small_data)
+def test_the_whole_extract_reaches_the_database_unchanged(spark, awkward_data):
+    url, size = session_database(spark).url, by_sql("dashboard_data", awkward_data).num_rows
+    with settings(spark, {f"{SETTING_PREFIX}url": url}):
+        loaded = publishing.load_extract_to_database(spark, awkward_data)
     assert rows(loaded) == [("dashboard_data", size)]
+    assert_matches_sql(spark.read.jdbc(url, "dashboard_data"), "dashboard_data", awkward_data)

@@ -33,11 +33,6 @@ from tillroll.schema import (
 from tillroll.sinks.tables import Table
 
 
-@pytest.fixture(params=["medium_data", "awkward_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
 def each_file(data):
     return [(f["file_id"], *read_delivery(f["content"])) for f in table_rows(data, "order_files")]
 

@@ -1,7 +1,9 @@
 """Exact equal-frequency scores, such as quintiles, without sorting a group in one task."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,9 @@ class Score:
     reverse: bool = False
     split_ties: bool = False
 
-    def sort_key(self, amount: Column, identity: Sequence[str]) -> Column:
-        """What rows are compared by: the amount, and then ``identity`` if ties are split."""
-        return F.struct(amount.alias("_amount"), *identity) if self.split_ties else amount
+    def sort_key(self, identity: Sequence[str]) -> Column:
+        """What rows are compared by: the measure, and then ``identity`` if ties are split."""
+        return F.struct(self.measure, *identity) if self.split_ties else F.col(self.measure)
 
     def from_edges(self, value: Column, edges: Sequence[Column]) -> Column:
         """1 plus the edges below the value, or if reversed, 1 plus those not below it."""
@@ -44,24 +46,42 @@ def quantile_scores(
     sort of all the measures gives a few edges, and ``df``, which is read a second time, is scored
     against them without a shuffle. ``identity`` tells its rows apart.
     """
-    amounts = [F.col(score.measure).alias(score.name) for score in scores]
-    stacked = df.unpivot([*periods, *identity], amounts, "_score", "_value").dropna(subset="_value")
-    ranked = global_rank(stacked, ["_value", *identity], "_rank", [*periods, "_score"], "_n")
-
-    at_edge = {k: F.expr(f"_rank = {k} * (_n - 1) div {buckets} + 1") for k in range(1, buckets)}
-    side_by_side, scored = [], []
-    for score in scores:
-        value = F.col("_value").cast(df.schema[score.measure].dataType)
-        own = F.when(F.col("_score") == score.name, score.sort_key(value, identity))
-        names = {k: f"_{score.name}_{k}" for k in at_edge}
-        side_by_side += [F.min(F.when(at_edge[k], own)).alias(names[k]) for k in at_edge]
-        key = score.sort_key(F.col(score.measure), identity)
-        scored.append(score.from_edges(key, [F.col(name) for name in names.values()]))
-
-    on_an_edge = F.array_contains(F.array(*at_edge.values()), True)
-    edges = ranked.where(on_an_edge).groupBy(*periods).agg(*side_by_side)
+    edges = _edges(df, scores, identity, periods, buckets)
     if periods:
         with_edges = df.join(F.broadcast(checkpoint(edges)), list(periods), "left")
     else:
         with_edges = df.withColumns(constants(edges))
-    return with_edges.select(*df.columns, *scored)
+
+    def scored(score: Score) -> Column:
+        own = [F.col(f"_{score.name}_{k}") for k in range(1, buckets)]
+        return score.from_edges(score.sort_key(identity), own)
+
+    return with_edges.select(*df.columns, *map(scored, scores))
+
+
+def _edges(
+    df: DataFrame,
+    scores: Sequence[Score],
+    identity: Sequence[str],
+    periods: Sequence[str],
+    buckets: int,
+) -> DataFrame:
+    """One row per period, with the sort key at edge k of each score as ``_<score>_<k>``."""
+    measures = list(dict.fromkeys(score.measure for score in scores))
+    # A copy of each row per measure, with the others blanked, so that each keeps its own type.
+    alone = {name: F.when(F.col("_measure") == n, F.col(name)) for n, name in enumerate(measures)}
+    stacked = (
+        df.select(*periods, *identity, *measures)
+        .withColumn("_measure", F.explode(F.sequence(F.lit(0), F.lit(len(measures) - 1))))
+        .withColumns(alone)
+        .dropna("all", subset=measures)
+    )
+    ranked = global_rank(stacked, [*measures, *identity], "_rank", [*periods, "_measure"], "_n")
+    at_edge = {k: F.expr(f"_rank = {k} * (_n - 1) div {buckets} + 1") for k in range(1, buckets)}
+    keys = {s.name: F.when(F.isnotnull(s.measure), s.sort_key(identity)) for s in scores}
+    side_by_side = [
+        F.min(F.when(here, key)).alias(f"_{name}_{k}")
+        for name, key in keys.items()
+        for k, here in at_edge.items()
+    ]
+    return ranked.where(reduce(operator.or_, at_edge.values())).groupBy(*periods).agg(*side_by_side)
