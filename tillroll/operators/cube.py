@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import profit_margin, totals
 from tillroll.plans.joins import join_lookup
+from tillroll.plans.parallelism import spread
 from tillroll.plans.staging import checkpoint
 
 DIMENSIONS = ("order_year", "region", "category", "segment_rfm")
@@ -50,11 +51,14 @@ def _count_by_footprint(lines: DataFrame, key: str) -> DataFrame:
 
         return F.array_distinct(F.transform("cells", coarser))
 
-    return (
+    footprints = (
         lines.groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("cells"))
         .groupBy("cells")
         .agg(F.count("*").alias("ids"))
+    )
+    return (
+        spread(footprints, "cells")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
         .select("rolled_up", "ids", F.inline(cells_at(F.col("rolled_up"))))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.parallelism import shuffle_tasks
+
 BROADCAST_SETTING = "spark.tillroll.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -52,7 +54,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
-    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+    pieces = shuffle_tasks(facts.sparkSession) * _PIECES_PER_TASK
     hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     bucket = F.pmod(hashed, F.lit(pieces * _BUCKETS_PER_PIECE)).alias("_bucket")
 

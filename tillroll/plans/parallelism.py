@@ -1,4 +1,4 @@
-"""Keeping the cluster busy with jobs that do not depend on each other."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,13 +7,23 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 _JOBS_AT_ONCE = 4
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session divides a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Use every task for rows that are about to be multiplied. AQE would merge them by size."""
+    return df.repartition(shuffle_tasks(df.sparkSession), *keys)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, and return their results in order."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
