@@ -159,6 +159,18 @@ def test_sales_forecast_beats_repeating_last_year(spark, lines, dated, output):
     assert_same_rows(rows(one), rows(other))
 
 
+def test_a_one_off_spike_is_taken_for_neither_growth_nor_a_season(spark):
+    history = [
+        line(order_date=f"{month}/1/{year}", sales=100 * month)
+        for year in (2020, 2021, 2022)
+        for month in range(1, 13)
+    ]
+    lines = cleaned(spark, [*history, line(order_date="3/9/2022", sales=50_000)])
+    future = projections.sales_forecast(lines).months.where("phase = 'future'")
+    forecast = column(future.orderBy("order_month"), "forecast_sales")
+    assert forecast == approx([100, 200, 300, 400, 500, 600], rel=0.35)
+
+
 def test_clusters_are_settled_tight_and_repeatable(lines, medium_data):
     metrics = rfm.customer_metrics(lines, rfm.BY_ID)
     members, again = (

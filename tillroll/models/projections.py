@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of_number
@@ -60,7 +60,7 @@ def sales_forecast(
     pools = (
         history.groupBy(pool, "origin", "age")
         .agg(F.sum("sales").alias("sales"), F.sum("recent").alias("recent"))
-        .withColumn("whole_year", F.count("*").over(same_year) == 12)
+        .withColumn("level", _year_level(same_year))
         .withColumn("step", steps)
         .groupBy(pool, "origin", "step")
         .agg(ratio(_pool_forecast(), F.sum("recent")).alias("factor"))
@@ -134,21 +134,20 @@ def segment_mix_projection(migration: DataFrame, quarters: int = 12) -> DataFram
     )
 
 
+def _year_level(year: WindowSpec) -> Column:
+    """A whole year's mean month without its best and worst, which a one-off event would inflate."""
+    inner = F.sum("sales").over(year) - F.max("sales").over(year) - F.min("sales").over(year)
+    return F.when(F.count("*").over(year) == 12, inner / 10)
+
+
 def _pool_forecast() -> Column:
     """Aggregate over a pool's past months: its sales ``step`` months after the origin.
 
-    That is its last year, grown at its last yearly rate, times the calendar month's share of all
-    its whole years. With less than a year of history it is the mean month.
+    That is its last year's level, grown at its last yearly rate, times the calendar month's median
+    ratio to its year's level. With too short or sparse a history it is the recent mean month.
     """
-    age, years = F.col("age"), F.floor(F.count("*") / 12)
-
-    def mean_where(condition: Column) -> Column:
-        return F.avg(F.when(condition, F.col("sales")))
-
-    last_year, year_before = mean_where(age < 12), mean_where(age.between(12, 23))
-    growth = F.when(years >= 2, clip(ratio(last_year, year_before), *_GROWTH_RANGE))
-    in_whole_years = F.col("whole_year")
-    season = ratio(
-        mean_where(in_whole_years & ((age + F.col("step")) % 12 == 0)), mean_where(in_whole_years)
-    )
-    return last_year * F.coalesce(growth, F.lit(1.0)) * F.coalesce(season, F.lit(1.0))
+    age, sales, level = F.col("age"), F.col("sales"), F.col("level")
+    last_year, year_before = (F.max(F.when(age == months, level)) for months in (0, 12))
+    growth = F.coalesce(clip(ratio(last_year, year_before), *_GROWTH_RANGE), F.lit(1.0))
+    season = F.median(F.when((age + F.col("step")) % 12 == 0, ratio(sales, level)))
+    return F.coalesce(last_year * growth * season, F.avg(F.when(age < 12, sales)))
