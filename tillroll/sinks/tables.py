@@ -22,6 +22,8 @@ _APPEND, _UPSERT = "append", "upsert"
 # Increments are folded into a new base once there are this many and they are worth the rewrite.
 _COMPACT_AFTER_INCREMENTS = 16
 _COMPACT_AT_SHARE_OF_BASE = 0.25
+# Appends of this size read as fast as a base does, so they are never rewritten.
+_LARGE_APPEND_BYTES = 256 * 2**20
 
 
 class Table:
@@ -172,7 +174,8 @@ class Table:
         *increments, base = self._live_versions()
         if len(increments) % _COMPACT_AFTER_INCREMENTS == 0:
             added = sum(version.folder.size() for version in increments)
-            if added >= _COMPACT_AT_SHARE_OF_BASE * base.folder.size():
+            large_appends = not self.keys and added >= len(increments) * _LARGE_APPEND_BYTES
+            if not large_appends and added >= _COMPACT_AT_SHARE_OF_BASE * base.folder.size():
                 self.compact()
 
     def _surviving(self, upserts: DataFrame) -> DataFrame:

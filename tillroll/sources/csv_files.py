@@ -32,10 +32,11 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Every repetition is possessive, so matching takes linear time and no stack on long fields.
+# A quote counts only at the start of a field, and only if it is closed. Every repetition is
+# possessive, so matching takes linear time and no stack on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf'\G((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
@@ -75,7 +76,7 @@ def split_records(files: DataFrame) -> DataFrame:
     that one huge delivery does not leave all its parsing to one task.
     """
     status = F.col("status")
-    body = F.regexp_extract("text", rf"(?s){_HEADER_LINE}(.*)", 2)
+    body = F.regexp_replace("text", _HEADER_LINE, "")
     records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
     lacking = F.concat(F.lit("header lacks "), _listed(_lacking(REQUIRED_COLUMNS)))
     reason = F.when(status == EMPTY, "no header").when(status == REJECTED, lacking)
@@ -138,7 +139,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.NumericType):
             pattern = _DECIMAL_NUMBER if field.dataType == MONEY else _WHOLE_NUMBER
             value = text.try_cast(field.dataType)
-            malformed = text.isNotNull() & (value.isNull() | ~text.rlike(pattern))
+            malformed = text.isNotNull() & (F.isnull(field.name) | ~text.rlike(pattern))
             faults.append(F.when(malformed, f"malformed number in {field.name}"))
         values.append(value.alias(field.name))
 
@@ -146,7 +147,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", surplus, *faults).alias("reason")
     return (
         records.withColumn("texts", F.transform("places", field_at))
-        .select("file_id", "file_name", "status", "record_no", "record", reason, *values)
+        .select("*", *values)
+        .select("file_id", "file_name", "status", "record_no", "record", reason, *RAW_COLUMNS)
         .withColumn("readable", F.when(F.isnotnull("record"), F.isnull("reason")))
         .withColumn("record", F.when(~F.col("readable"), F.col("record")))
     )
