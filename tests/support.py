@@ -12,7 +12,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillroll.plans.joins import BROADCAST_SETTING
 from tillroll.queries.statements import statement
 from tillroll.schema import CSV_HEADERS, REQUIRED_COLUMNS, money_as_double
 from tillroll.sources.csv_files import NULL_MARKERS
@@ -20,7 +19,6 @@ from tillroll.sources.csv_files import NULL_MARKERS
 CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    BROADCAST_SETTING: "0",
 }
 
 

@@ -126,10 +126,10 @@ def test_salted_join_spreads_crowded_keys(crowded):
 
 def test_a_lookup_too_large_to_broadcast_is_joined_by_salting(spark, crowded):
     def joined(limit):
-        with settings(spark, {joins.BROADCAST_SETTING: str(limit)}):
+        with settings(spark, {joins.BROADCAST_SETTING: limit}):
             return joins.join_lookup(*crowded, ["key"])
 
-    small, large = joined(2**20), joined(9)
+    small, large = joined("1MB"), joined("9k")
     assert_same_rows(rows(small), rows(large))
     assert "_salt" not in plan(small) and "_salt" in plan(large)
     assert largest_task_share(large) < 0.3

@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.parallelism import shuffle_tasks
 
-BROADCAST_SETTING = "spark.tillroll.broadcastBytes"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _PIECES_PER_TASK = 8
 _BUCKETS_PER_PIECE = 16
 
@@ -23,15 +24,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table of unknown size to a large one whose keys may be crowded.
 
-    ``lookup`` is measured first and so read twice: store it if it is costly to compute. Up to
-    ``BROADCAST_SETTING`` bytes it is broadcast and the facts are not shuffled at all. Beyond that
-    this is a ``salted_join``.
+    ``lookup`` is measured first and so read twice: store it if it is costly to compute. Within the
+    session's ``BROADCAST_SETTING`` it is broadcast, and the facts are spared the shuffle that AQE
+    would have begun by the time it knew. Beyond that this is a ``salted_join``.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(lookup.columns)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) > limit:
-        return salted_join(facts, lookup, keys, how, count_keys_in)
-    return _facts_first(facts, facts.join(F.broadcast(lookup), list(keys), how))
+    if _fits_a_broadcast(lookup):
+        return _facts_first(facts, facts.join(F.broadcast(lookup), list(keys), how))
+    return salted_join(facts, lookup, keys, how, count_keys_in)
 
 
 def salted_join(
@@ -73,5 +72,13 @@ def salted_join(
     return _facts_first(facts, left.join(right, [*keys, "_salt"], how).drop("_salt"))
 
 
+def _fits_a_broadcast(df: DataFrame) -> bool:
+    setting = df.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns)
+    return limit > 0 and (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def _facts_first(facts: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
