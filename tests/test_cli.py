@@ -3,7 +3,7 @@
 import pytest
 
 from tests import made_up
-from tests.made_up import change, csv_bytes, nine_lines
+from tests.made_up import change, csv_bytes, line, nine_lines
 from tests.support import column
 from tillroll import cli
 from tillroll.sinks.csv import read_csv
@@ -45,6 +45,18 @@ def test_publish(spark, run, landing, output, form):
     assert "Champions" in printed
 
 
+def test_a_restarted_run_does_not_read_its_input_again(run, landing, output):
+    for source in (landing, landing / "no-longer-there"):
+        assert "9 cleaned" in run(f"ingest --input {source} --output {output} --run-id monday")
+
+
+def test_scoring_by_id_keeps_a_renamed_customer_whole(spark, run, tmp_path, output):
+    export = tmp_path / "export.csv"
+    export.write_bytes(csv_bytes([line(), line(customer_name="Anne")]))
+    run(f"publish --input {export} --output {output} --stages segmentation --by-id")
+    assert column(read_csv(spark, f"{output}/customer_rfm"), "monetary") == [200]
+
+
 def test_ingest_then_refresh_and_export(spark, run, data, output):
     assert "9 cleaned" in run(
         f"ingest --input {data}/order_lines.parquet --format parquet --output {output}"

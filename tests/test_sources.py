@@ -127,7 +127,8 @@ def test_large_export_reads_like_a_delivery(spark, tmp_path, output, multiline):
     content += b"x,1.5\n\nx,$2\n" + b"," * 22 + b"\n"
     (tmp_path / "export.csv").write_bytes(content)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = ingest.read_large_export(spark, str(tmp_path / "export.csv"), output, multiline)
+        read = ingest.read_large_export(spark, str(tmp_path / "export.csv"), output)
+    assert len(read.inputFiles()) >= 8, "the file was not shared among tasks"
     assert_same_rows(rows(read.drop("file_id")), map(as_tuple, read_delivery(content)[2]))
     assert Table(spark, f"{output}/rejected").read().count() == 2
 

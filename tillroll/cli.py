@@ -11,6 +11,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.models import clusters, customer_outlook, profitability, projections
 from tillroll.models.training import load_model
 from tillroll.operators import cleaning, extract, rfm
+from tillroll.plans.parallelism import once
 from tillroll.queries.catalog import all_queries
 from tillroll.schema import LINE_CHANGE, RAW_LINE
 from tillroll.session import get_session
@@ -21,6 +22,7 @@ from tillroll.sinks.tables import Table
 from tillroll.sources import csv_files, parquet
 from tillroll.streaming import changes, files, lines
 
+_ENCODINGS = (csv_files.ENCODING, "UTF-8")
 _REFRESHES = {
     "monthly_features": refresh.refresh_monthly_features,
     "customer_rfm": refresh.refresh_customer_rfm,
@@ -55,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean the input into the table OUTPUT/order_lines."""
-    print(f"{_load(spark, args)[0].count():,} cleaned lines")
+    print(f"{_analysis(spark, args).lines.count():,} cleaned lines")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -119,13 +121,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model, and save it with its report in OUTPUT/NAME."""
-    _TRAINERS[args.name](_load(spark, args)[0]).save(f"{args.output}/{args.name}")
+    _TRAINERS[args.name](_analysis(spark, args).lines).save(f"{args.output}/{args.name}")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Apply the model saved in OUTPUT/NAME to the input, into the table OUTPUT/NAME/scores."""
     folder = f"{args.output}/{args.name}"
-    model, cleaned = load_model(spark, folder), _load(spark, args)[0]
+    model, cleaned = load_model(spark, folder), _analysis(spark, args).lines
     if args.name in _CUSTOMER_SCORERS:
         scores = _CUSTOMER_SCORERS[args.name](model, customer_outlook.customer_snapshots(cleaned))
     else:
@@ -149,27 +151,28 @@ def _versions(spark: SparkSession, args: Namespace) -> None:
         print("superseded", folder)
 
 
-def _load(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame | None]:
-    """The stored cleaned lines, and the raw ones if this run cleans them."""
-    if args.format == "lines":
-        return LineTable(spark, args.input).read(), None
+def _raw_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "deliveries":
-        raw = ingest.read_orders_csv(csv_files.read_landing_folder(spark, args.input), args.output)
-    elif args.format == "csv":
-        multiline = not args.no_line_breaks
-        raw = ingest.read_large_export(spark, args.input, args.output, multiline, args.encoding)
-    else:
-        raw = spark.read.parquet(args.input)
-    return ingest.store_lines(raw, args.output, args.run_id).read(), raw
+        return ingest.read_orders_csv(csv_files.read_landing_folder(spark, args.input), args.output)
+    if args.format == "csv":
+        return ingest.read_large_export(spark, args.input, args.output, args.encoding)
+    return spark.read.parquet(args.input)
 
 
 def _analysis(spark: SparkSession, args: Namespace) -> publish.Analysis:
-    return publish.Analysis(*_load(spark, args), rfm.BY_ID if args.by_id else rfm.BY_NAME)
+    """The stored cleaned lines, which are ingested first unless the input is such a table."""
+    keys = rfm.BY_ID if args.by_id else rfm.BY_NAME
+    if args.format == "lines":
+        return publish.Analysis(LineTable(spark, args.input).read(), customer_keys=keys)
+    raw = once(lambda: _raw_lines(spark, args))
+    lines = ingest.store_lines(spark, raw, args.output, args.run_id)
+    return publish.Analysis(lines.read(), raw, keys)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.set_defaults(by_id=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
@@ -188,8 +191,9 @@ def _parser() -> argparse.ArgumentParser:
         help="CSV with one header, a folder of CSV files with their own headers, raw Parquet, "
         "or a table of lines that was ingested before",
     )
-    source.add_argument("--encoding", default=csv_files.ENCODING, help="for --format csv")
-    source.add_argument("--no-line-breaks", action="store_true", help="lets a CSV file be split")
+    source.add_argument(
+        "--encoding", choices=_ENCODINGS, default=_ENCODINGS[0], help="of --format csv"
+    )
     source.add_argument("--run-id", help="repeat it to skip what a stopped run had finished")
     customers.add_argument("--by-id", action="store_true", help="score customers by id alone")
 

@@ -1,5 +1,7 @@
 """Taking in CSV files. What cannot be read goes to the table ``<output>/rejected``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.line_table import LineTable
@@ -15,25 +17,24 @@ def read_orders_csv(files: DataFrame, output: str) -> DataFrame:
 
 
 def read_large_export(
-    spark: SparkSession,
-    path: str,
-    output: str,
-    multiline: bool = True,
-    encoding: str = csv_files.ENCODING,
+    spark: SparkSession, path: str, output: str, encoding: str = csv_files.ENCODING
 ) -> DataFrame:
     """The readable records of files of any size that share one header."""
-    return _set_aside(csv_files.scan_records(spark, path, multiline, encoding), output)
+    return _set_aside(csv_files.scan_records(spark, path, encoding), output)
 
 
 def ingest_order_files(files: DataFrame, output: str) -> LineTable:
     """Clean the records of all files together, and store them in place of earlier ones."""
-    return store_lines(read_orders_csv(files, output), output)
+    return store_lines(files.sparkSession, lambda: read_orders_csv(files, output), output)
 
 
-def store_lines(raw: DataFrame, output: str, run_id: str | None = None) -> LineTable:
-    """Clean raw lines into ``<output>/order_lines``, unless this ``run_id`` has done so already."""
-    lines = LineTable(raw.sparkSession, f"{output}/order_lines")
-    lines.load(clean_orders(raw), run_id)
+def store_lines(
+    spark: SparkSession, raw: Callable[[], DataFrame], output: str, run_id: str | None = None
+) -> LineTable:
+    """Clean what ``raw`` reads into ``<output>/order_lines``, unless ``run_id`` has done so."""
+    lines = LineTable(spark, f"{output}/order_lines")
+    if not lines.table.was_written_by(run_id):
+        lines.load(clean_orders(raw()), run_id)
     return lines
 
 

@@ -38,13 +38,13 @@ TABLES = {
 class Analysis:
     """Stored cleaned lines, with the results that several outputs share computed once.
 
-    ``raw`` is what the lines were cleaned from; given it, the quality report counts duplicates.
+    ``raw`` reads what the lines were cleaned from; given it, the quality report counts duplicates.
     """
 
     def __init__(
         self,
         lines: DataFrame,
-        raw: DataFrame | None = None,
+        raw: Callable[[], DataFrame] | None = None,
         customer_keys: Sequence[str] = rfm.BY_NAME,
     ):
         require_columns(lines)
@@ -63,7 +63,7 @@ class Analysis:
 
 def exploration_stage(analysis: Analysis) -> Outputs:
     """Data quality, the monthly, category and region summaries, and the margin charts."""
-    lines = analysis.lines
+    lines, raw = analysis.lines, analysis.raw
     monthly = once(lambda: checkpoint(trends.monthly_sales(lines)))
     outputs = {
         "reports/numeric_summary": lambda: quality.numeric_summary(lines),
@@ -80,9 +80,9 @@ def exploration_stage(analysis: Analysis) -> Outputs:
         "category_summary": lambda: summaries.category_summary(lines),
         "region_summary": lambda: summaries.region_summary(lines),
     }
-    if analysis.raw is None:
+    if raw is None:
         return outputs
-    return {"reports/duplicate_rows": lambda: quality.duplicate_row_count(analysis.raw), **outputs}
+    return {"reports/duplicate_rows": lambda: quality.duplicate_row_count(raw()), **outputs}
 
 
 def feature_stage(analysis: Analysis) -> Outputs:

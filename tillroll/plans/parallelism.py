@@ -20,7 +20,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use every task for rows that are about to be multiplied. AQE would merge them by size."""
+    """Use every task for rows that are about to cost much work. AQE would merge them by size."""
     return df.repartition(shuffle_tasks(df.sparkSession), *keys)
 
 

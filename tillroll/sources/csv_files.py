@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.measures import total
 from tillroll.functions.text import quoted
+from tillroll.plans.parallelism import spread
 from tillroll.schema import (
     CSV_HEADERS,
     MONEY,
@@ -37,6 +38,7 @@ NULL_MARKERS = (
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf'\G((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"'
 _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
@@ -91,14 +93,14 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_records(
-    spark: SparkSession, path: str, multiline: bool = True, encoding: str = ENCODING
-) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
     """Like ``split_records``, for files that share one header and may be of any size.
 
-    They are streamed by Spark's CSV reader. If no field holds a line break, turn ``multiline`` off,
-    and a single file is read by many tasks. Records are not numbered.
+    Many tasks share each file, unless a quoted field holds a line break. Spark's reader then needs
+    one task per file to find the records, which are spread before any other work. Records are not
+    numbered.
     """
+    multiline = _has_quoted_line_breaks(spark, path)
     options = {"header": True, "encoding": encoding, "escape": '"', "multiLine": multiline}
     names = spark.read.options(**options).csv(path).columns
     missing = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS if CSV_HEADERS[name] not in names]
@@ -106,12 +108,14 @@ def scan_records(
         raise MissingColumnsError(f"The header in {path} lacks: {', '.join(missing)}")
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_uneven")])
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
-    rows = reader.schema(schema).csv(path)
-    columns = [rows[quoted(name)] for name in names]
+    rows = reader.schema(schema).csv(path).withColumn("_file", F.col("_metadata.file_path"))
+    if multiline:
+        rows = spread(rows)
+    columns = [F.col(quoted(name)) for name in names]
     uneven = F.regexp_replace("_uneven", r"\A[\r\n]+|[\r\n]+\z", "")
     return rows.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.xxhash64("_file").alias("file_id"),
+        F.col("_file").alias("file_name"),
         F.lit(ACCEPTED).alias("status"),
         F.lit(None).cast("string").alias("reason"),
         *_layout(F.lit(names)),
@@ -175,6 +179,10 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(F.col("value").rlike(_ENDS_IN_QUOTES)).isEmpty()
+
+
 def _as_order_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path").alias("file_id"),
