@@ -43,6 +43,8 @@ _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
+# Only doubled quotes are escapes. Left unset, the last option would be NUL and swallow those.
+_READER_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -98,10 +100,10 @@ def scan_records(spark: SparkSession, path: str, encoding: str = ENCODING) -> Da
 
     Many tasks share each file, unless a quoted field holds a line break. Spark's reader then needs
     one task per file to find the records, which are spread before any other work. Records are not
-    numbered.
+    numbered, and in a file with CRLF endings a CRLF within quotes is read as LF.
     """
     multiline = _has_quoted_line_breaks(spark, path)
-    options = {"header": True, "encoding": encoding, "escape": '"', "multiLine": multiline}
+    options = _READER_OPTIONS | {"encoding": encoding, "multiLine": multiline}
     names = spark.read.options(**options).csv(path).columns
     missing = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS if CSV_HEADERS[name] not in names]
     if missing:
