@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, total
 from tillroll.plans.joins import join_lookup
-from tillroll.plans.ordering import SLICE, ordered_slices, sum_before
+from tillroll.plans.ordering import SLICE, join_slices, ordered_slices, sum_before
 from tillroll.plans.quantiles import Distribution
 from tillroll.plans.staging import checkpoint
 
@@ -82,7 +82,7 @@ def customer_order_history(lines: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy(*piece).orderBy("order_id")
     place = F.row_number().over(within)
-    return sliced.join(pieces, piece).select(
+    return join_slices(sliced, pieces, ["customer_id", "order_date"]).select(
         *orders.columns,
         (F.col("earlier_orders") + place).alias("order_number"),
         F.when(place == 1, F.col("pause")).otherwise(0).alias("days_since_previous"),

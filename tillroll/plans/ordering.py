@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.plans.parallelism import shuffle_tasks
 from tillroll.plans.staging import checkpoint
 
 SLICE = "_slice"
@@ -23,6 +24,16 @@ def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def by_slice(df: DataFrame) -> DataFrame:
+    """Give each slice a task of its own. Hashing them would send several to one and idle others."""
+    return df.repartitionById(shuffle_tasks(df.sparkSession), SLICE)
+
+
+def join_slices(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys`` and the slice; a window over the same columns needs no further shuffle."""
+    return by_slice(sliced).join(by_slice(summary), [*keys, SLICE])
+
+
 def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     """Sum over the window's earlier rows, 0 on its first."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +67,7 @@ def running_totals(
         (F.col(f"_{name}") + sum_so_far(amount, within)).alias(name)
         for name, amount in amounts.items()
     ]
-    return sliced.join(offsets, [*by, SLICE]).select(*df.columns, *running)
+    return join_slices(sliced, offsets, by).select(*df.columns, *running)
 
 
 def global_rank(
@@ -107,7 +118,7 @@ def shared_rank(
     )
     local = F.rank().over(Window.partitionBy(*by, SLICE).orderBy("_value"))
     rank = F.col("_offset") + local - F.when(local == 1, F.col("_tied")).otherwise(0)
-    return sliced.join(offsets, [*by, SLICE]).select(*df.columns, rank.alias(name))
+    return join_slices(sliced, offsets, by).select(*df.columns, rank.alias(name))
 
 
 def head_tail(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
