@@ -66,6 +66,7 @@ def test_upserts_replace_remove_and_revive_keys(spark, output):
     table.upsert(pairs(spark, ("b", 8)), removed=pairs(spark, ("a", 0)))
     assert_same_rows(rows(table.read()), [("b", 8), (None, 7), ("", 5)])
     assert_same_rows(rows(table.read(as_of=2)), [("a", 6), (None, 7), ("", 5)])
+    assert_same_rows(rows(Table(spark, output).read()), rows(table.read()))
     assert earlier.count() == 5
 
 

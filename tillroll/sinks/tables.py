@@ -18,6 +18,7 @@ from tillroll.sinks.versions import (
 )
 
 _APPEND, _UPSERT = "append", "upsert"
+_KEYS_FILE = "_keys.txt"
 
 # Increments are folded into a new base once there are this many and they are worth the rewrite.
 _COMPACT_AFTER_INCREMENTS = 16
@@ -32,6 +33,7 @@ class Table:
     A table with ``keys`` takes upserts, one without takes appends. A write whose ``label`` is that
     of the latest write is skipped, which makes replaying a batch after a stop harmless. With many
     partitions, set ``rebalance``: a shuffle then keeps each task from writing a small file to each.
+    A reader needs only the path.
     """
 
     def __init__(
@@ -65,8 +67,9 @@ class Table:
         rows = self._listed_base[base.number]
         if not increments:
             return rows
-        if not self.keys:
+        if increments[0].kind == _APPEND:
             return rows.unionByName(self._scan(increments))
+        self.keys = self.keys or (increments[0].folder / _KEYS_FILE).read_text().split("\n")
         upserts = self._scan(increments)
         return self._match(rows, upserts, "left_anti").unionByName(self._surviving(upserts))
 
@@ -98,6 +101,7 @@ class Table:
             patch = patch.unionByName(gone, allowMissingColumns=True)
         with new_version(self.spark, self.path, _UPSERT, label) as version:
             self._write(patch.withColumn("_version", F.lit(version.number)), version)
+            (version.folder / _KEYS_FILE).write_text("\n".join(self.keys))
         self._compact_if_due()
 
     def sync(self, rows: DataFrame, label: str | None = None) -> None:
