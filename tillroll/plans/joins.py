@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.parallelism import shuffle_tasks
@@ -39,14 +39,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     count_keys_in: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equal keys, spreading crowded keys of ``facts``, null included, over many tasks.
 
     Keys are hashed into buckets and counted. A bucket with more than its share of the rows is cut
     into as many pieces as it needs, and its ``lookup`` rows are copied to each. The number of
-    buckets follows from the number of tasks, so it bounds the window and the broadcast here,
-    whatever the size of the data. A row's piece is a hash of its content, so a retried task sends
-    it to the same place.
+    buckets follows from the number of tasks, so it bounds the broadcast here, whatever the size of
+    the data. A row's piece is a hash of its content, or of the columns ``salt_by``, so a retried
+    task sends it to the same place.
 
     Counting reads the key columns once more. When ``facts`` is costly to compute, name a stored
     table with the same keys in ``count_keys_in``; the counts affect only balance, never the result.
@@ -58,14 +59,15 @@ def salted_join(
     bucket = F.pmod(hashed, F.lit(pieces * _BUCKETS_PER_PIECE)).alias("_bucket")
 
     sizes = (facts if count_keys_in is None else count_keys_in).groupBy(bucket).count()
-    share = F.try_divide("count", F.sum("count").over(Window.partitionBy()))
+    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
     crowded = sizes.select("_bucket", F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")
 
     def with_pieces(df: DataFrame) -> DataFrame:
         return df.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")
 
     count = F.col("_pieces")
-    one_piece = F.when(count.isNull(), 0).otherwise(F.pmod(F.xxhash64(*facts.columns), count))
+    content = F.xxhash64(*(salt_by or facts.columns))
+    one_piece = F.when(count.isNull(), 0).otherwise(F.pmod(content, count))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
     left = with_pieces(facts).select(*facts.columns, one_piece.alias("_salt"))
     right = with_pieces(lookup).select(*lookup.columns, every_piece.alias("_salt"))
