@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.parallelism import shuffle_tasks
@@ -43,35 +43,42 @@ def salted_join(
 ) -> DataFrame:
     """Join on equal keys, spreading crowded keys of ``facts``, null included, over many tasks.
 
-    Keys are hashed into buckets and counted. A bucket with more than its share of the rows is cut
-    into as many pieces as it needs, and its ``lookup`` rows are copied to each. The number of
-    buckets follows from the number of tasks, so it bounds the broadcast here, whatever the size of
-    the data. A row's piece is a hash of its content, or of the columns ``salt_by``, so a retried
-    task sends it to the same place.
+    Keys are hashed into buckets and counted first. A bucket with more than its share of the rows is
+    cut into as many pieces as it needs, and its ``lookup`` rows are copied to each; without such a
+    bucket this is a plain join. A row's piece is a hash of its content, or of the columns
+    ``salt_by``, so a retried task sends it to the same place.
 
     Counting reads the key columns once more. When ``facts`` is costly to compute, name a stored
     table with the same keys in ``count_keys_in``; the counts affect only balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
-    pieces = shuffle_tasks(facts.sparkSession) * _PIECES_PER_TASK
+    shares = shuffle_tasks(facts.sparkSession) * _PIECES_PER_TASK
     hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    bucket = F.pmod(hashed, F.lit(pieces * _BUCKETS_PER_PIECE)).alias("_bucket")
-
-    sizes = (facts if count_keys_in is None else count_keys_in).groupBy(bucket).count()
-    share = F.try_divide("count", sizes.agg(F.sum("count")).scalar())
-    crowded = sizes.select("_bucket", F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")
+    bucket = F.pmod(hashed, F.lit(shares * _BUCKETS_PER_PIECE)).alias("_bucket")
+    crowded = _crowded_buckets(facts if count_keys_in is None else count_keys_in, bucket, shares)
+    if not crowded:
+        return _facts_first(facts, facts.join(lookup, list(keys), how))
+    cases = [f"WHEN _bucket IN ({', '.join(map(str, held))}) THEN {n}" for n, held in crowded]
+    pieces = F.expr(f"CASE {' '.join(cases)} ELSE 1 END").alias("_pieces")
+    count, content = F.col("_pieces"), F.xxhash64(*(salt_by or facts.columns))
+    one_piece = F.when(count == 1, 0).otherwise(F.pmod(content, count)).cast("int")
+    every_piece = F.explode(F.sequence(F.lit(0), count - 1))
+    left, right = (
+        side.select("*", bucket).select("*", pieces).select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((facts, one_piece), (lookup, every_piece))
+    )
+    return _facts_first(facts, left.join(right, [*keys, "_salt"], how).drop("_salt"))
 
-    def with_pieces(df: DataFrame) -> DataFrame:
-        return df.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")
 
-    count = F.col("_pieces")
-    content = F.xxhash64(*(salt_by or facts.columns))
-    one_piece = F.when(count.isNull(), 0).otherwise(F.pmod(content, count))
-    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
-    left = with_pieces(facts).select(*facts.columns, one_piece.alias("_salt"))
-    right = with_pieces(lookup).select(*lookup.columns, every_piece.alias("_salt"))
-    return _facts_first(facts, left.join(right, [*keys, "_salt"], how).drop("_salt"))
+def _crowded_buckets(rows: DataFrame, bucket: Column, shares: int) -> list[tuple[int, list[int]]]:
+    """The buckets that hold more than one of ``shares`` equal shares of the rows, and so number
+    fewer than that, listed by the power of two of pieces that they need."""
+    sizes = rows.groupBy(bucket).count()
+    held = F.try_divide(F.col("count") * shares, sizes.agg(F.sum("count")).scalar())
+    crowded = sizes.withColumn("held", held).where("held > 1")
+    by_pieces = crowded.groupBy(F.pow(2, F.ceil(F.log2("held"))).cast("int"))
+    return sorted(by_pieces.agg(F.sort_array(F.collect_list("_bucket"))).collect())
 
 
 def _fits_a_broadcast(df: DataFrame) -> bool:
