@@ -1,11 +1,17 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import contamination
 from tillroll.llm.exact_dedup import exact_copies
 from tillroll.llm.jaccard_join import JaccardJoin
+from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.pii import personal_data
 from tillroll.llm.substring_dedup import remove_repeated_passages
+from tillroll.llm.toxicity import ToxicityModel, toxicity_scores, train
+from tillroll.llm.unigram import encode
+from tillroll.llm.vocabularies import piece_tokenizer
 from tillroll.sources.parquet import read_table
 
 
@@ -26,3 +32,55 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 4-word shingles, linked at a similarity of 0.85."""
     docs = read_table(spark, data_dir, "documents")
     return JaccardJoin(docs, width=4, threshold=0.85).components()
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, and which most closely."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and whether decoding them gives its text back."""
+    return encode(read_table(spark, data_dir, "documents"), piece_tokenizer(), verify=True)
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["certain"])
+    return personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the strictest of their terms."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_scores(docs, toxicity_model(spark, data_dir))
+    return scores.select("doc_id", _held_out(), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, a third of which are held out to measure it by."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
