@@ -7,8 +7,8 @@ import numpy as np
 from tillroll.llm.arrays import places
 
 _BATCH_ROWS = 512
-_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.1
-_FACTOR_PENALTY = 3.0
+_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.5
+_LENGTH_PENALTY, _SQUARE_PENALTY = 6.0, 0.3
 
 
 class FactorizationMachine(NamedTuple):
@@ -41,17 +41,17 @@ def fit(
     """Minimise log loss by proximal AdaGrad. Row ``i`` has ``features[bounds[i]:bounds[i + 1]]``.
 
     A weight costs its size times its entry in ``penalties``, which keeps most at zero. Only the
-    ``paired`` features get factors. These cost their square, the more the commoner the feature,
-    because chance pairings grow with that too.
+    ``paired`` features get factors. Their length costs too, so that the many features that pair up
+    by chance lose theirs; that cost sets in gradually, to let real pairs take shape first.
     """
     random, width = np.random.default_rng(0), len(penalties)
     batch = min(len(labels), _BATCH_ROWS)
-    weight_costs = batch / len(labels) * penalties
-    factor_costs = batch / len(labels) * _FACTOR_PENALTY * np.bincount(features, None, width) ** 0.5
+    share = batch / len(labels)
+    square_costs = share * _SQUARE_PENALTY * np.sqrt(np.bincount(features, minlength=width))
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     weights, factors = np.zeros(width), random.normal(0, 0.02, (rank, width)) * paired
     bias_squares, (weight_squares, factor_squares) = 1.0, np.full((2, width), 0.01)
-    for _ in range(steps):
+    for step in range(steps):
         chosen = random.choice(len(labels), batch, replace=False)
         sizes = bounds[chosen + 1] - bounds[chosen]
         rows = np.repeat(np.arange(batch), sizes)
@@ -68,8 +68,10 @@ def fit(
         weight_squares += by_weight**2
         rate = _WEIGHT_RATE / np.sqrt(weight_squares)
         weights = weights - rate * by_weight
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * weight_costs, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * share * penalties, 0)
         factor_squares += (by_factor**2).sum(axis=0)
         rate = _FACTOR_RATE / np.sqrt(factor_squares)
-        factors = paired * (factors - rate * by_factor) / (1 + rate * factor_costs)
+        factors = paired * (factors - rate * by_factor) / (1 + rate * square_costs)
+        length_cost = share * _LENGTH_PENALTY * min(1, 4 * step / steps)
+        factors *= np.maximum(1 - rate * length_cost / (np.linalg.norm(factors, axis=0) + 1e-12), 0)
     return FactorizationMachine(float(bias), weights, factors)

@@ -63,7 +63,8 @@ def fit(
         true = count * np.where(certain, 1.0, 1 / (1 + np.exp(-odds)))
 
         seen = [_tally((patterns, len(labelers), 3), voted, n[:, None]) for n in (count - true, true)]
-        rates = np.stack(seen, axis=2) + assumed_count[..., None, None] * assumed
+        # One vote is left out of each tally, or a lone candidate would vouch for its own voters.
+        rates = np.maximum(np.stack(seen, axis=2) - 1, 0) + assumed_count[..., None, None] * assumed
         rates /= rates.sum(axis=3, keepdims=True)
         found = _tally((patterns, contexts), (pattern, context), true)
         overall = found.sum(axis=1, keepdims=True) + assumed_count * _ASSUMED_CHANCE
