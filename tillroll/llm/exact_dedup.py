@@ -1,12 +1,12 @@
 """Finding documents whose texts are identical apart from whitespace."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import keyed, split
 from tillroll.llm.quotient_filter import repeated_fingerprints
 from tillroll.plans.joins import join_lookup, salted_join
-from tillroll.plans.staging import checkpoint, stage
+from tillroll.plans.staging import stage
 
 
 def exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -22,21 +22,27 @@ def exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     A null text counts as empty, and all empty texts are one group. A null id loses a tie. Of
     repeated rows exactly one is kept, and rows that share only an id are separate documents.
     """
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        hashed = F.shiftrightunsigned(F.xxhash64("normalised"), 64 - fingerprint_bits)
+        return rows.select("*", _normalised()).withColumn("fingerprint", hashed)
+
     rows = keyed(docs)
-    hashed = F.shiftrightunsigned(F.xxhash64(_normalised("text")), 64 - fingerprint_bits)
-    fingerprints = stage(rows.select("row_key", hashed.alias("fingerprint")))
+    fingerprints = stage(fingerprinted(rows).select("row_key", "fingerprint"))
     repeated = stage(repeated_fingerprints(fingerprints))
-    suspect_keys = join_lookup(fingerprints, repeated, ["fingerprint"], "left_semi")
-    suspects, singles = split(rows, stage(suspect_keys.select("row_key")))
+    routed = stage(join_lookup(fingerprints, repeated, ["fingerprint"], "left_semi"))
+    suspects, singles = split(rows.drop("doc_id"), routed)
     alone = singles.select(
-        "doc_id",
-        F.col("doc_id").alias("keep_id"),
+        "row_key.doc_id",
+        F.col("row_key.doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
-        _normalised("text"),
+        _normalised(),
         "document",
     )
-    return alone.unionByName(_compare_bytes(suspects))
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    numbered = fingerprinted(suspects.withColumn("repeat", repeat))
+    return alone.unionByName(_compare_bytes(numbered, routed))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -44,27 +50,21 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return exact_copies(docs).where("kept").select("document.*")
 
 
-def _normalised(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").alias("normalised")
+def _normalised() -> Column:
+    return F.regexp_replace("text", r"[\x20\x09-\x0D]+", "").alias("normalised")
 
 
-def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    # Stored before it is used, so that a row's serial number survives the loss of an executor.
-    serial = F.monotonically_increasing_id().alias("serial")
-    stored = checkpoint(suspects.select("doc_id", "row_key", "document", serial))
-    text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
-    precedence = F.struct(
-        -F.length(text), F.isnull("doc_id"), "doc_id", "row_key.text_hash", "serial"
-    )
-    groups = stored.groupBy(_normalised(text)).agg(
-        F.count("*").alias("group_size"), F.min(precedence).alias("winner")
+def _compare_bytes(suspects: DataFrame, routed: DataFrame) -> DataFrame:
+    precedence = F.struct(-F.length("text"), F.isnull("row_key.doc_id"), "row_key")
+    groups = suspects.groupBy("fingerprint", F.col("normalised").alias("shared")).agg(
+        F.count("*").alias("group_size"), F.min(precedence)["row_key"].alias("winner")
     )
-    members = stored.select("doc_id", "serial", _normalised(text), "document")
-    return salted_join(members, groups, ["normalised"], salt_by=["serial"]).select(
-        "doc_id",
+    members = salted_join(suspects, groups, ["fingerprint"], count_keys_in=routed, salt_by=["row_key"])
+    return members.where("normalised = shared").select(
+        "row_key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("serial") == F.col("winner.serial")).alias("kept"),
+        F.expr("row_key = winner AND repeat = 1").alias("kept"),
         "normalised",
         "document",
     )
