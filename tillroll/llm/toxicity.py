@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import distinct, slices
-from tillroll.llm.documents import keyed, split
+from tillroll.llm.documents import keyed
 from tillroll.llm.factorization_machine import FactorizationMachine, fit
 from tillroll.llm.words import Words
 from tillroll.plans.staging import stage
@@ -27,15 +27,15 @@ _BEYOND_DOUBT = 25
 class Training:
     """The size of the model, and of the sample that it is fitted on.
 
-    All labelled rows are counted to choose the ``telling_terms`` most tied to the label and the
-    ``common_terms``, which may matter only in pairs. One task then fits ``rank`` factors per term
-    on a sample, drawn by hash, of about ``sample_rows`` rows reduced to those terms.
+    The sample is at most ``sample_rows`` labelled rows, drawn by hash. Spark counts their terms to
+    choose the ``telling_terms`` most tied to the label and the ``common_terms``, which may matter
+    only in pairs. One task then fits ``rank`` factors per term on the rows reduced to those terms.
     """
 
     telling_terms: int = 4096
     common_terms: int = 512
     rank: int = 4
-    sample_rows: int = 50_000
+    sample_rows: int = 100_000
     steps: int = 600
 
 
@@ -67,7 +67,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Null ids and labels are ignored, and an id with several labels is toxic if any says so. With no
     labelled row at all, every text scores 0.5.
     """
-    examples = stage(_examples(docs, labels))
+    examples = stage(_examples(docs, _drawn(labels, training.sample_rows)))
     rows, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not rows:
         undecided = FactorizationMachine(0.0, np.zeros(0), np.zeros((0, 0)))
@@ -90,9 +90,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         numbers = np.concatenate([[machine.bias], machine.weights, machine.factors.ravel()])
         yield pa.record_batch({"numbers": [numbers.tobytes()]})
 
-    lowest = examples.agg(F.min("lot")).scalar()
-    drawn = examples.where(F.col("lot") <= F.greatest(F.lit(training.sample_rows / rows), lowest))
-    sample = drawn.mapInArrow(reduce, drawn.schema).repartition(1).sortWithinPartitions("lot")
+    reduced = examples.mapInArrow(reduce, examples.schema)
+    sample = reduced.orderBy("lot").limit(training.sample_rows).coalesce(1)
     numbers = np.frombuffer(sample.mapInArrow(learn, "numbers binary").collect()[0][0])
     by_term = numbers[1:].reshape(1 + training.rank, len(terms))
     return ToxicityModel(terms, FactorizationMachine(numbers[0], by_term[0], by_term[1:]))
@@ -127,20 +126,25 @@ def _known(hashed: pa.ListArray, terms: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), found.drop_null())
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each labelled row's ``toxic``, a ``lot`` between 0 and 1, and its hashed ``terms``."""
+def _drawn(labels: DataFrame, most: int) -> DataFrame:
+    """The ``doc_id`` and ``toxic`` of up to ``most`` ids, those with the smallest hashes."""
+    given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
+    given = given.toDF("doc_id", "toxic").dropna()
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    likely = given.where(lot * given.agg(F.approx_count_distinct("doc_id")).scalar() <= 2 * most)
+    return likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(lot).limit(most)
+
+
+def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Each drawn row's ``toxic``, a ``lot`` that gives them an order, and its hashed ``terms``."""
 
     def hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield batch.set_column(2, "terms", _hashed_terms(batch["text"]))
 
-    given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
-    given = given.toDF("row_key", "toxic").dropna()
-    given = stage(given.groupBy("row_key").agg(F.max("toxic").alias("toxic")))
-    texts = keyed(docs).select(F.col("doc_id").alias("row_key"), "text")
-    lot = (F.shiftrightunsigned(F.xxhash64("row_key", "text"), 11) / 2**53).alias("lot")
-    labelled = split(texts, given)[0].join(given, "row_key").select("toxic", lot, "text")
-    return labelled.mapInArrow(hash_terms, "toxic int, lot double, terms array<int>")
+    joined = keyed(docs).join(F.broadcast(drawn), "doc_id")
+    labelled = joined.select("toxic", F.xxhash64("doc_id", "text").alias("lot"), "text")
+    return labelled.mapInArrow(hash_terms, "toxic int, lot long, terms array<int>")
 
 
 def _vocabulary(
