@@ -3,14 +3,18 @@
 import csv
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.made_up import csv_bytes, deliveries, frame, line
 from tests.support import (
+    CLUSTER_LIKE,
     assert_matches_sql,
     assert_same_rows,
     column,
@@ -21,6 +25,7 @@ from tests.support import (
     table_rows,
 )
 from tillroll.jobs import ingest
+from tillroll.operators.cleaning import clean_orders
 from tillroll.queries import intake, streams
 from tillroll.schema import (
     CSV_HEADERS,
@@ -31,6 +36,7 @@ from tillroll.schema import (
     MissingColumnsError,
 )
 from tillroll.sinks.tables import Table
+from tillroll.sources import csv_files
 
 
 def each_file(data):
@@ -42,6 +48,24 @@ def as_tuple(record):
     return tuple(float(v) if k in money and v is not None else v for k, v in record.items())
 
 
+@pytest.fixture(params=["as deliveries", "by path"])
+def read(request, spark, tmp_path, output):
+    """Read some files with each of the two readers; by path, in ranges of a few records."""
+
+    def with_reader(*contents, range_bytes=700):
+        if request.param == "as deliveries":
+            files = frame(spark, deliveries(*contents), "order_files")
+            return ingest.read_orders_csv(files, output)
+        (folder := tmp_path / "exports").mkdir()
+        for number, content in enumerate(contents):
+            (folder / f"{number}.csv").write_bytes(content)
+        sizes = {"maxPartitionBytes": range_bytes, "maxPartitionNum": 16}
+        with settings(spark, {f"spark.sql.files.{name}": str(n) for name, n in sizes.items()}):
+            return ingest.read_large_export(spark, str(folder), output)
+
+    return with_reader
+
+
 def test_header_check(spark, data):
     expected = []
     for file_id, status, header, _, _ in each_file(data):
@@ -81,7 +105,7 @@ def test_what_is_turned_down_is_kept_with_its_reason_and_a_rerun_replaces_it(spa
     rejected = Table(spark, f"{output}/rejected").read().orderBy("file_id", "record_no")
     assert rows(rejected, "file_id", "record_no", "reason") == [
         (1, 2, "malformed number in sales"),
-        (1, 3, "malformed number in quantity"),
+        (1, 3, "number too large in quantity"),
         (1, 4, "more fields than the header"),
         (2, None, "header lacks Profit"),
         (3, None, "no header"),
@@ -89,17 +113,16 @@ def test_what_is_turned_down_is_kept_with_its_reason_and_a_rerun_replaces_it(spa
     assert "$18.40" in rejected.first().record
 
 
-def test_stray_quotes_long_fields_and_repeated_header_names(spark, output):
+def test_stray_quotes_long_fields_and_repeated_header_names(read):
     long_name = 'a "b",\n' * 50_000
     content = csv_bytes([line(order_id=long_name)], [*RAW_COLUMNS, "Order ID"])
     content += b'2,12" pipe\n3,"never closed\n4,last'
-    read = ingest.read_orders_csv(frame(spark, deliveries(content), "order_files"), output)
-    assert column(read.orderBy("row_id"), "order_id") == [
+    assert column(read(content, range_bytes=50_000).orderBy("row_id"), "order_id") == [
         long_name, '12" pipe', '"never closed', "last"
     ]
 
 
-def test_random_files_read_as_the_csv_module_reads_them(spark, output):
+def test_random_files_read_as_the_csv_module_reads_them(read):
     chance = random.Random(11)
 
     def scrambled():
@@ -113,10 +136,57 @@ def test_random_files_read_as_the_csv_module_reads_them(spark, output):
         return csv_bytes(lines, columns, quoting=quoting)[: chance.choice([None, -2])]
 
     contents = [random_file() for _ in range(200)]
-    read = ingest.read_orders_csv(frame(spark, deliveries(*contents), "order_files"), output)
     expected = [as_tuple(record) for content in contents for record in read_delivery(content)[2]]
     assert len(expected) == 1600
-    assert_same_rows(rows(read.drop("file_id")), expected)
+    assert_same_rows(rows(read(*contents).drop("file_id")), expected)
+
+
+def test_stray_quotes_cost_no_record_and_quoted_line_ends_survive(read):
+    stray, quoted = {10: '"stray', 990: '"'}, {500: "a, b", 600: "c\r\n\r\nd", 700: "\n" * 3000}
+    written = stray | {number: f'"{name}"' for number, name in quoted.items()}
+    records = "".join(f"{n},{written.get(n, 'plain')},1/5/2020\r\n" for n in range(1000))
+    found = rows(read(b"\n" + csv_bytes([]) + records.encode()), "row_id", "order_id")
+    assert sorted(found) == list((dict.fromkeys(range(1000), "plain") | stray | quoted).items())
+
+
+def test_both_readers_cut_any_bytes_into_the_same_records(spark, tmp_path):
+    chance, pieces = random.Random(5), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a"]
+    contents = [csv_bytes([]) + "".join(chance.choices(pieces, k=600)).encode() for _ in range(30)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    delivered = csv_files.split_records(frame(spark, deliveries(*contents), "order_files"))
+    small = {"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.maxPartitionNum": "16"}
+    with settings(spark, small):
+        scanned = rows(csv_files.scan_records(spark, str(tmp_path)), "record", "fields")
+    assert sorted(scanned) == sorted(rows(delivered, "record", "fields"))
+
+
+def test_long_and_fine_amounts_are_read_and_cleaned_intact(read):
+    amounts = {"sales": "123456789012345.5", "discount": "0.00004", "profit": "1.23456"}
+    lines = clean_orders(read(csv_bytes([line() | amounts])))
+    assert lines.select(*amounts).collect() == [tuple(map(Decimal, amounts.values()))]
+
+
+def test_a_typed_amount_is_kept_or_fails_the_job_but_is_never_blanked(spark):
+    def sales(value):
+        raw = frame(spark, [line()]).withColumn("sales", F.lit(value))
+        return column(clean_orders(raw), "sales")
+
+    assert [*sales(123456789012345.5), *sales(1.23456)] == [123456789012345.5, 1.23456]
+    with pytest.raises(PySparkException, match="does not fit"):
+        sales(1e30)
+
+
+def test_each_repeat_is_traced_to_the_delivery_that_brought_it(spark, output):
+    one, two, unpriced = line(), line(row_id=2, sales=7), line(row_id=3, sales=None)
+    sent = [one, one | {"region": " West"}, two], [two, two, unpriced], [one, unpriced]
+    files = deliveries(*map(csv_bytes, sent), b"")
+    files[1]["landed_at"] = datetime(2024, 12, 31)
+    for _ in range(2):
+        report = ingest.report_duplicates(frame(spark, files, "order_files"), output)
+    assert sorted(rows(report)) == [
+        (1, 3, 1, 1, 1, 107), (2, 3, 1, 0, 2, 7), (3, 2, 0, 2, 0, 100), (4, 0, 0, 0, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -126,7 +196,7 @@ def test_large_export_reads_like_a_delivery(spark, tmp_path, output, multiline):
     content = csv_bytes(lines, ["Clerk", *RAW_COLUMNS[::-1]], lineterminator="\n")
     content += b"x,1.5\n\nx,$2\n" + b"," * 22 + b"\n"
     (tmp_path / "export.csv").write_bytes(content)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512", **CLUSTER_LIKE}):
         read = ingest.read_large_export(spark, str(tmp_path / "export.csv"), output)
     assert len(read.inputFiles()) >= 8, "the file was not shared among tasks"
     assert_same_rows(rows(read.drop("file_id")), map(as_tuple, read_delivery(content)[2]))

@@ -3,23 +3,26 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tillroll.jobs.line_table import LineTable
 from tillroll.operators.cleaning import clean_orders
+from tillroll.operators.quality import delivery_duplicates
 from tillroll.plans.staging import stage
+from tillroll.schema import WIDE_MONEY
 from tillroll.sinks.tables import Table
 from tillroll.sources import csv_files
 
 
-def read_orders_csv(files: DataFrame, output: str) -> DataFrame:
+def read_orders_csv(files: DataFrame, output: str, amounts: DataType = WIDE_MONEY) -> DataFrame:
     """The readable records of delivered files, each read under its own header."""
-    return _set_aside(csv_files.split_records(files), output)
+    return _set_aside(csv_files.split_records(files), output, amounts)
 
 
 def read_large_export(
     spark: SparkSession, path: str, output: str, encoding: str = csv_files.ENCODING
 ) -> DataFrame:
-    """The readable records of files of any size that share one header."""
+    """The readable records of files of any size."""
     return _set_aside(csv_files.scan_records(spark, path, encoding), output)
 
 
@@ -28,6 +31,13 @@ def ingest_order_files(files: DataFrame, output: str) -> LineTable:
     return store_lines(files.sparkSession, lambda: read_orders_csv(files, output), output)
 
 
+def report_duplicates(files: DataFrame, output: str) -> DataFrame:
+    """Replace the table ``<output>/delivery_duplicates`` by each file's repeats, and return it."""
+    report = Table(files.sparkSession, f"{output}/delivery_duplicates")
+    report.replace(delivery_duplicates(read_orders_csv(files, output), files))
+    return report.read()
+
+
 def store_lines(
     spark: SparkSession, raw: Callable[[], DataFrame], output: str, run_id: str | None = None
 ) -> LineTable:
@@ -38,7 +48,7 @@ def store_lines(
     return lines
 
 
-def _set_aside(records: DataFrame, output: str) -> DataFrame:
-    parsed = stage(csv_files.parse_records(records))
+def _set_aside(records: DataFrame, output: str, amounts: DataType = WIDE_MONEY) -> DataFrame:
+    parsed = stage(csv_files.parse_records(records, amounts))
     Table(records.sparkSession, f"{output}/rejected").replace(csv_files.rejections(parsed))
     return csv_files.readable_records(parsed)

@@ -12,7 +12,9 @@ from tillroll.functions.dates import month_index, parse_date
 from tillroll.functions.measures import ratio, round_measures, total, totals
 from tillroll.functions.text import fingerprint
 from tillroll.operators.cleaning import normalise_narrow
+from tillroll.plans.joins import join_lookup
 from tillroll.plans.quantiles import QUARTILES, VALUE_COUNT, Distribution
+from tillroll.plans.staging import checkpoint
 from tillroll.schema import (
     DATE_COLUMNS,
     MEASURES,
@@ -80,6 +82,33 @@ def duplicate_row_count(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_duplicates(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's ``records`` as new lines, repeats within it and repeats of earlier files.
+
+    A line is new in the first file to land with it. What a file holds beyond its new lines is
+    repeats, so no line is ever joined back to its copies.
+    """
+    rows = normalise_narrow(records, keep=["file_id"])
+    line, arrivals = rows.drop("file_id").columns, files.select("file_id", "landed_at")
+    copies = checkpoint(rows.groupBy(*line, "file_id").agg(F.count("*").alias("copies")))
+    first_file = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("file_id")
+    firsts = join_lookup(copies, arrivals, ["file_id"]).groupBy(*line).agg(first_file)
+    entries = arrivals.select("file_id")
+    for part in (
+        records.select("file_id", "sales"),
+        copies.select("file_id", "copies"),
+        firsts.select("file_id", (-F.col("sales")).alias("sales"), F.lit(True).alias("new")),
+    ):
+        entries = entries.unionByName(part, allowMissingColumns=True)
+    return entries.groupBy("file_id").agg(
+        total("copies").alias("readable_records"),
+        (total("copies") - F.count("copies")).alias("repeats_in_file"),
+        (F.count("copies") - F.count("new")).alias("repeats_of_earlier"),
+        F.count("new").alias("new_lines"),
+        total("sales").alias("repeated_sales"),
+    )
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """The number of nulls in each column that has any."""
     return (

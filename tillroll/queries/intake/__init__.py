@@ -1,6 +1,7 @@
 """Getting order lines in: from the export, from delivered files or from a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 from tillroll.jobs import ingest
 from tillroll.plans.staging import fresh_folder
@@ -23,7 +24,7 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of all accepted files, typed but not cleaned."""
     files = inputs.order_files(spark, data_dir)
-    return money_as_double(ingest.read_orders_csv(files, fresh_folder(spark, "intake")))
+    return ingest.read_orders_csv(files, fresh_folder(spark, "intake"), amounts=DoubleType())
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +38,9 @@ def star_schema_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("lineitem", "orders", "customer", "nation", "region", "part")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     return money_as_double(star_schema.star_schema_order_lines(**tables))
+
+
+def delivery_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return, for each delivered file, its new lines and the repeats that it brought."""
+    files = inputs.order_files(spark, data_dir)
+    return money_as_double(ingest.report_duplicates(files, fresh_folder(spark, "intake")))

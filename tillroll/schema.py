@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 4)
+# For amounts that come as text or floats, and so declare no precision of their own.
+WIDE_MONEY = T.DecimalType(38, 18)
 
 # Each raw column with its type and its name in a CSV header.
 _RAW_FIELDS = (
@@ -87,12 +89,20 @@ def require_columns(df: DataFrame, names: Iterable[str] = REQUIRED_COLUMNS) -> N
 def conform(raw: DataFrame) -> DataFrame:
     """Check that raw lines have the required columns, and give text and measures their types.
 
-    A value that does not fit its declared type, such as NaN, becomes null.
+    Decimal amounts keep their precision, and others become ``WIDE_MONEY``. What is no finite number
+    becomes null; a number too large for its type fails the job.
     """
     require_columns(raw)
-    declared = {name: RAW_LINE[name].dataType for name in (*TEXT_COLUMNS, *MEASURES)}
-    other = [f.name for f in raw.schema if declared.get(f.name, f.dataType) != f.dataType]
-    return raw.withColumns({name: F.col(name).try_cast(declared[name]) for name in other})
+    typed = {}
+    for name in set(raw.columns).intersection([*TEXT_COLUMNS, *MEASURES]):
+        given, declared = raw.schema[name].dataType, RAW_LINE[name].dataType
+        if declared == MONEY:
+            declared = given if isinstance(given, T.DecimalType) else WIDE_MONEY
+        if given != declared:
+            finite = F.abs(F.col(name).cast("string").try_cast("double")) < float("inf")
+            too_large = F.raise_error(f"A value of {name} does not fit {declared.simpleString()}")
+            typed[name] = F.coalesce(F.col(name).try_cast(declared), F.when(finite, too_large))
+    return raw.withColumns(typed)
 
 
 def select_known_columns(df: DataFrame, ordered: Iterable[str]) -> DataFrame:

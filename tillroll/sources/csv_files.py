@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.measures import total
-from tillroll.functions.text import quoted
-from tillroll.plans.parallelism import spread
+from tillroll.plans.staging import stage
 from tillroll.schema import (
     CSV_HEADERS,
     MONEY,
@@ -20,8 +19,10 @@ from tillroll.schema import (
     RAW_COLUMNS,
     RAW_LINE,
     REQUIRED_COLUMNS,
+    WIDE_MONEY,
     MissingColumnsError,
 )
+from tillroll.sources import csv_lines
 from tillroll.sources.pacing import paced_reader
 
 ACCEPTED, REJECTED, EMPTY = "accepted", "rejected", "empty"
@@ -33,18 +34,16 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A quote counts only at the start of a field, and only if it is closed. Every repetition is
-# possessive, so matching takes linear time and no stack on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# A quote counts only at the start of a field, and only if it is closed: on the same line, or later
+# at the end of a field. So a stray one does not swallow the records up to the next quoted field.
+# Every repetition is possessive, so matching takes linear time and no stack on long fields.
+_QUOTED = r'"(?:[^"\n]++|"")*+(?:"|(?:[^"]++|"")*+"(?=,|\r?\n))'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf'\G((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
-_ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"'
+_RECORD = rf'\G((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'
 _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
-# Only doubled quotes are escapes. Left unset, the last option would be NUL and swallow those.
-_READER_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -80,8 +79,7 @@ def split_records(files: DataFrame) -> DataFrame:
     that one huge delivery does not leave all its parsing to one task.
     """
     status = F.col("status")
-    body = F.regexp_replace("text", _HEADER_LINE, "")
-    records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
+    records = _records(F.regexp_replace("text", _HEADER_LINE, ""))
     lacking = F.concat(F.lit("header lacks "), _listed(_lacking(REQUIRED_COLUMNS)))
     reason = F.when(status == EMPTY, "no header").when(status == REJECTED, lacking)
     return (
@@ -96,43 +94,35 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def scan_records(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
-    """Like ``split_records``, for files that share one header and may be of any size.
+    """Like ``split_records``, by the same rules, for files of any size. Many tasks share each file.
 
-    Many tasks share each file, unless a quoted field holds a line break. Spark's reader then needs
-    one task per file to find the records, which are spread before any other work. Records are not
-    numbered, and in a file with CRLF endings a CRLF within quotes is read as LF.
+    Records are not numbered. A header that lacks a required name fails the job.
     """
-    multiline = _has_quoted_line_breaks(spark, path)
-    options = _READER_OPTIONS | {"encoding": encoding, "multiLine": multiline}
-    names = spark.read.options(**options).csv(path).columns
-    missing = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS if CSV_HEADERS[name] not in names]
-    if missing:
-        raise MissingColumnsError(f"The header in {path} lacks: {', '.join(missing)}")
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_uneven")])
-    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
-    rows = reader.schema(schema).csv(path).withColumn("_file", F.col("_metadata.file_path"))
-    if multiline:
-        rows = spread(rows)
-    columns = [F.col(quoted(name)) for name in names]
-    uneven = F.regexp_replace("_uneven", r"\A[\r\n]+|[\r\n]+\z", "")
-    return rows.select(
-        F.xxhash64("_file").alias("file_id"),
-        F.col("_file").alias("file_name"),
+    lines = csv_lines.read_lines(spark, path, encoding)
+    ranges = stage(csv_lines.summarise_ranges(lines))
+    names = _split_fields(F.regexp_replace("header", r"\r\z", "")).alias("names")
+    lacking = ranges.select(names).select(F.explode(_lacking(REQUIRED_COLUMNS))).distinct()
+    if missing := sorted(name for (name,) in lacking.collect()):
+        raise MissingColumnsError(f"A header in {path} lacks: {', '.join(missing)}")
+    laid_out = ranges.select("*", names).withColumn("header", F.struct(*_layout("names")))
+    records = csv_lines.whole_records(lines, laid_out).select(
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
         F.lit(ACCEPTED).alias("status"),
         F.lit(None).cast("string").alias("reason"),
-        *_layout(F.lit(names)),
+        "header.*",
         F.lit(None).cast("int").alias("record_no"),
-        F.coalesce(uneven, F.to_csv(F.struct(*columns), {"escape": '"'})).alias("record"),
-        F.coalesce(_split_fields(uneven), F.array(*columns)).alias("fields"),
+        F.explode(_records(F.col("text"))).alias("record"),
     )
+    return records.withColumn("fields", _split_fields(F.col("record")))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, amounts: T.DataType = WIDE_MONEY) -> DataFrame:
     """Bind the fields of each record to the raw columns by header name, and type them.
 
     ``readable`` is null on a row that stands for a whole file. An unreadable record gets a
-    ``reason`` and keeps its ``record`` text. Short records are filled with nulls, and numbers too
-    large for their type are unreadable.
+    ``reason`` and keeps its ``record`` text. Short records are filled with nulls. A number too
+    large for its type is unreadable; for sales, discount and profit that type is ``amounts``.
     """
 
     def field_at(place: Column) -> Column:
@@ -143,10 +133,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     for index, field in enumerate(RAW_LINE):
         value = text = F.col("texts")[index]
         if isinstance(field.dataType, T.NumericType):
-            pattern = _DECIMAL_NUMBER if field.dataType == MONEY else _WHOLE_NUMBER
-            value = text.try_cast(field.dataType)
-            malformed = text.isNotNull() & (F.isnull(field.name) | ~text.rlike(pattern))
-            faults.append(F.when(malformed, f"malformed number in {field.name}"))
+            is_amount = field.dataType == MONEY
+            value = text.try_cast(amounts if is_amount else field.dataType)
+            plain = text.rlike(_DECIMAL_NUMBER if is_amount else _WHOLE_NUMBER)
+            lost = text.isNotNull() & F.isnull(field.name)
+            malformed = F.when(~plain, f"malformed number in {field.name}")
+            faults.append(malformed.when(lost, f"number too large in {field.name}"))
         values.append(value.alias(field.name))
 
     surplus = F.when(F.size("fields") > F.col("header_fields"), "more fields than the header")
@@ -181,10 +173,6 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(F.col("value").rlike(_ENDS_IN_QUOTES)).isEmpty()
-
-
 def _as_order_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path").alias("file_id"),
@@ -224,6 +212,10 @@ def _layout(names: Column | str) -> list[Column]:
     return [F.size(names).alias("header_fields"), places.cast("array<int>").alias("places")]
 
 
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD), 1), "")
+
+
 def _split_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     unquoted = F.transform(fields, _unquote)
