@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.support import plan, settings
+from tests.support import plan, rows, settings
+from tillroll.jobs.line_table import LineTable
 from tillroll.queries import inputs
 from tillroll.queries.catalog import all_queries
+from tillroll.sinks import versions
+from tillroll.sinks.filesystem import Location
 from tillroll.sinks.tables import Table
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
@@ -47,17 +51,74 @@ def test_text_that_a_query_does_not_need_is_not_shuffled(spark, small_data):
 
 
 def test_a_crowded_key_or_partition_of_a_stored_table_is_split(spark, cluster_like, output):
-    table = Table(spark, output, keys=["key"], partition_by=["part"], rebalance=True)
+    table = Table(spark, output, keys=["key"], partition_by=["part"])
     crowded = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id", "1 AS part")
     with settings(spark, SMALL_TASKS):
         table.replace(crowded)
         assert len(table.read().inputFiles()) > 1
-        table.upsert(crowded.where("key < 9"))
+        table.upsert(crowded.where("key < 9 OR id = 0"))
         merged = table.read().groupBy().sum("id")
-        assert merged.collect() == [(sum(range(90_000)),)]
+        assert merged.collect() == [(sum(n for n in range(90_000) if n % 3),)]
     assert "skew=true" in plan(merged)
 
 
+def measured(df, node: str, metric: str) -> int:
+    """Run ``df`` and add up a metric over the nodes of its final plan whose names begin so."""
+
+    def below(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        children = [step.children().apply(n) for n in range(step.children().size())]
+        own = step.metrics().apply(metric).value() if name.startswith(node) else 0
+        return own + sum(map(below, children))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_a_batch_costs_only_the_buckets_and_rows_that_it_touches(spark, cluster_like, output):
+    table = Table(spark, output, keys=["key"])
+    everything = spark.range(8000).selectExpr("concat('k', id) AS key", "id")
+    table.replace(everything)
+    table.upsert(everything.where("id = 7").selectExpr("key", "0 AS id"))
+    found = table.lookup(everything.where("id = 7"))
+    assert rows(found) == [("k7", 0)]
+    assert re.search(r"PartitionFilters: .*_key_bucket#\d+ = \d\)", plan(found, "formatted"))
+    assert measured(found, "Scan", "numOutputRows") < 1200
+
+    total = table.read().groupBy().sum("id")
+    assert measured(total, "Exchange", "shuffleRecordsWritten") < 30
+    base = table.latest().folder.path.replace("2.upsert", "1.full")
+    table.compact()
+    assert len(list(Path(table.latest().folder.path).glob("_key_bucket=*"))) == 1
+    assert base not in versions.superseded_folders(spark, output)
+    assert table.read().groupBy().sum("id").collect() == total.collect() == [(31_995_993,)]
+
+
+def test_a_merge_leaves_it_to_parquet_to_skip_the_unchanged_lines(spark, cluster_like, output):
+    table = LineTable(spark, output)
+    table.load(spark.range(0, 2**19, 1000).selectExpr("id AS row_id", "1 AS order_month"))
+    text = plan(table.applied_stamps(spark.range(5).toDF("row_id")), "formatted")
+    assert re.search(r"PartitionFilters: .*_key_bucket#\d+ = 0\).*\n.*IsNotNull\(change_id\)", text)
+
+
+def test_finding_the_latest_version_does_not_go_through_the_history(spark, output, monkeypatch):
+    for number in range(1, 71):
+        with versions.new_version(spark, output) as version:
+            assert version.number == number
+    asked, exists = [], Location.exists
+    monkeypatch.delattr(Location, "names")
+    monkeypatch.setattr(Location, "exists", lambda path: asked.append(path) or exists(path))
+    assert versions.latest_version(spark, output).number == 70 and len(asked) <= 16
+
+
+def test_the_returned_extract_is_read_and_not_joined_again(spark, small_data):
+    assert "Join" not in plan(QUERIES["dashboard_data"](spark, small_data))
+
+
 def test_a_month_filter_prunes_the_stored_lines(spark, small_data):
     march = inputs.line_table(spark, small_data).read().where("order_month = DATE '2022-03-01'")
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2022-03-01", plan(march, "formatted"))

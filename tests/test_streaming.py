@@ -1,5 +1,7 @@
 """Each stream in several batches, killed just before or after a write and started again."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.support import Stopped, assert_matches_sql, delivered_lines, rows, settings, table_rows
 from tillroll.operators import rfm
-from tillroll.queries import inputs
+from tillroll.queries import inputs, streams
 from tillroll.sinks import tables
 from tillroll.sinks.tables import Table
 from tillroll.sources.parquet import stream_parquet
@@ -45,7 +47,7 @@ def interrupted(spark, tmp_path, awkward_data, monkeypatch):
                 if writes:
                     patch.setattr(Table, "_compact_if_due", stop_after_commit)
                 else:
-                    patch.setattr(tables, "write_schema", stop_before_commit)
+                    patch.setattr(tables, "_write_layout", stop_before_commit)
                 deliver(1)
             return deliver(2, 3)
 
@@ -105,3 +107,13 @@ def test_file_ingest(spark, interrupted, awkward_data, output, writes):
     assert rows(ledger.groupBy().sum("readable_records", "unreadable_records")) == [(readable, 3)]
     assert Table(spark, f"{output}/raw_lines").read().count() == readable
     assert Table(spark, f"{output}/rejected").read().count() == 3 + 4
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_lateness_ignores_the_clock_change_of_the_session(spark, tmp_path, zone):
+    ninth_of_march = 67 * 24
+    late = made_up.change(1, "insert", ninth_of_march + 1.5, ninth_of_march + 3.25, row_id=1)
+    data = made_up.write_tables(tmp_path, order_line_changes=[late])
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        report = streams.stream_feed_lateness(spark, data)
+        assert rows(report) == [(date(2025, 3, 9), "insert", 1, 1, 1, 6300, 0)]

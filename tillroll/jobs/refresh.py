@@ -126,7 +126,7 @@ def refresh_order_totals(source: LineTable, path: str) -> DataFrame:
             everything = orders.order_totals(refresh.lines, F.count("*").alias("line_count"))
             refresh.table.replace(everything, refresh.label)
         else:
-            changed = _moved_order_totals(refresh.table.read(), moved)
+            changed = _moved_order_totals(refresh.table, moved)
             alive = F.col("line_count") > 0
             refresh.table.upsert(changed.where(alive), changed.where(~alive), refresh.label)
     return refresh.table.read().drop("line_count")
@@ -145,7 +145,7 @@ def refresh_dashboard_table(source: LineTable, path: str) -> DataFrame:
     return refresh.table.read()
 
 
-def _moved_order_totals(stored: DataFrame, moved: DataFrame) -> DataFrame:
+def _moved_order_totals(stored: Table, moved: DataFrame) -> DataFrame:
     sign = F.col("sign")
     differences = checkpoint(
         moved.dropna(subset="order_id").select(
@@ -157,9 +157,8 @@ def _moved_order_totals(stored: DataFrame, moved: DataFrame) -> DataFrame:
         )
     )
     return checkpoint(
-        stored.join(differences.select("order_id").distinct(), "order_id", "left_semi")
+        stored.lookup(differences)
         .unionByName(differences)
         .groupBy("order_id")
         .agg(*totals(*differences.columns[1:]))
-        .select(*[F.col(field.name).cast(field.dataType) for field in stored.schema])
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.plans.parallelism import shuffle_tasks
 
@@ -13,6 +14,8 @@ BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _PIECES_PER_TASK = 8
 _BUCKETS_PER_PIECE = 16
+# The size of the filter that ``screen`` broadcasts: at most 262,144 rows of two numbers.
+_FILTER_BITS = 2**24
 
 
 def join_lookup(
@@ -71,6 +74,21 @@ def salted_join(
     return _facts_first(facts, left.join(right, [*keys, "_salt"], how).drop("_salt"))
 
 
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the ``rows`` whose keys may be in ``wanted``, and those whose are not.
+
+    Null is a key like any other, and both sides' keys must have the same types. The bit filter has
+    a fixed size; as it fills up, more rows land in the first part, which a join has to settle.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_BITS)).cast("int")
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    held = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    return marked.where(held).select(*rows.columns), marked.where(~held).select(*rows.columns)
+
+
 def _crowded_buckets(rows: DataFrame, bucket: Column, shares: int) -> list[tuple[int, list[int]]]:
     """The buckets that hold more than one of ``shares`` equal shares of the rows, and so number
     fewer than that, listed by the power of two of pieces that they need."""
@@ -85,8 +103,15 @@ def _fits_a_broadcast(df: DataFrame) -> bool:
     setting = df.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     limit = int(number) * 1024 ** _BYTE_UNITS.index(unit)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns)
-    return limit > 0 and (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    if limit <= 0:
+        return False
+    fixed_width = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    varying = [field.name for field in df.schema if not isinstance(field.dataType, fixed_width)]
+    least = 8 * len(df.columns)
+    lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
+    # Reading stops at the number of rows that would be too many even if all were empty.
+    sizes = df.select(sum(lengths, F.lit(least)).alias("bytes")).limit(limit // least + 1)
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
 def _facts_first(facts: DataFrame, joined: DataFrame) -> DataFrame:

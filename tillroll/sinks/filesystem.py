@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def uri(self) -> str:
         """The path in full, so that it means the same to other applications."""
         system, path = self._open()
@@ -57,7 +61,7 @@ class Location:
             stream.close()
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
 

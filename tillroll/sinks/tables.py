@@ -1,12 +1,20 @@
-"""Parquet tables that take appends and upserts without being rewritten each time."""
+"""Parquet tables that take appends and upserts at the cost of what these change."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.text import quoted
-from tillroll.sinks.filesystem import read_schema, write_schema
+from tillroll.plans.joins import screen
+from tillroll.plans.parallelism import shuffle_tasks
+from tillroll.plans.staging import checkpoint
+from tillroll.sinks.catalog import replace_view
+from tillroll.sinks.filesystem import Location
 from tillroll.sinks.versions import (
     COMPACTED,
     FULL,
@@ -18,22 +26,51 @@ from tillroll.sinks.versions import (
 )
 
 _APPEND, _UPSERT = "append", "upsert"
-_KEYS_FILE = "_keys.txt"
+_LAYOUT_FILE = "_layout.json"
+_BUCKET = "_key_bucket"
+# Whole-numbered keys go to their buckets in runs, because new and changed ones tend to be close.
+_RUN_BITS = 16
 
-# Increments are folded into a new base once there are this many and they are worth the rewrite.
+# Increments are folded into their buckets once there are this many and they are worth the rewrite.
 _COMPACT_AFTER_INCREMENTS = 16
 _COMPACT_AT_SHARE_OF_BASE = 0.25
 # Appends of this size read as fast as a base does, so they are never rewritten.
 _LARGE_APPEND_BYTES = 256 * 2**20
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What a reader needs of one version: the folder of each bucket, and the increments since."""
+
+    schema: dict
+    keys: list[str]
+    homes: dict[str, list[int]]
+    increments: list[str] = field(default_factory=list)
+    touched: list[int] = field(default_factory=list)
+
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
+
+    @property
+    def buckets(self) -> int:
+        return sum(map(len, self.homes.values()))
+
+    def bucket(self) -> Column:
+        if len(self.keys) == 1 and isinstance(self.columns[self.keys[0]].dataType, T.IntegralType):
+            spread = F.coalesce(F.shiftright(self.keys[0], _RUN_BITS), F.lit(0))
+        else:
+            spread = F.xxhash64(F.lit(0), *self.keys)
+        return F.pmod(spread, F.lit(self.buckets)).cast("int").alias(_BUCKET)
+
+
 class Table:
     """A base of Parquet files and the increments written since; each write commits in one step.
 
-    A table with ``keys`` takes upserts, one without takes appends. A write whose ``label`` is that
-    of the latest write is skipped, which makes replaying a batch after a stop harmless. With many
-    partitions, set ``rebalance``: a shuffle then keeps each task from writing a small file to each.
-    A reader needs only the path.
+    A table with ``keys`` takes upserts, one without takes appends. Keys are dealt into as many
+    buckets as the first writer has shuffle tasks. Only touched buckets are matched or rewritten.
+    A write whose ``label`` is that of the latest write is skipped, which makes replaying a batch
+    after a stop harmless. A reader needs only the path.
     """
 
     def __init__(
@@ -42,14 +79,12 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        rebalance: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self.rebalance = rebalance
-        self._listed_base: dict[int, DataFrame] = {}
+        self._listed: dict[str, DataFrame] = {}
 
     def latest(self) -> Version | None:
         """The newest finished write, or None before the first."""
@@ -59,33 +94,39 @@ class Table:
         """Whether the newest write came from the batch or run called ``label``."""
         return was_written_by(self.spark, self.path, label)
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return self._layout().columns.names
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or after write number ``as_of``. Later writes don't affect the result."""
-        *increments, base = self._live_versions(as_of)
-        if base.number not in self._listed_base:
-            self._listed_base = {base.number: self._scan([base])}
-        rows = self._listed_base[base.number]
-        if not increments:
-            return rows
-        if increments[0].kind == _APPEND:
-            return rows.unionByName(self._scan(increments))
-        self.keys = self.keys or (increments[0].folder / _KEYS_FILE).read_text().split("\n")
-        upserts = self._scan(increments)
-        return self._match(rows, upserts, "left_anti").unionByName(self._surviving(upserts))
+        layout = self._layout(as_of)
+        return self._rows(layout, range(layout.buckets))
+
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows with the keys of ``wanted``, which is read several times and so best stored."""
+        layout = self._layout(as_of)
+        keys = wanted.select(*[F.col(k).cast(layout.columns[k].dataType) for k in layout.keys])
+        buckets = _buckets_of(keys, layout)
+        rows = screen(self._base(layout, buckets), keys, layout.keys)[0]
+        if layout.increments:
+            upserts = screen(self._increments(layout), keys, layout.keys)[0]
+            rows = _patched(rows, upserts, layout.keys)
+        return _match(rows, keys, layout.keys, "left_semi")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.was_written_by(label):
-            self._write_base(rows, FULL, label)
+            buckets = range(shuffle_tasks(self.spark) if self.keys else 1)
+            layout = _Layout(rows.schema.jsonValue(), self.keys, {})
+            self._write_base(rows, layout, buckets, FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("A table with keys takes upserts, not appends")
         if self._takes_increment(rows, label):
-            with new_version(self.spark, self.path, _APPEND, label) as version:
-                self._write(rows, version)
-            self._compact_if_due()
+            self._write_increment(rows, _APPEND, label)
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None
@@ -99,31 +140,29 @@ class Table:
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
             patch = patch.unionByName(gone, allowMissingColumns=True)
-        with new_version(self.spark, self.path, _UPSERT, label) as version:
-            self._write(patch.withColumn("_version", F.lit(version.number)), version)
-            (version.folder / _KEYS_FILE).write_text("\n".join(self.keys))
-        self._compact_if_due()
+        self._write_increment(patch, _UPSERT, label)
 
     def sync(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make the table equal ``rows`` by upserting those that differ and removing the rest."""
-        if self.latest() is None:
-            self.replace(rows, label)
-        else:
-            stored = self.read()
-            self.upsert(rows.exceptAll(stored), self._match(stored, rows, "left_anti"), label)
+        """Make the table equal ``rows``, one per key, by upserting only the differences."""
+        if self._takes_increment(rows, label):
+            old, new = (
+                side.select(F.struct(*self.keys).alias("key"), F.struct(*rows.columns).alias(name))
+                for side, name in ((self.read(), "old"), (rows, "new"))
+            )
+            changed = old.join(new, "key", "full").where("NOT old <=> new")
+            others = [f"new.{quoted(name)}" for name in rows.columns if name not in self.keys]
+            patch = changed.select("key.*", *others, F.isnull("new").alias("_removed"))
+            self._write_increment(patch, _UPSERT, label)
 
     def accumulate(
         self, figures: DataFrame, label: str | None = None, **combine: Callable[[str], Column]
     ) -> None:
         """Add one row per key to the stored one; ``combine`` names the columns that aren't sums."""
         if self.latest() and not self.was_written_by(label):
-            combined = [
-                combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
-                for field in figures.schema
-                if field.name not in self.keys
-            ]
-            stored = self._match(self.read(), figures, "left_semi")
-            figures = stored.unionByName(figures).groupBy(*self.keys).agg(*combined)
+            others = [name for name in figures.columns if name not in self.keys]
+            figures = checkpoint(figures)
+            both = self.lookup(figures).unionByName(figures).groupBy(*self.keys)
+            figures = both.agg(*[combine.get(name, F.sum)(name).alias(name) for name in others])
         self.upsert(figures, label=label)
 
     def changes_between(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
@@ -131,42 +170,77 @@ class Table:
 
         None if the table was replaced whole in between, or if write ``since`` has expired.
         """
-        versions = [v for v in committed_versions(self.spark, self.path) if v.number <= until]
-        later = [version for version in versions if version.number > since]
-        expired = not any(version.is_base for version in versions[len(later) :])
-        if expired or any(version.kind == FULL for version in later):
+        increments = []
+        for version in committed_versions(self.spark, self.path, until):
+            if version.number <= since or version.kind == FULL:
+                break
+            increments += [version.folder.name] * (version.kind == _UPSERT)
+        if version.number != since:
+            return None
+        layout = self._layout(since)
+        if not all(self._folder(name).exists() for name in [*layout.homes, *layout.increments]):
             return None
-        old = self.read(since)
-        increments = [version for version in later if version.kind == _UPSERT]
         if not increments:
-            return old.limit(0), old.limit(0)
-        upserts = self._scan(increments)
-        return self._match(old, upserts, "left_semi"), self._surviving(upserts)
+            return self._base(layout, []), self._base(layout, [])
+        upserts = self._increments(replace(layout, increments=increments))
+        return self.lookup(upserts, since), _surviving(upserts, layout.keys)
 
-    def compact(self) -> None:
-        """Fold the increments into a new base. The rows stay the same."""
-        self._write_base(self.read(), COMPACTED, self.latest().label)
+    def compact(self, whole: bool = False) -> None:
+        """Fold the increments into the buckets that they touch, or all into one folder."""
+        layout = self._layout()
+        buckets = range(layout.buckets) if whole else layout.touched
+        rows = self._rows(layout, buckets)
+        self._write_base(rows, layout, buckets, COMPACTED, self.latest().label)
 
     def point_view(self, name: str) -> None:
         """Make the catalog view ``name`` show the current rows, for SQL and dashboard tools."""
-        if not self.latest().is_base:
-            self.compact()
-        folder = self.latest().folder
-        columns = ", ".join(map(quoted, read_schema(folder).names))
-        view = ".".join(map(quoted, name.split(".")))
-        source = f"parquet.{quoted(folder.uri())}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
-
-    def _live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The increments, newest first, and then the base beneath them."""
-        live = []
-        for version in committed_versions(self.spark, self.path):
-            if as_of is None or version.number <= as_of:
-                live.append(version)
-                if version.is_base:
-                    return live
+        layout = self._layout()
+        if layout.increments or len(layout.homes) > 1:
+            self.compact(whole=True)
+        (home,) = self._layout().homes
+        columns = ", ".join(map(quoted, layout.columns.names))
+        source = f"parquet.{quoted(self._folder(home).uri())}"
+        replace_view(self.spark, name, f"SELECT {columns} FROM {source}")
+
+    def _folder(self, name: str) -> Location:
+        return Location(self.spark, self.path) / name
+
+    def _layout(self, as_of: int | None = None) -> _Layout:
+        for version in committed_versions(self.spark, self.path, as_of):
+            return _Layout(**json.loads((version.folder / _LAYOUT_FILE).read_text()))
         raise FileNotFoundError(f"No table has been written at {self.path}")
 
+    def _rows(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
+        """The current rows of ``buckets``, which must include the touched ones."""
+        if not layout.increments:
+            return self._base(layout, buckets)
+        increments = self._increments(layout)
+        if not layout.keys:
+            return self._base(layout, buckets).union(increments)
+        near, far = screen(self._base(layout, layout.touched), increments, layout.keys)
+        untouched = self._base(layout, set(buckets).difference(layout.touched))
+        return untouched.union(far).union(_patched(near, increments, layout.keys))
+
+    def _base(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
+        reader = self.spark.read.schema(layout.columns.add(_BUCKET, "integer"))
+        self._listed = {
+            name: self._listed.get(name) or reader.parquet(self._folder(name).path)
+            for name in layout.homes
+        }
+        parts = []
+        for name, held in layout.homes.items():
+            chosen = ", ".join(map(str, sorted(set(held).intersection(buckets)))) or "NULL"
+            rows = self._listed[name]
+            parts.append(rows.where(f"{_BUCKET} IN ({chosen})") if layout.keys else rows)
+        return reduce(DataFrame.unionByName, parts).select(*layout.columns.names)
+
+    def _increments(self, layout: _Layout) -> DataFrame:
+        columns = layout.columns
+        if layout.keys:
+            columns = columns.add("_removed", "boolean").add("_version", "integer")
+        paths = [self._folder(name).path for name in layout.increments]
+        return self.spark.read.schema(columns).parquet(*paths)
+
     def _takes_increment(self, rows: DataFrame, label: str | None) -> bool:
         """False for a replayed label, and for the first rows, which become the base."""
         if self.latest() is None:
@@ -174,36 +248,65 @@ class Table:
             return False
         return not self.was_written_by(label)
 
+    def _write_base(
+        self, rows: DataFrame, layout: _Layout, buckets: Sequence[int], kind: str, label: str | None
+    ) -> None:
+        left = {name: sorted(set(held).difference(buckets)) for name, held in layout.homes.items()}
+        homes = {name: held for name, held in left.items() if held}
+        with new_version(self.spark, self.path, kind, label, builds_on=homes) as version:
+            new_homes = homes | {version.folder.name: list(buckets)}
+            layout = _Layout(layout.schema, layout.keys, new_homes)
+            folders = self.partition_by
+            if layout.keys:
+                folders = [_BUCKET, *folders]
+                rows = rows.select("*", layout.bucket()).hint("rebalance", *folders)
+            rows.write.partitionBy(*folders).parquet(version.folder.path)
+            _write_layout(version, layout)
+
+    def _write_increment(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        layout = self._layout()
+        rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in layout.columns})
+        with new_version(self.spark, self.path, kind, label) as version:
+            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.folder.path)
+            added = [version.folder.name]
+            buckets = _buckets_of(self._increments(replace(layout, increments=added)), layout)
+            increments, touched = layout.increments + added, sorted({*layout.touched, *buckets})
+            _write_layout(version, replace(layout, increments=increments, touched=touched))
+        self._compact_if_due()
+
     def _compact_if_due(self) -> None:
-        *increments, base = self._live_versions()
-        if len(increments) % _COMPACT_AFTER_INCREMENTS == 0:
-            added = sum(version.folder.size() for version in increments)
-            large_appends = not self.keys and added >= len(increments) * _LARGE_APPEND_BYTES
-            if not large_appends and added >= _COMPACT_AT_SHARE_OF_BASE * base.folder.size():
+        layout = self._layout()
+        if len(layout.increments) % _COMPACT_AFTER_INCREMENTS == 0:
+            added, stored = (
+                sum(self._folder(name).size() for name in names)
+                for names in (layout.increments, layout.homes)
+            )
+            touched = stored * len(layout.touched) / layout.buckets
+            large = not layout.keys and added >= len(layout.increments) * _LARGE_APPEND_BYTES
+            if not large and added >= _COMPACT_AT_SHARE_OF_BASE * touched:
                 self.compact()
 
-    def _surviving(self, upserts: DataFrame) -> DataFrame:
-        newest = upserts.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
-        return newest.select("row.*").where(~F.col("_removed")).drop("_removed", "_version")
 
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Null keys match too. Nothing sits between shuffle and join, so AQE can split skew."""
-        keys = others.select(*[F.col(key).alias(f"_{key}") for key in self.keys])
-        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(keys, same, how)
+def _write_layout(version: Version, layout: _Layout) -> None:
+    (version.folder / _LAYOUT_FILE).write_text(json.dumps(asdict(layout)))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = read_schema(versions[0].folder)
-        paths = [version.folder.path for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _write_base(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        with new_version(self.spark, self.path, kind, label) as version:
-            self._write(rows, version, self.partition_by)
+def _buckets_of(rows: DataFrame, layout: _Layout) -> list[int]:
+    if layout.buckets == 1:
+        return [0]
+    return [bucket for (bucket,) in rows.select(layout.bucket()).distinct().collect()]
+
+
+def _patched(rows: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _match(rows, upserts, keys, "left_anti").union(_surviving(upserts, keys))
+
+
+def _surviving(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = upserts.groupBy(*keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
+    return newest.select("row.*").where(~F.col("_removed")).drop("_removed", "_version")
+
 
-    @staticmethod
-    def _write(rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(version.folder.path)
-        write_schema(version.folder, rows.schema)
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Null keys match too. Nothing sits between shuffle and join, so AQE can split skew."""
+    renamed = others.select(*[F.col(key).alias(f"_{key}") for key in keys])
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)

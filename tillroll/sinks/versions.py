@@ -3,10 +3,14 @@
 A write goes to a new folder such as ``v000003.full.batch-7`` and counts only once its
 ``_COMMITTED`` marker exists. A stopped write is therefore invisible, a reader of the old version is
 undisturbed, and nothing is ever deleted. Each output must have one writer at a time.
+
+Every write first enters its folder's name in ``_log`` under its number, so that the newest is found
+without listing them all. The log stays when old folders expire.
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,7 +21,7 @@ from tillroll.sinks.filesystem import Location
 # The kinds of version that stand on their own. Any other kind builds on the versions before it.
 FULL, COMPACTED = "full", "compacted"
 
-_MARKER = "_COMMITTED"
+_MARKER, _NEEDS, _LOG = "_COMMITTED", "_NEEDS", "_log"
 _FOLDER_NAME = re.compile(r"v(\d+)\.([a-z]+)(?:\.([\w-]+))?")
 
 
@@ -39,17 +43,15 @@ class Version:
         return self.kind in (FULL, COMPACTED)
 
 
-def all_versions(spark: SparkSession, path: str) -> list[Version]:
-    """Every write under ``path``, finished or not, newest first."""
+def committed_versions(
+    spark: SparkSession, path: str, until: int | None = None
+) -> Iterator[Version]:
+    """The finished writes under ``path``, from the newest or from number ``until`` backwards."""
     root = Location(spark, path)
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, root.names()))
-    versions = [Version(int(m[1]), m[2], m[3], root / m[0]) for m in matches]
-    return sorted(versions, key=lambda version: -version.number)
-
-
-def committed_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The finished writes under ``path``, newest first."""
-    return (version for version in all_versions(spark, path) if version.committed)
+    for number in range(_writes_begun(root) if until is None else until, 0, -1):
+        version = _version(root, (root / f"{_LOG}/{number}").read_text())
+        if version and version.committed:
+            yield version
 
 
 def latest_version(spark: SparkSession, path: str) -> Version | None:
@@ -73,19 +75,50 @@ def current_folder(spark: SparkSession, path: str) -> Location:
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders that the current version does not need, for a retention policy to expire."""
-    base = next((v.number for v in committed_versions(spark, path) if v.is_base), 0)
-    return [version.folder.path for version in all_versions(spark, path) if version.number < base]
+    root = Location(spark, path)
+    base = next((version for version in committed_versions(spark, path) if version.is_base), None)
+    if base is None:
+        return []
+    unused = set(root.names()).difference((base.folder / _NEEDS).read_text().split())
+    older = filter(None, (_version(root, name) for name in sorted(unused, reverse=True)))
+    return [version.folder.path for version in older if version.number < base.number]
 
 
 @contextmanager
 def new_version(
-    spark: SparkSession, path: str, kind: str = FULL, label: str | None = None
+    spark: SparkSession,
+    path: str,
+    kind: str = FULL,
+    label: str | None = None,
+    builds_on: Iterable[str] = (),
 ) -> Iterator[Version]:
-    """Give the next version to write to, and commit it if the block ends without an error."""
-    number = 1 + max((version.number for version in all_versions(spark, path)), default=0)
-    name = f"v{number:06d}.{kind}" + (f".{label}" if label else "")
-    if not _FOLDER_NAME.fullmatch(name):
+    """Give the next version to write to, and commit it if the block ends without an error.
+
+    ``builds_on`` names older folders that a new base still needs, and that must not be expired.
+    """
+    root = Location(spark, path)
+    name = f"v{_writes_begun(root) + 1:06d}.{kind}" + (f".{label}" if label else "")
+    version = _version(root, name)
+    if version is None:
         raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-    version = Version(number, kind, label, Location(spark, path) / name)
+    (root / f"{_LOG}/{version.number}").write_text(name)
     yield version
+    (version.folder / _NEEDS).write_text("\n".join(builds_on))
     (version.folder / _MARKER).write_text("")
+
+
+def _version(root: Location, name: str) -> Version | None:
+    parts = _FOLDER_NAME.fullmatch(name)
+    return parts and Version(int(parts[1]), parts[2], parts[3], root / name)
+
+
+def _writes_begun(root: Location) -> int:
+    """The length of the log, by doubling and bisection instead of a listing."""
+
+    def is_free(number: int) -> bool:
+        return not (root / f"{_LOG}/{number}").exists()
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1

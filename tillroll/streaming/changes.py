@@ -9,6 +9,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.refresh import refresh_order_totals
 from tillroll.operators.cleaning import normalise
 from tillroll.plans.joins import join_lookup
+from tillroll.plans.staging import checkpoint
 from tillroll.sinks.tables import Table
 from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
 
@@ -37,12 +38,12 @@ def stream_feed_lateness(
 ) -> RunningStream:
     """Deliveries, distinct changes, late ones and undated ones per day of change and type."""
     daily = Table(changes.sparkSession, f"{output}/table", ["change_day", "change_type"])
-    microseconds = F.timestamp_diff("MICROSECOND", "changed_at", "received_at")
+    delay = (F.col("received_at") - F.col("changed_at")).cast("decimal(20,6)")
     deliveries = changes.select(
         F.col("changed_at").cast("date").alias("change_day"),
         "change_type",
         "change_id",
-        (microseconds / 1_000_000).alias("delay"),
+        delay.cast("double").alias("delay"),
         parse_date("order_date").isNull().alias("undated"),
     )
 
@@ -69,7 +70,7 @@ def stream_segment_sales(
     The labels are stored on the first start, so that a restart goes on with the same ones.
     """
     spark = changes.sparkSession
-    labels = Table(spark, f"{output}/labels")
+    labels = Table(spark, f"{output}/labels", ["customer_id"])
     windows = Table(spark, f"{output}/table", ["window_end", "segment_rfm"])
     labels.replace(rfm_by_id.select("customer_id", "segment_rfm"), label="first-start")
     inserts = first_sightings(
@@ -80,7 +81,7 @@ def stream_segment_sales(
 
     def store(batch: DataFrame, label: str) -> None:
         figures = (
-            join_lookup(batch, labels.read(), ["customer_id"], "left")
+            join_lookup(batch, checkpoint(labels.lookup(batch)), ["customer_id"], "left")
             .groupBy("order_date", F.coalesce("segment_rfm", F.lit(UNSCORED)).alias("segment_rfm"))
             .agg(F.count("*").alias("line_count"), *totals("sales", "profit"))
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

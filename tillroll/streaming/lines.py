@@ -14,6 +14,7 @@ from tillroll.functions.measures import total, totals
 from tillroll.functions.text import FINGERPRINT, fingerprint
 from tillroll.operators import cohorts, rfm
 from tillroll.operators.cleaning import add_date_columns, normalise, normalise_narrow
+from tillroll.plans.staging import checkpoint
 from tillroll.schema import columns_of_type
 from tillroll.sinks.tables import Table
 from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
@@ -90,22 +91,26 @@ def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None)
     That moves all their activity to an earlier cohort when an older order turns up.
     """
     spark = raw.sparkSession
-    activity, counts = Table(spark, f"{output}/customer_months"), Table(spark, f"{output}/table")
+    activity = Table(spark, f"{output}/customer_months", ["customer_id"])
+    counts = Table(spark, f"{output}/table")
 
-    def store(new_months: DataFrame, label: str) -> None:
+    def store(active: DataFrame, label: str) -> None:
         if activity.latest() is None:
-            counts.replace(cohorts.cohort_counts(new_months), label)
+            counts.replace(cohorts.cohort_counts(active), label)
         else:
-            known = activity.read().join(new_months, "customer_id", "left_semi")
+            stored = checkpoint(activity.lookup(active))
+            known = stored.select("customer_id", F.explode("months").alias("order_month"))
+            active = known.unionByName(active)
             taken_out = cohorts.cohort_counts(known).withColumn(
                 "active_customers", -F.col("active_customers")
             )
-            put_back = cohorts.cohort_counts(known.unionByName(new_months))
+            put_back = cohorts.cohort_counts(active)
             cells = counts.read().unionByName(taken_out).unionByName(put_back)
             updated = cells.groupBy(*cohorts.CELL).agg(*totals("active_customers"))
             counts.replace(updated.where(F.col("active_customers") > 0), label)
         # Second, so that a replayed batch still finds the activity from before it.
-        activity.append(new_months, label)
+        listed = F.collect_set("order_month").alias("months")
+        activity.upsert(active.groupBy("customer_id").agg(listed), label=label)
 
     months = add_date_columns(normalise(raw)).select("customer_id", "order_month").dropna()
     query = start_stream(first_sightings(months), output, store, activity, every).query
