@@ -1,5 +1,6 @@
 """The models, by held-out accuracy or by the conditions that their optimum must meet."""
 
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -11,7 +12,7 @@ from tests.made_up import cleaned, line, nine_lines
 from tests.support import assert_same_rows, by_sql, column, rows
 from tillroll.functions.segments import SEGMENTS
 from tillroll.models import clusters, customer_outlook, profitability, projections, retention
-from tillroll.models.training import load_model
+from tillroll.models.training import NOT_LEARNED, SETTLED, UNSETTLED, load_model
 from tillroll.operators import rfm
 from tillroll.queries import inputs, predictions
 from tillroll.schema import money_as_double
@@ -64,8 +65,9 @@ def test_repeat_purchase_beats_its_baselines(spark, lines, dated, output):
     error, constant = ((chance - outcome) ** 2).mean(), outcome.var(ddof=0)
     assert model > baseline and error < constant
     backtest.save(output)
-    assert rows(read_csv(spark, f"{output}/report")) == [approx((model, baseline, error, constant))]
-    snapshots = customer_outlook.customer_snapshots(lines, [180])
+    report = rows(read_csv(spark, f"{output}/report"))
+    assert report == [approx((model, baseline, error, constant, SETTLED))]
+    snapshots = customer_outlook.customer_snapshots(lines, 180, 180)
     again = customer_outlook.score_repeat_purchase(load_model(spark, output), snapshots)
     assert column(again.orderBy("customer_id"), "buy_probability") == approx(list(chance))
 
@@ -83,14 +85,14 @@ def test_spend_forecast_beats_its_baselines(lines, dated):
     guesses = log_scale(scores.predicted_sales), log_scale(scores.past_year_sales), truth.mean()
     errors = [((guess - truth) ** 2).mean() for guess in guesses]
     assert errors[0] < min(errors[1:])
-    assert rows(backtest.report) == [approx(errors)]
+    assert rows(backtest.report) == [approx((*errors, SETTLED))]
 
 
 def test_loss_scores_beat_their_baselines(lines, dated):
     backtest = profitability.backtest_loss_lines(lines)
     scores = local(backtest.scores)
     assert len(scores) == len(split(dated, 365)[2])
-    assert scores.loss_probability.between(0, 1).all()
+    assert scores.loss_probability.between(0, 1).all() and backtest.report.first().fit == SETTLED
     known = scores.dropna(subset="is_loss")
     outcome, chance = known.is_loss.astype(bool), known.loss_probability
     assert auc(chance, outcome) > auc(known.discount.fillna(0), outcome)
@@ -133,6 +135,46 @@ def test_short_and_awkward_histories_give_usable_estimates(spark, awkward_data,
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
 
 
+@pytest.fixture(scope="module")
+def many_lines(spark):
+    return inputs.stored_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+def last_months(lines, months):
+    first = F.add_months(lines.agg(F.max("order_month")).scalar(), 1 - months)
+    return lines.where(F.col("order_date") >= first)
+
+
+@pytest.mark.parametrize("months", [8, 11, 12, 24])
+def test_repeat_purchase_beats_its_baselines_on_short_histories(many_lines, months):
+    history = last_months(many_lines, months)
+    scores = local(customer_outlook.backtest_repeat_purchase(history).scores)
+    outcome, chance = scores.bought_again, scores.buy_probability
+    assert len(scores) >= 1000 and auc(chance, outcome) > auc(-scores.recency, outcome)
+    assert ((chance - outcome) ** 2).mean() < outcome.var(ddof=0)
+
+
+@pytest.mark.parametrize("months", [15, 18, 23, 24, 37])
+def test_spend_forecast_beats_its_baselines_on_short_histories(many_lines, months):
+    scores = local(customer_outlook.backtest_spend(last_months(many_lines, months)).scores)
+    truth = log_scale(scores.next_year_sales)
+    guesses = log_scale(scores.predicted_sales), log_scale(scores.past_year_sales), truth.mean()
+    errors = [((guess - truth) ** 2).mean() for guess in guesses]
+    assert len(scores) >= 1000 and errors[0] < min(errors[1:])
+
+
+def test_with_nothing_to_learn_from_the_report_names_the_rule_which_still_ranks_well(many_lines):
+    report = profitability.backtest_loss_lines(last_months(many_lines, 11)).report.first()
+    assert report.fit == NOT_LEARNED
+    assert report.auc > report.baseline_auc and report.squared_error < report.constant_squared_error
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, lines, output):
+    assert profitability.backtest_loss_lines(lines, iterations=2).report.first().fit == UNSETTLED
+    clusters.rfm_clusters(rfm.customer_metrics(lines, rfm.BY_ID), iterations=1).save(output)
+    assert set(column(read_csv(spark, f"{output}/centres"), "fit")) == {UNSETTLED}
+
+
 def test_sales_forecast_beats_repeating_last_year(spark, lines, dated, output):
     forecast = projections.sales_forecast(lines)
     months, keys = local(forecast.months), ["state", "category"]

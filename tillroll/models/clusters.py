@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import log_scale, ratio
+from tillroll.models.training import SETTLED, UNSETTLED
 from tillroll.operators.rfm import RFM_MEASURES
 from tillroll.plans.staging import checkpoint, constants
 from tillroll.sinks.csv import write_csv
@@ -20,19 +21,24 @@ _SEEDS = range(10)
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each customer's group, the groups' centres, and the scaling that defines their axes."""
+    """Each customer's group, the groups' centres, and the scaling that defines their axes.
+
+    ``settled`` says that the centres came to rest with no group empty.
+    """
 
     members: DataFrame
     centres: DataFrame
     scaling: DataFrame
+    settled: bool
 
     def save(self, output: str) -> None:
         """Write the centres and the scaling, which together can place any new customer."""
-        write_csv(self.centres, f"{output}/centres", order_by=["cluster_id"])
+        centres = self.centres.withColumn("fit", F.lit(SETTLED if self.settled else UNSETTLED))
+        write_csv(centres, f"{output}/centres", order_by=["cluster_id"])
         write_csv(self.scaling, f"{output}/scaling")
 
 
-def rfm_clusters(metrics_by_id: DataFrame, groups: int = 5) -> Clustering:
+def rfm_clusters(metrics_by_id: DataFrame, groups: int = 5, iterations: int = 300) -> Clustering:
     """K-means on standardised log recency, frequency and spend; groups are numbered by spend."""
     customers = metrics_by_id.dropna(subset="recency")
     moments = []
@@ -52,9 +58,9 @@ def rfm_clusters(metrics_by_id: DataFrame, groups: int = 5) -> Clustering:
     points = _distinct_points(customers)
     size = points.count()
     if size < 2:
-        assigned = placed(customers).withColumn("prediction", F.lit(0))
+        assigned, settled = placed(customers).withColumn("prediction", F.lit(0)), True
     else:
-        model = _fit(placed(_in_fixed_order(points, size)), min(groups, size))
+        model, settled = _fit(placed(_in_fixed_order(points, size)), min(groups, size), iterations)
         assigned = model.transform(placed(customers))
 
     centres = checkpoint(
@@ -69,7 +75,7 @@ def rfm_clusters(metrics_by_id: DataFrame, groups: int = 5) -> Clustering:
     members = assigned.join(F.broadcast(centres), "prediction").select(
         "customer_id", *_AXES, "cluster_id", distance.alias("centre_distance")
     )
-    return Clustering(members, centres.drop("prediction"), scaling)
+    return Clustering(members, centres.drop("prediction"), scaling, settled)
 
 
 def _distinct_points(customers: DataFrame) -> DataFrame:
@@ -83,10 +89,12 @@ def _in_fixed_order(points: DataFrame, size: int) -> DataFrame:
     return points.repartition(tasks, *RFM_MEASURES).sortWithinPartitions(*RFM_MEASURES)
 
 
-def _fit(points: DataFrame, groups: int) -> KMeansModel:
-    """The first seed's fit that leaves no group empty."""
+def _fit(points: DataFrame, groups: int, iterations: int) -> tuple[KMeansModel, bool]:
+    """The first seed's fit that settles and leaves no group empty, and whether there was one."""
     for seed in _SEEDS:
-        model = KMeans(k=groups, seed=seed, weightCol="weight", maxIter=300, tol=1e-3).fit(points)
-        if sum(members > 0 for members in model.summary.clusterSizes) == groups:
-            break
-    return model
+        learner = KMeans(k=groups, seed=seed, weightCol="weight", maxIter=iterations, tol=1e-3)
+        model = learner.fit(points)
+        filled = sum(members > 0 for members in model.summary.clusterSizes) == groups
+        if filled and model.summary.numIter < iterations:
+            return model, True
+    return model, False

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import log_scale, total
-from tillroll.models.training import Backtest, classifier_report, fit, predict
+from tillroll.models.training import Backtest, classifier_report, fit, fit_status, predict
 from tillroll.operators.cohorts import purchases
 from tillroll.operators.rfm import customer_periods
-from tillroll.plans.staging import checkpoint, constant
+from tillroll.plans.staging import checkpoint
 
-YEAR = 365
+YEAR, HALF_YEAR = 365, 180
 
 _FEATURES = (
     "recency", "frequency", "monetary", "tenure", "past_year_orders", "past_year_sales",
@@ -27,55 +27,22 @@ _FEATURES = (
 )
 
 
-def customer_snapshots(
-    lines: DataFrame, days_back: Sequence[int] = (0,), horizon: int = YEAR
-) -> DataFrame:
+def customer_snapshots(lines: DataFrame, days_back: int = 0, horizon: int = YEAR) -> DataFrame:
     """Each customer as seen ``days_back`` before the last order, and the ``horizon`` days after."""
-    days = checkpoint(customer_periods(purchases(lines), F.col("order_date"), "day"))
-    latest = constant(days, F.max("day"))
-    age = F.datediff(latest, "day") - F.col("days_back")
-    past, ahead = age >= 0, age.between(-horizon, -1)
-
-    def summed(name: str, when: Column) -> Column:
-        return total(F.when(when, F.col(name)))
-
-    return checkpoint(
-        days.withColumn("days_back", F.explode(F.lit(sorted(set(days_back)))))
-        .groupBy("customer_id", "days_back")
-        .agg(
-            (F.min(F.when(past, age)) + 1).alias("recency"),
-            (F.max(age) + 1).alias("tenure"),
-            summed("new_orders", past).alias("frequency"),
-            summed("sales", past).alias("monetary"),
-            summed("new_orders", past & (age < YEAR)).alias("past_year_orders"),
-            summed("sales", past & (age < YEAR)).alias("past_year_sales"),
-            summed("new_orders", past & (age < YEAR // 4)).alias("past_quarter_orders"),
-            F.max(ahead).alias("bought_again"),
-            summed("sales", ahead).alias("sales_ahead"),
-        )
-        .dropna(subset="recency")
-    )
+    return _History(lines).snapshots([(days_back, horizon)])
 
 
-def backtest_repeat_purchase(lines: DataFrame, horizon: int = 180) -> Backtest:
-    """Learn the chance of buying within ``horizon`` days, and test it on the latest such period.
-
-    It learns from the period just before the cutoff and from the same season a year earlier.
-    """
-    snapshots = customer_snapshots(
-        lines, (horizon, 2 * horizon, horizon + max(horizon, YEAR)), horizon
-    )
-    earlier = F.col("days_back") > horizon
-    examples = _with_features(snapshots.where(earlier)).withColumn(
-        "label", F.col("bought_again").cast("double")
-    )
+def backtest_repeat_purchase(lines: DataFrame, horizon: int = HALF_YEAR) -> Backtest:
+    """Learn the chance of buying within ``horizon`` days, and test it on the latest such period."""
+    examples, held_out, assembler = _History(lines).split(horizon, "log_horizon")
+    labelled = _with_features(examples).withColumn("label", F.col("bought_again").cast("double"))
     learner = LogisticRegression(regParam=1e-3, family="binomial")
-    model = fit([_assembler(), learner], examples, "0.5")
-    scores = score_repeat_purchase(model, snapshots.where(~earlier)).select(
+    model = fit([assembler, learner], labelled, "frequency / (frequency + 1)")
+    scores = score_repeat_purchase(model, held_out).select(
         "customer_id", "recency", "frequency", "monetary", "bought_again", "buy_probability"
     )
     report = classifier_report(scores, "bought_again", "buy_probability", -F.col("recency"))
-    return Backtest(model, scores, report)
+    return Backtest(model, scores, report.select("*", fit_status(model)))
 
 
 def score_repeat_purchase(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
@@ -86,13 +53,10 @@ def score_repeat_purchase(model: PipelineModel, snapshots: DataFrame) -> DataFra
 
 def backtest_spend(lines: DataFrame) -> Backtest:
     """Learn next year's spend on a log scale, and test it on the latest year."""
-    snapshots = customer_snapshots(lines, (YEAR, 2 * YEAR))
-    earlier = F.col("days_back") > YEAR
-    examples = _with_features(snapshots.where(earlier)).withColumn(
-        "label", log_scale("sales_ahead")
-    )
-    model = fit([_assembler(), LinearRegression(regParam=0.01)], examples, "log_past_year_sales")
-    scores = score_spend(model, snapshots.where(~earlier)).select(
+    examples, held_out, assembler = _History(lines).split(YEAR, "shortness")
+    labelled = _with_features(examples).withColumn("label", log_scale("sales_ahead"))
+    model = fit([assembler, LinearRegression(regParam=0.01)], labelled, "log_past_year_sales")
+    scores = score_spend(model, held_out).select(
         "customer_id",
         "past_year_sales",
         F.col("sales_ahead").alias("next_year_sales"),
@@ -104,7 +68,7 @@ def backtest_spend(lines: DataFrame) -> Backtest:
         F.avg((log_scale("past_year_sales") - truth) ** 2).alias("past_year_squared_log_error"),
         F.var_pop(truth).alias("constant_squared_log_error"),
     )
-    return Backtest(model, scores, report)
+    return Backtest(model, scores, report.select("*", fit_status(model)))
 
 
 def score_spend(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
@@ -114,9 +78,72 @@ def score_spend(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
     return scored.select(*snapshots.columns, sales.alias("predicted_sales"))
 
 
-def _with_features(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumns({f"log_{name}": log_scale(name) for name in _FEATURES})
+class _History:
+    """Every customer's purchases by day."""
+
+    def __init__(self, lines: DataFrame):
+        self._days = checkpoint(customer_periods(purchases(lines), F.col("order_date"), "day"))
+        day = F.unix_date("day")
+        first, self._last = (n or 0 for n in self._days.agg(F.min(day), F.max(day)).first())
+        self._span = self._last - first
+
+    def split(self, horizon: int, length: str) -> tuple[DataFrame, DataFrame, VectorAssembler]:
+        """Snapshots whose labels end by the cutoff, the one on the cutoff, and their features.
+
+        The age of the records and the window's ``length`` are features only if they vary.
+        """
+        windows = _label_windows(self._span - horizon, horizon)
+        rows = self.snapshots([(horizon + lead, days) for lead, days in [(0, horizon), *windows]])
+        earlier = F.col("days_back") > horizon
+        settings = zip(("log_days_on_record", length), zip(*windows))
+        columns = [f"log_{name}" for name in _FEATURES]
+        columns += [name for name, values in settings if len(set(values)) > 1]
+        assembler = VectorAssembler(inputCols=columns, outputCol="features")
+        return rows.where(earlier), rows.where(~earlier), assembler
+
+    def snapshots(self, views: Sequence[tuple[int, int]]) -> DataFrame:
+        """A row for each customer known at each pair of ``days_back`` and ``horizon``."""
+        age = self._last - F.unix_date("day") - F.col("days_back")
+        past, ahead = age >= 0, age.between(-F.col("horizon"), -1)
+
+        def summed(name: str, when: Column) -> Column:
+            return total(F.when(when, F.col(name)))
+
+        pairs = F.inline(F.array(*[F.struct(*map(F.lit, view)) for view in views]))
+        return checkpoint(
+            self._days.select("*", pairs.alias("days_back", "horizon"))
+            .groupBy("customer_id", "days_back", "horizon")
+            .agg(
+                (F.min(F.when(past, age)) + 1).alias("recency"),
+                (F.max(age) + 1).alias("tenure"),
+                summed("new_orders", past).alias("frequency"),
+                summed("sales", past).alias("monetary"),
+                summed("new_orders", past & (age < YEAR)).alias("past_year_orders"),
+                summed("sales", past & (age < YEAR)).alias("past_year_sales"),
+                summed("new_orders", past & (age < YEAR // 4)).alias("past_quarter_orders"),
+                F.max(ahead).alias("bought_again"),
+                summed("sales", ahead).alias("sales_ahead"),
+            )
+            .dropna(subset="recency")
+            .withColumn("days_on_record", self._span + 1 - F.col("days_back"))
+        )
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features")
+def _label_windows(history: int, horizon: int) -> list[tuple[int, int]]:
+    """How many days before the cutoff to take snapshots, and how many days label each.
+
+    A long history has the same season a year earlier. A short one has no room for that, so it gives
+    windows of several lengths from several days, and the model learns what the length does.
+    """
+    full = max(horizon, YEAR)
+    if history >= 2 * full:
+        return [(full, horizon)]
+    reach = min(full, history * 3 // 4)
+    leads = {lead for quarters in range(1, 5) if (lead := reach * quarters // 4) > 0}
+    return sorted({(lead, min(days, horizon)) for lead in leads for days in leads if days <= lead})
+
+
+def _with_features(snapshots: DataFrame) -> DataFrame:
+    logs = {f"log_{name}": log_scale(name) for name in (*_FEATURES, "horizon", "days_on_record")}
+    # Log spend levels off as its window grows, because customers leave.
+    return snapshots.withColumns(logs | {"shortness": F.col("horizon") ** -0.2})

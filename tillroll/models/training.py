@@ -15,6 +15,9 @@ from tillroll.plans.parallelism import run_together
 from tillroll.sinks.csv import write_csv
 from tillroll.sinks.versions import current_folder, new_version
 
+SETTLED, UNSETTLED = "settled", "stopped before settling"
+NOT_LEARNED = "fixed rule: no history to learn from"
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -50,6 +53,15 @@ def fit(
     return Pipeline(stages=list(steps)).fit(examples)
 
 
+def fit_status(model: PipelineModel) -> Column:
+    """For a report: whether the model was learned, and whether its optimiser came to rest."""
+    last = model.stages[-1]
+    if isinstance(last, SQLTransformer):
+        return F.lit(NOT_LEARNED).alias("fit")
+    settled = last.summary.totalIterations < last.getMaxIter()
+    return F.lit(SETTLED if settled else UNSETTLED).alias("fit")
+
+
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add a regression's prediction, or a classifier's probability of a yes, as ``name``."""
     scored = model.transform(rows)
