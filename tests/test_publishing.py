@@ -9,7 +9,15 @@ import pytest
 
 from tests import made_up
 from tests.made_up import cleaned, nine_lines
-from tests.support import Stopped, assert_same_rows, by_sql, column, delivered_lines, rows
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    by_sql,
+    column,
+    delivered_lines,
+    rows,
+)
 from tillroll.jobs import publish
 from tillroll.operators.quality import column_checksums
 from tillroll.operators.trends import MissingMonthsError
@@ -57,15 +65,35 @@ def test_each_stage_on_its_own(spark, awkward_data, job, tables):
     assert_same_rows(rows(job(spark, awkward_data)), expected_checksums(tables, awkward_data))
 
 
-def test_all_stages_from_csv_files(spark, awkward_data, tmp_path):
+@pytest.fixture
+def duplicate_report(spark, output, monkeypatch):
+    """Have the queries publish to ``output``, and read the duplicate report from there."""
+    for module in (publishing, steps):
+        monkeypatch.setattr(module, "fresh_folder", lambda *_: output)
+    return lambda: read_csv(spark, f"{output}/reports/duplicate_rows")
+
+
+def test_all_stages_from_csv_files(spark, awkward_data, tmp_path, duplicate_report):
     as_export = made_up.write_tables(tmp_path, order_lines=delivered_lines(awkward_data))
     audit = publishing.publish_all_tables(spark, awkward_data)
     assert_same_rows(rows(audit), expected_checksums(ALL_TABLES, as_export))
+    assert_matches_sql(duplicate_report(), "duplicate_row_count", as_export)
 
 
-def test_all_stages_from_the_export(spark, small_data):
+def test_all_stages_from_the_export(spark, small_data, duplicate_report):
     shapes = [(name, *expected_table(name, small_data).shape) for name in ALL_TABLES]
     assert_same_rows(rows(steps.run_all_stages(spark, small_data)), shapes)
+    assert_matches_sql(duplicate_report(), "duplicate_row_count", small_data)
+
+
+def test_the_views_show_each_run_whole_even_when_it_has_fewer_columns(spark, tmp_path):
+    lines = [row | {"product_name": 'a, "b"\r\nc\0"'} for row in nine_lines()]
+    feed = [made_up.change(n, "delete", 0, 0, row_id=n) for n in (7, 8, 9)]
+    before = made_up.write_tables(tmp_path / "before", order_lines=lines, order_line_changes=feed)
+    after = made_up.write_tables(tmp_path / "after", order_lines=lines[:6])
+    runs = enumerate((before, after), start=1)
+    expected = [(n, *row) for n, data in runs for row in expected_checksums(ALL_TABLES, data)]
+    assert_same_rows(rows(publishing.republish_tables(spark, before)), expected)
 
 
 @pytest.mark.parametrize(
@@ -82,9 +110,10 @@ def test_cohort_matrices(spark, data, query, cells, row, value):
 
 def test_a_missing_month_fails_only_the_feature_and_extract_stages(spark, cluster_like, output):
     lines = cleaned(spark, nine_lines())
-    publish.run_stages(publish.Analysis(lines), output, ["features"])
+    publish.run_stages(publish.Analysis(lines), output, ["features"], database="gaps")
     with pytest.raises(MissingMonthsError):
-        publish.run_stages(publish.Analysis(lines.where("row_id != 6")), output)
+        publish.run_stages(publish.Analysis(lines.where("row_id != 6")), output, database="gaps")
+    assert [spark.table(f"gaps.{n}").count() for n in ("orders_enriched", "customer_rfm")] == [9, 4]
     assert read_csv(spark, f"{output}/orders_enriched").count() == 9
     assert latest_version(spark, f"{output}/dashboard_data") is None
     assert read_csv(spark, f"{output}/customer_rfm").count() == 4

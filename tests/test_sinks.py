@@ -1,6 +1,7 @@
 """Versioned CSV output, Parquet tables and the database load."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, by_sql, column, rows, settings
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    by_sql,
+    column,
+    rows,
+    settings,
+)
 from tillroll.queries import publishing
 from tillroll.sinks import versions
 from tillroll.sinks.csv import read_csv, read_numbered_csv, write_csv
@@ -43,6 +52,7 @@ def test_file_names_continue_the_row_order(spark, cluster_like, output, single_f
 
 def test_text_survives_publishing(spark, output):
     texts = [" a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "NA", "007", "é𝒵", "#"]
+    texts += map("".join, product('x"\0\uffff,\n', repeat=4))
     write_csv(pairs(spark, *[(text, n) for n, text in enumerate([*texts, "", None])]), output)
     assert column(read_csv(spark, output).orderBy("v"), "k") == [*texts, None, None]
 
@@ -109,6 +119,24 @@ def test_database_load_replaces_the_table_only_when_complete(spark, monkeypatch)
         database.replace_table(pairs(spark), "a; b")
 
 
+def test_a_failed_swap_keeps_the_old_table_where_renames_commit_at_once(spark, monkeypatch):
+    with settings(spark, {f"{SETTING_PREFIX}connections": "2"}):
+        database, rename = session_database(spark), Database._rename
+    assert database.connections == 2
+    database.replace_table(pairs(spark, ("old", 1)), "sample")
+
+    def fail_to_rename_the_new_table(self, connection, old, new):
+        if new == "sample" and not old.endswith("_old"):
+            raise Stopped
+        rename(self, connection, old, new)
+        connection.commit()
+
+    monkeypatch.setattr(Database, "_rename", fail_to_rename_the_new_table)
+    with pytest.raises(Stopped):
+        database.replace_table(pairs(spark, ("new", 2)), "sample")
+    assert rows(spark.read.jdbc(database.url, "sample")) == [("old", 1)]
+
+
 def test_the_whole_extract_reaches_the_database_unchanged(spark, awkward_data):
     url, size = session_database(spark).url, by_sql("dashboard_data", awkward_data).num_rows
     with settings(spark, {f"{SETTING_PREFIX}url": url}):

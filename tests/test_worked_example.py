@@ -21,6 +21,10 @@ def with_margins(spark, values):
     return cleaned(spark, [line(row_id=n, sales=1, profit=v) for n, v in enumerate(values)])
 
 
+def counted(spark, values):
+    return margins.margin_counts(with_margins(spark, values))
+
+
 def test_monthly_features(lines):
     monthly = trends.monthly_features(lines)
     assert rows(monthly, "sales", "profit", "orders", "customers", "months_since_start") == [
@@ -101,21 +105,22 @@ def test_a_renamed_customer_repeats_lines_unless_scored_by_id(spark, keys, size)
 
 
 def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
-    histogram = margins.margin_histogram(with_margins(spark, [-3, -1, 0, 0.25, 0.5, None]), bins=3)
+    histogram = margins.margin_histogram(counted(spark, [-3, -1, 0, 0.25, 0.5, None]), bins=3)
     assert rows(histogram) == [(0, -1, -0.5, 2), (1, -0.5, 0, 0), (2, 0, 0.5, 3)]
-    constant = margins.margin_histogram(with_margins(spark, [0.25, 0.25]), bins=2)
+    constant = margins.margin_histogram(counted(spark, [0.25, 0.25]), bins=2)
     assert rows(constant) == [(0, -0.25, 0.25, 0), (1, 0.25, 0.75, 2)]
 
 
 def test_density_needs_two_distinct_margins(spark):
-    curve = margins.margin_density(with_margins(spark, [-1, 0, 1]), points=3)
+    curve = margins.margin_density(counted(spark, [-1, 0, 1]), points=3)
     assert column(curve, "density") == approx([0.249343, 0.318156, 0.249343], abs=1e-6)
-    assert margins.margin_density(with_margins(spark, [2, 3])).isEmpty()
+    assert margins.margin_density(counted(spark, [2, 3])).isEmpty()
 
 
 def test_whiskers_stop_short_of_outliers(spark):
     lines = with_margins(spark, [1, 2, 3, 4, 100])
-    assert rows(margins.margin_box_stats(lines)) == [("Tech", 5, 2, 3, 4, 1, 4)]
+    counts = margins.margin_counts(lines)
+    assert rows(margins.margin_box_stats(counts)) == [("Tech", 5, 2, 3, 4, 1, 4)]
     assert rows(margins.margin_outlier_lines(lines), "margin", "side", "whisker") == [
         (100, "high", 4)
     ]

@@ -44,8 +44,8 @@ _TRAINERS = {
     "rfm_clusters": lambda cleaned: clusters.rfm_clusters(rfm.customer_metrics(cleaned, rfm.BY_ID)),
 }
 _CUSTOMER_SCORERS = {
-    "repeat_purchase": customer_outlook.score_repeat_purchase,
-    "customer_spend": customer_outlook.score_spend,
+    "repeat_purchase": (customer_outlook.score_repeat_purchase, customer_outlook.HALF_YEAR),
+    "customer_spend": (customer_outlook.score_spend, customer_outlook.YEAR),
 }
 
 
@@ -63,7 +63,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Run the publishing stages, and print their reports."""
     analysis = _analysis(spark, args)
-    for name in publish.run_stages(analysis, args.output, args.stages, args.run_id, args.desktop):
+    options = args.stages, args.run_id, args.desktop, args.database
+    for name in publish.run_stages(analysis, args.output, *options):
         print(f"{name}: {versions.current_folder(spark, f'{args.output}/{name}').path}")
         if name.startswith("reports/"):
             read_csv(spark, f"{args.output}/{name}").show(30, truncate=False)
@@ -129,7 +130,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     folder = f"{args.output}/{args.name}"
     model, cleaned = load_model(spark, folder), _analysis(spark, args).lines
     if args.name in _CUSTOMER_SCORERS:
-        scores = _CUSTOMER_SCORERS[args.name](model, customer_outlook.customer_snapshots(cleaned))
+        score, horizon = _CUSTOMER_SCORERS[args.name]
+        scores = score(model, customer_outlook.customer_snapshots(cleaned, horizon=horizon))
     else:
         scores = profitability.score_loss_lines(model, cleaned)
     Table(spark, f"{folder}/scores").replace(scores)
@@ -188,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format",
         choices=("csv", "deliveries", "parquet", "lines"),
         default="csv",
-        help="CSV with one header, a folder of CSV files with their own headers, raw Parquet, "
+        help="CSV files of any size, a folder of small ones that may be rejected, raw Parquet, "
         "or a table of lines that was ingested before",
     )
     source.add_argument(
@@ -202,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_publish, paths, source, customers)
     option("--stages", nargs="+", choices=publish.STAGES, default=list(publish.STAGES))
     option("--desktop", action="store_true", help="one sorted file a table, with titled headings")
+    option("--database", help="a catalog database in which each table has a view of its name")
 
     option = command(_export, paths, source, customers)
     option("name", choices=("lines", "sample"))

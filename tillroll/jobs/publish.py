@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.operators import cohorts, extract, margins, quality, rfm, summaries, trends
 from tillroll.plans.ordering import head_tail
 from tillroll.plans.parallelism import once, run_together
-from tillroll.plans.staging import checkpoint
+from tillroll.plans.staging import checkpoint, stage
 from tillroll.schema import require_columns, title
-from tillroll.sinks.csv import read_csv, write_csv
+from tillroll.sinks.catalog import qualified
+from tillroll.sinks.csv import point_view, read_csv, write_csv
+from tillroll.sinks.filesystem import Location
 from tillroll.sinks.versions import was_written_by
 
 Outputs = dict[str, Callable[[], DataFrame]]
@@ -39,6 +41,7 @@ class Analysis:
     """Stored cleaned lines, with the results that several outputs share computed once.
 
     ``raw`` reads what the lines were cleaned from; given it, the quality report counts duplicates.
+    Set ``store_extract`` if the dashboard extract is to be read more than once.
     """
 
     def __init__(
@@ -46,17 +49,19 @@ class Analysis:
         lines: DataFrame,
         raw: Callable[[], DataFrame] | None = None,
         customer_keys: Sequence[str] = rfm.BY_NAME,
+        store_extract: bool = False,
     ):
         require_columns(lines)
         self.lines = lines
         self.raw = raw
-        self.monthly = once(lambda: trends.monthly_features(lines))
+        self.month_totals = once(lambda: checkpoint(trends.monthly_totals(lines)))
+        self.monthly = once(lambda: trends.trend_table(self.month_totals()))
         self.enriched = once(lambda: extract.orders_enriched(lines, self.monthly()))
         self.customers = once(lambda: rfm.customer_rfm(lines, customer_keys))
         self.attributes = once(lambda: extract.customer_attributes(lines, self.customers()))
-        self.dashboard = once(self._dashboard)
+        self.dashboard = once(lambda: stage(self._extract()) if store_extract else self._extract())
 
-    def _dashboard(self) -> DataFrame:
+    def _extract(self) -> DataFrame:
         parts = run_together(self.lines.sparkSession, [self.enriched, self.attributes])
         return extract.dashboard_data(self.lines, *parts)
 
@@ -64,7 +69,8 @@ class Analysis:
 def exploration_stage(analysis: Analysis) -> Outputs:
     """Data quality, the monthly, category and region summaries, and the margin charts."""
     lines, raw = analysis.lines, analysis.raw
-    monthly = once(lambda: checkpoint(trends.monthly_sales(lines)))
+    monthly = once(lambda: trends.smoothed(analysis.month_totals().drop("customers")))
+    counts = once(lambda: margins.margin_counts(lines))
     outputs = {
         "reports/numeric_summary": lambda: quality.numeric_summary(lines),
         "reports/dataset_profile": lambda: quality.dataset_profile(lines),
@@ -73,10 +79,10 @@ def exploration_stage(analysis: Analysis) -> Outputs:
         "charts/profit_matrix": lambda: summaries.profit_matrix(
             summaries.subcategory_region_profit(lines)
         ),
-        "charts/margin_box_stats": lambda: margins.margin_box_stats(lines),
-        "charts/margin_density": lambda: margins.margin_density(lines),
-        "charts/margin_histogram": lambda: margins.margin_histogram(lines),
-        "monthly_sales": lambda: monthly().orderBy("order_month"),
+        "charts/margin_box_stats": lambda: margins.margin_box_stats(counts()),
+        "charts/margin_density": lambda: margins.margin_density(counts()),
+        "charts/margin_histogram": lambda: margins.margin_histogram(counts()),
+        "monthly_sales": monthly,
         "category_summary": lambda: summaries.category_summary(lines),
         "region_summary": lambda: summaries.region_summary(lines),
     }
@@ -140,14 +146,19 @@ def run_stages(
     stages: Iterable[str] = STAGES,
     run_id: str | None = None,
     desktop: bool = False,
+    database: str | None = None,
 ) -> list[str]:
     """Publish the stages' outputs as CSV in place of earlier ones, and return their names.
 
     Started again with the same ``run_id``, a stopped run skips the outputs that it had finished. A
     stage that finds a missing month writes nothing; the error is raised once the others are done.
-    With ``desktop``, each of the ``TABLES`` is one sorted file with headings for people.
+    With ``desktop``, each of the ``TABLES`` is one sorted file with headings for people. With
+    ``database``, each has a view of its name there that follows its latest version.
     """
     spark = analysis.lines.sparkSession
+    if database:
+        create = f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION :folder"
+        spark.sql(create, {"folder": Location(spark, f"{output}/catalog").uri()})
 
     def publish(name: str, build: Callable[[], DataFrame]) -> str:
         layout = {}
@@ -155,6 +166,8 @@ def run_stages(
             layout = {"order_by": TABLES[name], "single_file": True, "heading": title}
         if not was_written_by(spark, f"{output}/{name}", run_id):
             write_csv(build(), f"{output}/{name}", label=run_id, **layout)
+        if database and name in TABLES:
+            point_view(spark, f"{output}/{name}", database, name)
         return name
 
     def run(stage: str) -> list[str]:
@@ -167,9 +180,14 @@ def run_stages(
 
 def audit_tables(spark: SparkSession, output: str, names: Iterable[str]) -> DataFrame:
     """Read the published tables among ``names`` back, and give checksums of their columns."""
-    checksums = [
-        quality.column_checksums(read_csv(spark, f"{output}/{name}"), name)
-        for name in names
-        if name in TABLES
-    ]
+    return _checksums(names, lambda name: read_csv(spark, f"{output}/{name}"))
+
+
+def audit_views(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """``audit_tables`` as a dashboard sees them, through their views in ``database``."""
+    return _checksums(names, lambda name: spark.table(qualified(f"{database}.{name}")))
+
+
+def _checksums(names: Iterable[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    checksums = [quality.column_checksums(read(name), name) for name in names if name in TABLES]
     return reduce(DataFrame.unionByName, checksums)

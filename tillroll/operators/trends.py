@@ -48,7 +48,11 @@ def monthly_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales, profit and orders per month with a three-month smoother. Gaps are no error."""
-    monthly = _monthly_orders(lines, [])
+    return smoothed(_monthly_orders(lines, []))
+
+
+def smoothed(monthly: DataFrame) -> DataFrame:
+    """Monthly totals with the three-month mean of sales, oldest first."""
     return monthly.withColumn("sales_3m_avg", rolling_mean("sales")).orderBy("order_month")
 
 
@@ -76,7 +80,12 @@ def add_trend_features(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def monthly_features(lines: DataFrame) -> DataFrame:
     """Monthly totals with their trend features, oldest first. Fails if a month is missing."""
-    return add_trend_features(check_month_gaps(monthly_totals(lines))).orderBy("order_month")
+    return trend_table(monthly_totals(lines))
+
+
+def trend_table(monthly: DataFrame) -> DataFrame:
+    """``monthly_features`` from the ``monthly_totals``."""
+    return add_trend_features(check_month_gaps(monthly)).orderBy("order_month")
 
 
 def product_monthly_trends(lines: DataFrame) -> DataFrame:

@@ -10,18 +10,18 @@ from tillroll.schema import money_as_double
 
 def margin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped line margins in 60 equal bins."""
-    return margins.margin_histogram(inputs.lines(spark, data_dir))
+    return margins.margin_histogram(margins.margin_counts(inputs.lines(spark, data_dir), by=()))
 
 
 def margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact density curve of clipped line margins at 200 points."""
-    return margins.margin_density(inputs.lines(spark, data_dir))
+    return margins.margin_density(margins.margin_counts(inputs.lines(spark, data_dir), by=()))
 
 
 def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and whiskers of line margins per category."""
     lines = inputs.lines(spark, data_dir, "category")
-    return margins.margin_box_stats(lines)
+    return margins.margin_box_stats(margins.margin_counts(lines))
 
 
 def margin_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:

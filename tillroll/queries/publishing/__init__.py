@@ -1,12 +1,15 @@
 """Whole jobs from input to published output. Each returns what it reads back from that output."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs.ingest import ingest_order_files
-from tillroll.jobs.publish import STAGES, Analysis, audit_tables, run_stages
+from tillroll.jobs.ingest import read_orders_csv, store_lines
+from tillroll.jobs.publish import Analysis, audit_tables, audit_views, run_stages
 from tillroll.operators.cleaning import date_order
-from tillroll.plans.staging import fresh_folder
+from tillroll.plans.parallelism import once
+from tillroll.plans.staging import fresh_folder, stage
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
 from tillroll.sinks.csv import read_numbered_csv, write_csv
@@ -31,8 +34,24 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages on the delivered CSV files; return checksums of the ten tables."""
     output = fresh_folder(spark, "published")
-    lines = ingest_order_files(inputs.order_files(spark, data_dir), output).read()
-    return audit_tables(spark, output, run_stages(Analysis(lines), output, STAGES))
+    raw = once(lambda: read_orders_csv(inputs.order_files(spark, data_dir), output))
+    analysis = Analysis(store_lines(spark, raw, output).read(), raw)
+    return audit_tables(spark, output, run_stages(analysis, output))
+
+
+def republish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ten tables before and after the changes; return checksums of their views."""
+    output, database = fresh_folder(spark, "published"), f"tillroll_{uuid.uuid4().hex}"
+    lines = inputs.line_table(spark, data_dir)
+
+    def run(number: int) -> DataFrame:
+        names = run_stages(Analysis(stage(lines.read())), output, database=database)
+        seen = audit_views(spark, database, names)
+        return stage(seen.select(F.lit(number).alias("run_number"), "*"))
+
+    first = run(1)
+    lines.merge(inputs.line_changes(spark, data_dir))
+    return first.union(run(2))
 
 
 def sorted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

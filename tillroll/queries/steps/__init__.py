@@ -214,7 +214,8 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten tables from the export, and return each one's rows and columns."""
-    analysis = publish.Analysis(inputs.stored_lines(spark, data_dir))
+    lines = inputs.stored_lines(spark, data_dir)
+    analysis = publish.Analysis(lines, lambda: inputs.raw_lines(spark, data_dir))
     output = fresh_folder(spark, "published")
     audit = publish.audit_tables(spark, output, publish.run_stages(analysis, output))
     return audit.groupBy("table_name", "row_count").agg(F.count("*").alias("column_count"))

@@ -1,5 +1,6 @@
 """Publishing tables as UTF-8 CSV, and reading them back."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import sum_before
 from tillroll.plans.staging import checkpoint
+from tillroll.sinks.catalog import qualified, replace_view
 from tillroll.sinks.filesystem import read_schema, write_schema
 from tillroll.sinks.versions import current_folder, new_version
 
@@ -20,6 +22,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left unset, the last option would be NUL, and the reader would swallow one before a quote.
+_READING = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(
@@ -54,8 +58,24 @@ def write_csv(
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The table currently published at ``path``, with the types it was written with."""
     folder = current_folder(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.schema(read_schema(folder)).csv(folder.path)
+    return spark.read.options(**_READING).schema(read_schema(folder)).csv(folder.path)
+
+
+def point_view(spark: SparkSession, path: str, database: str, name: str) -> None:
+    """Make the catalog view ``database.name`` show the table currently published at ``path``.
+
+    The view rests on an external table for that version. Those of earlier versions leave the
+    catalog; their files stay.
+    """
+    folder, prefix = current_folder(spark, path), f"{name}__version_"
+    backing = f"{prefix}{uuid.uuid4().hex}"
+    options = {option: str(value) for option, value in _READING.items()}
+    table = qualified(f"{database}.{backing}")
+    spark.catalog.createTable(table, folder.uri(), "csv", read_schema(folder), **options)
+    replace_view(spark, f"{database}.{name}", f"SELECT * FROM {table}")
+    for old in spark.catalog.listTables(qualified(database), f"{prefix}*"):
+        if old.name != backing and old.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {qualified(f'{database}.{old.name}')}")
 
 
 def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,21 +16,24 @@ _LOAD_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A database that every executor can reach. ``properties`` may hold user and password."""
+    """A database that every executor can reach. ``properties`` may hold user and password.
+
+    ``connections`` limits the tasks that load at once; without it, every part of the table has one.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int | None = None
 
     def replace_table(self, df: DataFrame, table: str) -> None:
-        """Load ``df`` beside ``table`` in parallel, then swap it in within one transaction.
+        """Load ``df`` beside ``table`` in parallel, then swap it in.
 
         A task that is lost after its commit loads its rows twice. The row count reveals that, and
         the load starts over. Until one is complete, the previous table stays in place.
         """
         if not (table.isascii() and table.isidentifier()):
             raise ValueError(f"Not a plain table name: {table!r}")
-        # Stored first, or the few connections would also limit the tasks that compute the rows.
+        # Stored first, or a few connections would also limit the tasks that compute the rows.
         spark, rows = df.sparkSession, stage(df)
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
@@ -39,9 +42,7 @@ class Database:
                 self._load(rows, staging)
                 loaded = self.row_count(spark, staging).first()[0]
                 if loaded == expected:
-                    with self._transaction(spark) as connection:
-                        _drop_if_present(connection, table)
-                        connection.createStatement().execute(self._rename(staging, table))
+                    self._swap(spark, staging, table)
                     return
             finally:
                 with self._transaction(spark) as connection:
@@ -55,13 +56,30 @@ class Database:
         return counted.select(counted[0].cast("long").alias("row_count"))
 
     def _load(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        limited = rows.coalesce(self.connections) if self.connections else rows
+        writer = limited.write.options(batchsize=10_000)
         writer.jdbc(self.url, table, properties=dict(self.properties))
 
-    def _rename(self, old: str, new: str) -> str:
-        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
-            return f"RENAME TABLE {old} TO {new}"
-        return f"ALTER TABLE {old} RENAME TO {new}"
+    def _swap(self, spark: SparkSession, staging: str, table: str) -> None:
+        """Some databases commit every rename at once, so the old table is only dropped last."""
+        retired = f"{staging}_old"
+        try:
+            with self._transaction(spark) as connection:
+                if _is_present(connection, table):
+                    self._rename(connection, table, retired)
+                self._rename(connection, staging, table)
+        except BaseException:
+            with self._transaction(spark) as connection:
+                if _is_present(connection, retired):
+                    self._rename(connection, retired, table)
+            raise
+        with self._transaction(spark) as connection:
+            _drop_if_present(connection, retired)
+
+    def _rename(self, connection, old: str, new: str) -> None:
+        short = self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
+        rename = f"RENAME TABLE {old}" if short else f"ALTER TABLE {old} RENAME"
+        connection.createStatement().execute(f"{rename} TO {new}")
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
@@ -83,24 +101,26 @@ class Database:
 def session_database(spark: SparkSession) -> Database:
     """The database named by ``spark.tillroll.database.url``, ``.user`` and ``.password``.
 
-    A local session without these gets a new embedded Derby database, which only its own process
-    can see. That is good for a trial; a cluster must name a real one.
+    ``.connections`` may limit the load. A local session without a URL gets a new embedded Derby
+    database, which only its own process can see. That is good for a trial; a cluster must name a
+    real one.
     """
     settings = {
         name: value
         for name in ("url", "user", "password")
         if (value := spark.conf.get(SETTING_PREFIX + name, None))
     }
+    connections = int(spark.conf.get(f"{SETTING_PREFIX}connections", "0")) or None
     if "url" in settings:
-        return Database(settings.pop("url"), settings)
+        return Database(settings.pop("url"), settings, connections)
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
     folder = fresh_folder(spark, "database").removeprefix("file:")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
-    return Database(f"jdbc:derby:{folder};create=true")
+    return Database(f"jdbc:derby:{folder};create=true", connections=connections)
 
 
-def _drop_if_present(connection, table: str) -> None:
+def _is_present(connection, table: str) -> bool:
     catalog = connection.getMetaData()
     stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
     stored = table.lower() if catalog.storesLowerCaseIdentifiers() else stored
@@ -108,5 +128,9 @@ def _drop_if_present(connection, table: str) -> None:
     present = False
     while matches.next():
         present = present or matches.getString("TABLE_NAME") == stored
-    if present:
+    return present
+
+
+def _drop_if_present(connection, table: str) -> None:
+    if _is_present(connection, table):
         connection.createStatement().execute(f"DROP TABLE {table}")
