@@ -49,7 +49,12 @@ def test_a_missing_day_raises_an_alert_but_a_usual_closing_day_does_not(spark):
     missing = days[65]
     trading = [day for day in days if day.weekday() != 6 and day != missing]
     lines = [line(order_date=f"{day:%m/%d/%Y}") for day in trading for _ in range(25)]
-    alerts = growth.daily_volume_alerts(numbered(spark, lines)).where("is_alert")
+    daily = growth.daily_volume_alerts(numbered(spark, lines)).orderBy("order_date")
+    assert rows(daily, "order_date") == [(day,) for day in days]
+    assert rows(daily, "usual_lines", "deviations", "is_alert")[55:57] == [
+        (None, None, False), (25, 0, False),
+    ]
+    alerts = daily.where("is_alert")
     assert rows(alerts, "order_date", "usual_lines", "deviations") == [(missing, 25, -5)]
 
 

@@ -150,6 +150,12 @@ def test_a_matrix_with_too_many_columns_fails_rather_than_being_cut(spark):
         matrix.matrix_columns(spark.range(6), "id")
 
 
+def test_the_long_form_of_a_matrix_has_no_such_limit(spark):
+    cells = spark.range(6).selectExpr("id % 2 AS row", "id")
+    with settings(spark, {"spark.sql.pivotMaxValues": "5"}):
+        assert matrix.all_cells(cells.select("row").distinct(), cells, "row", "id").count() == 12
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import profit_margin, totals
 from tillroll.plans.joins import join_lookup
-from tillroll.plans.parallelism import spread
 from tillroll.plans.staging import checkpoint
 
 DIMENSIONS = ("order_year", "region", "category", "segment_rfm")
@@ -14,22 +13,21 @@ _SUMS = ("line_count", "sales", "profit")
 _DISTINCT_KEYS = {"orders": "order_id", "customers": "customer_id"}
 
 
-def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame, most_cells: int = 5_000) -> DataFrame:
+def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for each of the 16 subsets of the ``DIMENSIONS``.
 
-    A plain cube would copy each line 48 times. Here sums roll up from the finest cells, and while
-    those are no more than ``most_cells``, an id is shuffled once instead of once per level.
+    A plain cube would copy each line 48 times. Here sums roll up from the finest cells, and ids are
+    reduced to one row per finest cell before they are counted at each level.
     """
     facts = lines.select(*DIMENSIONS[:-1], *_DISTINCT_KEYS.values(), "sales", "profit")
     labels = rfm_by_id.select("customer_id", "segment_rfm")
     labelled = checkpoint(join_lookup(facts, labels, ["customer_id"], "left"))
     finest = labelled.groupBy(*DIMENSIONS)
-    cells = checkpoint(finest.agg(F.count("*").alias("line_count"), *totals("sales", "profit")))
+    cells = finest.agg(F.count("*").alias("line_count"), *totals("sales", "profit"))
 
-    count_ids = _count_by_footprint if cells.count() <= most_cells else _count_by_level
     cube = cells.cube(*DIMENSIONS).agg(_level(), *totals(*_SUMS))
     for name, key in _DISTINCT_KEYS.items():
-        counts = count_ids(labelled.dropna(subset=key), key).withColumnRenamed("ids", name)
+        counts = _count_ids(labelled.dropna(subset=key), key).withColumnRenamed("ids", name)
         cube = cube.unionByName(counts, allowMissingColumns=True)
     return (
         cube.groupBy("rolled_up", *DIMENSIONS)
@@ -38,33 +36,7 @@ def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame, most_cells: int = 5_0
     )
 
 
-def _count_by_footprint(lines: DataFrame, key: str) -> DataFrame:
-    """Ids that occur in the same set of cells count alike at every level, so count the sets."""
-
-    def cells_at(level: Column) -> Column:
-        def coarser(cell: Column) -> Column:
-            kept = [
-                F.when(F.getbit(level, F.lit(bit)) == 0, cell[name]).alias(name)
-                for bit, name in enumerate(reversed(DIMENSIONS))
-            ]
-            return F.struct(*kept)
-
-        return F.array_distinct(F.transform("cells", coarser))
-
-    footprints = (
-        lines.groupBy(key)
-        .agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("*").alias("ids"))
-    )
-    return (
-        spread(footprints, "cells")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
-        .select("rolled_up", "ids", F.inline(cells_at(F.col("rolled_up"))))
-    )
-
-
-def _count_by_level(lines: DataFrame, key: str) -> DataFrame:
+def _count_ids(lines: DataFrame, key: str) -> DataFrame:
     pairs = lines.select(*DIMENSIONS, key).distinct()
     return pairs.cube(*DIMENSIONS).agg(_level(), F.count_distinct(key).alias("ids"))
 

@@ -126,7 +126,8 @@ def daily_volume_alerts(lines: DataFrame, weeks: int = 8, threshold: float = 4.0
 
     A delivery that went missing or came twice under new ids shows as a day more than ``threshold``
     robust deviations away. The deviation is at least that of a Poisson count, so that a region
-    with few or very steady lines does not alert on every change.
+    with few or very steady lines does not alert on every change. The first ``weeks`` have nothing
+    to be compared with, and no alert.
     """
     daily = checkpoint(
         lines.dropna(subset=["region", "order_date"])
@@ -146,8 +147,7 @@ def daily_volume_alerts(lines: DataFrame, weeks: int = 8, threshold: float = 4.0
     return (
         fill_steps(daily, "day", ["region"], ["line_count"], **span)
         .withColumn("past", F.collect_list("line_count").over(weekday.rowsBetween(-weeks, -1)))
-        .where(F.size("past") == weeks)
-        .withColumn("usual_lines", median(F.col("past")))
+        .withColumn("usual_lines", F.when(F.size("past") == weeks, median(F.col("past"))))
         .select(
             "region",
             F.date_from_unix_date("day").alias("order_date"),
@@ -155,5 +155,5 @@ def daily_volume_alerts(lines: DataFrame, weeks: int = 8, threshold: float = 4.0
             usual,
             score.alias("deviations"),
         )
-        .withColumn("is_alert", F.abs("deviations") > threshold)
+        .withColumn("is_alert", (F.abs("deviations") > threshold).eqNullSafe(True))
     )

@@ -14,17 +14,16 @@ WITH counted AS (
 ), compared AS (
     SELECT
         region, order_date, coalesce(n, 0) AS line_count,
-        median(coalesce(n, 0)::DOUBLE) OVER past AS usual_lines,
+        if(count(*) OVER past = 8, median(coalesce(n, 0)::DOUBLE) OVER past, NULL) AS usual_lines,
         mad(coalesce(n, 0)::DOUBLE) OVER past AS spread
     FROM days LEFT JOIN counted USING (region, order_date)
     WINDOW past AS (
         PARTITION BY region, dayofweek(order_date) ORDER BY order_date
         ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
     )
-    QUALIFY count(*) OVER past = 8
 )
 SELECT
     * EXCLUDE (spread),
     (line_count - usual_lines) / greatest(spread * 1.4826, sqrt(usual_lines), 1) AS deviations,
-    abs(deviations) > 4 AS is_alert
+    coalesce(abs(deviations) > 4, false) AS is_alert
 FROM compared
