@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 
 from tests import made_up
 from tests.support import CLUSTER_LIKE, assert_matches_sql, settings
-from tillroll.operators import cube, rfm
+from tillroll.operators import baskets
 from tillroll.queries import inputs, steps
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.statements import has_statement
@@ -72,7 +72,7 @@ def test_on_empty_tables(empty_comparisons, name):
     empty_comparisons[name].result()
 
 
-def test_a_cube_with_many_cells_counts_ids_level_by_level(spark, awkward_data):
-    lines = inputs.stored_lines(spark, awkward_data)
-    slices = cube.dashboard_cube(lines, rfm.customer_rfm(lines, rfm.BY_ID), most_cells=1)
-    assert_matches_sql(slices, "dashboard_cube", awkward_data)
+@pytest.mark.parametrize("large_order", [1, 5])
+def test_large_orders_count_alike_without_being_paired(spark, small_data, large_order):
+    together = baskets.bought_together(inputs.whole_lines(spark, small_data), 10, large_order)
+    assert_matches_sql(together, "bought_together", small_data)

@@ -155,3 +155,40 @@ def time_to_second_purchase(lines: DataFrame) -> DataFrame:
             F.product(staying).over(year.orderBy("wait_days")).alias("not_yet_returned"),
         )
     )
+
+
+def customer_dimension_history(lines: DataFrame) -> DataFrame:
+    """Each id's versions of name and segment, with the period, lines and sales of each.
+
+    A day goes by its most frequent complete pair, ties by the smallest. The periods cover all the
+    id's dated lines without overlap, so joining on id and date repeats none.
+    """
+    complete = F.isnotnull("customer_name") & F.isnotnull("segment")
+    pair = F.struct("customer_name", "segment").alias("pair")
+    days = (
+        lines.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", "order_date", "customer_name", "segment")
+        .agg(F.count("*").alias("line_count"), *totals("sales"))
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.min(F.when(complete, F.struct(-F.col("line_count"), pair)))["pair"].alias("pair"),
+            *totals("line_count", "sales"),
+        )
+    )
+    history = Window.partitionBy("customer_id").orderBy("order_date")
+    previous = F.last("pair", True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    versions = (
+        days.withColumn("starts", F.isnotnull("pair") & ~F.col("pair").eqNullSafe(previous))
+        .withColumn("version_number", F.greatest(F.count_if("starts").over(history), F.lit(1)))
+        .groupBy("customer_id", F.col("version_number").cast("int").alias("version_number"))
+        .agg(*[F.min(c).alias(c) for c in ("pair", "order_date")], *totals("line_count", "sales"))
+    )
+    return versions.where(F.isnotnull("pair")).select(
+        "customer_id",
+        "version_number",
+        "pair.*",
+        F.col("order_date").alias("valid_from"),
+        F.date_sub(F.lead("order_date").over(history), 1).alias("valid_to"),
+        "line_count",
+        "sales",
+    )

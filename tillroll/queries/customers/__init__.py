@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import customers, orders, rfm, segment_history
+from tillroll.plans.staging import fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
+from tillroll.sinks.tables import Table
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,11 @@ def time_to_second_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon first-time buyers come back, per year of first purchase."""
     lines = inputs.lines(spark, data_dir, "customer_id")
     return customers.time_to_second_purchase(lines)
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each customer's names and segments with the period in which each held."""
+    lines = inputs.lines(spark, data_dir, *rfm.BY_NAME)
+    table = Table(spark, fresh_folder(spark, "customer_versions"))
+    table.replace(customers.customer_dimension_history(lines))
+    return money_as_double(table.read())

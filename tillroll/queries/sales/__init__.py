@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import orders, summaries, trends
+from tillroll.operators import baskets, orders, summaries, trends
 from tillroll.plans.staging import checkpoint, fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
@@ -81,3 +81,8 @@ def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and high order value, and the share of losing orders, per month."""
     lines = inputs.lines(spark, data_dir, "order_id")
     return orders.order_value_by_month(lines)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often in the same order as each product, with confidence and lift."""
+    return baskets.bought_together(inputs.lines(spark, data_dir, "order_id", "product_id"))
