@@ -34,7 +34,8 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     pairs = [(one, one ^ sum(2**bit for bit in rng.sample(range(BITS), radius))) for one in prints]
     rows = spark.createDataFrame(pairs, "one long, other long")
     masks = set(flips(radius))
-    for one, other in rows.select([block_keys(F.col(c), F.lit(13)) for c in rows.columns]).collect():
+    keys = rows.select([block_keys(F.col(name), F.lit(13)) for name in rows.columns])
+    for one, other in keys.collect():
         assert any(a ^ b in masks for a, b in zip(one, other))
 
 

@@ -40,8 +40,9 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark, c
     ]
     assert scanned(spark, same) == [(["MIT"], "permissive", True)] * len(same)
     bulleted = bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("AND CON", "& CON")
+    reserving = f"Copyright 2001 Blatt\nAll rights reserved.{bulleted}"
     others = {
-        f"Copyright 2001 Blatt\nAll rights reserved.{bulleted}": (["BSD-3-Clause"], "permissive", True),
+        reserving: (["BSD-3-Clause"], "permissive", True),
         f"A preface.\n\n{textwrap.fill(mit)}\n\nMore.": (["MIT"], "permissive", False),
         mit.replace("free of charge", "for a fee"): ([], None, False),
         "It was never released under the MIT License.": ([], None, False),
@@ -52,7 +53,8 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark, c
 
 
 def test_odd_rows_and_a_list_of_ones_own(spark):
-    entries = [("Own", "house", "Twice: the same row!")] * 2 + [("Blank", None, "?"), ("No", "x", None)]
+    entries = [("Own", "house", "Twice: the same row!")] * 2
+    entries += [("Blank", None, "?"), ("No", "x", None)]
     known = spark.createDataFrame(entries, "license_id string, terms string, text string")
     result = scan_licenses(frame(spark, ODD_ROWS), known).collect()
     assert Counter((row.doc_id, *row.licenses, row.terms) for row in result) == Counter(
@@ -66,9 +68,9 @@ def test_the_query_finds_the_notices_in_the_sample(spark, medium_data):
     def bare(line):
         return "".join(filter(str.isalnum, line.lower()))
 
-    expected = {
-        doc["doc_id"]: [v for k, v in NOTICES.items() if bare(k) in map(bare, doc["text"].split("\n"))]
-        for doc in table_rows(medium_data, "documents")
-    }
-    assert any(expected.values())
-    assert {r.doc_id: r.licenses for r in queries.license_scan(spark, medium_data).collect()} == expected
+    def stated(text):
+        return [name for line, name in NOTICES.items() if bare(line) in map(bare, text.split("\n"))]
+
+    expected = {doc["doc_id"]: stated(doc["text"]) for doc in table_rows(medium_data, "documents")}
+    found = queries.license_scan(spark, medium_data).collect()
+    assert any(expected.values()) and {row.doc_id: row.licenses for row in found} == expected

@@ -70,7 +70,7 @@ def test_votes_add_what_the_strict_patterns_miss_and_spare_lookalikes(spark):
         "Call +1 (415) 555-0132": [("phone", "+1 (415) 555-0132")],
         "SSN: 219-09-9999": [("national_id", "219-09-9999")],
         "to DE89 3704 0044 0532 0130 00.": [("iban", "DE89 3704 0044 0532 0130 00")],
-        "Dear Maria Quendt, born 1980-02-29": [("name", "Maria Quendt"), ("birth_date", "1980-02-29")],
+        "Dear Ana Quendt, born 1980-02-29": [("name", "Ana Quendt"), ("birth_date", "1980-02-29")],
         "who lives at 12 Quince Street": [("address", "12 Quince Street")],
         "the client 2a02:8070::1f4": [("ip", "2a02:8070::1f4")],
         "Order 415-555-0132 left New York on 2024-01-02 at 10:30:15": [],
@@ -82,7 +82,8 @@ def test_votes_add_what_the_strict_patterns_miss_and_spare_lookalikes(spark):
 def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
     rng = random.Random(1)
     given = ["Maria", "John", "Olga", "Peter", "Anna", "Juan", "Wei", "Tavish", "Orsolya"]
-    texts = [f"{rng.choice(['signed', 'a'])} witness {rng.choice(given)} Quendt" for _ in range(400)]
+    openings = ["signed", "a"]
+    texts = [f"{rng.choice(openings)} witness {rng.choice(given)} Quendt" for _ in range(400)]
     texts += ["we bought Plum Jam"] * 400
     classifier = train(candidates(frame(spark, list(enumerate(texts)))))
     new = frame(spark, [(1, "the witness Zork Blatt"), (2, "they bought Zork Blatt")])
@@ -92,7 +93,8 @@ def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
 def test_reliabilities_are_recovered_from_votes_alone(spark):
     rng, accuracies = random.Random(2), {"a": 0.95, "b": 0.85, "c": 0.75, "d": 0.5}
     truths = [rng.choice([-1, -1, 1]) for _ in range(30_000)]
-    rows = [[0, 0, False, *(y if rng.random() < p else -y for p in accuracies.values())] for y in truths]
+    cast = [[y if rng.random() < p else -y for p in accuracies.values()] for y in truths]
+    rows = [[0, 0, False, *ballot] for ballot in cast]
     votes = spark.createDataFrame(rows, ["pattern", "context", "certain", *accuracies])
     assumed = dict.fromkeys(accuracies, ((0.7, 0.01, 0.29), (0.29, 0.01, 0.7)))
     rates = fit(votes, assumed, patterns=1, contexts=1).rates[0]

@@ -46,7 +46,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, output):
         new = [document(batch * 100 + i) for i in range(20)]
         corpus |= {row[0]: row for row in new + after}
         changes = inserted(counts(spark, new)), deleted(counts(spark, gone))
-        assert rollup.commit(f"day {batch}", *changes, revised(counts(spark, before), counts(spark, after)))
+        revision = revised(counts(spark, before), counts(spark, after))
+        assert rollup.commit(f"day {batch}", *changes, revision)
         assert bag(rollup.totals()) == recounted(corpus.values())
     rollup.commit("the end", deleted(counts(spark, corpus.values())))
     assert rollup.totals().collect() == []

@@ -70,7 +70,7 @@ def test_without_labels_or_with_one_class_nothing_is_rejected(spark):
     assert drop_toxic(docs, train(docs, labelled(spark, [(9001, 0)]))).count() == len(ODD_ROWS)
 
 
-def test_the_query_ranks_held_out_documents_without_seeing_their_labels(spark, medium_data, tmp_path):
+def test_the_query_ranks_held_out_documents_without_their_labels(spark, medium_data, tmp_path):
     def held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 3 == 1
 

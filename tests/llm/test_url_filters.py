@@ -52,7 +52,8 @@ def test_entries_become_intervals(spark):
         ("ads", "c.test", None, 1), ("ads", "c.test", "ban", 1), ("ads", "c.test", "block", None),
     ]
     spans = [("ads", "block", 1, 3), ("ads", "allow", 5, 7), ("ads", "block", 7, None)]
-    expected = [(n, "a.test/x", a, hour(i), hour(j)) for n, a, i, j in [*spans, (None, "block", 4, None)]]
+    spans.append((None, "block", 4, None))
+    expected = [(name, "a.test/x", action, hour(i), hour(j)) for name, action, i, j in spans]
     assert bag(validity_intervals(entries(spark, rows))) == Counter(expected)
 
 
@@ -81,7 +82,8 @@ def test_bounds_spellings_and_odd_rows(spark):
         ("http://" + "x." * 50_000 + "a.test/é" + "/y" * 50_000, 15),
     ]
     passed = [("a.test/é", 9.999), ("a.test/é", 20), ("a.test/é", None), ("a.test/éa", 15)]
-    passed += [(url, 15) for url in (None, "", "://", "a.test.evil.test/é", "b.test/%?a.test/é")] * 2
+    unlisted = None, "", "://", "a.test.evil.test/é", "b.test/%?a.test/é"
+    passed += [(url, 15) for url in unlisted] * 2
     table = captures(spark, blocked + passed)
     kept = drop_blocked(table, listed)
     assert kept.dtypes == table.dtypes

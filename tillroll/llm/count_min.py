@@ -82,8 +82,8 @@ class Blocks:
             return by_shard(block, hashes, shards, seeds=hashes.astype(np.uint32), amounts=amounts)
 
         def merge(parts: pa.Table) -> pa.Table:
-            (seeds, bounds), amounts = unpack(parts["seeds"], np.uint32), unpack(parts["amounts"])[0]
-            estimates = np.full(len(seeds), np.inf)
+            seeds, bounds = unpack(parts["seeds"], np.uint32)
+            amounts, estimates = unpack(parts["amounts"])[0], np.full(len(seeds), np.inf)
             for row in range(depth):
                 hashed = mix(seeds.astype(np.uint64) | np.uint64(row << 32))
                 cells = (hashed % np.uint64(width)).view(np.int64)

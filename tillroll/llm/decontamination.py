@@ -32,7 +32,9 @@ class LeakSearch:
     index_rows: int = 2_000_000
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """The best passage of each document for each ``benchmark`` item (item_id, text) that it leaks.
 
     Returns ``row_key``, ``doc_id``, ``item_id``, ``first_word`` (from 0), the item's ``n_words``
@@ -139,8 +141,8 @@ def _candidates(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     known = stage(known.withColumnsRenamed({"start": "offset", "fingerprint": "item_print"}))
 
     ladder = [F.struct(F.lit(n).alias("size"), F.lit(_STRIDES[n]).alias("stride")) for n in counts]
-    hashed = rows.select("row_key", _word_hashes(_words()))
-    sized = hashed.select("*", F.inline(F.array(*ladder).cast("array<struct<size:int,stride:int>>")))
+    sizes = F.inline(F.array(*ladder).cast("array<struct<size:int,stride:int>>"))
+    sized = rows.select("row_key", _word_hashes(_words())).select("*", sizes)
     key = F.explode(block_keys(F.col("fingerprint"), F.col("size"))).alias("key")
     probes = _fingerprints(sized, most_words, "row_key").select("*", key)
 
@@ -157,7 +159,7 @@ def _candidates(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
 
 
 def _index(known: DataFrame, masks: list[int]) -> DataFrame:
-    exact = known.select("*", F.explode(block_keys(F.col("item_print"), F.col("size"))).alias("key"))
+    exact = known.withColumn("key", F.explode(block_keys(F.col("item_print"), F.col("size"))))
     varied = exact.select("*", F.explode(F.lit(masks)).alias("mask"))
     return varied.withColumn("key", F.col("key").bitwiseXOR(F.col("mask"))).drop("mask", "size")
 
@@ -171,7 +173,8 @@ def _shingles(words: str, width: int) -> Column:
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     """Each item's shingles in ``classes`` of equal inverse item frequency, and their ``total``."""
-    held = items.select("item_key", "item_id", F.explode(_shingles("words", width)).alias("shingle"))
+    shingle = F.explode(_shingles("words", width)).alias("shingle")
+    held = items.select("item_key", "item_id", shingle)
     weight = F.log1p(items.count() / F.count("*")).alias("weight")
     weighted = join_lookup(held, stage(held.groupBy("shingle").agg(weight)), ["shingle"])
     classes = weighted.groupBy("item_key", "item_id", "weight").agg(

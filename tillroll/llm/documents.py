@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The size of the filter that ``split`` broadcasts: at most 262,144 rows of two numbers.
-_FILTER_BITS = 2**24
+from tillroll.plans.joins import screen
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -24,15 +23,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``row_key`` is in the stored table ``keys``, and the others.
 
-    A bit filter of fixed size lets most of the others pass without a shuffle. It fills up as the
-    keys grow, which costs only time: an exact join decides about every row that it holds back.
+    Most of the others pass without a shuffle. An exact join decides about the rest.
     """
     keys = keys.select("row_key")
-    slot = F.pmod(F.xxhash64("row_key"), F.lit(_FILTER_BITS)).cast("int")
-    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    held = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
-    near, far = (marked.where(side).select(*rows.columns) for side in (held, ~held))
+    near, far = screen(rows, keys, ["row_key"])
     others = far.unionByName(near.join(keys, "row_key", "left_anti"))
     return near.join(keys, "row_key", "left_semi"), others

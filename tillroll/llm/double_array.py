@@ -33,7 +33,7 @@ class DoubleArray:
     def matches(
         self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Every key in ``data`` from ``starts[i]`` to at most ``limits[i]``: ``i`` and its value."""
+        """Every key in ``data`` from ``starts[i]`` up to ``limits[i]``, as ``i`` and its value."""
         walks, states, at = np.arange(len(starts)), np.zeros(len(starts), np.int32), starts
         found_walks, found_values = [walks[:0]], [states[:0]]
         while len(walks):

@@ -59,7 +59,9 @@ def _compare_bytes(suspects: DataFrame, routed: DataFrame) -> DataFrame:
     groups = suspects.groupBy("fingerprint", F.col("normalised").alias("shared")).agg(
         F.count("*").alias("group_size"), F.min(precedence)["row_key"].alias("winner")
     )
-    members = salted_join(suspects, groups, ["fingerprint"], count_keys_in=routed, salt_by=["row_key"])
+    members = salted_join(
+        suspects, groups, ["fingerprint"], count_keys_in=routed, salt_by=["row_key"]
+    )
     return members.where("normalised = shared").select(
         "row_key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),

@@ -18,7 +18,9 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def evaluate(self, rows: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    def evaluate(
+        self, rows: np.ndarray, features: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The chance and the summed factors of ``count`` rows; ``rows[i]`` has ``features[i]``."""
         # The sum over all pairs is half of the squared sum less the sum of squares.
         alone = self.weights - (self.factors**2).sum(axis=0) / 2

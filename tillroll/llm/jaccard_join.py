@@ -38,7 +38,7 @@ class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a similarity of ``threshold``.
 
     Words are separated by ASCII whitespace, and A to Z are lower-cased. A text with fewer words
-    than ``width`` is one shingle. A null or blank text, or a row with a null id, links with nothing.
+    than ``width`` is one shingle. A null or blank text, or a row without an id, links with nothing.
     Rows that share an id are one node with the links of all their texts.
 
     Shingles are ranked by a count-min sketch of the whole corpus, documents meet on the signatures
@@ -103,7 +103,8 @@ class JaccardJoin:
             if contested.isEmpty():
                 break
         rows = self._profiles.join(roots, F.col("doc_id") == F.col("node"), "left")
-        return rows.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+        component_id = F.coalesce("root", "doc_id").alias("component_id")
+        return rows.select("doc_id", "n_shingles", component_id)
 
     def _entries(self) -> DataFrame:
         signed = F.inline(F.arrays_zip("signatures", "largest_partners"))
@@ -169,8 +170,8 @@ def _profiles(blocks: Blocks, width: int, scheme: PrefixScheme) -> DataFrame:
         sets = _shingle_sets(block, width)
         numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
         ranks = np.split(magnitudes(answers)[numbers], bounds_of(list(map(len, sets)))[1:-1])
-        rows, signed = [], set()
-        for doc_id, text, tokens, rank in zip(block["doc_id"].to_pylist(), block["text"], sets, ranks):
+        ids, rows, signed = block["doc_id"].to_pylist(), [], set()
+        for doc_id, text, tokens, rank in zip(ids, block["text"], sets, ranks):
             rows.append(row := {"doc_id": doc_id, "n_shingles": len(tokens)})
             if doc_id is None or not scheme.may_have_partner(rank):
                 continue

@@ -1,6 +1,7 @@
 """The licences that a scan knows unless it is given others."""
 
 from collections.abc import Iterator
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     rows = [("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.")]
     for license_id, terms, names in _licenses():
         texts = [f"SPDX-License-Identifier: {license_id}"]
-        texts += [f"{lead} {the} {name}" for lead in _LEAD_INS for the in ("", "the") for name in names]
+        texts += map(" ".join, product(_LEAD_INS, ("", "the"), names))
         if (file := _TEXTS / f"{license_id}.txt").exists():
             titles = ("", names[0], f"The {names[0]} ({license_id})")
             texts += [f"{title}\n{file.read_text(encoding='utf-8')}" for title in titles]
@@ -35,7 +36,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def _licenses() -> Iterator[tuple[str, str, list[str]]]:
     for short in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib"):
         yield short, "permissive", [f"{short} License", short]
-    yield "Apache-2.0", "permissive", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"]
+    names = ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"]
+    yield "Apache-2.0", "permissive", names
     yield "MPL-2.0", "copyleft", ["Mozilla Public License, version 2.0", "MPL 2.0"]
     yield "Unlicense", "public_domain", ["Unlicense"]
     yield "CC0-1.0", "public_domain", ["CC0 1.0", "CC0"]

@@ -19,9 +19,9 @@ def personal_data(
     """Every row's ``doc_id`` and its ``spans`` of personal data, ordered by kind and start.
 
     A span has ``kind``, ``start``, ``end`` (code points from 0, the end excluded), ``value``,
-    ``score`` and ``certain``. Well-formed e-mail and IPv4 addresses, card numbers of 16 to 19 digits
-    and international phone numbers are certain and always stay. Any other candidate is added if it
-    scores ``threshold`` and does not lie inside another span.
+    ``score`` and ``certain``. Well-formed e-mail and IPv4 addresses, card numbers of 16 to 19
+    digits and international phone numbers are certain and always stay. Any other candidate is
+    added if it scores ``threshold`` and does not lie inside another span.
 
     Without a ``classifier``, one is trained on the votes about these very documents. Null and empty
     texts have no spans, and repeated rows get the same ones.
@@ -33,7 +33,8 @@ def personal_data(
     reached = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
     outer = accepted.withColumn("reached", reached).where("certain OR end > coalesce(reached, 0)")
     rank = F.lit([KINDS.index(pattern.kind) for pattern in PATTERNS])[F.col("pattern")]
-    span = F.struct(F.lit(list(KINDS))[rank].alias("kind"), "start", "end", "value", "score", "certain")
+    kind = F.lit(list(KINDS))[rank].alias("kind")
+    span = F.struct(kind, "start", "end", "value", "score", "certain")
     ranked = F.sort_array(F.collect_list(F.struct(rank, span.alias("span"))))
     by_row = outer.groupBy("row_key").agg(ranked["span"].alias("spans"))
     rows = keyed(docs).select("row_key").join(by_row, "row_key", "left")

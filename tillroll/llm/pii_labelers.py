@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 class Pattern(NamedTuple):
-    """Proposes candidates of a ``kind``. A ``certain`` one's matches stand if they are ``valid``."""
+    """Proposes candidates of a ``kind``. The ``valid`` matches of a ``certain`` one stand."""
 
     kind: str
     regex: str
@@ -54,7 +54,8 @@ PATTERNS = (
     ),
     Pattern(
         "card",
-        r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}|(?:[ -][0-9]{4}){3})(?![0-9])",
+        r"(?<![0-9])[0-9]{4}"
+        r"(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}|(?:[ -][0-9]{4}){3})(?![0-9])",
         _LUHN,
     ),
     Pattern(
@@ -76,7 +77,8 @@ PATTERNS = (
     Pattern("address", r"(?<![0-9.,-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}"),
     Pattern(
         "birth_date",
-        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"(?<![0-9./-])"
+        r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
     ),
 )
 KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))
@@ -87,8 +89,8 @@ def _any(words: str) -> str:
 
 
 _GIVEN_NAMES = """Ahmed Alice Ana Anna Carlos Charles Daniel David Elena Elizabeth Emma Fatima Hans
-    James Jean Jennifer John José Juan Julia Laura Linda Lukas Maria Marie Mary Michael Mohammed Olga
-    Olivia Patricia Paul Peter Pierre Priya Robert Sarah Sofia Susan Thomas Wei William Yuki"""
+    James Jean Jennifer John José Juan Julia Laura Linda Lukas Maria Marie Mary Michael Mohammed
+    Olga Olivia Patricia Paul Peter Pierre Priya Robert Sarah Sofia Susan Thomas Wei William Yuki"""
 
 # Gazetteers that speak for a value: mail domains, card issuers, countries, names and street types.
 _LISTED = {

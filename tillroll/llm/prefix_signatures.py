@@ -10,7 +10,7 @@ class. The prefix ends once that adds up to more tokens than a similar set can l
 sets, the one whose prefix ends first therefore shares a signature with the other.
 
 To keep combinations few, each class is divided by hash into more parts the larger the set. Sets
-must agree on that division, so a set signs once for each size band that a smaller partner may be in.
+must agree on that division, so a set signs for each size band that a smaller partner may be in.
 """
 
 import math

@@ -72,7 +72,7 @@ class _Groups:
         self.first_ids = np.minimum.reduceat(ids[self._order], bounds[:-1])
 
     def later(self, whole_groups: np.ndarray | None = None) -> np.ndarray:
-        """Which entries have a larger id than another of their group, or are in ``whole_groups``."""
+        """Which entries have more than their group's smallest id, or are in ``whole_groups``."""
         chosen = np.zeros(len(self.sizes), bool)
         if whole_groups is not None:
             chosen[whole_groups] = True

@@ -85,7 +85,7 @@ class TokenRollup:
         return self.spark.read.schema(_SCHEMA).parquet(version.folder.path)
 
     def commit(self, batch: str, *changes: DataFrame) -> bool:
-        """Add the ``changes`` unless a ``batch`` of this name was committed; say whether they were."""
+        """Add the ``changes``, or return False if this ``batch`` has been committed before."""
         earlier = self.batches()
         if batch in earlier:
             return False

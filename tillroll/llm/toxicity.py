@@ -47,7 +47,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. Null and empty texts get that of the bias alone."""
+        """The chance that a whole text is toxic. Null and empty texts go by the bias alone."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -62,7 +62,7 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the texts of those ``docs`` that have ``labels`` (doc_id, toxic), and nothing else.
+    """Learn from the texts alone of those ``docs`` that have ``labels`` (doc_id, toxic).
 
     Null ids and labels are ignored, and an id with several labels is toxic if any says so. With no
     labelled row at all, every text scores 0.5.
@@ -97,7 +97,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     return ToxicityModel(terms, FactorizationMachine(numbers[0], by_term[0], by_term[1:]))
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Every row's ``doc_id``, its ``score``, and ``predicted``: 1 from ``threshold`` up, else 0."""
     scored = keyed(docs).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -164,5 +166,5 @@ def _vocabulary(
     telling = rated.orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
     words = rated.where("term % 2 = 0")
     common = words.orderBy(F.desc("holders"), "term").limit(training.common_terms)
-    chosen = sorted({(row.term, row.evidence) for part in (telling, common) for row in part.collect()})
+    chosen = sorted({(row.term, row.evidence) for row in telling.collect() + common.collect()})
     return np.array([term for term, _ in chosen], np.int32), np.array([g for _, g in chosen])

@@ -104,7 +104,8 @@ class UnigramTokenizer:
         """Viterbi search in all stretches side by side, one byte further in each step."""
         sizes = np.diff(bounds)
         depths, limits = places(sizes), np.repeat(bounds[1:], sizes)
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+        narrowest = np.min_scalar_type(sizes.max(initial=0))
+        by_depth = np.argsort(depths.astype(narrowest), kind="stable")
         best, last_piece = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int32)
         for first in range(0, len(data), _STARTS_AT_ONCE):
             starts = by_depth[first : first + _STARTS_AT_ONCE]

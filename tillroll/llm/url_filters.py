@@ -37,8 +37,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each row of ``captures`` (page_id, url, fetched_at) as ``capture``, whether it is ``blocked``,
-    and the validity interval that decided, if any. Times of both tables must have the same type.
+    """Each row as ``capture``, whether it is ``blocked``, and the interval that decided, if any.
+
+    ``captures`` has ``page_id``, ``url`` and ``fetched_at``, a time of the same type as the lists'.
 
     Of the entries in force at fetch time the most specific decides: the longest host, then the
     longest path; on a tie, blocking wins. Scheme, port, query and the host's case do not matter.

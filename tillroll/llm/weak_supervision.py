@@ -62,7 +62,8 @@ def fit(
         odds = _log_odds(chances)[pattern, context] + _vote_weights(rates)[voted].sum(axis=1)
         true = count * np.where(certain, 1.0, 1 / (1 + np.exp(-odds)))
 
-        seen = [_tally((patterns, len(labelers), 3), voted, n[:, None]) for n in (count - true, true)]
+        shape = patterns, len(labelers), 3
+        seen = [_tally(shape, voted, weight[:, None]) for weight in (count - true, true)]
         # One vote is left out of each tally, or a lone candidate would vouch for its own voters.
         rates = np.maximum(np.stack(seen, axis=2) - 1, 0) + assumed_count[..., None, None] * assumed
         rates /= rates.sum(axis=3, keepdims=True)
