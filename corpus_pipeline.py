@@ -24,7 +24,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the rows whose texts differ only in whitespace: the longest, then the smallest id.
+    """Of texts that differ only in whitespace, keep the longest, then the smallest id.
 
     Null and empty texts are one such group, and so are repeated rows.
     """
@@ -40,7 +40,7 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the folder's benchmark. Null and empty texts hold none."""
+    """Drop rows that hold an item of the folder's benchmark. Null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
