@@ -7,7 +7,7 @@ import numpy as np
 from tillroll.llm.arrays import places
 
 _BATCH_ROWS = 512
-_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.5
+_WEIGHT_RATE, _FACTOR_RATE = 0.25, 0.5
 _LENGTH_PENALTY, _SQUARE_PENALTY = 6.0, 0.3
 
 
@@ -42,9 +42,10 @@ def fit(
 ) -> FactorizationMachine:
     """Minimise log loss by proximal AdaGrad. Row ``i`` has ``features[bounds[i]:bounds[i + 1]]``.
 
-    A weight costs its size times its entry in ``penalties``, which keeps most at zero. Only the
-    ``paired`` features get factors. Their length costs too, so that the many features that pair up
-    by chance lose theirs; that cost sets in gradually, to let real pairs take shape first.
+    A weight costs its size times its entry in ``penalties``, which keeps most at zero, and cheap
+    weights move first. Only the ``paired`` features get factors. Their length costs too, so that
+    the many features that pair up by chance lose theirs; that cost sets in gradually, to let real
+    pairs take shape.
     """
     random, width = np.random.default_rng(0), len(penalties)
     batch = min(len(labels), _BATCH_ROWS)
@@ -66,9 +67,9 @@ def fit(
             gradient += np.bincount(held, (errors * total)[rows], width)
 
         bias_squares += errors.sum() ** 2
-        bias -= _WEIGHT_RATE * errors.sum() / np.sqrt(bias_squares)
+        bias -= errors.sum() / np.sqrt(bias_squares)
         weight_squares += by_weight**2
-        rate = _WEIGHT_RATE / np.sqrt(weight_squares)
+        rate = _WEIGHT_RATE / np.maximum(penalties, 0.1) / np.sqrt(weight_squares)
         weights = weights - rate * by_weight
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * share * penalties, 0)
         factor_squares += (by_factor**2).sum(axis=0)

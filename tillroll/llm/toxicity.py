@@ -73,8 +73,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         undecided = FactorizationMachine(0.0, np.zeros(0), np.zeros((0, 0)))
         return ToxicityModel(np.zeros(0, np.int32), undecided)
     terms, evidence = _vocabulary(examples, rows, toxic, training)
-    # Terms that the counts tie to the label beyond doubt pay almost nothing for their weight.
-    penalties = 0.05 + (15 / (evidence + 3)) ** 2
+    # Terms that the counts tie to toxicity pay almost nothing for their weight. Signs of clean text
+    # get no such discount: they tend to be the words of one much-copied document.
+    penalties = 0.05 + (7 / (np.maximum(evidence, 0) + 3)) ** 2
     # A word's stems would pair up by chance many times over, so only the telling ones may.
     paired = (terms % 2 == 0) | (evidence >= _BEYOND_DOUBT)
 
@@ -152,7 +153,7 @@ def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
 def _vocabulary(
     examples: DataFrame, rows: int, toxic: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The model's terms, and the likelihood ratio statistic of each against the label."""
+    """The model's terms, and each one's likelihood ratio statistic, negative if it is clean."""
 
     def likelihood(hits: Column, total: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (hits, total - hits))
@@ -161,9 +162,10 @@ def _vocabulary(
     counts = counts.agg(F.count("*").alias("holders"), F.sum("toxic").alias("hits"))
     holders, hits = F.col("holders"), F.col("hits")
     apart = likelihood(hits, holders) + likelihood(toxic - hits, rows - holders)
-    evidence = (2 * (apart - likelihood(F.lit(toxic), F.lit(rows)))).alias("evidence")
+    strength = 2 * (apart - likelihood(F.lit(toxic), F.lit(rows)))
+    evidence = (F.signum(hits * rows - holders * toxic) * strength).alias("evidence")
     rated = stage(counts.where(holders > 1).select("term", "holders", evidence))
-    telling = rated.orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
+    telling = rated.orderBy(F.abs("evidence").desc(), "term").limit(training.telling_terms)
     words = rated.where("term % 2 = 0")
     common = words.orderBy(F.desc("holders"), "term").limit(training.common_terms)
     chosen = sorted({(row.term, row.evidence) for row in telling.collect() + common.collect()})
