@@ -72,6 +72,7 @@ def test_byte_pair_counts_equal_those_of_another_library(spark, small_data):
     other.encode_special_tokens = True
     texts = [row["text"] for row in table_rows(small_data, "documents")]
     texts += ["<|endoftext|> it's  here \n", *(text for _, text in ODD_ROWS)]
+    texts.append("a" + "\n" * 1_100_000 + " b")
     counted = counts(spark, [(i, "web", "en", t) for i, t in enumerate(texts)], token_counters())
     expected = [len(other.encode(text or "", add_special_tokens=False)) for text in texts]
     found = bag(counted.where("tokenizer = 'byte_bpe_50k'"), "doc_id", "n_tokens")

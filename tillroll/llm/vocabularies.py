@@ -6,6 +6,8 @@ and travel to the executors with the tasks.
 
 import base64
 import os
+import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 # How text is split into words before the merges of ``BYTE_PAIR_RANKS`` apply.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows tiktoken's stack on a huge run of whitespace, which it makes one word.
+_LONG = 500_000
+_LONG_BLANK = rf"((?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{_LONG},}}(?![\S\x1c-\x1f]))"
 
 
 def piece_tokenizer(folder: str | None = None) -> UnigramTokenizer:
@@ -32,12 +37,16 @@ def token_counters(folder: str | None = None) -> dict[str, TokenCounter]:
     pieces = piece_tokenizer(folder)
     lines = map(bytes.split, _path(BYTE_PAIR_RANKS, folder).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    byte_pairs = tiktoken.Encoding(
-        BYTE_PAIR_RANKS, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    splitting = partial(tiktoken.Encoding, "byte_pairs", mergeable_ranks=ranks, special_tokens={})
+    byte_pairs = splitting(pat_str=_WORD_PATTERN)
+
+    def count(text: str) -> int:
+        parts = re.split(_LONG_BLANK, text) if len(text) > _LONG else [text]
+        blanks = [splitting(pat_str=r"\s+").encode_ordinary(blank) for blank in parts[1::2]]
+        return sum(map(len, [*blanks, *map(byte_pairs.encode_ordinary, parts[::2])]))
 
     def count_byte_pairs(texts: pa.Array) -> pa.Array:
-        return pa.array([len(byte_pairs.encode_ordinary(text)) for text in texts.to_pylist()])
+        return pa.array(map(count, texts.to_pylist()), pa.int64())
 
     def count_pieces(texts: pa.Array) -> pa.Array:
         return pc.list_value_length(pieces.encode(texts))
