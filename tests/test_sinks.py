@@ -57,6 +57,14 @@ def test_text_survives_publishing(spark, output):
     assert column(read_csv(spark, output).orderBy("v"), "k") == [*texts, None, None]
 
 
+def test_wide_amounts_are_written_plainly_and_come_back_exact(spark, output):
+    amounts = ["0.0", "100.0", "-1.23456", "123456789012345.5", "0.00004"]
+    wide = spark.range(1).select(F.explode(F.lit(amounts).cast("array<decimal(38,18)>")))
+    (file,) = Path(write_csv(wide, output, single_file=True)).glob("*.csv")
+    assert file.read_text().split() == ["col", *amounts]
+    assert read_csv(spark, output).collect() == wide.collect()
+
+
 def test_a_stopped_write_is_invisible_and_a_finished_one_replaces(spark, output):
     first = write_csv(spark.range(3), output)
     with pytest.raises(PySparkException):

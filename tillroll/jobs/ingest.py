@@ -9,7 +9,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.operators.cleaning import clean_orders
 from tillroll.operators.quality import delivery_duplicates
 from tillroll.plans.staging import stage
-from tillroll.schema import WIDE_MONEY
+from tillroll.schema import WIDE_MONEY, narrow_money
 from tillroll.sinks.tables import Table
 from tillroll.sources import csv_files
 
@@ -51,4 +51,5 @@ def store_lines(
 def _set_aside(records: DataFrame, output: str, amounts: DataType = WIDE_MONEY) -> DataFrame:
     parsed = stage(csv_files.parse_records(records, amounts))
     Table(records.sparkSession, f"{output}/rejected").replace(csv_files.rejections(parsed))
-    return csv_files.readable_records(parsed)
+    readable = csv_files.readable_records(parsed)
+    return narrow_money(readable) if amounts == WIDE_MONEY else readable

@@ -6,7 +6,7 @@ label, so it can be repeated, or restarted after a stop, at any time. The first
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import totals
@@ -147,11 +147,16 @@ def refresh_dashboard_table(source: LineTable, path: str) -> DataFrame:
 
 def _moved_order_totals(stored: Table, moved: DataFrame) -> DataFrame:
     sign = F.col("sign")
+
+    def signed(amount: str) -> Column:
+        # A product would cut the decimals of a wide amount.
+        return F.when(sign < 0, -F.col(amount)).otherwise(F.col(amount))
+
     differences = checkpoint(
         moved.dropna(subset="order_id").select(
             "order_id",
-            (sign * F.col("sales")).alias("order_total_sales"),
-            (sign * F.col("profit")).alias("order_total_profit"),
+            signed("sales").alias("order_total_sales"),
+            signed("profit").alias("order_total_profit"),
             sign.alias("order_line_items"),
             sign.alias("line_count"),
         )

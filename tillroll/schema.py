@@ -116,6 +116,13 @@ def columns_of_type(df: DataFrame, *kinds: type[T.DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, kinds)]
 
 
+def narrow_money(stored: DataFrame) -> DataFrame:
+    """Turn decimals into ``MONEY``, which is several times faster, if that changes no value."""
+    narrow = {c: F.col(c).try_cast(MONEY) for c in columns_of_type(stored, T.DecimalType)}
+    changed = F.array_contains(F.array(*[~F.col(c).eqNullSafe(v) for c, v in narrow.items()]), True)
+    return stored if stored.where(changed).count() else stored.withColumns(narrow)
+
+
 def money_as_double(df: DataFrame) -> DataFrame:
     """Turn decimals into doubles for consumers, once all summing is done."""
     decimals = columns_of_type(df, T.DecimalType)

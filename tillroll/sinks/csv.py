@@ -3,12 +3,15 @@
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
+from tillroll.functions.text import quoted
 from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import sum_before
 from tillroll.plans.staging import checkpoint
+from tillroll.schema import MONEY
 from tillroll.sinks.catalog import qualified, replace_view
 from tillroll.sinks.filesystem import read_schema, write_schema
 from tillroll.sinks.versions import current_folder, new_version
@@ -50,7 +53,8 @@ def write_csv(
         df = df.sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     df = df.toDF(*map(heading, df.columns))
     with new_version(df.sparkSession, path, label=label) as version:
-        df.write.options(**_DIALECT, emptyValue="").csv(version.folder.path)
+        plain = df.select(*map(_without_padding, df.schema))
+        plain.write.options(**_DIALECT, emptyValue="").csv(version.folder.path)
         write_schema(version.folder, df.schema)
     return version.folder.path
 
@@ -101,3 +105,12 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
     return join_lookup(records, checkpoint(files), ["_file"]).select(line_no, *table.columns)
+
+
+def _without_padding(field: StructField) -> Column:
+    """Wide decimals would be written with all their trailing zeros, and zero as ``0E-18``."""
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, DecimalType) and field.dataType.scale > MONEY.scale:
+        trimmed = F.regexp_replace(value.cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        value = F.when(value == 0, "0.0").otherwise(trimmed)
+    return value.alias(field.name)
