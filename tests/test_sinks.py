@@ -110,6 +110,20 @@ def test_replayed_appends_are_skipped_also_across_a_compaction(spark, output):
     assert len(versions.superseded_folders(spark, output)) == 17
 
 
+def test_many_small_upserts_become_one_and_leave_a_large_base_alone(spark, output):
+    table = Table(spark, output, ["id"])
+    table.replace(spark.range(20_000).selectExpr("id", "sha2(string(id), 512) AS note"))
+    for batch in range(17):
+        changed, gone = spark.range(3).withColumn("note", F.lit(batch)), spark.range(9, 10 + batch)
+        table.upsert(changed, gone.offset(batch), f"batch-{batch}")
+    expired = versions.superseded_folders(spark, output)
+    assert len(expired) == 16 and all(".upsert." in folder for folder in expired)
+    assert not any(folder in file for folder in expired for file in table.read().inputFiles())
+    assert rows(table.lookup(spark.range(2, 3).union(spark.range(9, 26)))) == [(2, "16")]
+    assert table.read().count() == 20_000 - 17
+    assert [side.count() for side in table.changes_between(1, 19)] == [20, 3]
+
+
 def test_database_load_replaces_the_table_only_when_complete(spark, monkeypatch):
     database, load = session_database(spark), Database._load
     database.replace_table(pairs(spark, ("a", 1)), "sample")

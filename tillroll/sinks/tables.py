@@ -31,7 +31,7 @@ _BUCKET = "_key_bucket"
 # Whole-numbered keys go to their buckets in runs, because new and changed ones tend to be close.
 _RUN_BITS = 16
 
-# Increments are folded into their buckets once there are this many and they are worth the rewrite.
+# So many increments are folded into their buckets if that is worth the rewrite, or else into one.
 _COMPACT_AFTER_INCREMENTS = 16
 _COMPACT_AT_SHARE_OF_BASE = 0.25
 # Appends of this size read as fast as a base does, so they are never rewritten.
@@ -276,15 +276,24 @@ class Table:
 
     def _compact_if_due(self) -> None:
         layout = self._layout()
-        if len(layout.increments) % _COMPACT_AFTER_INCREMENTS == 0:
-            added, stored = (
-                sum(self._folder(name).size() for name in names)
-                for names in (layout.increments, layout.homes)
-            )
-            touched = stored * len(layout.touched) / layout.buckets
-            large = not layout.keys and added >= len(layout.increments) * _LARGE_APPEND_BYTES
-            if not large and added >= _COMPACT_AT_SHARE_OF_BASE * touched:
-                self.compact()
+        if len(layout.increments) % _COMPACT_AFTER_INCREMENTS:
+            return
+        added, stored = (
+            sum(self._folder(name).size() for name in names)
+            for names in (layout.increments, layout.homes)
+        )
+        if not layout.keys and added >= len(layout.increments) * _LARGE_APPEND_BYTES:
+            return
+        if added >= _COMPACT_AT_SHARE_OF_BASE * stored * len(layout.touched) / layout.buckets:
+            self.compact()
+        else:
+            self._merge_increments(layout)
+
+    def _merge_increments(self, layout: _Layout) -> None:
+        rows, label = self._increments(layout), self.latest().label
+        with new_version(self.spark, self.path, COMPACTED, label, layout.homes) as version:
+            (_newest(rows, layout.keys) if layout.keys else rows).write.parquet(version.folder.path)
+            _write_layout(version, replace(layout, increments=[version.folder.name]))
 
 
 def _write_layout(version: Version, layout: _Layout) -> None:
@@ -301,9 +310,13 @@ def _patched(rows: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFr
     return _match(rows, upserts, keys, "left_anti").union(_surviving(upserts, keys))
 
 
-def _surviving(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest = upserts.groupBy(*keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
-    return newest.select("row.*").where(~F.col("_removed")).drop("_removed", "_version")
+    return newest.select("row.*")
+
+
+def _surviving(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _newest(upserts, keys).where(~F.col("_removed")).drop("_removed", "_version")
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

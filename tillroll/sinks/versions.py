@@ -79,7 +79,8 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     base = next((version for version in committed_versions(spark, path) if version.is_base), None)
     if base is None:
         return []
-    unused = set(root.names()).difference((base.folder / _NEEDS).read_text().split())
+    needs = base.folder / _NEEDS
+    unused = set(root.names()).difference(needs.read_text().split() if needs.exists() else ())
     older = filter(None, (_version(root, name) for name in sorted(unused, reverse=True)))
     return [version.folder.path for version in older if version.number < base.number]
 
@@ -103,7 +104,8 @@ def new_version(
         raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
     (root / f"{_LOG}/{version.number}").write_text(name)
     yield version
-    (version.folder / _NEEDS).write_text("\n".join(builds_on))
+    if needed := "\n".join(builds_on):
+        (version.folder / _NEEDS).write_text(needed)
     (version.folder / _MARKER).write_text("")
 
 
