@@ -57,7 +57,7 @@ def test_entries_become_intervals(spark):
     assert bag(validity_intervals(entries(spark, rows))) == Counter(expected)
 
 
-def test_verdicts_equal_a_replay_of_the_lists(spark, cluster_like):
+def test_decisions_equal_a_replay_of_the_lists(spark, cluster_like):
     rng = random.Random(0)
     hosts = ["test", "a.test", "www.a.test", "ba.test", "x.y.b.test", "b.test"]
     paths = ["", "/en", "/en/1", "/english", "/de/1/2"]

@@ -146,7 +146,7 @@ def votes() -> dict[str, Column]:
     def matching(column: str, regexes: Mapping[str, str]) -> Column:
         return _by_pattern(lambda p: F.col(column).rlike(regexes.get(p.kind, "(?!)")))
 
-    verdicts = {
+    cast = {
         "well_formed": _by_pattern(lambda p: F.expr(p.valid)).cast("int") * 2 - 1,
         "listed": F.when(matching("value", _LISTED), 1),
         "impersonal": F.when(matching("value", _IMPERSONAL), -1),
@@ -156,7 +156,7 @@ def votes() -> dict[str, Column]:
             F.col("before").rlike(r"[\p{L}_]\z") | F.col("after").rlike(r"^[\p{L}_]"), -1
         ),
     }
-    return {name: F.coalesce(verdicts[name], F.lit(0)) for name in ASSUMED_RATES}
+    return {name: F.coalesce(cast[name], F.lit(0)) for name in ASSUMED_RATES}
 
 
 def _by_pattern(choose: Callable[[Pattern], Column]) -> Column:

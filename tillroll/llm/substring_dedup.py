@@ -42,9 +42,9 @@ def remove_repeated_passages(
         high, low, ids = (x[numbers] for x in (windows.high, windows.low, windows.groups.first_ids))
         return by_shard(block, high, shards, numbers=numbers, high=high, low=low, ids=ids)
 
-    def cut(block: pa.Table, verdicts: pa.Table) -> pa.Table:
+    def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
         windows = _Windows(block, window)
-        words, removed = windows.words, windows.covered(unpack(verdicts["numbers"], np.int32)[0])
+        words, removed = windows.words, windows.covered(unpack(repeats["numbers"], np.int32)[0])
         n_removed = np.diff(bounds_of(removed)[words.bounds])
         columns = [block["doc_id"], words.counts, n_removed, words.joined(~removed)]
         return pa.table(columns, ["doc_id", "n_words", "n_removed", "text"])
@@ -55,8 +55,8 @@ def remove_repeated_passages(
         "shard int, block int, numbers binary, high binary, low binary, ids binary",
     )
     by_fingerprint = spread(nominees, "shard").groupBy("shard")
-    verdicts = by_fingerprint.applyInArrow(_seen_earlier, "block int, numbers binary")
-    return blocks.revisit(verdicts, cut, "doc_id long, n_words long, n_removed long, text string")
+    repeats = by_fingerprint.applyInArrow(_seen_earlier, "block int, numbers binary")
+    return blocks.revisit(repeats, cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 class _Groups:
@@ -108,5 +108,5 @@ def _seen_earlier(nominees: pa.Table) -> pa.Table:
     numbers, bounds = unpack(nominees["numbers"], np.int32)
     high, low = (unpack(nominees[half], np.uint64)[0] for half in ("high", "low"))
     later = _Groups(high, low, unpack(nominees["ids"], np.int64)[0]).later()
-    verdicts = pack(numbers[later], bounds_of(later)[bounds])
-    return pa.table({"block": nominees["block"], "numbers": verdicts})
+    repeats = pack(numbers[later], bounds_of(later)[bounds])
+    return pa.table({"block": nominees["block"], "numbers": repeats})

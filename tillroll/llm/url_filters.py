@@ -61,9 +61,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     entry = F.struct(*intervals.columns).alias("entry")
     deciding = F.max(F.struct("labels", "depth", "action", entry))["entry"].alias("entry")
-    verdicts = in_force.groupBy("fetch").agg(deciding)
+    decided = in_force.groupBy("fetch").agg(deciding)
     blocked = F.col("entry.action").eqNullSafe("block").alias("blocked")
-    return rows.join(verdicts, "fetch", "left").select("capture", blocked, "entry.*")
+    return rows.join(decided, "fetch", "left").select("capture", blocked, "entry.*")
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
