@@ -7,7 +7,7 @@ import numpy as np
 from tillroll.llm.arrays import places
 
 _BATCH_ROWS = 512
-_WEIGHT_RATE, _FACTOR_RATE = 0.25, 0.5
+_WEIGHT_RATE, _FACTOR_RATE = 0.25, 0.25
 _LENGTH_PENALTY, _SQUARE_PENALTY = 6.0, 0.3
 
 
@@ -31,6 +31,11 @@ class FactorizationMachine(NamedTuple):
         return np.exp(-np.logaddexp(0, -odds)), sums
 
 
+def chance_scale(rows: int) -> float:
+    """A factor for penalties, because chance associations grow with the root of the rows."""
+    return max(1.0, rows / 1000) ** 0.5
+
+
 def fit(
     features: np.ndarray,
     bounds: np.ndarray,
@@ -50,6 +55,7 @@ def fit(
     random, width = np.random.default_rng(0), len(penalties)
     batch = min(len(labels), _BATCH_ROWS)
     share = batch / len(labels)
+    length_cost = share * _LENGTH_PENALTY * chance_scale(len(labels))
     square_costs = share * _SQUARE_PENALTY * np.sqrt(np.bincount(features, minlength=width))
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     weights, factors = np.zeros(width), random.normal(0, 0.02, (rank, width)) * paired
@@ -75,6 +81,6 @@ def fit(
         factor_squares += (by_factor**2).sum(axis=0)
         rate = _FACTOR_RATE / np.sqrt(factor_squares)
         factors = paired * (factors - rate * by_factor) / (1 + rate * square_costs)
-        length_cost = share * _LENGTH_PENALTY * min(1, 4 * step / steps)
-        factors *= np.maximum(1 - rate * length_cost / (np.linalg.norm(factors, axis=0) + 1e-12), 0)
+        shortening = rate * length_cost * min(1, 4 * step / steps)
+        factors *= np.maximum(1 - shortening / (np.linalg.norm(factors, axis=0) + 1e-12), 0)
     return FactorizationMachine(float(bias), weights, factors)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import distinct, slices
 from tillroll.llm.documents import keyed
-from tillroll.llm.factorization_machine import FactorizationMachine, fit
+from tillroll.llm.factorization_machine import FactorizationMachine, chance_scale, fit
 from tillroll.llm.words import Words
 from tillroll.plans.staging import stage
 
@@ -36,7 +36,7 @@ class Training:
     common_terms: int = 512
     rank: int = 4
     sample_rows: int = 100_000
-    steps: int = 600
+    steps: int = 1200
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     terms, evidence = _vocabulary(examples, rows, toxic, training)
     # Terms that the counts tie to toxicity pay almost nothing for their weight. Signs of clean text
     # get no such discount: they tend to be the words of one much-copied document.
-    penalties = 0.05 + (7 / (np.maximum(evidence, 0) + 3)) ** 2
+    penalties = 0.05 + chance_scale(rows) * (7 / (np.maximum(evidence, 0) + 3)) ** 2
     # A word's stems would pair up by chance many times over, so only the telling ones may.
     paired = (terms % 2 == 0) | (evidence >= _BEYOND_DOUBT)
 
