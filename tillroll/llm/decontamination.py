@@ -120,12 +120,15 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _fingerprints(sized: DataFrame, most_words: int, *kept: str) -> DataFrame:
-    """The SimHash of each window of ``size`` of the ``hashes``, ``stride`` words apart."""
+    """The SimHash of each window of ``size`` of the ``hashes``, ``stride`` words apart.
+
+    A word votes once, or all windows in which the same common word recurs would look alike.
+    """
     last = F.size("hashes") - F.col("size")
     start = F.explode(F.sequence(F.lit(0), last, F.col("stride"))).alias("start")
     starts = sized.where(last >= 0).select(*kept, "size", "hashes", start)
-    window = F.slice("hashes", F.col("start") + 1, F.col("size")).alias("features")
-    windows = starts.select(*kept, "size", "start", window)
+    window = F.slice("hashes", F.col("start") + 1, F.col("size"))
+    windows = starts.select(*kept, "size", "start", F.array_distinct(window).alias("features"))
     return windows.withColumn("fingerprint", simhash("features", most_words)).drop("features")
 
 
