@@ -1,12 +1,16 @@
 """Moving between Arrow columns and flat NumPy arrays inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,8 +66,17 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarr
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a size of its own.
+
+    A batch exists several times over outside the heap, and Spark's default of 64 MB suits numbers.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about 2 MB of ``column``, or one longer value.
+    """The batches cut so that each holds about 1 MB of ``column``, or one longer value.
 
     Work on whole arrays takes a multiple of their size, so this bounds a task's memory.
     """
@@ -73,3 +86,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         bounds = run_bounds(bounds_of(measure(values).fill_null(0).to_numpy())[:-1] // _SLICE_BYTES)
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed arrays back to the system. Workers outlive their tasks, and would keep them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -18,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import mix, pack, run_bounds, unpack
+from tillroll.llm.arrays import mix, pack, release_memory, run_bounds, unpack
 from tillroll.llm.documents import keyed
 from tillroll.plans.parallelism import shuffle_tasks, spread
 
+_PORTION = 2**16
+
 
 @dataclass(frozen=True)
 class SketchSize:
     """How the work is cut. No choice here changes a result.
 
-    A task needs about 40 times ``block_bytes`` of memory for a block of that much text, and 10
+    A task needs about 40 times ``block_bytes`` of memory for a block of that much text, and 6
     times ``shard_bytes`` for the shard that counts the items of that much text. Raise both as far
     as executors allow on a large corpus, so that blocks send fewer and longer rows.
     """
@@ -49,8 +51,8 @@ def by_shard(table: pa.Table, hashes: np.ndarray, shards: int, **columns: np.nda
 def magnitudes(answers: pa.Table) -> np.ndarray:
     """For each item of a block, the binary logarithm of its estimated count, rounded up.
 
-    Estimates are never too low, so an item of magnitude 0 occurs once. All blocks get the same
-    magnitude for the same item.
+    Estimates below the counters' ceiling are never too low, so an item of magnitude 0 occurs once.
+    All blocks get the same magnitude for the same item.
     """
     return unpack(answers.sort_by("shard")["magnitudes"])[0]
 
@@ -83,11 +85,7 @@ class Blocks:
 
         def merge(parts: pa.Table) -> pa.Table:
             seeds, bounds = unpack(parts["seeds"], np.uint32)
-            amounts, estimates = unpack(parts["amounts"])[0], np.full(len(seeds), np.inf)
-            for row in range(depth):
-                hashed = mix(seeds.astype(np.uint64) | np.uint64(row << 32))
-                cells = (hashed % np.uint64(width)).view(np.int64)
-                np.minimum(estimates, np.bincount(cells, amounts, width)[cells], out=estimates)
+            estimates = _estimates(seeds, unpack(parts["amounts"])[0], depth, width)
             answers = pack(np.ceil(np.log2(estimates)).astype(np.uint8), bounds)
             return parts.select(["shard", "block"]).append_column("magnitudes", answers)
 
@@ -102,5 +100,25 @@ class Blocks:
         self, answers: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``visit`` with each block and the rows of ``answers`` that are addressed to it."""
-        blocks = self._rows.groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
+        both = self._rows.groupBy("block").cogroup(answers.groupBy("block"))
+        return both.applyInArrow(lambda block, rows: _tidied(visit(block, rows)), schema)
+
+
+def _estimates(seeds: np.ndarray, amounts: np.ndarray, depth: int, width: int) -> np.ndarray:
+    """The least of each seed's counters. As floats these stall past 16 million, and never wrap."""
+    estimates, cells = np.full(len(seeds), np.inf, np.float32), np.empty(len(seeds), np.uint32)
+    portions = [slice(first, first + _PORTION) for first in range(0, len(seeds), _PORTION)]
+    counters = np.empty(width, np.float32)
+    for row in range(depth):
+        counters.fill(0)
+        for part in portions:
+            cells[part] = mix(seeds[part] | np.uint64(row << 32)) % np.uint64(width)
+            np.add.at(counters, cells[part], amounts[part].astype(np.float32))
+        for part in portions:
+            estimates[part] = np.minimum(estimates[part], counters[cells[part]])
+    return estimates
+
+
+def _tidied(result: pa.Table) -> pa.Table:
+    release_memory()
+    return result

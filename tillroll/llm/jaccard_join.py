@@ -187,11 +187,14 @@ def _profiles(blocks: Blocks, width: int, scheme: PrefixScheme) -> DataFrame:
 
 
 def _shingle_sets(block: pa.Table, width: int) -> list[np.ndarray]:
-    words = Words(pc.ascii_lower(block["text"]))
-    widths = np.minimum(words.counts, width)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    hashes = words.run_hashes(words.first(counts), np.repeat(widths, counts))
-    return [distinct(shingles) for shingles in np.split(hashes, bounds_of(counts)[1:-1])]
+    sets = []
+    for batch in slices(block.to_batches()):
+        words = Words(pc.ascii_lower(batch["text"]))
+        widths = np.minimum(words.counts, width)
+        counts = np.where(widths > 0, words.counts - widths + 1, 0)
+        hashes = words.run_hashes(words.first(counts), np.repeat(widths, counts))
+        sets += map(distinct, np.split(hashes, bounds_of(counts)[1:-1]))
+    return sets
 
 
 def _contested(entries: DataFrame, pivots: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import slices
+from tillroll.llm.arrays import prefer_small_batches, slices
 from tillroll.sinks.versions import latest_version, new_version
 
 KEYS = ("source", "lang", "tokenizer")
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, counters: Mapping[str, TokenCounter]) -> DataF
                 counted = counted.add_column(3, "tokenizer", pa.repeat(version, len(batch)))
                 yield counted.append_column("n_tokens", counter(batch["text"]).cast(pa.int64()))
 
+    prefer_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),

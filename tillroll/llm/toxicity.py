@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import distinct, slices
+from tillroll.llm.arrays import distinct, prefer_small_batches, slices
 from tillroll.llm.documents import keyed
 from tillroll.llm.factorization_machine import FactorizationMachine, chance_scale, fit
 from tillroll.llm.words import Words
@@ -67,6 +67,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Null ids and labels are ignored, and an id with several labels is toxic if any says so. With no
     labelled row at all, every text scores 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     examples = stage(_examples(docs, _drawn(labels, training.sample_rows)))
     rows, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not rows:
@@ -102,13 +103,18 @@ def toxicity_scores(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Every row's ``doc_id``, its ``score``, and ``predicted``: 1 from ``threshold`` up, else 0."""
-    scored = keyed(docs).select("doc_id", model.score("text").alias("score"))
+    scored = _scored(docs, model).select("doc_id", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return keyed(docs).where(model.score("text") < threshold).select("document.*")
+    return _scored(docs, model).where(F.col("score") < threshold).select("document.*")
+
+
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return keyed(docs).withColumn("score", model.score("text"))
 
 
 def _hashed_terms(texts: pa.Array) -> pa.ListArray:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.text import quoted
-from tillroll.llm.arrays import bounds_of, pack, places, run_bounds, slices, unpack
+from tillroll.llm.arrays import (
+    bounds_of,
+    pack,
+    places,
+    prefer_small_batches,
+    run_bounds,
+    slices,
+    unpack,
+)
 from tillroll.llm.double_array import DoubleArray
 
 SPACE_MARKER = "▁"
@@ -168,6 +176,7 @@ def decode(
 
 def _map_beside(rows, keep, value, work, added: list[T.StructField]) -> DataFrame:
     """Run ``work`` on ``value``; the ``added`` columns replace kept ones of the same names."""
+    prefer_small_batches(rows.sparkSession)
     names = [field.name for field in added]
     kept = F.struct(*[quoted(name) for name in keep if name.lower() not in names]).alias("kept")
     rows = rows.select(kept, value)
