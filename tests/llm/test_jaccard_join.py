@@ -69,6 +69,9 @@ def test_similar_sets_share_a_signature_that_admits_both(threshold, class_starts
         assert scheme.may_have_partner(ranks[one]) and scheme.may_have_partner(ranks[other])
         a, b = (scheme.signatures(tokens[members], ranks[members]) for members in (one, other))
         assert any(a[key] >= len(other) and b[key] >= len(one) for key in a.keys() & b.keys())
+        a, b = (scheme.outline(tokens[members], ranks[members]) for members in (one, other))
+        differing = sum(((a[half] ^ b[half]) % 2**64).bit_count() for half in ("low", "high"))
+        assert differing <= a["allowance"] + b["allowance"]
 
 
 def test_frequent_tokens_sign_in_combinations_whose_number_grows_linearly():
@@ -103,6 +106,21 @@ def test_components_and_pairs_equal_brute_force(spark, width, threshold, classes
     assert bag(join.pairs()) == Counter(between_texts)
 
 
+def test_a_large_group_of_near_copies_takes_about_one_comparison_a_member(spark, monkeypatch):
+    rng, compared, verified = random.Random(4), [], JaccardJoin._verified
+    words = prose(rng, 200)
+    edited = ([*words[: i % 200], f"edit{i}", *words[i % 200 :]] for i in range(3000))
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    join = JaccardJoin(frame(spark, list(enumerate(map(" ".join, edited)))))
+    assert bag(join.components(), "component_id") == {(0,): 3000}
+    assert sum(compared) < 2 * 3000
+
+
 def test_one_row_of_each_group_stays(spark, cluster_like):
     rows = [(3, "a b c d"), (2, "A b c d e"), (1, "a b x y z"), (4, "p"), (4, "p")]
     unlinked = [(5, ""), (6, None), (None, "p")]

@@ -27,6 +27,7 @@ _PROFILE = pa.schema(
         "n_shingles": pa.int64(),
         "digest": pa.binary(),
         "words": pa.binary(),
+        "outline": pa.struct(dict.fromkeys(("low", "high", "allowance"), pa.int64())),
         "signatures": pa.list_(pa.int64()),
         "largest_partners": pa.list_(pa.int64()),
     }
@@ -59,7 +60,7 @@ class JaccardJoin:
         self._width, self._threshold = width, Fraction(threshold).limit_denominator(10**6)
         scheme = PrefixScheme(self._threshold, class_starts)
         self._profiles = stage(_profiles(Blocks(docs, size), width, scheme))
-        shared = ("n_shingles", "words", "signatures", "largest_partners")
+        shared = ("n_shingles", "words", "outline", "signatures", "largest_partners")
         by_text = self._profiles.where(F.col("words").isNotNull()).groupBy("digest")
         self._texts = stage(
             by_text.agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in shared])
@@ -77,8 +78,7 @@ class JaccardJoin:
 
         A large group of near copies has quadratically many; ``components`` never lists them.
         """
-        entries = stage(self._entries())
-        pairs = _candidates(entries, entries).where("node < pivot_node")
+        pairs = _candidates(stage(self._entries().withColumn("is_pivot", F.lit(True))))
         links = self._verified(pairs).toDF("doc_id", "other_id", "similarity")
         return links.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
 
@@ -94,7 +94,7 @@ class JaccardJoin:
         roots = stage(self.copies().toDF("node", "root"))
         contested = stage(_contested(entries, pivots))
         while True:
-            links = stage(self._verified(_candidates(contested, contested.where("is_pivot"))))
+            links = stage(self._verified(_candidates(contested)))
             roots = connected_components(roots.union(links.select("node", "pivot_node")))
             entries = contested.where("NOT is_pivot").join(roots, "node", "left")
             entries = entries.withColumn("component", F.coalesce("root", "node"))
@@ -112,6 +112,7 @@ class JaccardJoin:
             "node",
             F.col("node").alias("component"),
             F.col("n_shingles").alias("size"),
+            "outline",
             signed.alias("signature", "largest_partner"),
         )
 
@@ -180,7 +181,8 @@ def _profiles(blocks: Blocks, width: int, scheme: PrefixScheme) -> DataFrame:
             if row["digest"] not in signed:
                 signed.add(row["digest"])
                 found = scheme.signatures(tokens, rank)
-                row.update(words=words, signatures=[*found], largest_partners=[*found.values()])
+                row.update(words=words, outline=scheme.outline(tokens, rank))
+                row.update(signatures=[*found], largest_partners=[*found.values()])
         return pa.Table.from_pylist(rows, _PROFILE)
 
     return blocks.revisit(blocks.estimate(count), sign, from_arrow_schema(_PROFILE))
@@ -223,10 +225,14 @@ def _contested(entries: DataFrame, pivots: int) -> DataFrame:
     return viable.select(*entries.columns, is_pivot.alias("is_pivot"))
 
 
-def _candidates(entries: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Distinct pairs from different components that share a signature and fit in size."""
-    names = ("node", "component", "size", "largest_partner")
-    pivots = pivots.select("signature", *[F.col(name).alias(f"pivot_{name}") for name in names])
-    met = salted_join(entries, pivots, ["signature"]).where("component != pivot_component")
-    fitting = met.where("size <= pivot_largest_partner AND pivot_size <= largest_partner")
-    return fitting.select("node", "pivot_node").distinct()
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Each node with the pivots of other components that share a signature and may be similar."""
+    pivots = entries.where("is_pivot").select("signature", F.struct("*").alias("other"))
+    met = salted_join(entries, pivots, ["signature"], salt_by=["node"]).where(
+        """component != other.component AND (NOT is_pivot OR node < other.node)
+        AND size <= other.largest_partner AND other.size <= largest_partner
+        AND bit_count(outline.low ^ other.outline.low)
+            + bit_count(outline.high ^ other.outline.high)
+            <= outline.allowance + other.outline.allowance"""
+    )
+    return met.select("node", F.col("other.node").alias("pivot_node")).distinct()

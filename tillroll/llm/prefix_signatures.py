@@ -62,6 +62,19 @@ class PrefixScheme:
                     break
         return found
 
+    def outline(self, tokens: np.ndarray, magnitudes: np.ndarray) -> dict[str, int]:
+        """The parities of a set's shareable tokens in 128 bins, and its ``allowance``.
+
+        Each bin in which two sets differ holds a token that only one has. Similar sets therefore
+        differ in no more bins than their allowances add up to (Sandes and others, "Bitmap Filter",
+        2017), which spares most comparisons among texts that are alike but not alike enough.
+        """
+        shareable = tokens[magnitudes > 0]
+        parities = np.bincount((shareable % np.uint64(128)).astype(np.intp), minlength=128) % 2
+        low, high = np.packbits(parities).view(np.int64).tolist()
+        differences = math.ceil(len(tokens) * (1 - self.threshold) / (1 + self.threshold))
+        return {"low": low, "high": high, "allowance": differences - len(tokens) + len(shareable)}
+
     def _least_shared(self, size: int) -> int:
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
