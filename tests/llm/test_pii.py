@@ -90,6 +90,13 @@ def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
     assert values(personal_data(new, classifier)) == [[("name", "Zork Blatt")], []]
 
 
+def test_a_mass_of_candidates_that_nobody_votes_for_is_left_alone(spark):
+    texts = [f"{word} Blah Blah" for word in ("so", "or", "if") for _ in range(1000)]
+    texts += ["andThe The"] * 300 + ["Dear Maria Quendt"]
+    found = values(personal_data(frame(spark, list(enumerate(texts)))))
+    assert found == [[]] * 3300 + [[("name", "Maria Quendt")]]
+
+
 def test_reliabilities_are_recovered_from_votes_alone(spark):
     rng, accuracies = random.Random(2), {"a": 0.95, "b": 0.85, "c": 0.75, "d": 0.5}
     truths = [rng.choice([-1, -1, 1]) for _ in range(30_000)]

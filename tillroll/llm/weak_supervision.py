@@ -20,17 +20,21 @@ _CONTEXT_SMOOTHING = 5
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """``chances[pattern, context]``, and ``rates[pattern, labeler, truth, vote + 1]``."""
+    """``chances[pattern, context]``, and the log odds ``weights[pattern, labeler, vote + 1]``.
+
+    These come from the labelers' reliabilities, ``rates[pattern, labeler, truth, vote + 1]``.
+    """
 
     labelers: Sequence[str]
     chances: np.ndarray
+    weights: np.ndarray
     rates: np.ndarray
 
     def score(self) -> Column:
         """A candidate's chance of being true, from its ``pattern``, ``context`` and votes."""
         pattern = F.col("pattern")
         odds = _table(_log_odds(self.chances))[pattern][F.col("context")]
-        for name, weights in zip(self.labelers, _vote_weights(self.rates).swapaxes(0, 1)):
+        for name, weights in zip(self.labelers, self.weights.swapaxes(0, 1)):
             odds += _table(weights)[pattern][F.col(name) + 1]
         return 1 / (1 + F.exp(-odds))
 
@@ -59,7 +63,8 @@ def fit(
     chances = np.full((patterns, contexts), _ASSUMED_CHANCE)
     rates = np.tile(assumed, (patterns, 1, 1, 1))
     for _ in range(steps):
-        odds = _log_odds(chances)[pattern, context] + _vote_weights(rates)[voted].sum(axis=1)
+        weights = _vote_weights(rates, assumed)
+        odds = _log_odds(chances)[pattern, context] + weights[voted].sum(axis=1)
         true = count * np.where(certain, 1.0, 1 / (1 + np.exp(-odds)))
 
         shape = patterns, len(labelers), 3
@@ -71,7 +76,7 @@ def fit(
         overall = found.sum(axis=1, keepdims=True) + assumed_count * _ASSUMED_CHANCE
         overall /= totals.sum(axis=1, keepdims=True) + assumed_count
         chances = (found + _CONTEXT_SMOOTHING * overall) / (totals + _CONTEXT_SMOOTHING)
-    return SpanClassifier(labelers, chances, rates)
+    return SpanClassifier(labelers, chances, _vote_weights(rates, assumed), rates)
 
 
 def _tally(shape: tuple[int, ...], cells: tuple, amounts: np.ndarray) -> np.ndarray:
@@ -84,8 +89,12 @@ def _log_odds(chances: np.ndarray) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
-def _vote_weights(rates: np.ndarray) -> np.ndarray:
-    return np.log(rates[:, :, 1] / rates[:, :, 0])
+def _vote_weights(rates: np.ndarray, assumed: np.ndarray) -> np.ndarray:
+    """Silence never counts for more than assumed. Votes cannot tell what it means, and candidates
+    on which all labelers abstain would otherwise be free to end up as the true class."""
+    weights = np.log(rates[:, :, 1] / rates[:, :, 0])
+    weights[:, :, 1] = np.minimum(weights[:, :, 1], np.log(assumed[:, 1, 1] / assumed[:, 0, 1]))
+    return weights
 
 
 def _table(values: np.ndarray) -> Column:
