@@ -90,11 +90,11 @@ def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
     assert values(personal_data(new, classifier)) == [[("name", "Zork Blatt")], []]
 
 
-def test_a_mass_of_candidates_that_nobody_votes_for_is_left_alone(spark):
+def test_masses_of_candidates_are_left_alone_unless_a_labeler_votes_for_them(spark):
     texts = [f"{word} Blah Blah" for word in ("so", "or", "if") for _ in range(1000)]
-    texts += ["andThe The"] * 300 + ["Dear Maria Quendt"]
+    texts += ["andThe The"] * 300 + ["Dear Maria Quendt"] + ["DE89370400440532013000"] * 3000
     found = values(personal_data(frame(spark, list(enumerate(texts)))))
-    assert found == [[]] * 3300 + [[("name", "Maria Quendt")]]
+    assert found == [[]] * 3300 + [[("name", "Maria Quendt")]] + [[("iban", texts[-1])]] * 3000
 
 
 def test_reliabilities_are_recovered_from_votes_alone(spark):

@@ -16,26 +16,25 @@ from pyspark.sql import functions as F
 _ASSUMED_COUNT, _ASSUMED_SHARE = 10, 0.002
 _ASSUMED_CHANCE = 0.35
 _CONTEXT_SMOOTHING = 5
+# The most that votes add to the log odds of a candidate that none of them is for. Without this
+# bound, a mass of candidates on which all labelers abstain could end up as the true class.
+_UNSUPPORTED = -1.0
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """``chances[pattern, context]``, and the log odds ``weights[pattern, labeler, vote + 1]``.
-
-    These come from the labelers' reliabilities, ``rates[pattern, labeler, truth, vote + 1]``.
-    """
+    """``chances[pattern, context]``, and ``rates[pattern, labeler, truth, vote + 1]``."""
 
     labelers: Sequence[str]
     chances: np.ndarray
-    weights: np.ndarray
     rates: np.ndarray
 
     def score(self) -> Column:
         """A candidate's chance of being true, from its ``pattern``, ``context`` and votes."""
-        pattern = F.col("pattern")
-        odds = _table(_log_odds(self.chances))[pattern][F.col("context")]
-        for name, weights in zip(self.labelers, self.weights.swapaxes(0, 1)):
-            odds += _table(weights)[pattern][F.col(name) + 1]
+        pattern, weights = F.col("pattern"), _vote_weights(self.rates).swapaxes(0, 1)
+        votes = sum(_table(w)[pattern][F.col(name) + 1] for name, w in zip(self.labelers, weights))
+        evidence = F.least(votes, F.when(F.greatest(*self.labelers) < 1, _UNSUPPORTED))
+        odds = _table(_log_odds(self.chances))[pattern][F.col("context")] + evidence
         return 1 / (1 + F.exp(-odds))
 
 
@@ -57,14 +56,15 @@ def fit(
     table = np.array(sorted(combinations.collect()), np.int64).reshape(-1, len(labelers) + 4)
     (pattern, context, certain), count = table[:, :3].T, table[:, -1]
     voted = pattern[:, None], np.arange(len(labelers)), table[:, 3:-1] + 1
+    most_evidence = np.where((table[:, 3:-1] > 0).any(axis=1), np.inf, _UNSUPPORTED)
     totals = _tally((patterns, contexts), (pattern, context), count)
     assumed_count = _ASSUMED_COUNT + _ASSUMED_SHARE * totals.sum(axis=1, keepdims=True)
 
     chances = np.full((patterns, contexts), _ASSUMED_CHANCE)
     rates = np.tile(assumed, (patterns, 1, 1, 1))
     for _ in range(steps):
-        weights = _vote_weights(rates, assumed)
-        odds = _log_odds(chances)[pattern, context] + weights[voted].sum(axis=1)
+        evidence = np.minimum(_vote_weights(rates)[voted].sum(axis=1), most_evidence)
+        odds = _log_odds(chances)[pattern, context] + evidence
         true = count * np.where(certain, 1.0, 1 / (1 + np.exp(-odds)))
 
         shape = patterns, len(labelers), 3
@@ -76,7 +76,7 @@ def fit(
         overall = found.sum(axis=1, keepdims=True) + assumed_count * _ASSUMED_CHANCE
         overall /= totals.sum(axis=1, keepdims=True) + assumed_count
         chances = (found + _CONTEXT_SMOOTHING * overall) / (totals + _CONTEXT_SMOOTHING)
-    return SpanClassifier(labelers, chances, _vote_weights(rates, assumed), rates)
+    return SpanClassifier(labelers, chances, rates)
 
 
 def _tally(shape: tuple[int, ...], cells: tuple, amounts: np.ndarray) -> np.ndarray:
@@ -89,12 +89,8 @@ def _log_odds(chances: np.ndarray) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
-def _vote_weights(rates: np.ndarray, assumed: np.ndarray) -> np.ndarray:
-    """Silence never counts for more than assumed. Votes cannot tell what it means, and candidates
-    on which all labelers abstain would otherwise be free to end up as the true class."""
-    weights = np.log(rates[:, :, 1] / rates[:, :, 0])
-    weights[:, :, 1] = np.minimum(weights[:, :, 1], np.log(assumed[:, 1, 1] / assumed[:, 0, 1]))
-    return weights
+def _vote_weights(rates: np.ndarray) -> np.ndarray:
+    return np.log(rates[:, :, 1] / rates[:, :, 0])
 
 
 def _table(values: np.ndarray) -> Column:
