@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import Stopped, assert_matches_sql, delivered_lines, rows, settings, table_rows
@@ -14,6 +16,7 @@ from tillroll.sinks import tables
 from tillroll.sinks.tables import Table
 from tillroll.sources.parquet import stream_parquet
 from tillroll.streaming import changes, files, lines
+from tillroll.streaming.runner import start_stream
 
 
 @pytest.fixture
@@ -109,6 +112,28 @@ def test_file_ingest(spark, interrupted, awkward_data, output, writes):
     assert Table(spark, f"{output}/rejected").read().count() == 3 + 4
 
 
+def test_a_repeat_is_recognised_while_the_clock_stands_still(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
+    folder, table = tmp_path / "arrivals", Table(spark, f"{output}/table")
+    folder.mkdir()
+
+    def store(batch, label):
+        table.append(batch.withColumn("label", F.lit(label)), label)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for number, names in enumerate([["a", "a", None], ["a", None, None, "b"]]):
+            pq.write_table(pa.table({"name": names}), folder / f"{number}.parquet")
+            arrivals = spark.readStream.schema("name string").parquet(str(folder))
+            seen = start_stream(arrivals, output, store, table, distinct_by=["name"]).result()
+    assert set(rows(seen, "label", "name", "copies", "is_new")) == {
+        ("batch-0", "a", 2, True),
+        ("batch-0", None, 1, True),
+        ("batch-1", "a", 1, False),
+        ("batch-1", None, 2, False),
+        ("batch-1", "b", 1, True),
+    }
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_lateness_ignores_the_clock_change_of_the_session(spark, tmp_path, zone):
     ninth_of_march = 67 * 24

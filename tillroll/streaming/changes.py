@@ -11,7 +11,7 @@ from tillroll.operators.cleaning import normalise
 from tillroll.plans.joins import join_lookup
 from tillroll.plans.staging import checkpoint
 from tillroll.sinks.tables import Table
-from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
+from tillroll.streaming.runner import RunningStream, start_stream
 
 UNSCORED = "Unscored"
 
@@ -50,7 +50,7 @@ def stream_feed_lateness(
     def store(batch: DataFrame, label: str) -> None:
         is_new = F.col("is_new")
         added = batch.groupBy(*daily.keys).agg(
-            F.count_if(is_new.isNull()).alias("deliveries"),
+            F.sum("copies").alias("deliveries"),
             F.count_if(is_new).alias("changes"),
             F.count_if(is_new & (F.col("delay") > late_after_seconds)).alias("late_changes"),
             F.max("delay").alias("max_delay_seconds"),
@@ -58,8 +58,7 @@ def stream_feed_lateness(
         )
         daily.accumulate(added, label, max_delay_seconds=F.max)
 
-    both = deliveries.unionByName(sightings(deliveries), allowMissingColumns=True)
-    return start_stream(both, output, store, daily, every)
+    return start_stream(deliveries, output, store, daily, every, distinct_by=deliveries.columns)
 
 
 def stream_segment_sales(
@@ -73,15 +72,16 @@ def stream_segment_sales(
     labels = Table(spark, f"{output}/labels", ["customer_id"])
     windows = Table(spark, f"{output}/table", ["window_end", "segment_rfm"])
     labels.replace(rfm_by_id.select("customer_id", "segment_rfm"), label="first-start")
-    inserts = first_sightings(
+    inserts = (
         normalise(changes.where(F.col("change_type") == "insert"), keep=["change_id"])
         .select("change_id", "customer_id", "order_date", "sales", "profit")
         .dropna(subset="order_date")
     )
 
     def store(batch: DataFrame, label: str) -> None:
+        fresh = batch.where("is_new")
         figures = (
-            join_lookup(batch, checkpoint(labels.lookup(batch)), ["customer_id"], "left")
+            join_lookup(fresh, checkpoint(labels.lookup(fresh)), ["customer_id"], "left")
             .groupBy("order_date", F.coalesce("segment_rfm", F.lit(UNSCORED)).alias("segment_rfm"))
             .agg(F.count("*").alias("line_count"), *totals("sales", "profit"))
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -90,4 +90,4 @@ def stream_segment_sales(
         )
         windows.accumulate(figures, label)
 
-    return start_stream(inserts, output, store, windows, every)
+    return start_stream(inserts, output, store, windows, every, distinct_by=inserts.columns)

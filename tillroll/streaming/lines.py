@@ -17,7 +17,7 @@ from tillroll.operators.cleaning import add_date_columns, normalise, normalise_n
 from tillroll.plans.staging import checkpoint
 from tillroll.schema import columns_of_type
 from tillroll.sinks.tables import Table
-from tillroll.streaming.runner import RunningStream, first_sightings, sightings, start_stream
+from tillroll.streaming.runner import RunningStream, start_stream
 
 _LINE = "line"
 
@@ -25,24 +25,18 @@ _LINE = "line"
 def stream_clean_orders(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
     """Append each cleaned line to a table the first time it is seen.
 
-    Only fingerprints are kept as state. A batch carries its lines and, beside them, the
-    fingerprints among them that an earlier batch has had.
+    Only fingerprints are kept as state.
     """
     table = Table(raw.sparkSession, f"{output}/table")
     lines = normalise(raw)
     marked = lines.select(F.struct("*").alias(_LINE), *_line_fingerprint(lines))
-    seen_before = sightings(marked.select(*FINGERPRINT)).where(~F.col("is_new"))
 
     def store(batch: DataFrame, label: str) -> None:
-        fresh = (
-            batch.groupBy(*FINGERPRINT)
-            .agg(F.first(_LINE).alias(_LINE), F.count("is_new").alias("seen_before"))
-            .where(F.col("seen_before") == 0)
-        )
-        table.append(add_date_columns(fresh.select(f"{_LINE}.*")), label)
+        table.append(add_date_columns(batch.where("is_new").select(f"{_LINE}.*")), label)
 
-    both = marked.unionByName(seen_before, allowMissingColumns=True)
-    return start_stream(both, output, store, table, every, reads_once=True)
+    return start_stream(
+        marked, output, store, table, every, reads_once=True, distinct_by=FINGERPRINT
+    )
 
 
 def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -51,8 +45,8 @@ def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None)
     table = Table(raw.sparkSession, f"{output}/table", keys)
     lines = add_date_columns(normalise_narrow(raw, ["region", *ids])).dropna(subset=keys)
 
-    def store(news: DataFrame, label: str) -> None:
-        added = news.groupBy(*keys).agg(
+    def store(batch: DataFrame, label: str) -> None:
+        added = batch.where("is_new").groupBy(*keys).agg(
             _count_of(_LINE).alias("line_count"),
             *totals("sales", "profit"),
             _count_of("order_id").alias("orders"),
@@ -60,8 +54,8 @@ def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None)
         )
         table.accumulate(added, label)
 
-    news = _news(lines, keys, ids, ["sales", "profit"])
-    return start_stream(news, output, store, table, every)
+    items = _countable(lines, keys, ids, ["sales", "profit"])
+    return start_stream(items, output, store, table, every, distinct_by=items.columns)
 
 
 def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
@@ -70,8 +64,8 @@ def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = Non
     table = Table(raw.sparkSession, f"{output}/table", keys)
     lines = normalise_narrow(raw, [*keys, "order_id"])
 
-    def store(news: DataFrame, label: str) -> None:
-        added = news.groupBy(*keys).agg(
+    def store(batch: DataFrame, label: str) -> None:
+        added = batch.where("is_new").groupBy(*keys).agg(
             _count_of("order_id").alias("frequency"),
             total("sales").alias("monetary"),
             F.min("order_date").alias("first_purchase"),
@@ -80,8 +74,8 @@ def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = Non
         )
         table.accumulate(added, label, first_purchase=F.min, last_purchase=F.max)
 
-    news = _news(lines, keys, ["order_id"], ["order_date", "sales", "profit"])
-    query = start_stream(news, output, store, table, every).query
+    items = _countable(lines, keys, ["order_id"], ["order_date", "sales", "profit"])
+    query = start_stream(items, output, store, table, every, distinct_by=items.columns).query
     return RunningStream(query, lambda: rfm.add_recency(table.read(), keys))
 
 
@@ -94,7 +88,8 @@ def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None)
     activity = Table(spark, f"{output}/customer_months", ["customer_id"])
     counts = Table(spark, f"{output}/table")
 
-    def store(active: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: str) -> None:
+        active = batch.where("is_new").select("customer_id", "order_month")
         if activity.latest() is None:
             counts.replace(cohorts.cohort_counts(active), label)
         else:
@@ -113,7 +108,7 @@ def stream_cohort_counts(raw: DataFrame, output: str, every: str | None = None)
         activity.upsert(active.groupBy("customer_id").agg(listed), label=label)
 
     months = add_date_columns(normalise(raw)).select("customer_id", "order_month").dropna()
-    query = start_stream(first_sightings(months), output, store, activity, every).query
+    query = start_stream(months, output, store, activity, every, distinct_by=months.columns).query
     return RunningStream(query, counts.read)
 
 
@@ -122,16 +117,16 @@ def _line_fingerprint(lines: DataFrame) -> list[Column]:
     return fingerprint(texts, [name for name in lines.columns if name not in texts])
 
 
-def _news(
+def _countable(
     lines: DataFrame, group: Sequence[str], ids: Sequence[str], facts: Sequence[str]
 ) -> DataFrame:
-    """A row with its ``facts`` for each new line, and one for each of ``ids`` new to its group.
+    """For each line, a row with its ``facts`` and one for each of its ``ids`` within its group.
 
-    Streams have no ``count_distinct``; counting these rows by ``kind`` gives the same.
+    Streams have no ``count_distinct``; counting the new ones of these by ``kind`` gives the same.
     """
     facts = [*facts, *FINGERPRINT]
     values = [F.lit("").alias(_LINE), *[F.col(name).cast("string") for name in ids]]
-    return first_sightings(
+    return (
         lines.withColumns(dict(zip(FINGERPRINT, _line_fingerprint(lines), strict=True)))
         .unpivot([*group, *facts], values, "kind", "value")
         .dropna(subset="value")

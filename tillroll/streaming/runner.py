@@ -1,6 +1,6 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+_SO_FAR = "_copies_so_far"
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,24 @@ def start_stream(
     table: Table,
     every: str | None = None,
     reads_once: bool = False,
+    distinct_by: Sequence[str] = (),
 ) -> RunningStream:
     """Hand each batch to ``store``, with a label that names it. ``store`` writes ``table`` last.
 
     Progress and state are kept in ``output/checkpoint``. After a stop, the unfinished batch comes
     again under the same label. With ``every``, such as ``"1 minute"``, the stream keeps running;
     without, it works off what has arrived and ends. A batch is cached unless ``reads_once`` is set.
+
+    Rows that agree in the columns ``distinct_by`` reach ``store`` as one, with their number of
+    ``copies`` in the batch and whether that row ``is_new`` to the stream.
     """
+    if distinct_by:
+        stream = _with_running_counts(stream, distinct_by)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
+        if distinct_by:
+            batch = _collapse_copies(batch, distinct_by)
         if reads_once and not table.was_written_by(label):
             store(batch, label)
             return
@@ -72,20 +81,25 @@ def start_stream(
         return RunningStream(writer.start(), table.read)
 
 
-def sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a batch once, with whether it ``is_new`` to the stream.
+def _with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows and, beside them, how often the stream has had each of their ``keys`` so far.
 
     ``dropDuplicates`` on a stream sends every copy of a row to one task, whereas an aggregate
-    collapses them before the shuffle. A batch has one timestamp, which it keeps when replayed, so
-    a row is new exactly when its first and its latest sighting have the same.
+    collapses them before the shuffle.
     """
-    timed = stream.withColumn("_seen", F.current_timestamp())
-    return timed.groupBy(*stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("is_new"))
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives."""
-    return sightings(stream).where("is_new").drop("is_new")
+    counts = stream.groupBy(*keys).agg(F.count("*").alias(_SO_FAR))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def _collapse_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row is new exactly when this batch holds all the copies that the stream has had."""
+    carried = batch.drop(*keys, _SO_FAR).columns
+    copies = F.count_if(F.isnull(_SO_FAR))
+    return batch.groupBy(*keys).agg(
+        *[F.first(name, ignorenulls=True).alias(name) for name in carried],
+        copies.alias("copies"),
+        (copies == F.max(_SO_FAR)).alias("is_new"),
+    )
 
 
 @contextmanager
