@@ -36,6 +36,14 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     assert accuracy(spark, texts, labels, Training(rank=0)) < 0.72
 
 
+def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
+    rng = random.Random(3)
+    # All texts have the word. It offends only where it recurs within a short text.
+    kinds = [rng.choice([(3, 60, 1), (1, 60, 0), (3, 900, 0)]) for _ in range(600)]
+    texts = [" ".join(prose(rng, length) + INSULTS[:1] * uses) for uses, length, _ in kinds]
+    assert accuracy(spark, texts, [label for *_, label in kinds], Training()) > 0.98
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(1)

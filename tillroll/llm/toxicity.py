@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import distinct, prefer_small_batches, slices
+from tillroll.llm.arrays import distinct, prefer_small_batches, run_bounds, slices
 from tillroll.llm.documents import keyed
 from tillroll.llm.factorization_machine import FactorizationMachine, chance_scale, fit
 from tillroll.llm.words import Words
@@ -20,6 +20,9 @@ THRESHOLD = 0.7
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Beginnings of words are terms too, so that what one form of a word shows carries over to others.
 _STEM_BYTES = (4, 5, 6, 7)
+# A text dwells on a term that it uses more than once, and at least once in so many words.
+_DWELLING_WORDS = 128
+_DWELLING_SALT = np.uint64(0x9E3779B8)
 _BEYOND_DOUBT = 25
 
 
@@ -77,7 +80,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     # Terms that the counts tie to toxicity pay almost nothing for their weight. Signs of clean text
     # get no such discount: they tend to be the words of one much-copied document.
     penalties = 0.05 + chance_scale(rows) * (7 / (np.maximum(evidence, 0) + 3)) ** 2
-    # A word's stems would pair up by chance many times over, so only the telling ones may.
+    # A word's derived terms would pair up by chance many times over, so only the telling ones may.
     paired = (terms % 2 == 0) | (evidence >= _BEYOND_DOUBT)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +121,19 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct 32-bit hashes of each text's lower-cased words (even) and stems (odd)."""
+    """The distinct 32-bit hashes of each text's lower-cased words (even) and derived terms (odd).
+
+    Derived are the stems, and a second term for each word or stem that the text dwells on. That
+    lets the model tell a rant from a long text with one stray word.
+    """
     words, half = Words(pc.utf8_lower(texts), _SEPARATORS), np.uint64(32)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint64) << half, words.counts)
     stems = [(rows | words.hashes(n, n) >> half | 1)[words.lengths > n] for n in _STEM_BYTES]
-    held = distinct(np.concatenate([rows | words.hashes() >> 33 << 1, *stems]))
+    used = np.sort(np.concatenate([rows | words.hashes() >> 33 << 1, *stems]))
+    runs = run_bounds(used)
+    present, uses = used[runs[:-1]], np.diff(runs)
+    dwelt_on = present[(uses > 1) & (uses * _DWELLING_WORDS >= words.counts[present >> half])]
+    held = distinct(np.concatenate([present, dwelt_on ^ _DWELLING_SALT | 1]))
     bounds = held.searchsorted(np.arange(len(texts) + 1, dtype=np.uint64) << half)
     return pa.ListArray.from_arrays(bounds.astype(np.int32), held.astype(np.int32))
 
