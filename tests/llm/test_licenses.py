@@ -52,6 +52,24 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark, c
     assert scanned(spark, others) == list(others.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_the_header_of_a_source_file(spark):
+    def source_file(header):
+        # The copyright holder and the code are made up.
+        comment = textwrap.indent(f"Copyright 2020 Blatt\n{header}", " * ", lambda line: True)
+        return f"// Adds numbers.\n\n/*\n{comment}\n */\nint add(int a, int b);\n"
+
+    known = known_licenses(spark).collect()
+    headers = [row for row in known if row.text[0] == "\n" or "free software" in row.text]
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "LGPL-2.1-or-later"} < {
+        row.license_id for row in headers
+    }
+    expected = {source_file(row.text): ([row.license_id], row.terms, False) for row in headers}
+    mit = next(row.text for row in headers if row.license_id == "MIT")
+    for altered in (mit.replace("\n\n", "\n\nNot for profit.\n\n", 1), mit.rpartition("\n\n")[0]):
+        expected[source_file(altered)] = ([], None, False)
+    assert scanned(spark, expected) == list(expected.values())
+
+
 def test_odd_rows_and_a_list_of_ones_own(spark):
     entries = [("Own", "house", "Twice: the same row!")] * 2
     entries += [("Blank", None, "?"), ("No", "x", None)]

@@ -14,7 +14,17 @@ TERMS = ("reserved", "public_domain", "permissive", "copyleft", "restricted")
 _TEXTS = Path(__file__).parent / "license_texts"
 # How a one-line notice leads up to the licence's name.
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
-_GNU_NAMES = {"GPL": "", "LGPL": "Lesser", "AGPL": "Affero"}
+_GNU_LICENSES = (
+    ("GPL", "GNU General Public License", 2),
+    ("GPL", "GNU General Public License", 3),
+    ("LGPL", "GNU Lesser General Public License", 2.1),
+    ("LGPL", "GNU Lesser General Public License", 3),
+    ("AGPL", "GNU Affero General Public License", 3),
+)
+# The paragraph by which a file is put under a GNU licence.
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the {name} as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version."""
 _COMMONS_ELEMENTS = {
     "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike",
 }
@@ -30,9 +40,18 @@ def known_licenses(spark: SparkSession) -> DataFrame:
             titles = ("", names[0], f"The {names[0]} ({license_id})")
             texts += [f"{title}\n{file.read_text(encoding='utf-8')}" for title in titles]
         rows += [(license_id, terms, text) for text in texts]
+    rows += _later_version_grants()
     return spark.createDataFrame(pa.table(list(zip(*rows)), ["license_id", "terms", "text"]))
 
 
+def _later_version_grants() -> Iterator[tuple[str, str, str]]:
+    for short, name, version in _GNU_LICENSES:
+        license_id = f"{short}-{version:.1f}-or-later"
+        yield license_id, "copyleft", f"SPDX-License-Identifier: {license_id}"
+        for work in ("program", "library", "file"):
+            yield license_id, "copyleft", _GNU_GRANT.format(work=work, name=name, version=version)
+
+
 def _licenses() -> Iterator[tuple[str, str, list[str]]]:
     for short in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib"):
         yield short, "permissive", [f"{short} License", short]
@@ -41,8 +60,7 @@ def _licenses() -> Iterator[tuple[str, str, list[str]]]:
     yield "MPL-2.0", "copyleft", ["Mozilla Public License, version 2.0", "MPL 2.0"]
     yield "Unlicense", "public_domain", ["Unlicense"]
     yield "CC0-1.0", "public_domain", ["CC0 1.0", "CC0"]
-    for short, version in (("GPL", 2), ("GPL", 3), ("LGPL", 2.1), ("LGPL", 3), ("AGPL", 3)):
-        name = f"GNU {_GNU_NAMES[short]} General Public License"
+    for short, name, version in _GNU_LICENSES:
         names = [f"{name}, version {version}", f"{name} v{version:.1f}", f"{short}v{version}"]
         yield f"{short}-{version:.1f}-only", "copyleft", names
     for short in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):

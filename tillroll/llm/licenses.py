@@ -31,11 +31,16 @@ _SPELLINGS = {
 # A wrapped line of a licence may begin with the word too, but not with a sign or year after it.
 _COPYRIGHT_LINE = r"(?:copyright:? *(?:\(c\)|[©0-9<\[])|©|\(c\) *[0-9]).*"
 _LIST_MARK = r"(?:[0-9]{1,2}\.|[a-z0-9]\))[ \t]"
+# A paragraph's opening is known by its first characters, as one of a fixed number of hash values.
+_OPENING_CHARACTERS, _OPENINGS = 24, 2**16
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among the ``known`` licences.
 
+    Runs of paragraphs that open like a licence are looked up too, up to as many as any licence has.
+    That finds a whole licence within a longer text, such as the header of a source file.
+
     Returns every row's ``doc_id``, its sorted ``licenses``, the strictest of their ``terms`` (null
     without any) and ``is_license``, whether the entire text is one. ``known`` has ``license_id``,
     ``terms`` and ``text``, and defaults to ``known_licenses``. Reserved rights count only in a
@@ -46,15 +51,14 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     and those of which nothing remains, match nothing. Repeated rows get the same result.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    canonical = known.select("license_id", "terms", _unbroken(_canonical("text")).alias("unit"))
-    digests = canonical.where("unit != ''").select(_digest("unit"), "license_id", "terms")
+    listed = stage(_divided(known, "license_id", "terms").where("whole != ''"))
+    digests = listed.select(_digest("whole"), "license_id", "terms")
 
-    rows, lines = keyed(docs), F.col("canonical")
-    paragraphs = F.transform(F.split(lines, "\n\n"), _unbroken)
-    units = F.array_distinct(F.concat(F.array(_unbroken(lines)), paragraphs, F.split(lines, "\n")))
+    rows = keyed(docs)
+    units = F.concat(F.array("whole"), "paragraphs", _paragraph_runs(listed), "lines")
     hashed = (
-        rows.select("row_key", _canonical("text").alias("canonical"))
-        .select("row_key", F.posexplode(units).alias("place", "unit"))
+        _divided(rows, "row_key")
+        .select("row_key", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
         .select("row_key", (F.col("place") == 0).alias("entire"), _digest("unit"))
     )
     strictness = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
@@ -73,6 +77,37 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _divided(texts: DataFrame, *kept: str) -> DataFrame:
+    """Each canonical text as a ``whole``, and its ``paragraphs`` and ``lines``."""
+    canonical = F.col("canonical")
+    return texts.select(*kept, _canonical("text").alias("canonical")).select(
+        *kept,
+        _unbroken(canonical).alias("whole"),
+        F.array_remove(F.transform(F.split(canonical, "\n\n"), _unbroken), "").alias("paragraphs"),
+        F.split(canonical, "\n").alias("lines"),
+    )
+
+
+def _paragraph_runs(listed: DataFrame) -> Column:
+    """The runs of a row's ``paragraphs`` that may be one of the ``listed`` licences."""
+    openings, most = (
+        listed.where(F.size("paragraphs") > 1)
+        .agg(F.collect_set(_opening(F.col("paragraphs")[0])), F.max(F.size("paragraphs")))
+        .first()
+    )
+    sizes = F.sequence(F.lit(2), F.lit(most or 2))
+
+    def runs_from(paragraph: Column, place: Column) -> Column:
+        runs = F.transform(sizes, lambda n: F.array_join(F.slice("paragraphs", place + 1, n), ""))
+        return F.when(_opening(paragraph).isin(openings), runs).otherwise(F.array())
+
+    return F.flatten(F.transform("paragraphs", runs_from))
+
+
+def _opening(paragraph: Column) -> Column:
+    return F.pmod(F.hash(F.left(paragraph, F.lit(_OPENING_CHARACTERS))), F.lit(_OPENINGS))
+
+
 def _canonical(text: str) -> Column:
     """Only lower-case letters, digits and line breaks, in one spelling."""
     notices = rf"(?m)^[^\p{{L}}\p{{N}}\r\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
