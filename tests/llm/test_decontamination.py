@@ -72,6 +72,47 @@ def test_edited_items_count_by_their_weight_and_a_shared_template_does_not(spark
     assert found == [(1, 0, similarity), (2, 1, similarity)]
 
 
+def test_items_edited_in_the_middle_are_found_as_by_brute_force(spark):
+    def shingles(words):
+        return set(zip(*(words[skip:] for skip in range(5))))
+
+    # The items, and the words that corrupt their copies, are made up for the test.
+    rng = random.Random(2)
+    items = [prose(rng, n) for n in (24, 29, 30, 38, 45, 56, 73, 120)]
+    items += [items[4][:20] + prose(rng, 25), prose(rng, 12) * 4]
+    texts = []
+    for item in items * 40:
+        words = list(item)
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            at = rng.randrange(len(words) // 4, 3 * len(words) // 4)
+            removed, added = rng.choice([(1, 1), (2, 2), (0, 1), (0, 4), (0, 9), (1, 0)])
+            words[at : at + removed] = [f"edit{rng.randrange(999)}" for _ in range(added)]
+        texts.append(prose(rng, rng.randrange(30)) + words + prose(rng, 3) + item[:7])
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    expected = {}
+    for item_id, item in enumerate(items):
+        weights = {s: math.log1p(len(items) / holders[s]) for s in shingles(item)}
+        length = len(item) + len(item) // 8 * 2
+        for doc_id, words in enumerate(texts):
+            passages = (shingles(words[at : at + length]) for at in range(len(words)))
+            if shingles(words) & weights.keys():
+                best = max(sum(weights.get(s, 0) for s in passage) for passage in passages)
+                if (share := best / sum(weights.values())) >= 0.8 - 1e-12:
+                    expected[doc_id, item_id] = share
+    docs = frame(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, benchmark(spark, list(enumerate(map(" ".join, items))))).collect()
+    assert 100 < len(leaks) == len(expected) < len(texts)
+    assert {(r.doc_id, r.item_id): r.similarity for r in leaks} == pytest.approx(expected)
+
+
+def test_a_leak_is_placed_where_its_item_starts(spark):
+    item = [f"word{i}" for i in range(40)]
+    texts = [item, ["x"] * 7 + item + item, ["x"] * 9 + item[2:], item[20:25] + item]
+    docs = frame(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    assert bag(leaks, "doc_id", "first_word") == Counter(enumerate([0, 7, 7, 5]))
+
+
 def test_odd_rows_and_items(spark):
     docs = frame(spark, ODD_ROWS)
     items = [(1, None), (2, " ?! "), (3, "The same"), (3, "The same"), (None, "two texts")]

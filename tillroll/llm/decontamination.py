@@ -4,29 +4,23 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import keyed, split
-from tillroll.llm.simhash import BLOCKS, block_keys, flips, simhash
 from tillroll.plans.joins import join_lookup
 from tillroll.plans.staging import stage
 
-# Window sizes in words, and the distance between a document's windows of that size. An item takes
-# the largest size of which a whole window falls inside it, wherever it starts.
-_STRIDES = {size: max(1, size // 4) for size in (1, 3, 5, 7, 9, 13, 17, 23, 31, 43, 59)}
-
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    A window is a candidate within ``radius`` bits of one of an item's windows. Its passage is a
-    leak if it holds ``threshold`` of the weight of the item's ``shingle_words``-word shingles.
+    A passage is a leak if it holds ``threshold`` of the weight of an item's ``shingle_words``-word
+    shingles. It is as long as the item, plus an eighth on either side for words that were put in.
     ``index_rows`` bounds a broadcast: a larger benchmark is searched in several passes.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.8
     index_rows: int = 2_000_000
@@ -40,42 +34,28 @@ def find_leaks(
     Returns ``row_key``, ``doc_id``, ``item_id``, ``first_word`` (from 0), the item's ``n_words``
     and the ``similarity``. Words are runs of letters and digits, and case does not matter.
 
-    Every whole text is fingerprinted in windows of about the items' sizes, and the index of Hamming
-    blocks finds all windows within the radius. An unchanged item is therefore always found, and an
-    edited one whenever one window stays that close. Verification is exact. A shingle weighs less
-    the more items hold it, so that a shared template counts little.
+    The items' shingles are looked up at every word of every text, so each passage that meets the
+    threshold is found, wherever the item was edited. A shingle weighs less the more items hold it,
+    so that a shared template counts little.
 
     Null and wordless texts match nothing, on either side. An item shorter than a shingle is one
     shingle. Repeated rows and items count once; null ids are reported as they are.
     """
-    rows, items = keyed(docs), stage(_items(benchmark))
-    candidates = _candidates(rows, items, search)
-    starts = candidates.groupBy("row_key").agg(
-        F.collect_list(F.struct("item_key", "first_word", "n_words")).alias("starts")
-    )
-    suspects = split(rows.select("row_key", "text"), candidates)[0].join(starts, "row_key")
-    # The margins leave room for words that were put into the item.
-    margin = F.shiftright("n_words", 3)
-    begin = F.greatest(F.col("first_word") - margin, F.lit(0))
-    passage = F.slice("words", begin + 1, F.col("n_words") + 2 * margin).alias("passage")
-    passages = (
-        suspects.select("row_key", _words(), "starts")
-        .select("row_key", "words", F.inline("starts"))
-        .select("row_key", "item_key", "first_word", "n_words", passage)
+    least = search.threshold - 1e-12
+    known = stage(_weighted_shingles(stage(_items(benchmark)), search.shingle_words))
+    found = stage(_occurrences(keyed(docs), known, search.index_rows))
+    # A leak holds at least one of these, because the item's other shingles weigh too little.
+    anchors = known.where(_share("remaining") >= least).select("shingle", "item_key")
+    suspects = join_lookup(found, anchors, ["shingle"]).select("row_key", "item_key").distinct()
+    wanted = join_lookup(stage(suspects), known.drop("key", "remaining"), ["item_key"])
+    passages = _passages(wanted.join(found, ["row_key", "shingle"]))
+    rating = F.struct(_share("held").alias("similarity"), -F.col("offset"), -F.col("start"))
+    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
+    best = passages.groupBy("row_key", "item_id", "n_words").agg(
+        F.max_by(first_word, rating).alias("first_word"), F.max(_share("held")).alias("similarity")
     )
-    weights = stage(_weighted_shingles(items, search.shingle_words))
-    compared = join_lookup(passages, weights, ["item_key"], count_keys_in=candidates)
-    compared = compared.withColumn("found", _shingles("passage", search.shingle_words))
-    shared = _weight(lambda shingles: F.array_intersect(shingles, "found"))
-    rating = F.struct((shared / F.col("total")).alias("similarity"), -F.col("first_word"))
-    best = compared.groupBy("row_key", "item_id", "n_words").agg(F.max(rating).alias("best"))
-    return best.where(F.col("best.similarity") >= search.threshold - 1e-12).select(
-        "row_key",
-        "row_key.doc_id",
-        "item_id",
-        F.greatest(-F.col("best.col2"), F.lit(0)).alias("first_word"),
-        "n_words",
-        "best.similarity",
+    return best.where(F.col("similarity") >= least).select(
+        "row_key", "row_key.doc_id", "item_id", "first_word", "n_words", "similarity"
     )
 
 
@@ -119,77 +99,75 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return items.withColumn("n_words", F.size("words")).where("n_words > 0")
 
 
-def _fingerprints(sized: DataFrame, most_words: int, *kept: str) -> DataFrame:
-    """The SimHash of each window of ``size`` of the ``hashes``, ``stride`` words apart.
-
-    A word votes once, or all windows in which the same common word recurs would look alike.
-    """
-    last = F.size("hashes") - F.col("size")
-    start = F.explode(F.sequence(F.lit(0), last, F.col("stride"))).alias("start")
-    starts = sized.where(last >= 0).select(*kept, "size", "hashes", start)
-    window = F.slice("hashes", F.col("start") + 1, F.col("size"))
-    windows = starts.select(*kept, "size", "start", F.array_distinct(window).alias("features"))
-    return windows.withColumn("fingerprint", simhash("features", most_words)).drop("features")
-
-
-def _candidates(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """A stored table of where in which row which item would start, going by a close window."""
-    fitting = [F.when(F.col("n_words") >= n + stride - 1, n) for n, stride in _STRIDES.items()]
-    sized = items.select("item_key", "n_words", _word_hashes(F.col("words"))).withColumns(
-        {"size": F.greatest(*fitting), "stride": F.lit(1)}
-    )
-    counts = dict(sized.groupBy("size").agg(F.sum(F.col("n_words") - F.col("size") + 1)).collect())
-    most_words = max(counts, default=1)
-    known = _fingerprints(sized, most_words, "item_key", "n_words")
-    known = stage(known.withColumnsRenamed({"start": "offset", "fingerprint": "item_print"}))
-
-    ladder = [F.struct(F.lit(n).alias("size"), F.lit(_STRIDES[n]).alias("stride")) for n in counts]
-    sizes = F.inline(F.array(*ladder).cast("array<struct<size:int,stride:int>>"))
-    sized = rows.select("row_key", _word_hashes(_words())).select("*", sizes)
-    key = F.explode(block_keys(F.col("fingerprint"), F.col("size"))).alias("key")
-    probes = _fingerprints(sized, most_words, "row_key").select("*", key)
-
-    masks = flips(search.radius)
-    passes = max(1, math.ceil(sum(counts.values()) * BLOCKS * len(masks) / search.index_rows))
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= search.radius
-    first_word = (F.col("start") - F.col("offset")).alias("first_word")
-    found = []
-    for number in range(passes):
-        part = known.where(F.pmod(F.xxhash64("item_key", "offset"), F.lit(passes)) == number)
-        met = probes.join(F.broadcast(_index(part, masks)), "key").where(close)
-        found.append(stage(met.select("row_key", "item_key", "n_words", first_word).distinct()))
-    return reduce(DataFrame.union, found)
+def _windows(sized: DataFrame, most_words: int) -> DataFrame:
+    """A row for each run of ``width`` of the ``hashes``, with its ``start`` and hashed ``key``."""
+    last = F.size("hashes") - F.col("width")
+    starts = sized.where(last >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    parts = [F.expr(f"if(width > {j}, get(hashes, start + {j}), NULL)") for j in range(most_words)]
+    return starts.withColumn("key", F.xxhash64(*parts))
 
 
-def _index(known: DataFrame, masks: list[int]) -> DataFrame:
-    exact = known.withColumn("key", F.explode(block_keys(F.col("item_print"), F.col("size"))))
-    varied = exact.select("*", F.explode(F.lit(masks)).alias("mask"))
-    return varied.withColumn("key", F.col("key").bitwiseXOR(F.col("mask"))).drop("mask", "size")
+def _shingle() -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, F.col("width")), " ").alias("shingle")
 
 
-def _shingles(words: str, width: int) -> Column:
-    """The distinct shingles of an array of words, no wider than the item of ``n_words``."""
-    parts = ", ".join(f"if(n_words > {j}, get({words}, i + {j}), NULL)" for j in range(width))
-    last = f"greatest(size({words}) - least(n_words, {width}), 0)"
-    return F.expr(f"array_distinct(transform(sequence(0, {last}), i -> concat_ws(' ', {parts})))")
+def _share(weight: str) -> Column:
+    return F.col(weight).cast("double") / F.col("total").cast("double")
 
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
-    """Each item's shingles in ``classes`` of equal inverse item frequency, and their ``total``."""
-    shingle = F.explode(_shingles("words", width)).alias("shingle")
-    held = items.select("item_key", "item_id", shingle)
-    weight = F.log1p(items.count() / F.count("*")).alias("weight")
+    """Each item's distinct shingles, with their first ``offset`` and inverse item frequency.
+
+    ``total`` is the whole item's ``weight``, and ``remaining`` that from this shingle on, heaviest
+    first. Weights are decimals, so that their sums are exact in any order.
+    """
+    sized = items.select("*", _word_hashes(F.col("words")))
+    windows = _windows(sized.withColumn("width", F.least("n_words", F.lit(width))), width)
+    held = windows.groupBy("item_key", "item_id", "n_words", "width", "key", _shingle())
+    held = stage(held.agg(F.min("start").alias("offset")))
+    weight = F.log1p(items.count() / F.count("*")).cast("decimal(18,16)").alias("weight")
     weighted = join_lookup(held, stage(held.groupBy("shingle").agg(weight)), ["shingle"])
-    classes = weighted.groupBy("item_key", "item_id", "weight").agg(
-        F.collect_list("shingle").alias("shingles")
+    item = Window.partitionBy("item_key")
+    return weighted.select(
+        "*",
+        F.sum("weight").over(item).alias("total"),
+        F.sum("weight").over(item.orderBy("weight", "offset")).alias("remaining"),
     )
-    listed = F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("classes")
-    by_item = classes.groupBy("item_key", "item_id").agg(listed)
-    return by_item.withColumn("total", _weight(lambda shingles: shingles))
 
 
-def _weight(counted) -> Column:
-    """The weight of those of an item's shingles that ``counted`` picks from each class."""
-    return F.aggregate(
-        "classes", F.lit(0.0), lambda total, c: total + c["weight"] * F.size(counted(c["shingles"]))
-    )
+def _occurrences(rows: DataFrame, known: DataFrame, index_rows: int) -> DataFrame:
+    """The ascending ``starts`` of each ``shingle`` in each row, if its hash is a known one."""
+    counts = dict(known.groupBy("width").agg(F.count_distinct("key")).collect())
+    width = F.explode(F.lit(sorted(counts)).cast("array<int>")).alias("width")
+    hashed = rows.select("row_key", _words()).select("*", _word_hashes(F.col("words")))
+    windows = _windows(hashed.select("*", width), max(counts, default=1))
+    passes = max(1, math.ceil(sum(counts.values()) / index_rows))
+    found = []
+    for number in range(passes):
+        index = known.where(F.pmod("key", F.lit(passes)) == number).select("key").distinct()
+        met = windows.join(F.broadcast(index), "key", "left_semi")
+        found.append(stage(met.select("row_key", _shingle(), "start")))
+    starts = F.sort_array(F.collect_set("start")).alias("starts")
+    return reduce(DataFrame.union, found).groupBy("row_key", "shingle").agg(starts)
+
+
+def _passages(matches: DataFrame) -> DataFrame:
+    """The weight ``held`` by the passage at each ``start`` of one of an item's shingles in a row.
+
+    No other passage holds more. As a passage slides along the text, an occurrence counts from when
+    it comes within reach, or the previous one of that shingle drops out, until it drops out itself.
+    """
+    reach = F.col("n_words") + 2 * F.shiftright("n_words", 3) - F.col("width")
+
+    def changes(start: Column, i: Column) -> Column:
+        enters = F.greatest(start - reach, F.get("starts", i - 1) + 1)
+        return F.array(
+            F.struct(enters.alias("start"), F.col("weight").alias("change")),
+            F.struct(start.alias("start"), (-F.col("weight")).alias("change")),
+        )
+
+    listed = F.inline(F.flatten(F.transform("starts", changes)))
+    events = matches.select("row_key", "item_key", "item_id", "n_words", "offset", "total", listed)
+    along = Window.partitionBy("row_key", "item_key").orderBy("start", F.desc("change"))
+    before = F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return events.withColumn("held", before).where("change < 0")
