@@ -44,6 +44,28 @@ def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
     assert accuracy(spark, texts, [label for *_, label in kinds], Training()) > 0.98
 
 
+def test_a_long_clean_text_in_a_third_of_the_rows_does_not_hide_rare_insults(spark):
+    rng = random.Random(4)
+    # The ten insults and the copied text, whose words no other text has, are made up for the test.
+    copied = " ".join(f"{rng.getrandbits(40):010x}" for _ in range(3000))
+    labels = [int(i % 3 > 0 and i % 5 < 2) for i in range(600)]
+    texts = [
+        " ".join(prose(rng, 30) + [f"zz{rng.randrange(10)}"] * label) if i % 3 else copied
+        for i, label in enumerate(labels)
+    ]
+    assert accuracy(spark, texts, labels, Training(steps=60)) == 1
+
+
+def test_no_insult_is_dropped_however_many_there_are(spark):
+    # Numbers stand in for 6,000 made-up insults, 100 to a text. Some are rarer than others.
+    insults = [[f"{100 * kind + i:04d}" for i in range(100)] for kind in range(60)]
+    added = [words for kind, words in enumerate(insults) for _ in range(8 + kind // 10 * 4)]
+    added += [[]] * 1200
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 30) + words) for words in added]
+    assert accuracy(spark, texts, [int(bool(words)) for words in added], Training(steps=100)) == 1
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(1)

@@ -4,9 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.arrays import places
-
 _BATCH_ROWS = 512
+_COUNTED_AT_ONCE = 2**21
 _WEIGHT_RATE, _FACTOR_RATE = 0.25, 0.25
 _LENGTH_PENALTY, _SQUARE_PENALTY = 6.0, 0.3
 
@@ -56,31 +55,47 @@ def fit(
     batch = min(len(labels), _BATCH_ROWS)
     share = batch / len(labels)
     length_cost = share * _LENGTH_PENALTY * chance_scale(len(labels))
-    square_costs = share * _SQUARE_PENALTY * np.sqrt(np.bincount(features, minlength=width))
+    parts = np.array_split(features, len(features) // _COUNTED_AT_ONCE + 1)
+    holders = sum(np.bincount(part, minlength=width) for part in parts)
+    square_costs = share * _SQUARE_PENALTY * np.sqrt(holders)
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     weights, factors = np.zeros(width), random.normal(0, 0.02, (rank, width)) * paired
-    bias_squares, (weight_squares, factor_squares) = 1.0, np.full((2, width), 0.01)
+    pairable, slots = np.flatnonzero(paired), np.cumsum(paired) - 1
+    bias_squares, weight_squares = 1.0, np.full(width, 0.01)
+    factor_squares, by_factor = np.full(len(pairable), 0.01), np.zeros((rank, len(pairable)))
+    weight_costs, nonzero, place = share * penalties, paired.copy(), np.zeros(width, np.intp)
     for step in range(steps):
         chosen = random.choice(len(labels), batch, replace=False)
-        sizes = bounds[chosen + 1] - bounds[chosen]
-        rows = np.repeat(np.arange(batch), sizes)
-        held = features[bounds[chosen][rows] + places(sizes)].astype(np.intp)
-        chances, sums = FactorizationMachine(bias, weights, factors).evaluate(rows, held, batch)
+        rows = np.repeat(np.arange(batch), bounds[chosen + 1] - bounds[chosen])
+        held = np.concatenate([features[bounds[i] : bounds[i + 1]] for i in chosen], dtype=np.intp)
+        used, counted = np.flatnonzero(nonzero), np.flatnonzero(nonzero[held])
+        place[used] = np.arange(len(used))
+        machine = FactorizationMachine(bias, weights[used], factors[:, used])
+        chances, sums = machine.evaluate(rows[counted], place[held[counted]], batch)
         errors = chances - labels[chosen]
         by_weight = np.bincount(held, errors[rows], width)
-        by_factor = -factors * by_weight
+        counted = np.flatnonzero(paired[held])
+        rows, held, used = rows[counted], slots[held[counted]], used[paired[used]]
         for gradient, total in zip(by_factor, sums):
-            gradient += np.bincount(held, (errors * total)[rows], width)
+            gradient[:] = np.bincount(held, (errors * total)[rows], len(pairable))
+        by_factor[:, slots[used]] -= factors[:, used] * by_weight[used]
 
         bias_squares += errors.sum() ** 2
         bias -= errors.sum() / np.sqrt(bias_squares)
         weight_squares += by_weight**2
-        rate = _WEIGHT_RATE / np.maximum(penalties, 0.1) / np.sqrt(weight_squares)
-        weights = weights - rate * by_weight
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * share * penalties, 0)
-        factor_squares += (by_factor**2).sum(axis=0)
-        rate = _FACTOR_RATE / np.sqrt(factor_squares)
-        factors = paired * (factors - rate * by_factor) / (1 + rate * square_costs)
-        shortening = rate * length_cost * min(1, 4 * step / steps)
-        factors *= np.maximum(1 - shortening / (np.linalg.norm(factors, axis=0) + 1e-12), 0)
+        # What is zero stays so unless its gradient exceeds its cost, which spares most of the work.
+        moved = np.flatnonzero(nonzero | (np.abs(by_weight) > weight_costs))
+        rate = _WEIGHT_RATE / np.maximum(penalties[moved], 0.1) / np.sqrt(weight_squares[moved])
+        new = weights[moved] - rate * by_weight[moved]
+        weights[moved] = np.sign(new) * np.maximum(np.abs(new) - rate * weight_costs[moved], 0)
+        pulls = np.einsum("ij,ij->j", by_factor, by_factor)
+        cost = length_cost * min(1, 4 * step / steps)
+        factor_squares += pulls
+        pulled = np.flatnonzero(nonzero[pairable] | (pulls > cost**2))
+        turned, rate = pairable[pulled], _FACTOR_RATE / np.sqrt(factor_squares[pulled])
+        new = (factors[:, turned] - rate * by_factor[:, pulled]) / (1 + rate * square_costs[turned])
+        new *= np.maximum(1 - rate * cost / (np.linalg.norm(new, axis=0) + 1e-12), 0)
+        factors[:, turned] = new
+        nonzero[moved] = weights[moved] != 0
+        nonzero[turned] |= new.any(axis=0)
     return FactorizationMachine(float(bias), weights, factors)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import distinct, prefer_small_batches, run_bounds, slices
+from tillroll.llm.arrays import bounds_of, distinct, prefer_small_batches, run_bounds, slices
 from tillroll.llm.documents import keyed
 from tillroll.llm.factorization_machine import FactorizationMachine, chance_scale, fit
 from tillroll.llm.words import Words
@@ -31,12 +31,10 @@ class Training:
     """The size of the model, and of the sample that it is fitted on.
 
     The sample is at most ``sample_rows`` labelled rows, drawn by hash. Spark counts their terms to
-    choose the ``telling_terms`` most tied to the label and the ``common_terms``, which may matter
-    only in pairs. One task then fits ``rank`` factors per term on the rows reduced to those terms.
+    rate how each is tied to the label. One task then fits a weight for every term that two rows
+    share, however many there are, and ``rank`` factors for those that may matter in pairs.
     """
 
-    telling_terms: int = 4096
-    common_terms: int = 512
     rank: int = 4
     sample_rows: int = 100_000
     steps: int = 1200
@@ -76,7 +74,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     if not rows:
         undecided = FactorizationMachine(0.0, np.zeros(0), np.zeros((0, 0)))
         return ToxicityModel(np.zeros(0, np.int32), undecided)
-    terms, evidence = _vocabulary(examples, rows, toxic, training)
+    terms, evidence = _vocabulary(examples, rows, toxic)
     # Terms that the counts tie to toxicity pay almost nothing for their weight. Signs of clean text
     # get no such discount: they tend to be the words of one much-copied document.
     penalties = 0.05 + chance_scale(rows) * (7 / (np.maximum(evidence, 0) + 3)) ** 2
@@ -88,9 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
             yield batch.set_column(2, "terms", _known(batch["terms"], terms))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.Table.from_batches(batches)
-        held, labels = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
-        features, bounds = held.values.to_numpy(), held.offsets.to_numpy()
+        features, bounds, labels = _gathered(batches)
         machine = fit(features, bounds, labels, penalties, paired, training.rank, training.steps)
         numbers = np.concatenate([[machine.bias], machine.weights, machine.factors.ravel()])
         yield pa.record_batch({"numbers": [numbers.tobytes()]})
@@ -99,7 +95,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = reduced.orderBy("lot").limit(training.sample_rows).coalesce(1)
     numbers = np.frombuffer(sample.mapInArrow(learn, "numbers binary").collect()[0][0])
     by_term = numbers[1:].reshape(1 + training.rank, len(terms))
-    return ToxicityModel(terms, FactorizationMachine(numbers[0], by_term[0], by_term[1:]))
+    # A term whose weight and factors all came out as zero changes no score.
+    used = by_term.any(axis=0)
+    machine = FactorizationMachine(numbers[0], by_term[0, used], by_term[1:, used])
+    return ToxicityModel(terms[used], machine)
 
 
 def toxicity_scores(
@@ -167,9 +166,17 @@ def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     return labelled.mapInArrow(hash_terms, "toxic int, lot long, terms array<int>")
 
 
-def _vocabulary(
-    examples: DataFrame, rows: int, toxic: int, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All rows' terms in one buffer, so that they are held only once, their bounds and labels."""
+    features, sizes, labels = bytearray(), [], []
+    for batch in batches:
+        features += batch["terms"].flatten().to_numpy().tobytes()
+        sizes += batch["terms"].value_lengths().to_pylist()
+        labels += batch["toxic"].to_pylist()
+    return np.frombuffer(features, np.int32), bounds_of(np.array(sizes)), np.array(labels)
+
+
+def _vocabulary(examples: DataFrame, rows: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """The model's terms, and each one's likelihood ratio statistic, negative if it is clean."""
 
     def likelihood(hits: Column, total: Column) -> Column:
@@ -181,9 +188,5 @@ def _vocabulary(
     apart = likelihood(hits, holders) + likelihood(toxic - hits, rows - holders)
     strength = 2 * (apart - likelihood(F.lit(toxic), F.lit(rows)))
     evidence = (F.signum(hits * rows - holders * toxic) * strength).alias("evidence")
-    rated = stage(counts.where(holders > 1).select("term", "holders", evidence))
-    telling = rated.orderBy(F.abs("evidence").desc(), "term").limit(training.telling_terms)
-    words = rated.where("term % 2 = 0")
-    common = words.orderBy(F.desc("holders"), "term").limit(training.common_terms)
-    chosen = sorted({(row.term, row.evidence) for row in telling.collect() + common.collect()})
-    return np.array([term for term, _ in chosen], np.int32), np.array([g for _, g in chosen])
+    rated = counts.where(holders > 1).select("term", evidence).toArrow().sort_by("term")
+    return rated["term"].to_numpy(), rated["evidence"].to_numpy()
