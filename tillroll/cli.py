@@ -63,7 +63,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Run the publishing stages, and print their reports."""
     analysis = _analysis(spark, args)
-    options = args.stages, args.run_id, args.desktop, args.database
+    options = args.stages, args.run_id, args.desktop, args.database, not args.plain
     for name in publish.run_stages(analysis, args.output, *options):
         print(f"{name}: {versions.current_folder(spark, f'{args.output}/{name}').path}")
         if name.startswith("reports/"):
@@ -204,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_publish, paths, source, customers)
     option("--stages", nargs="+", choices=publish.STAGES, default=list(publish.STAGES))
     option("--desktop", action="store_true", help="one sorted file a table, with titled headings")
+    option("--plain", action="store_true", help="do not gzip the two tables with a row per line")
     option("--database", help="a catalog database in which each table has a view of its name")
 
     option = command(_export, paths, source, customers)
