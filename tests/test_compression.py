@@ -46,3 +46,10 @@ def test_line_tables_are_gzipped_unless_wanted_plain(spark, output, options, end
     publish.run_stages(analysis, output, ["features"], **options)
     assert sorted(row_ids(Path(output, "orders_enriched/v000001.full"), ending)) == [*range(1, 10)]
     assert list(Path(output, "monthly_features/v000001.full").glob("*.csv"))
+
+
+def test_both_runs_of_a_republication_are_kept_gzipped(published):
+    folder = published(publishing.republish_tables)
+    for name in ("orders_enriched", "dashboard_data"):
+        runs = [sorted(row_ids(version)) for version in sorted((folder / name).glob("v*"))]
+        assert runs == [[*range(1, 10)], [*range(1, 9)]]
