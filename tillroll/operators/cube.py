@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import profit_margin, totals
 from tillroll.plans.joins import join_lookup
+from tillroll.plans.parallelism import spread
 from tillroll.plans.staging import checkpoint
 
 DIMENSIONS = ("order_year", "region", "category", "segment_rfm")
@@ -16,8 +17,8 @@ _DISTINCT_KEYS = {"orders": "order_id", "customers": "customer_id"}
 def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for each of the 16 subsets of the ``DIMENSIONS``.
 
-    A plain cube would copy each line 48 times. Here sums roll up from the finest cells, and ids are
-    reduced to one row per finest cell before they are counted at each level.
+    A plain cube would copy each line 48 times. Here sums roll up from the finest cells, and ids that
+    occur in the same finest cells are counted together, so that no id is shuffled once per level.
     """
     facts = lines.select(*DIMENSIONS[:-1], *_DISTINCT_KEYS.values(), "sales", "profit")
     labels = rfm_by_id.select("customer_id", "segment_rfm")
@@ -37,8 +38,24 @@ def dashboard_cube(lines: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
 
 
 def _count_ids(lines: DataFrame, key: str) -> DataFrame:
-    pairs = lines.select(*DIMENSIONS, key).distinct()
-    return pairs.cube(*DIMENSIONS).agg(_level(), F.count_distinct(key).alias("ids"))
+    """An id's list of cells is bounded by the cube's finest level, however many lines it has."""
+    cells = F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("cells")
+    alike = lines.groupBy(key).agg(cells).groupBy("cells").count()
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))
+    return (
+        spread(alike, "cells")
+        .withColumn("rolled_up", F.explode(levels))
+        .select("rolled_up", "count", F.inline(F.array_distinct(F.transform("cells", _rolled_up))))
+        .groupBy("rolled_up", *DIMENSIONS)
+        .agg(F.sum("count").alias("ids"))
+    )
+
+
+def _rolled_up(cell: Column) -> Column:
+    """The cell that holds this finest one at the row's level."""
+    bits = zip(DIMENSIONS, reversed(range(len(DIMENSIONS))), strict=True)
+    kept = {name: F.getbit("rolled_up", F.lit(bit)) == 0 for name, bit in bits}
+    return F.struct(*[F.when(kept[name], cell[name]).alias(name) for name in DIMENSIONS])
 
 
 def _level() -> Column:
