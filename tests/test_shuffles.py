@@ -54,3 +54,12 @@ def test_the_cube_does_not_shuffle_each_id_once_per_level(spark, tmp_path):
         counts = rows(QUERIES["dashboard_cube"](spark, data), "orders", "customers")
     assert counts == [(1000, 1)] * 24
     assert written["rows"] < 5 * len(lines)
+
+
+def test_product_pairs_are_ranked_before_they_are_joined(spark, cluster_like, tmp_path):
+    lines = [made_up.line(order_id=f"O{n // 80}", product_id=f"P{n}") for n in range(400)]
+    data = made_up.write_tables(tmp_path, order_lines=lines)
+    with shuffled(spark) as written:
+        found = rows(QUERIES["bought_together"](spark, data), "shared_orders", "confidence", "lift")
+    assert found == [(1, 1.0, 5.0)] * 4000
+    assert written["rows"] < 2.2 * 400 * 79

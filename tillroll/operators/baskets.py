@@ -7,6 +7,7 @@ from tillroll.plans.joins import join_lookup, salted_join
 from tillroll.plans.staging import checkpoint
 
 _MASK_BITS = 63
+_PRODUCT, _COMPANION = ("product_id", "mask"), ("companion_id", "companion_mask")
 
 
 def bought_together(lines: DataFrame, companions: int = 10, large_order: int = 100) -> DataFrame:
@@ -15,6 +16,9 @@ def bought_together(lines: DataFrame, companions: int = 10, large_order: int = 1
     Pairing the products of an order takes the square of its size. So the largest orders, up to 63
     of more than ``large_order`` products, are not paired: each is a bit in its products' masks, and
     two products share as many of them as their masks share bits.
+
+    Pairs far outnumber lines. Each is counted in one direction only, and just the best of them are
+    joined to their products' order counts.
     """
     held = checkpoint(lines.select("order_id", "product_id").dropna().distinct())
     sizes = checkpoint(held.groupBy("order_id").count())
@@ -30,18 +34,22 @@ def bought_together(lines: DataFrame, companions: int = 10, large_order: int = 1
     others = products.toDF("companion_id", "companion_orders", "companion_mask")
 
     usual = marked.where(F.isnull("bit")).drop("bit")
-    met = salted_join(usual, usual.toDF("order_id", "companion_id"), ["order_id"])
-    pairs = checkpoint(
-        met.unionByName(_best_by_mask(products, others, companions + 1), allowMissingColumns=True)
-        .where("product_id != companion_id")
-        .groupBy("product_id", "companion_id")
-        .agg(F.count("order_id").alias("paired"))
+    masks = products.where("mask != 0").drop("orders")
+    usual = join_lookup(usual, masks, ["product_id"], "left").fillna({"mask": 0})
+    met = salted_join(usual, usual.toDF("order_id", *_COMPANION), ["order_id"], count_keys_in=held)
+    by_mask = _both_ways(_best_by_mask(products, others, companions + 1))
+    pairs = (
+        met.unionByName(by_mask, allowMissingColumns=True)
+        .where("product_id < companion_id")
+        .groupBy(*_PRODUCT, *_COMPANION)
+        .agg(F.expr("count(order_id) + bit_count(mask & companion_mask)").alias("shared_orders"))
     )
-    rated = join_lookup(pairs, products, ["product_id"])
-    rated = join_lookup(rated, others, ["companion_id"], count_keys_in=pairs)
-    shared = rated.withColumn("shared_orders", F.expr("paired + bit_count(mask & companion_mask)"))
+    shared = _both_ways(pairs, "shared_orders").drop("mask", "companion_mask")
+    best = checkpoint(_top(shared, "product_id", companions))
+    rated = join_lookup(best, products.drop("mask"), ["product_id"])
+    rated = join_lookup(rated, others.drop("companion_mask"), ["companion_id"], count_keys_in=best)
     confidence = F.col("shared_orders") / F.col("orders")
-    return _top(shared, "product_id", companions).select(
+    return rated.select(
         "product_id",
         "companion_rank",
         "companion_id",
@@ -51,6 +59,13 @@ def bought_together(lines: DataFrame, companions: int = 10, large_order: int = 1
     )
 
 
+def _both_ways(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Each pair as it is, and with product and companion swapped."""
+    names, swapped = [*_PRODUCT, *_COMPANION], [*_COMPANION, *_PRODUCT]
+    back = F.struct(*[F.col(other).alias(name) for name, other in zip(names, swapped, strict=True)])
+    return pairs.select(F.inline(F.array(F.struct(*names), back)), *kept)
+
+
 def _best_by_mask(products: DataFrame, others: DataFrame, count: int) -> DataFrame:
     """Each product's best ``count`` by large orders alone. Others need a usual order to rank."""
     set_bits = f"explode(filter(sequence(0, {_MASK_BITS - 1}), i -> getbit({{}}, i) = 1)) AS bit"
@@ -58,12 +73,13 @@ def _best_by_mask(products: DataFrame, others: DataFrame, count: int) -> DataFra
     firsts = _top(alike, "companion_mask", count)
     firsts = firsts.selectExpr("companion_id", "companion_mask", set_bits.format("companion_mask"))
     masks = products.select("mask").distinct().selectExpr("mask", set_bits.format("mask"))
-    met = salted_join(masks, firsts, ["bit"]).selectExpr(
-        "mask", "companion_id", "bit_count(mask & companion_mask) AS shared_orders"
+    lowest_shared = "(mask & companion_mask & (shiftleft(1L, bit) - 1)) = 0"
+    met = salted_join(masks, firsts, ["bit"]).where(lowest_shared).selectExpr(
+        "mask", *_COMPANION, "bit_count(mask & companion_mask) AS shared_orders"
     )
-    best = _top(met.distinct(), "mask", count).select("mask", "companion_id")
+    best = _top(met, "mask", count).select("mask", *_COMPANION)
     in_large_orders = products.where("mask != 0")
-    return salted_join(in_large_orders, best, ["mask"]).select("product_id", "companion_id")
+    return salted_join(in_large_orders, best, ["mask"]).select(*_PRODUCT, *_COMPANION)
 
 
 def _top(pairs: DataFrame, by: str, count: int) -> DataFrame:
