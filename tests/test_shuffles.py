@@ -63,3 +63,7 @@ def test_product_pairs_are_ranked_before_they_are_joined(spark, cluster_like, tm
         found = rows(QUERIES["bought_together"](spark, data), "shared_orders", "confidence", "lift")
     assert found == [(1, 1.0, 5.0)] * 4000
     assert written["rows"] < 2.2 * 400 * 79
+
+
+def test_the_cleaning_stream_shuffles_only_lines_that_may_repeat(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "stream_clean_orders") < 0.2

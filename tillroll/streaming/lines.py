@@ -29,14 +29,12 @@ def stream_clean_orders(raw: DataFrame, output: str, every: str | None = None) -
     """
     table = Table(raw.sparkSession, f"{output}/table")
     lines = normalise(raw)
-    marked = lines.select(F.struct("*").alias(_LINE), *_line_fingerprint(lines))
+    marked = lines.select("*", *_line_fingerprint(lines))
 
     def store(batch: DataFrame, label: str) -> None:
-        table.append(add_date_columns(batch.where("is_new").select(f"{_LINE}.*")), label)
+        table.append(add_date_columns(batch.where("is_new").select(*lines.columns)), label)
 
-    return start_stream(
-        marked, output, store, table, every, reads_once=True, distinct_by=FINGERPRINT
-    )
+    return start_stream(marked, output, store, table, every, distinct_by=FINGERPRINT, sift=True)
 
 
 def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:

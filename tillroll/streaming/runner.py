@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.plans.joins import screen
 from tillroll.sinks.tables import Table
 
 _STATE_ON_DISK = {
@@ -43,6 +44,7 @@ def start_stream(
     every: str | None = None,
     reads_once: bool = False,
     distinct_by: Sequence[str] = (),
+    sift: bool = False,
 ) -> RunningStream:
     """Hand each batch to ``store``, with a label that names it. ``store`` writes ``table`` last.
 
@@ -51,22 +53,23 @@ def start_stream(
     without, it works off what has arrived and ends. A batch is cached unless ``reads_once`` is set.
 
     Rows that agree in the columns ``distinct_by`` reach ``store`` as one, with their number of
-    ``copies`` in the batch and whether that row ``is_new`` to the stream.
+    ``copies`` in the batch and whether that row ``is_new`` to the stream. For wide rows that
+    seldom repeat, set ``sift``: the batch is cached as it arrives, and only repeats are shuffled.
     """
     if distinct_by:
         stream = _with_running_counts(stream, distinct_by)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if distinct_by:
+        if distinct_by and not sift:
             batch = _collapse_copies(batch, distinct_by)
-        if reads_once and not table.was_written_by(label):
+        if reads_once and not sift and not table.was_written_by(label):
             store(batch, label)
             return
         # State is committed only when a batch is read in full, even if ``store`` then skips it.
         batch.persist().count()
         try:
-            store(batch, label)
+            store(_collapse_repeats(batch, distinct_by) if sift else batch, label)
         finally:
             batch.unpersist()
 
@@ -102,6 +105,14 @@ def _collapse_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _collapse_repeats(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_collapse_copies``, but rows that the stream has had just once pass without a shuffle."""
+    doubtful, single = screen(batch, batch.where(F.col(_SO_FAR) > 1), keys)
+    marks = {"copies": F.lit(1), "is_new": F.lit(True)}
+    passed = single.where(F.isnull(_SO_FAR)).drop(_SO_FAR).withColumns(marks)
+    return _collapse_copies(doubtful, keys).unionByName(passed)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """No row is ever too late here, so state only grows. Keep it off the heap by default."""
