@@ -53,3 +53,7 @@ def test_both_runs_of_a_republication_are_kept_gzipped(published):
     for name in ("orders_enriched", "dashboard_data"):
         runs = [sorted(row_ids(version)) for version in sorted((folder / name).glob("v*"))]
         assert runs == [[*range(1, 10)], [*range(1, 9)]]
+
+
+def test_the_sorted_export_is_gzipped_and_in_order(published):
+    assert row_ids(published(publishing.sorted_csv_export) / "v000001.full") == [*range(1, 10)]
