@@ -47,6 +47,10 @@ def shuffles_of_the_lines(spark, folder, name: str, returned: int = LINES) -> fl
     return written["bytes"] / (LINES * NAME_BYTES)
 
 
+def test_cleaning_shuffles_only_lines_that_may_repeat(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "clean_orders") < 0.2
+
+
 def test_the_cube_does_not_shuffle_each_id_once_per_level(spark, tmp_path):
     lines = [made_up.line(row_id=n, order_id=f"O{n // 2}", region="EW"[n % 2]) for n in range(2000)]
     data = made_up.write_tables(tmp_path, order_lines=lines)

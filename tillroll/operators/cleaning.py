@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import month_label, month_start, parse_date, ship_days
-from tillroll.functions.text import FINGERPRINT, fingerprint, strip_whitespace
+from tillroll.functions.text import FINGERPRINT, fingerprint, quoted, strip_whitespace
+from tillroll.plans.joins import screen
 from tillroll.schema import (
     DATE_COLUMNS,
     MEASURES,
@@ -34,7 +35,8 @@ def clean_narrow(raw: DataFrame, texts: Iterable[str] = ()) -> DataFrame:
     fingerprint, which cuts it to about a third. To be mistaken for copies, two lines would have to
     agree in ``row_id``, both dates, all four numbers and all 128 bits.
     """
-    return add_date_columns(drop_duplicate_rows(normalise_narrow(raw, texts)).drop(*FINGERPRINT))
+    narrow = normalise_narrow(raw, texts)
+    return add_date_columns(drop_duplicate_rows(narrow, sift=False).drop(*FINGERPRINT))
 
 
 def normalise(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -76,13 +78,23 @@ def trim_strings(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     return df.withColumns({name: strip_whitespace(name) for name in names})
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
     """Keep rows that are equal in all columns once.
 
-    Copies collapse within each task before the shuffle. Where the next step ignores repeats
-    anyway, Catalyst removes this one and scans only the columns that step needs.
+    Copies agree in their exact numbers, so a hash of those is counted first. Only the rows whose
+    hash may repeat are held in memory, shuffled and compared in full; the others pass straight
+    through. That scans ``df`` three times, so store it if it is costly to compute.
+
+    Without ``sift`` all rows are compared in one scan, which suits narrow ones. Where the next step
+    ignores repeats anyway, Catalyst then removes this one and scans only the columns needed.
     """
-    return df.distinct()
+    numbers = columns_of_type(df, T.IntegralType, T.DecimalType)
+    if not (sift and numbers) or df.isStreaming:
+        return df.distinct()
+    hashed = df.withColumn("_numbers", F.xxhash64(*map(quoted, numbers)))
+    repeated = hashed.groupBy("_numbers").count().where("count > 1")
+    doubtful, single = screen(hashed, repeated, ["_numbers"])
+    return single.drop("_numbers").union(doubtful.drop("_numbers").distinct())
 
 
 def calendar_columns(df: DataFrame) -> DataFrame:
