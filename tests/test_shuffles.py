@@ -71,3 +71,7 @@ def test_product_pairs_are_ranked_before_they_are_joined(spark, cluster_like, tm
 
 def test_the_cleaning_stream_shuffles_only_lines_that_may_repeat(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "stream_clean_orders") < 0.2
+
+
+def test_enriching_with_few_orders_leaves_the_lines_in_place(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "orders_enriched") < 0.2
