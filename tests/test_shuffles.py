@@ -75,3 +75,7 @@ def test_the_cleaning_stream_shuffles_only_lines_that_may_repeat(spark, tmp_path
 
 def test_enriching_with_few_orders_leaves_the_lines_in_place(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "orders_enriched") < 0.2
+
+
+def test_a_table_of_lines_is_loaded_with_one_shuffle(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "merge_line_changes") < 1.2
