@@ -79,3 +79,7 @@ def test_enriching_with_few_orders_leaves_the_lines_in_place(spark, tmp_path):
 
 def test_a_table_of_lines_is_loaded_with_one_shuffle(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "merge_line_changes") < 1.2
+
+
+def test_dropping_repeats_leaves_single_rows_in_place(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "drop_duplicate_rows") < 0.2
