@@ -83,3 +83,7 @@ def test_a_table_of_lines_is_loaded_with_one_shuffle(spark, tmp_path):
 
 def test_dropping_repeats_leaves_single_rows_in_place(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "drop_duplicate_rows") < 0.2
+
+
+def test_counting_nulls_leaves_the_lines_in_place(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "null_counts", returned=0) < 0.2
