@@ -87,3 +87,7 @@ def test_dropping_repeats_leaves_single_rows_in_place(spark, tmp_path):
 
 def test_counting_nulls_leaves_the_lines_in_place(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "null_counts", returned=0) < 0.2
+
+
+def test_an_unsorted_export_leaves_the_lines_in_place(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "write_csv") < 0.2
