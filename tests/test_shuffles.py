@@ -91,3 +91,7 @@ def test_counting_nulls_leaves_the_lines_in_place(spark, tmp_path):
 
 def test_an_unsorted_export_leaves_the_lines_in_place(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "write_csv") < 0.2
+
+
+def test_choosing_columns_leaves_the_lines_in_place(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "select_known_columns") < 0.2
