@@ -95,3 +95,7 @@ def test_an_unsorted_export_leaves_the_lines_in_place(spark, tmp_path):
 
 def test_choosing_columns_leaves_the_lines_in_place(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "select_known_columns") < 0.2
+
+
+def test_sorting_shuffles_the_lines_once(spark, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "sort_by_order_date") < 1.2
