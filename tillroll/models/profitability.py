@@ -1,18 +1,15 @@
 """What discounts do to profit: per product, and for single lines as they are ordered."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import clip, profit_margin, ratio, snap_to_zero
+from tillroll.models.item_logit import ItemLogit
 from tillroll.models.training import Backtest, classifier_report, fit, fit_status, predict
 from tillroll.plans.staging import checkpoint, constant
 
 _LINE_COLUMNS = ("row_id", "order_id", "order_date", "product_id", "discount")
-# Products are hashed into a few weights each, within bounds that keep the model's size in check.
-_WEIGHTS_PER_PRODUCT, _FEWEST_WEIGHTS = 8, 2**15
 # With nothing to learn from: free lines lose, and deep discounts do unless they are credited back.
 _RULE_OF_THUMB = """CASE kind WHEN 'free' THEN 1
     ELSE 1 / (1 + exp(IF(kind = 'credit', -3, 3) - depth)) END"""
@@ -38,12 +35,12 @@ def discount_margin_regression(lines: DataFrame) -> DataFrame:
 
 
 def backtest_loss_lines(
-    lines: DataFrame, held_out_days: int = 365, iterations: int = 200, most_weights: int = 2**20
+    lines: DataFrame, held_out_days: int = 365, iterations: int = 200
 ) -> Backtest:
     """Learn which lines lose money, and score those of the latest ``held_out_days``.
 
-    The report says whether the fit settled within ``iterations``, and how many products share a
-    weight on average, which rises once the model has its ``most_weights``.
+    Every product has a weight of its own. The report says whether the fit settled within
+    ``iterations``.
     """
     dated = checkpoint(
         lines.dropna(subset="order_date").select(
@@ -52,18 +49,11 @@ def backtest_loss_lines(
     )
     held_out = F.datediff(constant(dated, F.max("order_date")), "order_date") < held_out_days
     examples = _with_features(dated.where(~held_out).dropna(subset="is_loss"))
-    products = examples.agg(F.approx_count_distinct("sold_product")).first()[0]
-    weights = min(max(products * _WEIGHTS_PER_PRODUCT, _FEWEST_WEIGHTS), most_weights)
-    hasher = FeatureHasher(
-        inputCols=["depth", "kind", "sold_range", "sold_product"],
-        outputCol="features",
-        numFeatures=weights,
-    )
-    learner = LogisticRegression(
-        regParam=1e-5, standardization=False, maxIter=iterations, tol=1e-4, family="binomial"
+    learner = ItemLogit(
+        "depth", ["kind", "sold_range"], "sold_product", penalty=1e-5, iterations=iterations
     )
     labelled = examples.withColumn("label", F.col("is_loss").cast("double"))
-    model = fit([hasher, learner], labelled, _RULE_OF_THUMB)
+    model = fit([learner], labelled, _RULE_OF_THUMB)
     scores = checkpoint(
         score_loss_lines(model, dated.where(held_out)).select(
             *_LINE_COLUMNS, "is_loss", "loss_probability"
@@ -71,8 +61,7 @@ def backtest_loss_lines(
     )
     baseline = F.coalesce("discount", F.lit(0))
     report = classifier_report(scores, "is_loss", "loss_probability", baseline)
-    sharing = F.lit(products / weights).alias("products_per_weight")
-    return Backtest(model, scores, report.select("*", fit_status(model), sharing))
+    return Backtest(model, scores, report.select("*", fit_status(model)))
 
 
 def score_loss_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def fit_status(model: PipelineModel) -> Column:
     last = model.stages[-1]
     if isinstance(last, SQLTransformer):
         return F.lit(NOT_LEARNED).alias("fit")
-    settled = last.summary.totalIterations < last.getMaxIter()
+    settled = getattr(last, "settled", None)
+    if settled is None:
+        settled = last.summary.totalIterations < last.getMaxIter()
     return F.lit(SETTLED if settled else UNSETTLED).alias("fit")
 
 
