@@ -99,3 +99,7 @@ def test_choosing_columns_leaves_the_lines_in_place(spark, tmp_path):
 
 def test_sorting_shuffles_the_lines_once(spark, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "sort_by_order_date") < 1.2
+
+
+def test_the_extract_is_joined_without_moving_the_lines(spark, cluster_like, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "dashboard_data") < 0.2

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tillroll.operators import cohorts, extract, margins, quality, rfm, summaries, trends
 from tillroll.plans.ordering import head_tail
 from tillroll.plans.parallelism import once, run_together
-from tillroll.plans.staging import checkpoint, releasing_shuffles, stage
+from tillroll.plans.staging import (
+    PIECE,
+    checkpoint,
+    releasing_shuffles,
+    rows_in_place,
+    stage,
+    stage_in_pieces,
+)
 from tillroll.schema import require_columns, title
 from tillroll.sinks.catalog import qualified
 from tillroll.sinks.csv import point_view, read_csv, write_csv
@@ -43,7 +50,9 @@ class Analysis:
     """Stored cleaned lines, with the results that several outputs share computed once.
 
     ``raw`` reads what the lines were cleaned from; given it, the quality report counts duplicates.
-    Set ``store_extract`` if the dashboard extract is to be read more than once.
+    Set ``store_extract`` if the dashboard extract is to be read more than once. The wide tables
+    need the lines from ``stage_in_pieces``, and store a copy if given others. Write those tables
+    under ``rows_in_place``.
     """
 
     def __init__(
@@ -54,18 +63,25 @@ class Analysis:
         store_extract: bool = False,
     ):
         require_columns(lines)
+        given, lines = lines, lines.drop(PIECE)
         self.lines = lines
         self.raw = raw
+        self._pieces = once(lambda: given if PIECE in given.columns else stage_in_pieces(lines))
         self.month_totals = once(lambda: checkpoint(trends.monthly_totals(lines)))
         self.monthly = once(lambda: trends.trend_table(self.month_totals()))
-        self.enriched = once(lambda: extract.orders_enriched(lines, self.monthly()))
+        self._enriched = once(lambda: extract.orders_enriched(self._pieces(), self.monthly()))
+        self.enriched = once(lambda: self._enriched().drop(PIECE))
         self.customers = once(lambda: rfm.customer_rfm(lines, customer_keys))
         self.attributes = once(lambda: extract.customer_attributes(lines, self.customers()))
-        self.dashboard = once(lambda: stage(self._extract()) if store_extract else self._extract())
+        self.dashboard = once(self._stored_extract if store_extract else self._extract)
 
     def _extract(self) -> DataFrame:
-        parts = run_together(self.lines.sparkSession, [self.enriched, self.attributes])
-        return extract.dashboard_data(self.lines, *parts)
+        parts = run_together(self.lines.sparkSession, [self._enriched, self.attributes])
+        return extract.dashboard_data(self._pieces(), *parts)
+
+    def _stored_extract(self) -> DataFrame:
+        with rows_in_place(self.lines.sparkSession):
+            return stage(self._extract())
 
 
 def exploration_stage(analysis: Analysis) -> Outputs:
@@ -178,7 +194,7 @@ def run_stages(
         outputs = STAGES[stage](analysis)
         return run_together(spark, [partial(publish, *item) for item in outputs.items()])
 
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), rows_in_place(spark):
         published = run_together(spark, [partial(run, stage) for stage in dict.fromkeys(stages)])
     return [name for names in published for name in names]
 

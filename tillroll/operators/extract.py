@@ -1,6 +1,7 @@
 """Wide tables for dashboards: lines with their order, month and customer features.
 
-These functions read ``lines`` several times, so give them a stored table.
+These functions read ``lines`` several times, so give them a stored table. One from
+``stage_in_pieces`` spares the lines their shuffles.
 """
 
 from pyspark.sql import DataFrame

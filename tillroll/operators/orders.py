@@ -1,20 +1,22 @@
 """Order-level views of the lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, total
-from tillroll.plans.joins import join_lookup
+from tillroll.plans.joins import join_lookup, join_pieces
 from tillroll.plans.ordering import SLICE, join_slices, ordered_slices, sum_before
 from tillroll.plans.quantiles import Distribution
-from tillroll.plans.staging import checkpoint
+from tillroll.plans.staging import PIECE, checkpoint
 
 
-def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
+def order_totals(lines: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Sales, profit and lines with a ``row_id`` of every order, and any ``more`` aggregates."""
     return (
         lines.dropna(subset="order_id")
-        .groupBy("order_id")
+        .groupBy(*by, "order_id")
         .agg(
             total("sales").alias("order_total_sales"),
             total("profit").alias("order_total_profit"),
@@ -25,8 +27,17 @@ def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
 
 
 def attach_order_totals(lines: DataFrame) -> DataFrame:
-    """Put its order's totals on each line. A window would send a huge order to a single task."""
-    return join_lookup(lines, checkpoint(order_totals(lines)), ["order_id"], "left")
+    """Put its order's totals on each line, without sending a huge order's lines to a single task.
+
+    Lines that are stored in pieces are totalled where they lie, so the window over an order sees
+    one row per piece.
+    """
+    if PIECE not in lines.columns:
+        return join_lookup(lines, checkpoint(order_totals(lines)), ["order_id"], "left")
+    parts, order = order_totals(lines, by=[PIECE]), Window.partitionBy("order_id")
+    amounts = parts.drop(PIECE, "order_id").schema
+    whole = parts.withColumns({f.name: F.sum(f.name).over(order).cast(f.dataType) for f in amounts})
+    return join_pieces(lines, whole, ["order_id"], "left")
 
 
 def order_value_by_month(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans.parallelism import shuffle_tasks
+from tillroll.plans.staging import PIECE
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -29,11 +30,38 @@ def join_lookup(
 
     ``lookup`` is measured first and so read twice: store it if it is costly to compute. Within the
     session's ``BROADCAST_SETTING`` it is broadcast, and the facts are spared the shuffle that AQE
-    would have begun by the time it knew. Beyond that this is a ``salted_join``.
+    would have begun by the time it knew. Beyond that this is a ``join_in_place`` for facts that are
+    stored in pieces, and a ``salted_join`` for others.
     """
     if _fits_a_broadcast(lookup):
         return _facts_first(facts, facts.join(F.broadcast(lookup), list(keys), how))
-    return salted_join(facts, lookup, keys, how, count_keys_in)
+    join = join_in_place if PIECE in facts.columns else salted_join
+    return join(facts, lookup, keys, how, count_keys_in)
+
+
+def join_in_place(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    find_keys_in: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts from ``stage_in_pieces`` by sending each piece the ``lookup`` rows of its keys.
+
+    A crowded key costs one row per piece. When ``facts`` is costly to compute, name the stored
+    pieces that it stems from in ``find_keys_in``; they must hold all its keys.
+    """
+    stored = find_keys_in if find_keys_in is not None and PIECE in find_keys_in.columns else facts
+    wanted = stored.select(PIECE, *keys).distinct()
+    return join_pieces(facts, wanted.join(lookup, list(keys)), keys, how)
+
+
+def join_pieces(facts: DataFrame, matches: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the piece and ``keys``. The facts stream past a hash table, and are not sorted."""
+    _require_one_sided(how)
+    # Were the matches left divided by key, Spark might move the facts to them.
+    delivered = matches.repartition(PIECE).hint("shuffle_hash")
+    return _facts_first(facts, facts.join(delivered, [PIECE, *keys], how))
 
 
 def salted_join(
@@ -54,8 +82,7 @@ def salted_join(
     Counting reads the key columns once more. When ``facts`` is costly to compute, name a stored
     table with the same keys in ``count_keys_in``; the counts affect only balance, never the result.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat unmatched lookup rows")
+    _require_one_sided(how)
     shares = shuffle_tasks(facts.sparkSession) * _PIECES_PER_TASK
     hashed = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     bucket = F.pmod(hashed, F.lit(shares * _BUCKETS_PER_PIECE)).alias("_bucket")
@@ -89,6 +116,11 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return marked.where(held).select(*rows.columns), marked.where(~held).select(*rows.columns)
 
 
+def _require_one_sided(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would repeat unmatched lookup rows")
+
+
 def _crowded_buckets(rows: DataFrame, bucket: Column, shares: int) -> list[tuple[int, list[int]]]:
     """The buckets that hold more than one of ``shares`` equal shares of the rows, and so number
     fewer than that, listed by the power of two of pieces that they need."""

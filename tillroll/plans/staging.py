@@ -3,8 +3,8 @@
 import datetime
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,17 @@ from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARQUET_CODEC = "zstd"
+PIECE = "_piece"
+
+# A piece has at most 524,288 rows, so that whatever is looked up for it fits a task's memory.
+_PIECE_BITS = 19
+_IN_PLACE = {
+    # Tables that are divided by piece can then be joined on the piece and a key as they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A task that writes to a few buckets or folders then need not sort, and spill, its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -47,24 +58,44 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Store a wide result as Parquet, so that each reader scans only the columns it needs."""
     path = fresh_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=PARQUET_CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def stage_in_pieces(df: DataFrame, about_rows: int | None = None) -> DataFrame:
+    """``stage``, with a ``PIECE`` number on each run of rows that a task writes.
+
+    The files are bucketed by piece, which takes no shuffle and tells Spark where each row lies.
+    Under ``rows_in_place``, ``join_lookup`` then brings matches to these rows without moving them.
+    ``df`` is counted first unless ``about_rows`` is given, which affects only the number of tasks.
+    """
+    spark, name = df.sparkSession, f"tillroll_staged_{uuid.uuid4().hex}"
+    rows = df.count() if about_rows is None else about_rows
+    buckets = 2 * (rows >> _PIECE_BITS) + spark.sparkContext.defaultParallelism
+    pieces = df.withColumn(PIECE, F.shiftright(F.monotonically_increasing_id(), _PIECE_BITS))
+    writer = pieces.write.bucketBy(buckets, PIECE).option("compression", PARQUET_CODEC)
+    with rows_in_place(spark):
+        writer.saveAsTable(name, "parquet", path=fresh_folder(spark, "staged"))
+    stored = spark.table(name)
+    # Only the name goes: the table is external, and ``stored`` already knows its files and buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def rows_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs run meanwhile leave rows that are stored in pieces where they are.
+
+    Elsewhere the same jobs give the same rows, at the cost of a shuffle for each join.
+    """
+    return _unless_set(spark, _IN_PLACE)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop each job's shuffle files when it ends, unless the session says otherwise.
 
     Left alone, they fill the executors' disks until the garbage collector happens upon their plans.
     """
-    unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-    if unset:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+    return _unless_set(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def constants(one_row: DataFrame) -> dict[str, Column]:
@@ -78,6 +109,18 @@ def constant(df: DataFrame, aggregate: Column) -> Column:
     return constants(df.agg(aggregate.alias("value")))["value"]
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _literal(value: object, kind: T.DataType) -> Column:
     if value is not None and isinstance(kind, T.StructType):
         return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in kind])

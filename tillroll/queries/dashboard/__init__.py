@@ -18,7 +18,7 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat extract of lines, trends, scores and cohorts, and return its rows."""
-    analysis = Analysis(inputs.stored_lines(spark, data_dir), store_extract=True)
+    analysis = Analysis(inputs.lines_in_pieces(spark, data_dir), store_extract=True)
     run_stages(analysis, fresh_folder(spark, "dashboard"), ["extract"])
     return money_as_double(analysis.dashboard())
 

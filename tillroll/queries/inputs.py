@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.line_table import LineTable
 from tillroll.operators.cleaning import clean_narrow, clean_orders
-from tillroll.plans.staging import fresh_folder, stage
+from tillroll.plans.staging import fresh_folder, stage, stage_in_pieces
 from tillroll.sources.parquet import read_table
 
 
@@ -30,6 +30,12 @@ def stored_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return stage(whole_lines(spark, data_dir))
 
 
+def lines_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cleaned lines, stored for a query that joins orders or customers to them."""
+    raw = raw_lines(spark, data_dir)
+    return stage_in_pieces(clean_orders(raw), raw.count())
+
+
 def line_table(spark: SparkSession, data_dir: str, *texts: str) -> LineTable:
     """Cleaned lines, whole or with just some ``texts``, in a new table that takes changes."""
     table = LineTable(spark, fresh_folder(spark, "order_lines"))
