@@ -103,3 +103,7 @@ def test_sorting_shuffles_the_lines_once(spark, tmp_path):
 
 def test_the_extract_is_joined_without_moving_the_lines(spark, cluster_like, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "dashboard_data") < 0.2
+
+
+def test_refreshing_the_extract_moves_the_lines_only_to_load_them(spark, cluster_like, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "refresh_dashboard_table") < 1.2

@@ -14,7 +14,7 @@ from tillroll.jobs.line_table import LineTable
 from tillroll.jobs.publish import Analysis
 from tillroll.operators import orders, rfm, trends
 from tillroll.plans.joins import join_lookup
-from tillroll.plans.staging import checkpoint, stage
+from tillroll.plans.staging import checkpoint, releasing_shuffles, rows_in_place, stage_in_pieces
 from tillroll.sinks.tables import Table
 
 _LABEL_PREFIX = "lines-"
@@ -139,9 +139,11 @@ def refresh_dashboard_table(source: LineTable, path: str) -> DataFrame:
     """
     refresh = _Refresh(source, Table(source.spark, path, partition_by=["order_year"]))
     if refresh.due:
-        # The extract reads the lines several times, so apply their changes once beforehand.
-        lines = refresh.lines if source.table.latest().is_base else stage(refresh.lines)
-        refresh.table.replace(Analysis(lines).dashboard(), refresh.label)
+        with releasing_shuffles(source.spark):
+            # The extract reads the lines several times, so apply their changes once beforehand.
+            extract = Analysis(stage_in_pieces(refresh.lines)).dashboard()
+            with rows_in_place(source.spark):
+                refresh.table.replace(extract, refresh.label)
     return refresh.table.read()
 
 
