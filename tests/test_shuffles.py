@@ -107,3 +107,7 @@ def test_the_extract_is_joined_without_moving_the_lines(spark, cluster_like, tmp
 
 def test_refreshing_the_extract_moves_the_lines_only_to_load_them(spark, cluster_like, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "refresh_dashboard_table") < 1.2
+
+
+def test_the_feature_stage_leaves_the_lines_in_place(spark, cluster_like, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "feature_job", returned=45) < 0.2

@@ -69,7 +69,7 @@ def load_extract_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_on_export(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    lines = inputs.stored_lines(spark, data_dir)
+    lines = inputs.lines_in_pieces(spark, data_dir)
     analysis = Analysis(lines, lambda: inputs.raw_lines(spark, data_dir))
     output = fresh_folder(spark, stage)
     return audit_tables(spark, output, run_stages(analysis, output, [stage]))
