@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from tests import made_up
 from tests.support import rows
+from tillroll.jobs import publish
+from tillroll.queries import inputs
 from tillroll.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -111,3 +113,11 @@ def test_refreshing_the_extract_moves_the_lines_only_to_load_them(spark, cluster
 
 def test_the_feature_stage_leaves_the_lines_in_place(spark, cluster_like, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "feature_job", returned=45) < 0.2
+
+
+def test_publishing_all_tables_leaves_the_stored_lines_in_place(spark, cluster_like, tmp_path):
+    lines = inputs.line_table(spark, long_lines(tmp_path / "data")).read()
+    with shuffled(spark) as written:
+        names = publish.run_stages(publish.Analysis(lines), str(tmp_path / "published"))
+    assert set(names) >= set(publish.TABLES)
+    assert written["bytes"] < 0.2 * LINES * NAME_BYTES
