@@ -121,3 +121,7 @@ def test_publishing_all_tables_leaves_the_stored_lines_in_place(spark, cluster_l
         names = publish.run_stages(publish.Analysis(lines), str(tmp_path / "published"))
     assert set(names) >= set(publish.TABLES)
     assert written["bytes"] < 0.2 * LINES * NAME_BYTES
+
+
+def test_enriching_without_a_broadcast_leaves_the_lines_in_place(spark, cluster_like, tmp_path):
+    assert shuffles_of_the_lines(spark, tmp_path, "orders_enriched") < 0.2

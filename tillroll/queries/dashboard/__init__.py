@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publish import Analysis, run_stages
 from tillroll.operators import cube, extract, rfm, trends
-from tillroll.plans.staging import checkpoint, fresh_folder
+from tillroll.plans.staging import PIECE, checkpoint, fresh_folder, rows_in_place, stage
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
 from tillroll.sinks.csv import write_csv
@@ -12,8 +12,10 @@ from tillroll.sinks.csv import write_csv
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its margin, discount flag, order totals and monthly trend features."""
-    lines = inputs.stored_lines(spark, data_dir)
-    return money_as_double(extract.orders_enriched(lines, trends.monthly_features(lines)))
+    lines = inputs.lines_in_pieces(spark, data_dir)
+    enriched = extract.orders_enriched(lines, trends.monthly_features(lines))
+    with rows_in_place(spark):
+        return money_as_double(stage(enriched.drop(PIECE)))
 
 
 def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
