@@ -1,14 +1,16 @@
-"""Tables with a row per line are published as gzipped CSV."""
+"""Tables with a row per line are published as gzipped CSV, and stored as Zstandard Parquet."""
 
 import csv
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
 from tests.made_up import cleaned, nine_lines
 from tillroll.jobs import publish
+from tillroll.jobs.line_table import LineTable
 from tillroll.queries import publishing
 
 
@@ -57,3 +59,9 @@ def test_both_runs_of_a_republication_are_kept_gzipped(published):
 
 def test_the_sorted_export_is_gzipped_and_in_order(published):
     assert row_ids(published(publishing.sorted_csv_export) / "v000001.full") == [*range(1, 10)]
+
+
+def test_a_table_of_lines_is_stored_with_zstandard(spark, output):
+    LineTable(spark, output).load(cleaned(spark, nine_lines()))
+    files = map(pq.read_metadata, Path(output).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

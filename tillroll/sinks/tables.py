@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillroll.functions.text import quoted
 from tillroll.plans.joins import screen
 from tillroll.plans.parallelism import shuffle_tasks
-from tillroll.plans.staging import checkpoint
+from tillroll.plans.staging import PARQUET_CODEC, checkpoint
 from tillroll.sinks.catalog import replace_view
 from tillroll.sinks.filesystem import Location
 from tillroll.sinks.versions import (
@@ -260,7 +260,7 @@ class Table:
             if layout.keys:
                 folders = [_BUCKET, *folders]
                 rows = rows.select("*", layout.bucket()).hint("rebalance", *folders)
-            rows.write.partitionBy(*folders).parquet(version.folder.path)
+            rows.write.partitionBy(*folders).parquet(version.folder.path, compression=PARQUET_CODEC)
             _write_layout(version, layout)
 
     def _write_increment(self, rows: DataFrame, kind: str, label: str | None) -> None:
