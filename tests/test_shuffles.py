@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 from tests import made_up
 from tests.support import rows
 from tillroll.jobs import publish
 from tillroll.queries import inputs
 from tillroll.queries.catalog import all_queries
+from tillroll.sources.parquet import stream_parquet
+from tillroll.streaming.lines import stream_customer_metrics
 
 QUERIES = all_queries()
 LINES, NAME_BYTES = 500, 4000
@@ -125,3 +128,15 @@ def test_publishing_all_tables_leaves_the_stored_lines_in_place(spark, cluster_l
 
 def test_enriching_without_a_broadcast_leaves_the_lines_in_place(spark, cluster_like, tmp_path):
     assert shuffles_of_the_lines(spark, tmp_path, "orders_enriched") < 0.2
+
+
+def test_the_customer_stream_keeps_names_out_of_its_state(spark, tmp_path, output):
+    chance = random.Random(2)
+    names = [chance.randbytes(NAME_BYTES // 2).hex() for _ in range(LINES)]
+    lines = [made_up.line(row_id=n, customer_name=name) for n, name in enumerate(names)]
+    data = made_up.write_tables(tmp_path / "data", order_lines=lines + lines[:5])
+    raw = stream_parquet(spark, f"{data}/order_lines.parquet", made_up.SCHEMAS["order_lines"])
+    metrics = stream_customer_metrics(raw, output).result()
+    assert rows(metrics, "frequency", "monetary") == [(1, 100.0)] * LINES
+    state = [file for file in Path(output, "checkpoint/state").rglob("*") if file.is_file()]
+    assert 0 < sum(file.stat().st_size for file in state) < 0.2 * LINES * NAME_BYTES

@@ -17,7 +17,7 @@ from tillroll.operators.cleaning import add_date_columns, normalise, normalise_n
 from tillroll.plans.staging import checkpoint
 from tillroll.schema import columns_of_type
 from tillroll.sinks.tables import Table
-from tillroll.streaming.runner import RunningStream, start_stream
+from tillroll.streaming.runner import RunningStream, start_grouped_stream, start_stream
 
 _LINE = "line"
 
@@ -57,23 +57,33 @@ def stream_monthly_totals(raw: DataFrame, output: str, every: str | None = None)
 
 
 def stream_customer_metrics(raw: DataFrame, output: str, every: str | None = None) -> RunningStream:
-    """Each customer's metrics. Recency moves for everyone at once, so it is added on reading."""
+    """Each customer's metrics. Recency moves for everyone at once, so it is added on reading.
+
+    Only fingerprints are kept as state: one for each line, and one for each order of a customer.
+    """
     keys = rfm.BY_NAME
     table = Table(raw.sparkSession, f"{output}/table", keys)
-    lines = normalise_narrow(raw, [*keys, "order_id"])
-
-    def store(batch: DataFrame, label: str) -> None:
-        added = batch.where("is_new").groupBy(*keys).agg(
-            _count_of("order_id").alias("frequency"),
-            total("sales").alias("monetary"),
-            F.min("order_date").alias("first_purchase"),
-            F.max("order_date").alias("last_purchase"),
-            total("profit").alias("total_profit"),
+    order = [*keys, "order_id"]
+    lines = normalise_narrow(raw, order)
+    marked = lines.select(*order, "order_date", "sales", "profit", *_line_fingerprint(lines))
+    per_order = [
+        *[F.sum(F.when(F.col("is_new"), F.col(name))).alias(name) for name in ("sales", "profit")],
+        F.min("order_date").alias("first_purchase"),
+        F.max("order_date").alias("last_purchase"),
+    ]
+
+    def store(orders: DataFrame, label: str) -> None:
+        sales, profit = (total(n).cast(orders.schema[n].dataType) for n in ("sales", "profit"))
+        added = orders.groupBy(*keys).agg(
+            F.count_if(F.col("is_new") & F.isnotnull("order_id")).alias("frequency"),
+            sales.alias("monetary"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            profit.alias("total_profit"),
         )
         table.accumulate(added, label, first_purchase=F.min, last_purchase=F.max)
 
-    items = _countable(lines, keys, ["order_id"], ["order_date", "sales", "profit"])
-    query = start_stream(items, output, store, table, every, distinct_by=items.columns).query
+    query = start_grouped_stream(marked, output, store, table, order, per_order, every).query
     return RunningStream(query, lambda: rfm.add_recency(table.read(), keys))
 
 

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.text import FINGERPRINT, fingerprint
 from tillroll.plans.joins import screen
 from tillroll.sinks.tables import Table
 
@@ -84,6 +85,47 @@ def start_stream(
         return RunningStream(writer.start(), table.read)
 
 
+def start_grouped_stream(
+    stream: DataFrame,
+    output: str,
+    store: Callable[[DataFrame, str], None],
+    table: Table,
+    group: Sequence[str],
+    aggregates: Sequence[Column],
+    every: str | None = None,
+) -> RunningStream:
+    """``start_stream`` for rows that a ``FINGERPRINT`` tells apart, and text columns ``group``.
+
+    ``store`` gets one row for each group that has gained a row, with its ``aggregates`` and whether
+    the group ``is_new`` to the stream. The aggregates see the batch's distinct rows, each with its
+    own ``is_new``. Only fingerprints and counts pass through the state.
+    """
+    of_group = dict(zip(FINGERPRINT, fingerprint(group), strict=True))
+    marks = F.array(
+        F.struct(*FINGERPRINT, F.lit(False).alias("_is_group")),
+        F.struct(*of_group.values(), F.lit(True).alias("_is_group")),
+    )
+    counts = stream.select(F.inline(marks)).groupBy(*FINGERPRINT, "_is_group")
+    repeated = counts.agg(F.count("*").alias(_SO_FAR)).where(F.col(_SO_FAR) > 1)
+
+    def store_groups(batch: DataFrame, label: str) -> None:
+        rows = batch.where("_is_group IS NOT TRUE").drop("_is_group")
+        so_far = batch.where("_is_group").select(*FINGERPRINT, _SO_FAR)
+        groups = (
+            _collapse_repeats(rows, FINGERPRINT)
+            .groupBy(*group)
+            .agg(*aggregates, F.sum("copies").alias("copies"), F.bool_or("is_new").alias("_gained"))
+            .where("_gained")
+            .withColumns(of_group)
+            .join(so_far, list(FINGERPRINT), "left")
+            .withColumn("is_new", F.col("copies") == F.coalesce(_SO_FAR, F.lit(1)))
+        )
+        store(groups.drop(*FINGERPRINT, _SO_FAR, "_gained"), label)
+
+    both = stream.unionByName(repeated, allowMissingColumns=True)
+    return start_stream(both, output, store_groups, table, every)
+
+
 def _with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows and, beside them, how often the stream has had each of their ``keys`` so far.
 
@@ -95,13 +137,16 @@ def _with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _collapse_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row is new exactly when this batch holds all the copies that the stream has had."""
+    """A row is new exactly when this batch holds all the copies that the stream has had.
+
+    A running count of 1 may be left out.
+    """
     carried = batch.drop(*keys, _SO_FAR).columns
     copies = F.count_if(F.isnull(_SO_FAR))
     return batch.groupBy(*keys).agg(
         *[F.first(name, ignorenulls=True).alias(name) for name in carried],
         copies.alias("copies"),
-        (copies == F.max(_SO_FAR)).alias("is_new"),
+        (copies == F.coalesce(F.max(_SO_FAR), F.lit(1))).alias("is_new"),
     )
 
 
