@@ -140,3 +140,13 @@ def test_the_customer_stream_keeps_names_out_of_its_state(spark, tmp_path, outpu
     assert rows(metrics, "frequency", "monetary") == [(1, 100.0)] * LINES
     state = [file for file in Path(output, "checkpoint/state").rglob("*") if file.is_file()]
     assert 0 < sum(file.stat().st_size for file in state) < 0.2 * LINES * NAME_BYTES
+
+
+def test_sampling_customers_leaves_their_lines_in_place(spark, cluster_like, tmp_path):
+    chance = random.Random(3)
+    names = [(n, chance.randbytes(5 * NAME_BYTES).hex()) for n in range(LINES)]
+    lines = [made_up.line(row_id=n, customer_id=str(n), product_name=p) for n, p in names]
+    data = made_up.write_tables(tmp_path, order_lines=lines)
+    with shuffled(spark) as written:
+        sample = rows(QUERIES["customer_sample_extract"](spark, data), "product_name")
+    assert written["bytes"] < sum(len(name) for (name,) in sample)

@@ -37,8 +37,9 @@ def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract's rows for one customer in ten, for desktop tools, and return them."""
-    dashboard = Analysis(inputs.stored_lines(spark, data_dir)).dashboard()
-    sample = checkpoint(extract.customer_sample(dashboard))
+    dashboard = Analysis(inputs.lines_in_pieces(spark, data_dir)).dashboard()
+    with rows_in_place(spark):
+        sample = checkpoint(extract.customer_sample(dashboard))
     write_csv(sample, fresh_folder(spark, "customer_sample"))
     return money_as_double(sample)
 
