@@ -11,6 +11,7 @@ from tests import made_up
 from tests.made_up import cleaned, nine_lines
 from tillroll.jobs import publish
 from tillroll.jobs.line_table import LineTable
+from tillroll.plans.staging import checkpoint
 from tillroll.queries import publishing
 
 
@@ -44,7 +45,7 @@ def published(spark, tmp_path, output, monkeypatch):
 
 @pytest.mark.parametrize(("options", "ending"), [({}, ".csv.gz"), ({"compress": False}, ".csv")])
 def test_line_tables_are_gzipped_unless_wanted_plain(spark, output, options, ending):
-    analysis = publish.Analysis(cleaned(spark, nine_lines()).localCheckpoint())
+    analysis = publish.Analysis(checkpoint(cleaned(spark, nine_lines())))
     publish.run_stages(analysis, output, ["features"], **options)
     assert sorted(row_ids(Path(output, "orders_enriched/v000001.full"), ending)) == [*range(1, 10)]
     assert list(Path(output, "monthly_features/v000001.full").glob("*.csv"))

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows
 from tillroll.models import profitability
 from tillroll.models.item_logit import ItemLogit
 from tillroll.models.training import fit, load_model, predict
+from tillroll.plans.staging import checkpoint
 
 
 def test_it_finds_the_optimum_of_an_ordinary_logistic_regression(spark, cluster_like):
@@ -21,7 +22,7 @@ def test_it_finds_the_optimum_of_an_ordinary_logistic_regression(spark, cluster_
         label = float(depth + 2 * (item in ("a", "b")) + chance.gauss(0, 1) > 2)
         examples.append((n, depth, chance.choice([None, "x", "y"]), item, label))
     columns = "id long, depth double, kind string, item string, label double"
-    table = spark.createDataFrame(examples, columns).coalesce(1).localCheckpoint()
+    table = checkpoint(spark.createDataFrame(examples, columns).coalesce(1))
     hasher = FeatureHasher(inputCols=table.columns[1:4], outputCol="features", numFeatures=2**15)
     plain = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-12)
     found, expected = (
@@ -36,7 +37,7 @@ def test_product_weights_stay_off_the_driver_and_are_saved(spark, output):
         line(row_id=n, product_id=f"P{n % 40}", profit=n % 7 - 3, order_date=f"1/5/202{n % 3}")
         for n in range(300)
     ]
-    table, context = cleaned(spark, lines).localCheckpoint(), spark.sparkContext._jsc.sc()
+    table, context = checkpoint(cleaned(spark, lines)), spark.sparkContext._jsc.sc()
     first, tracker = context.dagScheduler().numTotalJobs(), spark.sparkContext.statusTracker()
     backtest = profitability.backtest_loss_lines(table)
     context.listenerBus().waitUntilEmpty()
