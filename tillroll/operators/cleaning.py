@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import month_label, month_start, parse_date, ship_days
 from tillroll.functions.text import FINGERPRINT, fingerprint, quoted, strip_whitespace
 from tillroll.plans.joins import screen
+from tillroll.plans.portions import Portions
 from tillroll.schema import (
     DATE_COLUMNS,
     MEASURES,
@@ -83,7 +84,8 @@ def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
 
     Copies agree in their exact numbers, so a hash of those is counted first. Only the rows whose
     hash may repeat are held in memory, shuffled and compared in full; the others pass straight
-    through. That scans ``df`` three times, so store it if it is costly to compute.
+    through. Both steps work in ``Portions``, however many rows there are or repeat. ``df`` is
+    counted at once and scanned several times, so store it if it is costly to compute.
 
     Without ``sift`` all rows are compared in one scan, which suits narrow ones. Where the next step
     ignores repeats anyway, Catalyst then removes this one and scans only the columns needed.
@@ -92,9 +94,11 @@ def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
     if not (sift and numbers) or df.isStreaming:
         return df.distinct()
     hashed = df.withColumn("_numbers", F.xxhash64(*map(quoted, numbers)))
-    repeated = hashed.groupBy("_numbers").count().where("count > 1")
-    doubtful, single = screen(hashed, repeated, ["_numbers"])
-    return single.drop("_numbers").union(doubtful.drop("_numbers").distinct())
+    hashes = hashed.select("_numbers")
+    portions = Portions(hashes, ["_numbers"])
+    counts = portions.group(hashes, lambda part: part.groupBy("_numbers").count())
+    doubtful, single = screen(hashed, counts.where("count > 1"), ["_numbers"])
+    return single.union(portions.group(doubtful, lambda part: part.distinct())).drop("_numbers")
 
 
 def calendar_columns(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import quality, reconciliation, rfm
+from tillroll.operators import cleaning, quality, reconciliation, rfm
 from tillroll.plans.staging import fresh_folder
 from tillroll.queries import inputs
 from tillroll.schema import money_as_double
@@ -12,7 +12,7 @@ from tillroll.sinks.tables import Table
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range, distinct customers, orders and products, and totals."""
     lines = inputs.lines(spark, data_dir, "customer_id", "order_id", "product_id")
-    column_count = len(inputs.whole_lines(spark, data_dir).columns)
+    column_count = len(cleaning.clean_orders(inputs.raw_lines(spark, data_dir).limit(0)).columns)
     return money_as_double(quality.dataset_profile(lines, column_count))
 
 
