@@ -60,6 +60,10 @@ def assert_right_in_portions(spark, name: str, data: str, ordered: bool = False)
         assert_matches_sql(QUERIES[name](spark, data), name, data, ordered)
 
 
+def test_lines_are_sorted_in_portions(spark, export):
+    assert_right_in_portions(spark, "sort_by_order_date", export, ordered=True)
+
+
 def test_repeats_are_dropped_in_portions(spark, export):
     assert_right_in_portions(spark, "drop_duplicate_rows", export)
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import month_label, month_start, parse_date, ship_days
 from tillroll.functions.text import FINGERPRINT, fingerprint, quoted, strip_whitespace
 from tillroll.plans.joins import screen
-from tillroll.plans.portions import Portions
+from tillroll.plans.portions import Portions, sort_in_portions
 from tillroll.schema import (
     DATE_COLUMNS,
     MEASURES,
@@ -123,6 +123,10 @@ def date_order(lines: DataFrame) -> list[str]:
     return list(dict.fromkeys(["order_date", "row_id", *lines.columns]))
 
 
-def sort_by_order_date(lines: DataFrame) -> DataFrame:
-    """Oldest first, undated lines last. Order does not survive a shuffle, so sort last."""
-    return lines.orderBy(*[F.asc_nulls_last(name) for name in date_order(lines)])
+def sort_by_order_date(lines: DataFrame, about_rows: int | None = None) -> DataFrame:
+    """Oldest first, undated lines last. Order does not survive a shuffle, so sort last.
+
+    The lines are counted first unless ``about_rows`` is given, which only sets the number of tasks.
+    """
+    order = [F.asc_nulls_last(name) for name in date_order(lines)]
+    return sort_in_portions(lines, order, about_rows)

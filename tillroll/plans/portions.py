@@ -6,7 +6,7 @@ A session's number of shuffle tasks is fixed, and AQE can only merge those of a
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many whole order lines take about 300 MB in a sort.
@@ -15,6 +15,17 @@ ROWS_PER_TASK = 2**19
 _BUCKETS_PER_TASK = 16
 
 
+def sort_in_portions(
+    df: DataFrame, order: Sequence[Column], about_rows: int | None = None
+) -> DataFrame:
+    """``orderBy``, with no more than about ``ROWS_PER_TASK`` rows for each task to sort.
+
+    ``df`` is counted first unless ``about_rows`` is given, which affects only the number of tasks.
+    """
+    tasks = _tasks_for(df, about_rows)
+    return (df.repartitionByRange(tasks, *order) if tasks else df).orderBy(*order)
+
+
 class Portions:
     """A division of a table by ``keys`` into parts of no more than about ``ROWS_PER_TASK`` rows.
 

@@ -64,7 +64,8 @@ def clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines, oldest first and undated last."""
-    return money_as_double(cleaning.sort_by_order_date(inputs.whole_lines(spark, data_dir)))
+    lines, raw = inputs.whole_lines(spark, data_dir), inputs.raw_lines(spark, data_dir)
+    return money_as_double(cleaning.sort_by_order_date(lines, raw.count()))
 
 
 def select_known_columns(spark: SparkSession, data_dir: str) -> DataFrame:
