@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests import made_up
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, assert_same_rows, rows, settings
 from tillroll.plans import portions
 from tillroll.queries.catalog import all_queries
 
@@ -72,3 +72,12 @@ def test_lines_are_compared_in_portions_when_all_of_them_repeat(spark, tmp_path)
     alike = [line | {"row_id": line["row_id"] // 4} for line in lines()]
     data = made_up.write_tables(tmp_path, order_lines=alike * 2)
     assert_right_in_portions(spark, "drop_duplicate_rows", data)
+
+
+def test_customers_are_totalled_in_portions(spark, tmp_path):
+    walk_ins = [made_up.line(row_id=-n, customer_id=None, order_id=None) for n in range(LINES // 2)]
+    wholesale = [line | {"customer_id": "W", "order_id": "W1", "sales": 7} for line in lines(600)]
+    data = made_up.write_tables(tmp_path, order_lines=lines() + walk_ins + wholesale)
+    expected = rows(QUERIES["segmentation_job"](spark, data))
+    with in_small_portions(spark):
+        assert_same_rows(rows(QUERIES["segmentation_job"](spark, data)), expected)

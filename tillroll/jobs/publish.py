@@ -71,7 +71,7 @@ class Analysis:
         self.monthly = once(lambda: trends.trend_table(self.month_totals()))
         self._enriched = once(lambda: extract.orders_enriched(self._pieces(), self.monthly()))
         self.enriched = once(lambda: self._enriched().drop(PIECE))
-        self.customers = once(lambda: rfm.customer_rfm(lines, customer_keys))
+        self.customers = once(lambda: rfm.customer_rfm(lines, customer_keys, stored=True))
         self.attributes = once(lambda: extract.customer_attributes(lines, self.customers()))
         self.dashboard = once(self._stored_extract if store_extract else self._extract)
 

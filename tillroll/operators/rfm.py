@@ -1,6 +1,7 @@
 """Scoring and labelling customers by recency, frequency and monetary value (RFM)."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import exact_mean, ratio, round_measures, total, totals
 from tillroll.functions.segments import rfm_segment
 from tillroll.plans.ordering import shared_rank
+from tillroll.plans.portions import Portions
 from tillroll.plans.scores import Score, quantile_scores
 from tillroll.plans.staging import checkpoint, constant
 
@@ -71,9 +73,16 @@ def add_recency(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.dropna(subset=list(keys)).select(*keys, recency, *TOTAL_COLUMNS)
 
 
-def customer_metrics(lines: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
-    """Recency, orders, spend, first and last purchase and profit per customer, computed once."""
-    return add_recency(checkpoint(customer_totals(lines, keys)), keys)
+def customer_metrics(
+    lines: DataFrame, keys: Sequence[str] = BY_NAME, stored: bool = False
+) -> DataFrame:
+    """Recency, orders, spend, first and last purchase and profit per customer, computed once.
+
+    ``stored`` lines are cheap to count first, and so are totalled in ``Portions``.
+    """
+    add_up = partial(customer_totals, keys=keys)
+    sums = Portions(lines, keys).group(lines, add_up) if stored else add_up(lines)
+    return add_recency(checkpoint(sums), keys)
 
 
 def rfm_code(scored: DataFrame) -> DataFrame:
@@ -95,9 +104,11 @@ def score_customers(
     return label_segments(rfm_code(quantile_scores(metrics, RFM_SCORES, keys, periods)))
 
 
-def customer_rfm(lines: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
+def customer_rfm(
+    lines: DataFrame, keys: Sequence[str] = BY_NAME, stored: bool = False
+) -> DataFrame:
     """Every customer's metrics, scores and segment. Without a date, only F and M are scored."""
-    return score_customers(customer_metrics(lines, keys), keys)
+    return score_customers(customer_metrics(lines, keys, stored), keys)
 
 
 def customer_ranks(metrics: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
