@@ -81,3 +81,7 @@ def test_customers_are_totalled_in_portions(spark, tmp_path):
     expected = rows(QUERIES["segmentation_job"](spark, data))
     with in_small_portions(spark):
         assert_same_rows(rows(QUERIES["segmentation_job"](spark, data)), expected)
+
+
+def test_nulls_are_counted_in_portions(spark, export):
+    assert_right_in_portions(spark, "null_counts", export)
