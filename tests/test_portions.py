@@ -83,5 +83,10 @@ def test_customers_are_totalled_in_portions(spark, tmp_path):
         assert_same_rows(rows(QUERIES["segmentation_job"](spark, data)), expected)
 
 
+@pytest.mark.parametrize("name", ["write_csv", "sorted_csv_export"])
+def test_lines_are_exported_in_portions(spark, export, name):
+    assert_right_in_portions(spark, name, export)
+
+
 def test_nulls_are_counted_in_portions(spark, export):
     assert_right_in_portions(spark, "null_counts", export)

@@ -57,7 +57,8 @@ def republish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned lines as gzipped CSV in date order; return each record with its place."""
     lines, path = inputs.whole_lines(spark, data_dir), fresh_folder(spark, "sorted_lines")
-    write_csv(lines, path, order_by=date_order(lines), compress=True)
+    about_rows = inputs.raw_lines(spark, data_dir).count()
+    write_csv(lines, path, order_by=date_order(lines), compress=True, about_rows=about_rows)
     return money_as_double(read_numbered_csv(spark, path))
 
 

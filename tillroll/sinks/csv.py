@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, StructField
 from tillroll.functions.text import quoted
 from tillroll.plans.joins import join_lookup
 from tillroll.plans.ordering import sum_before
+from tillroll.plans.portions import sort_in_portions
 from tillroll.plans.staging import checkpoint
 from tillroll.schema import MONEY
 from tillroll.sinks.catalog import qualified, replace_view
@@ -38,6 +39,7 @@ def write_csv(
     label: str | None = None,
     heading: Callable[[str], str] = str,
     compress: bool = False,
+    about_rows: int | None = None,
 ) -> str:
     """Publish ``df`` at ``path`` in place of earlier output, and return the folder of its files.
 
@@ -45,15 +47,16 @@ def write_csv(
     ``-name`` descends) the files' name order continues the row order. ``single_file`` sends all
     rows through one task, so it suits only tables that one machine is going to read anyway.
     With ``compress`` the files are ``.csv.gz``, which the readers here take like plain ones.
+    To share out a sort among enough tasks, ``df`` is counted first unless ``about_rows`` is given.
     """
     order = [
         F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
         for name in order_by
     ]
     if single_file:
-        df = df.repartition(1)
-    if order:
-        df = df.sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+        df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
+    elif order:
+        df = sort_in_portions(df, order, about_rows)
     df = df.toDF(*map(heading, df.columns))
     with new_version(df.sparkSession, path, label=label) as version:
         plain = df.select(*map(_without_padding, df.schema))
