@@ -90,3 +90,7 @@ def test_lines_are_exported_in_portions(spark, export, name):
 
 def test_nulls_are_counted_in_portions(spark, export):
     assert_right_in_portions(spark, "null_counts", export)
+
+
+def test_columns_are_chosen_from_lines_cleaned_in_portions(spark, export):
+    assert_right_in_portions(spark, "select_known_columns", export)
