@@ -3,9 +3,11 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, rows, settings
+from tillroll.operators.cleaning import drop_duplicate_rows
 from tillroll.plans import portions
 from tillroll.queries.catalog import all_queries
 
@@ -94,3 +96,25 @@ def test_nulls_are_counted_in_portions(spark, export):
 
 def test_columns_are_chosen_from_lines_cleaned_in_portions(spark, export):
     assert_right_in_portions(spark, "select_known_columns", export)
+
+
+def test_nulls_are_counted_in_portions_when_lines_differ_only_in_text(spark, tmp_path):
+    unnumbered = [line | {"row_id": None} for line in lines()]
+    padded = [line | {"city": " Milltown ", "ship_date": "01/09/2020"} for line in unnumbered[:50]]
+    copies = [made_up.line(row_id=None, city=None)] * (LINES // 2)
+    data = made_up.write_tables(tmp_path, order_lines=unnumbered + padded + copies)
+    assert_right_in_portions(spark, "null_counts", data)
+
+
+def test_rows_with_crowded_numbers_are_equal_by_collation_and_sign_of_zero(spark):
+    first = F.col("id") < LINES
+    alike = spark.range(2 * LINES).select(
+        F.lit(1).alias("quantity"),
+        (F.col("id") % LINES).cast("string").alias("order_id"),
+        F.collate(F.when(first, "lamp").otherwise("LAMP"), "UTF8_LCASE").alias("product"),
+        F.when(first, 0.0).otherwise(-0.0).alias("weight"),
+    )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(portions, "ROWS_PER_TASK", PORTION)
+        kept = rows(drop_duplicate_rows(alike), "order_id")
+    assert_same_rows(kept, [(str(n),) for n in range(LINES)])

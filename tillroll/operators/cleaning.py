@@ -20,6 +20,8 @@ from tillroll.schema import (
     select_known_columns,
 )
 
+_HASH = "_row_hash"
+
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Parse dates, trim text, keep identical rows once and add four date columns.
@@ -84,8 +86,10 @@ def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
 
     Copies agree in their exact numbers, so a hash of those is counted first. Only the rows whose
     hash may repeat are held in memory, shuffled and compared in full; the others pass straight
-    through. Both steps work in ``Portions``, however many rows there are or repeat. ``df`` is
-    counted at once and scanned several times, so store it if it is costly to compute.
+    through. Where very many rows share their numbers, as lines without ids at a list price do, text
+    and dates are hashed as well. Both steps work in ``Portions``, however many rows there are or
+    repeat. ``df`` is counted at once and scanned several times, so store it if it is costly to
+    compute.
 
     Without ``sift`` all rows are compared in one scan, which suits narrow ones. Where the next step
     ignores repeats anyway, Catalyst then removes this one and scans only the columns needed.
@@ -93,12 +97,16 @@ def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
     numbers = columns_of_type(df, T.IntegralType, T.DecimalType)
     if not (sift and numbers) or df.isStreaming:
         return df.distinct()
-    hashed = df.withColumn("_numbers", F.xxhash64(*map(quoted, numbers)))
-    hashes = hashed.select("_numbers")
-    portions = Portions(hashes, ["_numbers"])
-    counts = portions.group(hashes, lambda part: part.groupBy("_numbers").count())
-    doubtful, single = screen(hashed, counts.where("count > 1"), ["_numbers"])
-    return single.union(portions.group(doubtful, lambda part: part.distinct())).drop("_numbers")
+    others = _exact_texts_and_dates(df)
+    hashed, portions = _hash_rows(df, numbers)
+    if portions.has_crowded_keys and others:
+        # A crowded key's rows get no portions, so they have to be copies that combine into one.
+        hashed, portions = _hash_rows(df, [*numbers, *others])
+    counts = portions.group(hashed.select(_HASH), lambda part: part.groupBy(_HASH).count())
+    # With a plain filter, the join's null test would move to the scan and hash each row twice.
+    repeated = counts.select(F.when(F.col("count") > 1, F.col(_HASH)).alias(_HASH)).dropna()
+    doubtful, single = screen(hashed, repeated, [_HASH])
+    return single.union(portions.group(doubtful, lambda part: part.distinct())).drop(_HASH)
 
 
 def calendar_columns(df: DataFrame) -> DataFrame:
@@ -130,3 +138,15 @@ def sort_by_order_date(lines: DataFrame, about_rows: int | None = None) -> DataF
     """
     order = [F.asc_nulls_last(name) for name in date_order(lines)]
     return sort_in_portions(lines, order, about_rows)
+
+
+def _hash_rows(df: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, Portions]:
+    """The rows with a hash of ``columns``, and their division by it."""
+    hashed = df.withColumn(_HASH, F.xxhash64(*map(quoted, columns)))
+    return hashed, Portions(hashed.select(_HASH), [_HASH])
+
+
+def _exact_texts_and_dates(df: DataFrame) -> list[str]:
+    """Text under a collation is left out, because equal values of it can differ in their hashes."""
+    kinds = (T.StringType(), T.BinaryType(), T.DateType(), T.TimestampType(), T.TimestampNTZType())
+    return [field.name for field in df.schema if field.dataType in kinds]

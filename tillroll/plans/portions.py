@@ -35,10 +35,12 @@ class Portions:
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
         self._keys, self._tasks, self._crowded = keys, _tasks_for(df), F.lit(False)
+        self.has_crowded_keys = False
         if self._tasks:
             bucket = F.pmod(F.xxhash64(*keys), F.lit(self._tasks * _BUCKETS_PER_TASK))
             full = df.groupBy(bucket).count().where(F.col("count") > ROWS_PER_TASK // 2).collect()
             if full:
+                self.has_crowded_keys = True
                 self._crowded = bucket.isin(sorted(number for number, _ in full))
 
     def group(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
