@@ -1,5 +1,6 @@
 """No task takes in more than a portion of a table. All lines here are made up for the tests."""
 
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -118,3 +119,13 @@ def test_rows_with_crowded_numbers_are_equal_by_collation_and_sign_of_zero(spark
         patch.setattr(portions, "ROWS_PER_TASK", PORTION)
         kept = rows(drop_duplicate_rows(alike), "order_id")
     assert_same_rows(kept, [(str(n),) for n in range(LINES)])
+
+
+def test_columns_are_chosen_from_even_portions_when_lines_share_list_prices(spark, tmp_path):
+    listed = [line | {"row_id": None, "sales": line["row_id"] % 80} for line in lines(LINES - 50)]
+    data = made_up.write_tables(tmp_path, order_lines=listed + listed[:50])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(portions, "ROWS_PER_TASK", PORTION)
+        chosen = QUERIES["select_known_columns"](spark, data)
+    assert max(Counter(rows(chosen, F.spark_partition_id())).values()) <= 1.25 * PORTION
+    assert_matches_sql(chosen, "select_known_columns", data)

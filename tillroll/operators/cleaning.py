@@ -106,7 +106,8 @@ def drop_duplicate_rows(df: DataFrame, sift: bool = True) -> DataFrame:
     # With a plain filter, the join's null test would move to the scan and hash each row twice.
     repeated = counts.select(F.when(F.col("count") > 1, F.col(_HASH)).alias(_HASH)).dropna()
     doubtful, single = screen(hashed, repeated, [_HASH])
-    return single.union(portions.group(doubtful, lambda part: part.distinct())).drop(_HASH)
+    compared = portions.group(doubtful, lambda part: part.distinct(), spread_by=others)
+    return single.union(compared).drop(_HASH)
 
 
 def calendar_columns(df: DataFrame) -> DataFrame:

@@ -43,15 +43,23 @@ class Portions:
                 self.has_crowded_keys = True
                 self._crowded = bucket.isin(sorted(number for number, _ in full))
 
-    def group(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def group(
+        self,
+        rows: DataFrame,
+        aggregate: Callable[[DataFrame], DataFrame],
+        spread_by: Sequence[str] = (),
+    ) -> DataFrame:
         """``aggregate(rows)``, for rows of the table and a grouping that includes the keys.
 
         The rows go to their portion before any is held in memory. Those of a crowded key, null
         included, would swamp one task, so they are combined where they lie and shuffled afterwards.
+
+        ``spread_by`` names further columns of the grouping. They divide each key's rows among the
+        portions, so that several large keys cannot pile up in one.
         """
         if not self._tasks:
             return aggregate(rows)
-        portioned = rows.where(~self._crowded).repartition(self._tasks, *self._keys)
+        portioned = rows.where(~self._crowded).repartition(self._tasks, *self._keys, *spread_by)
         return aggregate(portioned).union(aggregate(rows.where(self._crowded)))
 
 
